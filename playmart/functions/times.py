@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH_DAY = date(1970, 1, 1)
+
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -53,16 +55,25 @@ def key_of(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
-def midnight(day: date) -> datetime:
+def date_literal(day: date) -> Column:
+    """A constant date. Unlike ``lit``, this also takes the far-off years that broken clocks report."""
+    return F.expr(f"DATE '{day}'")
+
+
+def midnight(day: date) -> Column:
     """The instant at which a UTC day begins."""
-    return datetime.combine(day, time.min, UTC)
+    return F.expr(f"TIMESTAMP '{day} 00:00:00Z'")
+
+
+def within_days(instant: str, first: date, last: date) -> Column:
+    """Whether a timestamp lies on the UTC days from ``first`` through ``last``; this reaches the Parquet scan."""
+    return F.expr(f"{instant} BETWEEN TIMESTAMP '{first} 00:00:00Z' AND TIMESTAMP '{last} 23:59:59.999999Z'")
 
 
 def on_days(instant: str, days: Sequence[date]) -> Column:
-    """Whether a timestamp lies on one of some UTC days. The outer bounds reach the Parquet scan."""
-    in_span = F.col(instant).between(midnight(min(days)), datetime.combine(max(days), time.max, UTC))
-    listed = F.expr(f"array({', '.join(f'DATE {day.isoformat()!r}' for day in days)})")
-    return in_span & F.array_contains(listed, utc_date(instant))
+    """Whether a timestamp lies on one of some UTC days."""
+    numbers = ", ".join(str((day - EPOCH_DAY).days) for day in days)
+    return within_days(instant, min(days), max(days)) & F.expr(f"floor(unix_seconds({instant}) / 86400) IN ({numbers})")
 
 
 def parse_iso_time(text: Column | str) -> Column:

@@ -55,7 +55,7 @@ class Cooccurrence:
         counted = self._count(walked, "ab")
         if self._masks_suffice():
             candidates = lookup(lookup(self._mask_pairs(), self._side("a"), "mask_a"), self._side("b"), "mask_b")
-            counted = self._include(counted, candidates, "ab")
+            counted = self._include(counted, candidates.where("no_a < no_b"), "ab")
         pairs = materialize(self._with_support(counted, "ab"))
 
         # A triple can only be frequent if its pairs are, so only frequent pairs are extended.

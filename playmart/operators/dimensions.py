@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.dice import DEFAULT_SEED, Dice
-from playmart.functions.times import date_key
+from playmart.functions.times import date_key, date_literal
 from playmart.operators.catalog import split_names
 from playmart.operators.ranking import number_rows
 from playmart.operators.skew import lookup
@@ -93,7 +93,7 @@ def days_between(spark: SparkSession, first: date, last: date) -> DataFrame:
     if first > last:
         raise ValueError(f"the calendar can't start on {first}, after its end on {last}")
     offsets = spark.range((last - first).days + 1, numPartitions=1)
-    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("full_date"))
+    return offsets.select(F.date_add(date_literal(first), F.col("id").cast("int")).alias("full_date"))
 
 
 def describe_days(days: DataFrame) -> DataFrame:

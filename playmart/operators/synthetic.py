@@ -194,8 +194,8 @@ def day_events(
     """One UTC day of events for each of the given users."""
     orders = listeners.withColumns(
         {
-            "start_ts": F.lit(midnight(day)),
-            "end_ts": F.lit(midnight(day + timedelta(days=1))),
+            "start_ts": midnight(day),
+            "end_ts": midnight(day + timedelta(days=1)),
             "max_events": F.lit(max_events).cast("int"),
         }
     )

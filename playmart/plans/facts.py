@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import key_date, key_of, on_days, utc_date
+from playmart.functions.times import key_date, key_of, midnight, on_days, utc_date, within_days
 from playmart.operators.events import event_facts, misfit_reasons
 from playmart.operators.plays import play_facts
 from playmart.schemas import (
@@ -103,18 +103,18 @@ def backfill(events: DataFrame, warehouse: Warehouse, first: date | None = None,
         raise ValueError(f"the range can't start on {first}, after its end on {last}")
     stored = warehouse.partition_values(FCT_TRACKPLAYS) + warehouse.partition_values(FCT_UNDATED_TRACKPLAYS)
     days = sorted(day for day in set(map(date.fromisoformat, stored)) if first <= day <= last)
-    replace_fact_days(warehouse, events.where(day.between(first, last)), days)
+    replace_fact_days(warehouse, events.where(within_days("event_ts", first, last)), days)
 
 
-def load_new_arrivals(events: DataFrame, warehouse: Warehouse, before: datetime | None = None) -> list[date]:
+def load_new_arrivals(events: DataFrame, warehouse: Warehouse, before: date | None = None) -> list[date]:
     """Rebuild the days that have received events since the last call, and return them.
 
-    Only events that landed ``before`` a time are seen, if one is given. Progress is recorded after the facts
+    Only events that landed ``before`` a day are seen, if one is given. Progress is recorded after the facts
     are stored, so a call that stops halfway is simply done again by the next.
     """
     visible = events.where("event_ts IS NOT NULL")
     if before:
-        visible = visible.where(F.col("landed_at") < before)
+        visible = visible.where(F.col("landed_at") < midnight(before))
     arrivals = visible
     if progress := warehouse.read(LOAD_PROGRESS).select(F.unix_micros("landed_through")).first():
         arrivals = visible.where(F.col("landed_at") > F.timestamp_micros(F.lit(progress[0])))

@@ -128,7 +128,8 @@ _MEAN_SOUND = ", ".join(f"sum({name} * ms) / sum(ms) AS {name}" for name in SOUN
 
 USER_SOUND_PROFILE_SQL = f"""
 WITH {LISTENS}, {TRACKS}, heard AS (
-    FROM listens JOIN tracks USING (track_id) WHERE COLUMNS({list(SOUND_FEATURES)}) BETWEEN 0 AND 1
+    FROM listens JOIN tracks USING (track_id)
+    WHERE COLUMNS({list(SOUND_FEATURES)}) BETWEEN 0 AND 1 AND ({" + ".join(SOUND_FEATURES)})::VARCHAR != 'nan'
 ), own AS (SELECT user_id, year, sum(ms)::BIGINT AS listen_ms, {_MEAN_SOUND} FROM heard GROUP BY user_id, year
 ), usual AS (SELECT year, {_MEAN_SOUND} FROM heard GROUP BY year)
 SELECT * REPLACE (if(distance < 1e-9, 0, distance) AS distance)

@@ -155,7 +155,7 @@ def late_event_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         days = stored_facts(warehouse).groupBy(F.col("run_date").alias("event_date"))
         return days.agg(F.count("*").alias(f"facts_{moment}"), F.sum("play_duration_ms").alias(f"ms_{moment}"))
 
-    load_new_arrivals(events, warehouse, before=midnight(CUTOFF))
+    load_new_arrivals(events, warehouse, before=CUTOFF)
     before = materialize(totals("before"))
     load_new_arrivals(events, warehouse)
 

@@ -19,8 +19,10 @@ def iso_time(text: str) -> str:
 
 
 def json_object(text: str) -> str:
-    """The text as JSON if it is one object, or null."""
-    return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END"
+    """The text as JSON if it is one object, or null. DuckDB alone would let trailing commas pass."""
+    without_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
+    is_strict = rf"NOT regexp_matches({without_strings}, ',\s*[\]}}]')"
+    return f"if(json_type(try_cast({text} AS JSON)) = 'OBJECT' AND {is_strict}, try_cast({text} AS JSON), NULL)"
 
 
 def json_text(value: str, path: str) -> str:

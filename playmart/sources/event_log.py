@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.functions.times import utc_date
+from playmart.functions.times import date_literal, utc_date
 from playmart.schemas import EVENT, INT, columns
 from playmart.sources.files import Folder
 from playmart.sources.parquet import NULL_PARTITION, Partitioned
@@ -62,7 +62,7 @@ class EventLog:
 
     def read_range(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The timed events from ``first`` through ``last``, open ends included; other folders are pruned."""
-        in_range = F.make_date(*DAY_COLUMNS.names).between(first or date.min, last or date.max)
+        in_range = F.make_date(*DAY_COLUMNS.names).between(date_literal(first or date.min), date_literal(last or date.max))
         return self.read().where(in_range).drop(*DAY_COLUMNS.names)
 
     def append(self, events: DataFrame) -> None:

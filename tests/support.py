@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
-
-from playmart.schemas import INPUTS
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from playmart.schemas import BIGINT, DOUBLE, INPUTS, SOUND_FEATURES, STRING, columns
+
+LANDED_TABLES = {
+    **INPUTS,
+    "track_catalog": columns(
+        row_index=BIGINT,
+        track_id=STRING,
+        artists=STRING,
+        album_name=STRING,
+        track_name=STRING,
+        popularity=BIGINT,
+        duration_ms=BIGINT,
+        **dict.fromkeys(SOUND_FEATURES, DOUBLE),
+        track_genre=STRING,
+    ),
+}
 
 SQL_TYPES = {
     "BIGINT": "bigint",
@@ -30,11 +50,55 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text if "-" in text else f"2024-12-31 {text}").replace(tzinfo=UTC)
 
 
+def event(name: str | None, time: str | None, user: str | None = "u", track: str | None = "t", **fields) -> dict:
+    """A landed event; unless told otherwise it lands the moment it happens."""
+    instant = time and at(time)
+    return {
+        "event_id": f"{name}/{time}/{user}/{track}",
+        "event_ts": instant,
+        "event_name": name,
+        "ipv4": "10.0.0.1",
+        "user_id": user,
+        "user_agent": "Player/1.0",
+        "track_id": track,
+        "landed_at": instant or at("12:00"),
+        **fields,
+    }
+
+
+def arrow_table(table: str, rows: list[dict]) -> pa.Table:
+    """Rows of a landed table; columns that a row leaves out are null."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(LANDED_TABLES[table]))
+
+
+def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows), LANDED_TABLES[table])
+
+
+def rows_of(spark: SparkSession, **values: list) -> DataFrame:
+    """A DataFrame from one list per column."""
+    return spark.createDataFrame(pa.table(values))
+
+
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
+    for table, rows in tables.items():
+        pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet")
+    return str(folder)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan on which adaptive execution settled."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each landed table."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in (*INPUTS, "track_catalog"):
+    for table in LANDED_TABLES:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
             connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
