@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.dice import DEFAULT_SEED
-from playmart.operators.dimensions import POOL_FRACTION
+from playmart.operators.dimensions import POOL_FRACTION, track_dimension, track_pool
 from playmart.operators.events import HISTORY_FRACTION
 from playmart.operators.responses import judge_responses
 from playmart.operators.synthetic import ACTIVE_FRACTION, DAILY_EVENT_LIMIT, DEFAULT_USERS, invent_profiles
@@ -149,7 +149,8 @@ def load_tracks(run: Run) -> None:
 @command("--input", *WAREHOUSE, *USERS)
 def load_users(run: Run) -> None:
     """Replace the user dimension, giving out all keys anew."""
-    dimensions.load_users(run.warehouse, run.profiles, run.options.pool_fraction, run.options.seed)
+    pool = track_pool(track_dimension(run.catalog), run.options.pool_fraction, run.options.seed)
+    dimensions.load_users(run.warehouse, run.profiles, pool)
 
 
 @command("--input", *WAREHOUSE)

@@ -41,8 +41,8 @@ class Dice:
         return F.pmod(self.bits(purpose), F.lit(high).cast("long") - low + 1) + low
 
     def pick(self, purpose: str, options: Column | Sequence[str]) -> Column:
-        """One element of a non-empty array or list."""
-        array = options if isinstance(options, Column) else F.lit(list(options))
+        """One element of a non-empty array, or of a list of one-line texts."""
+        array = options if isinstance(options, Column) else F.split(F.lit("\n".join(options)), "\n")
         return F.element_at(array, self.between(purpose, 1, F.size(array)).cast("int"))
 
     def shuffle(self, purpose: str, array: Column) -> Column:

@@ -18,11 +18,9 @@ MINUTE_US = 1000 * MINUTE_MS
 HOUR_US = 1000 * HOUR_MS
 
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-# Groups: the day, hours and minutes, seconds with their fraction, the zone offset.
-_ISO_TIME = (
-    r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"
-    rf"(?:[T ]({_CLOCK})(:[0-5][0-9](?:\.[0-9]+)?)?(?:Z|([+-]{_CLOCK}))?)?\z"
-)
+_ISO_TIME = rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ]{_CLOCK}(:[0-5][0-9](\.[0-9]+)?)?(Z|[+-]{_CLOCK})?)?\z"
+# What a time without a zone is padded from, if it ends before the seconds.
+_FULL_TIME = "0000-00-00T00:00:00"
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -76,17 +74,15 @@ def on_days(instant: str, days: Sequence[date]) -> Column:
     return within_days(instant, min(days), max(days)) & F.expr(f"floor(unix_seconds({instant}) / 86400) IN ({numbers})")
 
 
-def parse_iso_time(text: Column | str) -> Column:
+def parse_iso_time(text: str) -> Column:
     """Read ``yyyy-MM-dd[(T| )HH:mm[:ss[.fraction]][Z|±HH:mm]]`` as an instant; null for anything else.
 
     Text without a zone is UTC and fractions are cut to microseconds. A plain cast would accept far more,
     such as padded text, a bare year or a time without a date.
     """
-    day, clock, seconds, offset = (
-        F.nullif(F.regexp_extract(text, _ISO_TIME, group), F.lit("")) for group in range(1, 5)
-    )
-    wall_time = F.concat(
-        day, F.lit("T"), F.coalesce(clock, F.lit("00:00")), F.coalesce(seconds, F.lit(":00")), F.lit("Z")
-    )
-    offset_minutes = F.coalesce(offset.try_cast("interval hour to minute").cast("long"), F.lit(0))
-    return F.timestamp_micros(F.unix_micros(wall_time.try_cast("timestamp")) - offset_minutes * MINUTE_US)
+    has_offset = f"length({text}) > 16 AND substr({text}, -6, 1) IN ('+', '-')"
+    wall_time = f"if({has_offset}, left({text}, length({text}) - 6), replace({text}, 'Z'))"
+    as_utc = f"try_cast({wall_time} || substr('{_FULL_TIME}', length({wall_time}) + 1) || 'Z' AS TIMESTAMP_LTZ)"
+    offset_minutes = f"if({has_offset}, bigint(try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE)), 0)"
+    instant = f"timestamp_micros(unix_micros({as_utc}) - {offset_minutes} * {MINUTE_US})"
+    return F.when(F.col(text).rlike(_ISO_TIME), F.expr(instant))

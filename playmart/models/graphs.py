@@ -19,6 +19,8 @@ DAMPING = 0.85
 PAGERANK_TOLERANCE = 0.001
 STEPS_PER_CHECK = 5
 MAX_CHECKS = 100
+# Up to this many masses (about 50 MB) are sent to the edges; beyond it both are shuffled.
+MAX_BROADCAST_NODES = 1_000_000
 
 
 def artist_scenes(catalog: DataFrame) -> DataFrame:
@@ -86,13 +88,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     # A loop that carries nothing keeps every node in the join and hands on its mass before the step.
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
-    edges = materialize(edges.unionByName(loops))
+    edges = materialize(edges.unionByName(loops).hint("rebalance", "target"))
+    fits_broadcast = nodes.count() <= MAX_BROADCAST_NODES
     masses = nodes.selectExpr("node AS source", "1D AS mass")
     for _ in range(MAX_CHECKS):
         for _ in range(STEPS_PER_CHECK):
+            flows = edges.join(F.broadcast(masses), "source") if fits_broadcast else lookup(edges, masses, "source")
             masses = (
-                lookup(edges, masses.select("source", "mass"), "source")
-                .groupBy("target")
+                flows.groupBy("target")
                 .agg(F.expr(f"1 + {DAMPING} * sum(share * mass)"), F.expr("max(mass) FILTER (WHERE share = 0)"))
                 .toDF("source", "mass", "before")
             )

@@ -16,7 +16,7 @@ from playmart.schemas import DOUBLE, INT, STRING, Table, columns
 from playmart.sources.scratch import materialize
 
 LIST_LENGTH = 10
-NEIGHBOURS_PER_TRACK = 20
+NEIGHBOURS_PER_TRACK = 10
 # Listeners added to each audience, so that a link seen once counts for little.
 AUDIENCE_PRIOR = 5
 POPULARITY_POWER = 0.25
@@ -32,62 +32,67 @@ RECOMMENDATIONS = Table("recommendations", columns(user_id=STRING, position=INT,
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """An item-to-item model. Only consecutive starts are linked, so learning is linear in the log."""
+    """An item-to-item model. Only consecutive starts are linked, so learning is linear in the log.
 
+    ``tracks`` numbers each started track (``no``) from the largest audience down, ``libraries`` has the numbers
+    that each user started, and ``neighbours`` gives each number its best ``neighbour`` numbers with a ``score``.
+    """
+
+    tracks: DataFrame
     libraries: DataFrame
-    chart: DataFrame
     neighbours: DataFrame
 
     @classmethod
     def fit(cls, events: DataFrame) -> NeighbourModel:
-        moves = materialize(start_sequence(events).select("user_id", "track_id", "prev_track_id").distinct())
-        libraries = materialize(moves.select("user_id", "track_id").distinct())
-        audiences = libraries.groupBy("track_id").agg(F.count("*").alias("audience"))
-        chart = number_rows(audiences, [F.desc("audience"), "track_id"], "rank")
-        links = (
-            moves.where("prev_track_id != track_id")
-            .groupBy(F.least("track_id", "prev_track_id").alias("a"), F.greatest("track_id", "prev_track_id").alias("b"))
-            .agg(F.count_distinct("user_id").alias("users"))
-            .selectExpr("stack(2, a, b, b, a) AS (track_id, neighbour_id)", "users")
+        moves = materialize(start_sequence(events).select("user_id", "track_id", "prev_track_id"))
+        started = materialize(moves.select("user_id", "track_id").distinct())
+        audiences = started.groupBy("track_id").agg(F.count("*").alias("audience"))
+        tracks = number_rows(audiences, [F.desc("audience"), "track_id"], "no")
+
+        ends = "least(track_id, prev_track_id) AS a", "greatest(track_id, prev_track_id) AS b"
+        links = moves.where("prev_track_id != track_id").groupBy(*map(F.expr, ends))
+        links = links.agg(F.count_distinct("user_id").alias("users"))
+        for end in "ab":
+            links = lookup(links, tracks.toDF(end, f"audience_{end}", f"no_{end}"), end)
+        both_ways = """
+            stack(2, no_a, audience_a, no_b, audience_b, no_b, audience_b, no_a, audience_a)
+            AS (no, audience, neighbour, reach)"""
+        scored = links.selectExpr("users", both_ways).selectExpr(
+            "no", "neighbour", f"users / (audience + {AUDIENCE_PRIOR}) * pow(reach, {POPULARITY_POWER}) AS score"
         )
-        links = lookup(links, chart.select("track_id", "audience"), "track_id")
-        links = lookup(links, chart.selectExpr("track_id AS neighbour_id", "audience AS reach"), "neighbour_id")
-        weight = F.expr(f"users / (audience + {AUDIENCE_PRIOR}) * pow(reach, {POPULARITY_POWER})")
-        best = top_k(links.withColumn("score", weight), ["track_id"], [F.desc("score"), "neighbour_id"], NEIGHBOURS_PER_TRACK)
-        return cls(libraries, chart, best.select("track_id", "neighbour_id", "score"))
-
-    def suggestions(self) -> DataFrame:
-        """A ``score`` for a user and track from each of the user's tracks that it neighbours."""
-        return lookup(self.libraries, self.neighbours, "track_id").selectExpr("user_id", "neighbour_id AS track_id", "score")
+        neighbours = top_k(scored, ["no"], [F.desc("score"), "neighbour"], NEIGHBOURS_PER_TRACK).drop("position")
+        return cls(tracks, lookup(started, tracks, "track_id").select("user_id", "no"), neighbours)
 
     def recommend(self, length: int = LIST_LENGTH) -> DataFrame:
         """Each user's best ``length`` tracks that they have not started."""
-        return self._best_unheard(self.suggestions().unionByName(self._chart_suggestions(length)), length)
+        return self._lists(self.neighbours, length)
 
     def most_popular(self, length: int = LIST_LENGTH) -> DataFrame:
         """The baseline: the ``length`` tracks with the most listeners that each user has not started."""
-        return self._best_unheard(self._chart_suggestions(length), length)
-
-    def _chart_suggestions(self, length: int) -> DataFrame:
-        users = self.libraries.groupBy("user_id").agg(F.count("*").alias("heard"))
-        return _from_chart(users, self.chart, [], length).select("user_id", "track_id", "score")
+        return self._lists(self.neighbours.limit(0), length)
 
-    def _best_unheard(self, suggestions: DataFrame, length: int) -> DataFrame:
-        best = top_k(_unheard(suggestions, self.libraries), ["user_id"], [F.desc("score"), "track_id"], length)
-        return best.select(*RECOMMENDATIONS.schema.names)
+    def _lists(self, neighbours: DataFrame, length: int) -> DataFrame:
+        best = _best_unheard(self.libraries, neighbours, self.tracks.selectExpr("no", "no AS rank"), [], length)
+        return lookup(best, self.tracks, "no").select(*RECOMMENDATIONS.schema.names)
 
 
-def _from_chart(users: DataFrame, chart: DataFrame, keys: list[str], length: int) -> DataFrame:
-    """Go down a chart far enough to pass ``length`` new tracks, even if all that were ``heard`` lead it."""
-    ranks = explode_range(users, ["user_id", *keys], F.lit(1), F.col("heard") + length, "rank")
-    return lookup(ranks, chart, [*keys, "rank"]).withColumn("score", CHART_SCORE / F.col("rank"))
+def _best_unheard(heard: DataFrame, neighbours: DataFrame, chart: DataFrame, per: list[str], length: int) -> DataFrame:
+    """For each user, and each value of the ``per`` columns, the best track numbers that were not ``heard``.
 
-
-def _unheard(suggestions: DataFrame, heard: DataFrame) -> DataFrame:
-    """The total score of each suggested track that the user has not heard."""
-    marked = suggestions.unionByName(heard.select("user_id", "track_id"), allowMissingColumns=True)
-    totals = marked.groupBy("user_id", "track_id").agg(F.sum("score").alias("score"), F.expr("any(score IS NULL) AS is_heard"))
-    return totals.where("NOT is_heard").drop("is_heard")
+    The chart is followed far enough to pass ``length`` new tracks even if all the heard ones lead it.
+    """
+    owner = ["user_id", *per]
+    ranks = explode_range(heard.groupBy(*owner).count(), owner, F.lit(1), F.col("count") + length, "rank")
+    charted = lookup(ranks, chart, [*per, "rank"]).selectExpr(*owner, "no", f"{CHART_SCORE} / rank AS score")
+    linked = lookup(heard, neighbours, [*per, "no"]).selectExpr(*owner, "neighbour AS no", "score")
+    unheard = (
+        charted.unionByName(linked)
+        .unionByName(heard, allowMissingColumns=True)
+        .groupBy(*owner, "no")
+        .agg(F.sum("score").alias("score"), F.expr("any(score IS NULL) AS is_heard"))
+        .where("NOT is_heard")
+    )
+    return top_k(unheard, owner, [F.desc("score"), "no"], length)
 
 
 def count_hits(recommendations: DataFrame, later_events: DataFrame) -> int:
@@ -98,32 +103,27 @@ def count_hits(recommendations: DataFrame, later_events: DataFrame) -> int:
 def genre_mixes(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each user's three longest heard genres, a playlist in which favourites and new tracks alternate.
 
-    New tracks are neighbours of what the user plays, topped up from the genre's chart. No track is in two
-    of a user's mixes. Users who have heard no track with a genre get none.
+    New tracks are neighbours of what the user plays in the genre, topped up from the genre's chart. No track is
+    in two of a user's mixes. Users who have heard no track with a genre get none.
     """
-    model = NeighbourModel.fit(events)
+    mix, model = ["user_id", "genre"], NeighbourModel.fit(events)
     details = track_details(catalog, "track_name", "track_genre").withColumnRenamed("track_genre", "genre")
-    tracks = materialize(
-        details.where("genre IS NOT NULL")
-        .join(model.chart, "track_id", "left")
-        .selectExpr("track_id", "track_name", "genre", "-coalesce(audience, 0) AS obscurity", "1 AS one")
-    )
-    genres = tracks.select("track_id", "genre")
-    heard = materialize(lookup(track_totals(find_listens(events)).select("user_id", "track_id", "listen_ms"), genres, "track_id"))
-    tastes = heard.groupBy("user_id", "genre").agg(F.sum("listen_ms").alias("genre_ms"))
-    mixes = top_k(tastes, ["user_id"], [F.desc("genre_ms"), "genre"], MIXES_PER_USER, "mix_no")
-
-    mix = ["user_id", "genre"]
-    known = materialize(lookup(model.libraries, genres, "track_id").unionByName(heard.drop("listen_ms")).distinct())
-    mixes = materialize(mixes.join(known.groupBy(*mix).agg(F.count("*").alias("heard")), mix))
-    charts = look_back(tracks, find_groups(tracks, "genre"), ["obscurity", "track_id"], above=sum_before("one"))
-    charted = _from_chart(mixes, charts.selectExpr("genre", "above + 1 AS rank", "track_id"), ["genre"], MIX_DISCOVERIES)
-    fresh = _unheard(model.suggestions().unionByName(charted.select("user_id", "track_id", "score")), known)
-
-    favourites = top_k(heard, mix, [F.desc("listen_ms"), "track_id"], MIX_FAVOURITES, "turn")
-    finds = top_k(lookup(fresh, genres, "track_id"), mix, [F.desc("score"), "track_id"], MIX_DISCOVERIES, "turn")
-    picks = favourites.selectExpr(*mix, "track_id", "turn", "false AS is_new").unionByName(
-        finds.selectExpr(*mix, "track_id", "turn", "true AS is_new")
+    tracks = materialize(details.where("genre IS NOT NULL").join(model.tracks, "track_id", "left").drop("audience"))
+    heard = lookup(track_totals(find_listens(events)), tracks, "track_id")
+    heard = materialize(heard.select(*mix, "track_id", "no", "listen_ms"))
+    tastes = heard.groupBy(*mix).agg(F.sum("listen_ms").alias("genre_ms"))
+    mixes = materialize(top_k(tastes, ["user_id"], [F.desc("genre_ms"), "genre"], MIXES_PER_USER, "mix_no"))
+
+    started = tracks.where("no IS NOT NULL").selectExpr("genre", "no", "1 AS one")
+    known = lookup(model.libraries, started, "no").select(*mix, "no").union(heard.select(*mix, "no"))
+    known = materialize(lookup(known, mixes, mix, "left_semi").distinct())
+    charts = look_back(started, find_groups(started, "genre"), ["no"], above=sum_before("one"))
+    neighbours = lookup(model.neighbours, started.selectExpr("no AS neighbour", "genre"), "neighbour")
+    finds = _best_unheard(known, neighbours, charts.withColumn("rank", F.col("above") + 1), ["genre"], MIX_DISCOVERIES)
+
+    favourites = top_k(heard, mix, [F.desc("listen_ms"), "track_id"], MIX_FAVOURITES)
+    picks = favourites.selectExpr(*mix, "track_id", "position AS turn", "false AS is_new").union(
+        lookup(finds, tracks.select("no", "track_id"), "no").selectExpr(*mix, "track_id", "position", "true")
     )
     ordered = top_k(picks.join(mixes, mix), mix, ["turn", "is_new"], MIX_FAVOURITES + MIX_DISCOVERIES)
     return lookup(ordered, tracks.select("track_id", "track_name"), "track_id").select(

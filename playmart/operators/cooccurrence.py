@@ -39,8 +39,11 @@ class Cooccurrence:
 
         items = members.groupBy("item").agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
         self._items = number_rows(items.where(F.col("size") >= min_support), ["item"], "no")
-        self._walked = lookup(lookup(members.where("bit = 0"), self._items, "item"), large, "group", "left").select(
-            "group", "no", F.expr(f"no % coalesce(items div {large_group} + 1, 1)").alias("piece")
+        self._pieces = materialize(
+            lookup(lookup(members.where("bit = 0"), self._items, "item"), large, "group", "left")
+            .groupBy("group", F.expr(f"no % (items div {large_group} + 1)").alias("piece"))
+            .agg(F.collect_list("no").alias("firsts"))
+            .where("piece IS NOT NULL OR size(firsts) > 1")
         )
         self._sizes = sizes
         self._masked_groups = len(masked)
@@ -73,28 +76,25 @@ class Cooccurrence:
         """For each ``item_a`` the ``k`` best ``item_b`` by cosine similarity, with their ``position``."""
         # One exact division, so that equal similarities compare as equal.
         closest_first = [F.expr("support * support / size_b").desc(), "no_b"]
-        counted = self._count(self._walked_pairs(), "ab").selectExpr(
-            "stack(2, no_a, no_b, no_b, no_a) AS (no_a, no_b)", "walked"
+        pairs = self._with_support(self._count(self._walked_pairs(), "ab"), "ab").selectExpr(
+            "stack(2, no_a, no_b, size_b, no_b, no_a, size_a) AS (no_a, no_b, size_b)", "support"
         )
-        best = top_k(self._with_support(counted, "ab"), ["no_a"], closest_first, k)
-        if not self._masks_suffice():
-            return best
-
-        # Through the masks alone, all items with one mask rank partners alike, and of partners with one
-        # mask the rarest come first. One spare place allows for the item itself.
-        rarest = top_k(self._side("b"), ["mask_b"], ["size_b", "no_b"], k + 1)
-        options = lookup(self._mask_pairs(), rarest, "mask_b").withColumn("support", F.expr(_shared_bits("ab")))
-        by_mask = lookup(self._side("a"), top_k(options, ["mask_a"], closest_first, k + 1), "mask_a")
-        candidates = (
-            best.unionByName(by_mask.where("no_a != no_b"))
-            .groupBy("no_a", "item_a", "size_a", "no_b", "item_b", "size_b")
-            .agg(F.max("support").alias("support"))
-        )
-        return top_k(candidates, ["no_a"], closest_first, k)
+        best = top_k(pairs, ["no_a"], closest_first, k)
+        if self._masks_suffice():
+            # Through the masks alone, all items with one mask rank partners alike, and of partners with one
+            # mask the rarest come first. One spare place allows for the item itself.
+            rarest = top_k(self._side("b"), ["mask_b"], ["size_b", "no_b"], k + 1)
+            options = lookup(self._mask_pairs(), rarest, "mask_b").withColumn("support", F.expr(_shared_bits("ab")))
+            by_mask = lookup(self._side("a"), top_k(options, ["mask_a"], closest_first, k + 1), "mask_a")
+            both = best.union(by_mask.where("no_a != no_b").select(*best.columns))
+            candidates = both.groupBy("no_a", "no_b", "size_b").agg(F.max("support").alias("support"))
+            best = top_k(candidates, ["no_a"], closest_first, k)
+        return self._described(best.drop("size_b"), "ab")
 
     def _walked_pairs(self) -> DataFrame:
-        pieces = self._walked.groupBy("group", "piece").agg(F.collect_list("no").alias("firsts"))
-        tiles = pieces.join(pieces.toDF("group", "other_piece", "seconds"), "group")
+        whole = self._pieces.where("piece IS NULL").selectExpr("*", "piece AS other_piece", "firsts AS seconds")
+        cut = self._pieces.where("piece IS NOT NULL")
+        tiles = whole.union(cut.join(cut.toDF("group", "other_piece", "seconds"), "group"))
         return (
             spread(tiles, "group", "piece", "other_piece")
             .selectExpr("group", "explode(firsts) AS no_a", "seconds")
@@ -128,11 +128,14 @@ class Cooccurrence:
         both = counted.unionByName(candidates.select(*numbers, F.lit(0).alias("walked")))
         return both.groupBy(*numbers).agg(F.max("walked").alias("walked"))
 
-    def _with_support(self, counted: DataFrame, sides: str) -> DataFrame:
+    def _described(self, combinations: DataFrame, sides: str) -> DataFrame:
         for side in sides:
-            counted = lookup(counted, self._side(side), f"no_{side}")
-        supported = counted.withColumn("support", F.expr(f"walked + {_shared_bits(sides)}")).drop("walked")
-        return supported.where(F.col("support") >= self._min_support)
+            combinations = lookup(combinations, self._side(side), f"no_{side}")
+        return combinations
+
+    def _with_support(self, counted: DataFrame, sides: str) -> DataFrame:
+        supported = self._described(counted, sides).withColumn("support", F.expr(f"walked + {_shared_bits(sides)}"))
+        return supported.where(F.col("support") >= self._min_support).drop("walked")
 
 
 def _shared_bits(sides: str) -> str:

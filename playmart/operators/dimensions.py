@@ -12,7 +12,7 @@ from playmart.functions.times import date_key, date_literal
 from playmart.operators.catalog import split_names
 from playmart.operators.ranking import number_rows
 from playmart.operators.skew import lookup
-from playmart.schemas import DIM_TRACKS, DIM_USERS, PROFILE_RENAMES
+from playmart.schemas import DIM_TRACKS, DIM_USERS, PROFILE_RENAMES, STRINGS
 
 CALENDAR_FIRST = date(2018, 1, 1)
 CALENDAR_LAST = date(2028, 1, 1)
@@ -77,12 +77,12 @@ def track_pool(dim_tracks: DataFrame, fraction: float = POOL_FRACTION, seed: int
     return sampled.agg(F.sort_array(F.collect_list("track_id")).alias("track_ids"))
 
 
-def with_track_pool(users: DataFrame, pool: DataFrame) -> DataFrame:
-    """Give every user the same list of track ids, as a scalar subquery."""
-    return users.withColumn("track_ids", pool.scalar())
+def with_track_pool(users: DataFrame, pool: DataFrame | None) -> DataFrame:
+    """Give every user the same list of track ids, as a scalar subquery; without a pool, an empty one."""
+    return users.withColumn("track_ids", F.array().cast(STRINGS) if pool is None else pool.scalar())
 
 
-def user_dimension(profiles: DataFrame, pool: DataFrame) -> DataFrame:
+def user_dimension(profiles: DataFrame, pool: DataFrame | None) -> DataFrame:
     """One keyed row per profile, with the pool from which synthetic listening is drawn."""
     users = key_users(profiles).withColumnsRenamed(PROFILE_RENAMES)
     return with_track_pool(users, pool).select(*DIM_USERS.schema.names)

@@ -9,7 +9,7 @@ one row that sums up the slices before it. Both ways give the same result; the s
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,14 +24,22 @@ MAX_LISTED_GROUPS = 10_000
 
 @dataclass(frozen=True)
 class Groups:
-    """Grouping columns, with a test for the rows of oversized groups if there are any."""
+    """Grouping columns, with a test for the rows of oversized groups if there are any.
 
-    keys: tuple[str, ...]
+    The groups were measured by the ``measured`` columns, and may be split further by the ``finer`` ones.
+    """
+
+    measured: tuple[str, ...]
     is_hot: Column | None = None
+    finer: tuple[str, ...] = ()
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return self.measured + self.finer
 
     def split_by(self, *keys: str) -> Groups:
         """Finer groups. Only parts of an oversized group can be oversized."""
-        return Groups(self.keys + keys, self.is_hot)
+        return replace(self, finer=self.finer + keys)
 
 
 def find_groups(rows: DataFrame, *keys: str) -> Groups:
@@ -44,7 +52,7 @@ def find_groups(rows: DataFrame, *keys: str) -> Groups:
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / limit)
     group = f"xxhash64({', '.join(keys)})"
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(group)).count()
-    hot = sizes.where(F.col("count") > limit * fraction).limit(MAX_LISTED_GROUPS + 1).collect()
+    hot = sizes.where(f"count > {limit * fraction}").take(MAX_LISTED_GROUPS + 1)
     if not hot:
         return Groups(keys)
     if len(hot) > MAX_LISTED_GROUPS:
@@ -91,11 +99,16 @@ def max_before(column: str) -> Earlier:
 def look_back(rows: DataFrame, groups: Groups, order: Sequence[str], **wanted: Earlier) -> DataFrame:
     """Add the ``wanted`` columns. ``order`` sorts each group, ascending with nulls first, without ties."""
     if groups.is_hot is None:
-        return _in_one_window(rows, groups.keys, order, wanted)
-    ordinary = _in_one_window(rows.where(~groups.is_hot), groups.keys, order, wanted)
+        return _in_one_window(rows, groups, order, wanted)
+    ordinary = _in_one_window(rows.where(~groups.is_hot), groups, order, wanted)
     return ordinary.unionByName(_in_slices(rows.where(groups.is_hot), groups.keys, order, wanted))
 
 
+def distinct_within(rows: DataFrame, groups: Groups) -> DataFrame:
+    """The distinct rows. Unless a group is oversized, the one shuffle also serves later steps on the groups."""
+    return (rows.repartition(*groups.measured) if groups.is_hot is None else rows).distinct()
+
+
 def with_previous(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFrame:
     """Reduce rows to their key and order columns, and add ``prev_<column>`` for each order column.
 
@@ -104,37 +117,38 @@ def with_previous(rows: DataFrame, groups: Groups, order: Sequence[str]) -> Data
     """
     rows = rows.select(*groups.keys, *order)
     wanted = {f"prev_{column}": previous(column) for column in order}
-    single = rows.withColumn("copies", F.lit(1).cast("long"))
+    ordinary = rows if groups.is_hot is None else rows.where(~groups.is_hot)
+    ordinary = _in_one_window(ordinary, groups, order, wanted).selectExpr("*", "1L AS copies")
     if groups.is_hot is None:
-        return _in_one_window(single, groups.keys, order, wanted)
+        return ordinary
 
     merged = rows.where(groups.is_hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     # The first copy follows the row before it. All other copies follow a copy.
-    is_first = F.col("_is_first")
     oversized = (
         _in_slices(merged, groups.keys, order, wanted)
         .withColumn("_is_first", F.expr("explode(if(copies > 1, array(true, false), array(true)))"))
-        .withColumns({f"prev_{c}": F.when(is_first, F.col(f"prev_{c}")).otherwise(F.col(c)) for c in order})
+        .withColumns({f"prev_{column}": F.expr(f"if(_is_first, prev_{column}, {column})") for column in order})
         .withColumn("copies", F.expr("if(_is_first, 1, copies - 1)"))
         .drop("_is_first")
     )
-    return _in_one_window(single.where(~groups.is_hot), groups.keys, order, wanted).unionByName(oversized)
+    return ordinary.unionByName(oversized)
 
 
-def _in_one_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: dict[str, Earlier]
-) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: value.over(value.column, window) for name, value in wanted.items()})
+def _in_one_window(rows: DataFrame, groups: Groups, order: Sequence[str], wanted: dict[str, Earlier]) -> DataFrame:
+    if groups.finer:
+        # Keeping each measured group in one task spares later groupings by it a shuffle. The sort is fastest
+        # if its first key alone tells the finer groups apart.
+        rows, window = rows.repartition(*groups.measured), Window.partitionBy(F.xxhash64(*groups.keys), *groups.keys)
+    else:
+        window = Window.partitionBy(*groups.keys)
+    return rows.withColumns({name: value.over(value.column, window.orderBy(*order)) for name, value in wanted.items()})
 
 
-def _in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: dict[str, Earlier]
-) -> DataFrame:
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: dict[str, Earlier]) -> DataFrame:
     def apply(table: DataFrame, window: WindowSpec) -> DataFrame:
         return table.withColumns({name: value.over(name, window) for name, value in wanted.items()})
 
-    # Range boundaries come from a sample, so they are stored before the slices are read twice.
+    # Range boundaries come from a sample, so the slices are stored before they are read twice.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     sliced = sliced.withColumns({name: F.col(value.column) for name, value in wanted.items()})
     summaries = sliced.groupBy(*keys, "_slice").agg(

@@ -33,24 +33,30 @@ def identified(events: DataFrame) -> DataFrame:
     return events.where("user_id IS NOT NULL AND track_id IS NOT NULL AND event_ts IS NOT NULL")
 
 
-def event_steps(events: DataFrame, keep: Sequence[str] = (), groups: Groups | None = None) -> DataFrame:
+def user_groups(events: DataFrame) -> Groups:
+    """The events by user. Callers that need this themselves pass it on as ``users``, which saves a second look."""
+    return find_groups(events, "user_id")
+
+
+def event_steps(events: DataFrame, keep: Sequence[str] = (), users: Groups | None = None) -> DataFrame:
     """Give each timed event its ``kind`` and the time and kind of the user's previous event on that track.
 
-    A row stands for ``copies`` equal events. ``keep`` names further columns to keep, which also settle
-    ties. ``groups`` may describe the events by user and track if that is known already.
+    A row stands for ``copies`` equal events. ``keep`` names further columns to keep, which also settle ties.
     """
     kind = F.expr(f"CASE event_name WHEN 'play' THEN {PLAY} WHEN 'stop' THEN {STOP} ELSE {OTHER} END")
     timed = events.where("event_ts IS NOT NULL").withColumn("kind", kind)
-    groups = groups or find_groups(events, "user_id", "track_id")
+    users = users or user_groups(events)
+    # Even an oversized account is usually small enough on each of its tracks.
+    groups = users.split_by("track_id") if users.is_hot is None else find_groups(events, "user_id", "track_id")
     steps = with_previous(timed, groups, ["event_ts", "kind", *keep])
     return steps.withColumn("event_date", utc_date("event_ts"))
 
 
-def daily_steps(events: DataFrame, keep: Sequence[str] = (), groups: Groups | None = None) -> DataFrame:
+def daily_steps(events: DataFrame, keep: Sequence[str] = (), users: Groups | None = None) -> DataFrame:
     """Like ``event_steps``, but each UTC day starts afresh, so many days give the same as one at a time."""
     same_day = utc_date("prev_event_ts") == F.col("event_date")
     within_day = {name: F.when(same_day, F.col(name)) for name in ("prev_event_ts", "prev_kind")}
-    return event_steps(events, keep, groups).withColumns(within_day)
+    return event_steps(events, keep, users).withColumns(within_day)
 
 
 def with_play_span(steps: DataFrame) -> DataFrame:
@@ -123,13 +129,11 @@ def midnight_plays(events: DataFrame) -> DataFrame:
 def find_listens(events: DataFrame, users: Groups | None = None) -> DataFrame:
     """One row per listen: a stop that came at least a millisecond after the previous event of its day.
 
-    Redelivered events add no listens. Callers that have grouped the events by user pass ``users``, which
-    saves a second look for oversized groups when no user is one.
+    Redelivered events add no listens. Unless an account is oversized, each user's listens come out in one
+    task, so reports per user need no further shuffle.
     """
-    events = identified(events)
-    groups = users.split_by("track_id") if users and users.is_hot is None else None
     return (
-        with_play_span(daily_steps(events, groups=groups))
+        with_play_span(daily_steps(identified(events), users=users))
         .where("play_duration_ms > 0")
         .selectExpr(
             "user_id",
@@ -150,7 +154,7 @@ def listen_edges(listens: DataFrame) -> DataFrame:
 
 
 def track_totals(listens: DataFrame, *period: str) -> DataFrame:
-    """Listens and their time per user, track and period. This needs no further shuffle."""
+    """Listens and their time per user, track and period."""
     return listens.groupBy("user_id", "track_id", *period).agg(
         F.count("*").alias("listens"),
         F.sum("listen_ms").alias("listen_ms"),
@@ -180,7 +184,7 @@ def start_sequence(events: DataFrame) -> DataFrame:
 
     ``gap_us`` is the time since that start.
     """
-    steps = with_previous(play_events(events), find_groups(identified(events), "user_id"), ["event_ts", "track_id"])
+    steps = with_previous(play_events(events), user_groups(identified(events)), ["event_ts", "track_id"])
     gap = micros_between("prev_event_ts", "event_ts")
     return steps.where("NOT (prev_event_ts <=> event_ts AND prev_track_id <=> track_id)").select(
         "user_id",

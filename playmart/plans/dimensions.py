@@ -18,6 +18,7 @@ from playmart.operators.dimensions import (
 from playmart.operators.responses import newest_track_records
 from playmart.operators.skew import lookup
 from playmart.schemas import BIGINT, DIM_DATES, DIM_TRACKS, DIM_USERS, INT, STRING, Table, columns
+from playmart.session import run_together
 from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.warehouse import Warehouse
 
@@ -32,15 +33,12 @@ def load_tracks(warehouse: Warehouse, catalog: DataFrame) -> None:
     warehouse.replace(DIM_TRACKS, track_dimension(catalog))
 
 
-def load_users(
-    warehouse: Warehouse, profiles: DataFrame, pool_fraction: float = POOL_FRACTION, seed: int = DEFAULT_SEED
-) -> None:
-    """Replace the user dimension, sampling the shared pool from the stored tracks.
+def load_users(warehouse: Warehouse, profiles: DataFrame, pool: DataFrame | None = None) -> None:
+    """Replace the user dimension. Only synthetic listening needs the track ``pool``; without one it is empty.
 
     Keys are given out anew, so facts have to be loaded again if the set of users has changed.
     """
     with scratch_scope():
-        pool = track_pool(warehouse.read(DIM_TRACKS), pool_fraction, seed)
         warehouse.replace(DIM_USERS, user_dimension(profiles, pool))
 
 
@@ -52,10 +50,14 @@ def build_warehouse(
     seed: int = DEFAULT_SEED,
 ) -> None:
     """Reset the warehouse and fill its three dimensions. The fact table starts empty."""
+    pool = track_pool(track_dimension(catalog), pool_fraction, seed)
     warehouse.reset()
-    load_tracks(warehouse, catalog)
-    load_users(warehouse, profiles, pool_fraction, seed)
-    warehouse.replace(DIM_DATES, date_dimension(warehouse.spark))
+    run_together(
+        warehouse.spark,
+        lambda: load_tracks(warehouse, catalog),
+        lambda: load_users(warehouse, profiles, pool),
+        lambda: warehouse.replace(DIM_DATES, date_dimension(warehouse.spark)),
+    )
 
 
 def refresh_tracks(warehouse: Warehouse, responses: DataFrame) -> DataFrame:

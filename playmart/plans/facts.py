@@ -24,6 +24,7 @@ from playmart.schemas import (
     Table,
     columns,
 )
+from playmart.session import run_together
 from playmart.sources.event_log import EventLog
 from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.warehouse import Warehouse
@@ -67,8 +68,11 @@ def replace_fact_days(warehouse: Warehouse, events: DataFrame, days: Sequence[da
     with scratch_scope():
         facts = materialize(play_facts(events, *stored_dimensions(warehouse)))
         is_dated = F.col("play_start_date_dim_id").isNotNull()
-        warehouse.replace_partitions(FCT_TRACKPLAYS, facts.where(is_dated), map(key_of, days))
-        warehouse.replace_partitions(FCT_UNDATED_TRACKPLAYS, facts.where(~is_dated), days)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.replace_partitions(FCT_TRACKPLAYS, facts.where(is_dated), map(key_of, days)),
+            lambda: warehouse.replace_partitions(FCT_UNDATED_TRACKPLAYS, facts.where(~is_dated), days),
+        )
 
 
 def stored_facts(warehouse: Warehouse, day: date | None = None) -> DataFrame:

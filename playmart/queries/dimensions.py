@@ -27,10 +27,11 @@ from playmart.plans.dimensions import (
     build_warehouse,
     load_artists,
     load_tracks,
+    load_users,
     refresh_tracks,
 )
 from playmart.queries.sql_terms import CREDITS, TRACK_RECORDS, TRACKS, USER_KEYS, json_text
-from playmart.queries.trial import keyed_warehouse, new_warehouse
+from playmart.queries.trial import new_warehouse
 from playmart.schemas import DIM_DATES, DIM_TRACKS, DIM_USERS, FCT_TRACKPLAYS
 from playmart.sources.inputs import read_catalog, read_events, read_input
 
@@ -105,7 +106,9 @@ def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the profiles into the user dimension and read it back."""
-    return keyed_warehouse(spark, data_dir).read(DIM_USERS)
+    warehouse = new_warehouse(spark)
+    load_users(warehouse, read_input(spark, data_dir, "user_profiles"), sample_track_pool(spark, data_dir))
+    return warehouse.read(DIM_USERS)
 
 
 DATE_SPINE_SQL = f"""

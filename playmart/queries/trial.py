@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from playmart.plans.dimensions import load_tracks, load_users
 from playmart.schemas import EVENT
+from playmart.session import run_together
 from playmart.sources.event_log import EventLog
 from playmart.sources.inputs import read_catalog, read_input
 from playmart.sources.scratch import fresh_path
@@ -37,6 +38,9 @@ def new_stream_run(spark: SparkSession) -> StreamRun:
 def keyed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse with the two dimensions in which facts look up their keys."""
     warehouse = new_warehouse(spark)
-    load_tracks(warehouse, read_catalog(spark, data_dir))
-    load_users(warehouse, read_input(spark, data_dir, "user_profiles"))
+    run_together(
+        spark,
+        lambda: load_tracks(warehouse, read_catalog(spark, data_dir)),
+        lambda: load_users(warehouse, read_input(spark, data_dir, "user_profiles")),
+    )
     return warehouse

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import HOUR_US, micros_between, utc_date
-from playmart.operators.ordered import find_groups, look_back, max_before, sum_before
+from playmart.operators.ordered import distinct_within, find_groups, look_back, max_before, sum_before
 from playmart.operators.plays import (
     SESSION_GAP_US,
     find_listens,
-    find_starts,
     identified,
     listen_edges,
     play_events,
     start_sequence,
+    user_groups,
 )
 from playmart.operators.ranking import best_by
 from playmart.operators.skew import lookup
@@ -25,7 +25,7 @@ SUSPECT_BURST = 20
 
 def sessions(events: DataFrame) -> DataFrame:
     """Each user's sessions: listens with no more than half an hour of silence between them."""
-    users = find_groups(identified(events), "user_id")
+    users = user_groups(identified(events))
     order = ["start_ts", "track_id"]
     continues = micros_between("silent_since", "start_ts") <= SESSION_GAP_US
     marked = look_back(find_listens(events, users), users, order, silent_since=max_before("end_ts"))
@@ -57,7 +57,7 @@ def transitions(events: DataFrame) -> DataFrame:
 
 def shared_account_days(events: DataFrame) -> DataFrame:
     """The days on which an account had several listens running at once, and from how many addresses."""
-    users = find_groups(identified(events), "user_id")
+    users = user_groups(identified(events))
     # Ends sort before starts, so listens that merely touch don't overlap.
     levels = look_back(
         listen_edges(find_listens(events, users)),
@@ -87,23 +87,26 @@ def loopers(events: DataFrame, burst: int = SUSPECT_BURST) -> DataFrame:
     A start's burst is the number of starts before its hour ends less the number before it begins. Two marks
     in one running count give both, where a sliding window would recount every start for each of its peers.
     """
-    pair = ["user_id", "track_id"]
-    totals = materialize(find_starts(events).groupBy(*pair).agg(F.count("*").alias("starts")))
-    frequent = totals.where(F.col("starts") >= burst)
-    starts = lookup(play_events(events), frequent, pair).distinct().withColumn("at_us", F.unix_micros("event_ts"))
-    marks = starts.selectExpr(
-        *pair, "starts", "event_ts", f"stack(2, at_us, 1, at_us + {HOUR_US}, 0) AS (mark_us, is_start)"
+    pair, presses = ["user_id", "track_id"], play_events(events).drop("day")
+    # Counting redeliveries too is cheap and rules out nearly all pairs.
+    frequent = materialize(presses.groupBy(*pair).count().where(F.col("count") >= burst))
+    groups = find_groups(presses, *pair)
+    marks = distinct_within(lookup(presses, frequent, pair, "left_semi"), groups).selectExpr(
+        "*", f"stack(2, unix_micros(event_ts), 1, unix_micros(event_ts) + {HOUR_US}, 0) AS (mark_us, is_start)"
     )
-    groups = find_groups(play_events(events), *pair)
-    suspects = (
+    suspects = materialize(
         look_back(marks, groups, ["mark_us", "is_start"], earlier=sum_before("is_start"))
-        .groupBy(*pair, "starts", "event_ts")
+        .groupBy(*pair, "event_ts")
         .agg(F.expr("max(earlier) - min(earlier)").alias("burst"))
-        .where(F.col("burst") >= burst)
-        .groupBy(*pair, "starts")
-        .agg(F.max("burst").alias("max_burst"), best_by("event_ts", "burst").alias("burst_ts"))
+        .groupBy(*pair)
+        .agg(
+            F.max("burst").alias("max_burst"),
+            best_by("event_ts", "burst").alias("burst_ts"),
+            F.count("*").alias("starts"),
+        )
+        .where(F.col("max_burst") >= burst)
     )
-    track_starts = totals.groupBy("track_id").agg(F.sum("starts").alias("track_starts"))
-    return lookup(suspects, track_starts, "track_id").selectExpr(
-        *pair, "max_burst", "burst_ts", "starts", "starts / track_starts AS track_share"
+    track_starts = lookup(presses, suspects.select("track_id").distinct(), "track_id").distinct().groupBy("track_id")
+    return lookup(suspects, track_starts.count(), "track_id").selectExpr(
+        *suspects.columns, "starts / count AS track_share"
     )

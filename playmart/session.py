@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -29,9 +32,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, then restore what the session had."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    before = {name: old for name, new in settings.items() if (old := spark.conf.get(name, None)) != new}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -40,3 +43,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that a small one doesn't leave the cluster idle.
+
+    Returns their results once all have ended, or raises the first step's error.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

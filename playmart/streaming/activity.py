@@ -11,10 +11,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import HOUR_US, micros_between
-from playmart.operators.plays import SESSION_GAP_US, find_starts, identified, play_events
+from playmart.functions.times import HOUR_US
+from playmart.operators.ordered import distinct_within, find_groups, look_back, max_before
+from playmart.operators.plays import SESSION_GAP_US, identified, play_events
 from playmart.operators.ranking import top_k
-from playmart.operators.skew import lookup
 from playmart.schemas import BIGINT, EVENT, INT, STRING, TIMESTAMP, Table, columns
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.loads import SeenEvents
@@ -70,12 +70,14 @@ def follow_sessions(events: DataFrame, warehouse: Warehouse, run: StreamRun) ->
 
     When the run ends, those that are still open are copied from the stream's state to ``open_sessions``.
     """
+    # The digest only has to tell apart one user's events of the same microsecond. Hashing alone skips nulls.
+    digest = F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in EVENT.names)})")
     sessions = (
         timely(events)
         .where("user_id IS NOT NULL")
-        .select("user_id", "event_ts", "event_name", F.unhex(F.sha2(F.to_json(F.struct(*EVENT.names)), 256)).alias("digest"))
+        .select("user_id", "event_ts", "event_name", digest.alias("digest"))
         .withWatermark("event_ts", WATERMARK_DELAY)
-        .dropDuplicates(["event_ts", "digest"])
+        .dropDuplicates(["user_id", "event_ts", "digest"])
         .groupBy("user_id", F.session_window("event_ts", f"{SESSION_GAP_US} microseconds"))
         .agg(
             F.min("event_ts").alias("first_ts"),
@@ -108,22 +110,18 @@ def all_sessions(warehouse: Warehouse) -> DataFrame:
 def unstopped_starts(events: DataFrame) -> DataFrame:
     """The starts without a stop of the same user and track from their time through an hour later.
 
-    Such a stop is either the last of the start's own clock hour or the first of the next. Stops are reduced
-    to those two, so each start meets one row, however often a track is looped.
+    Going back in time, each start finds the nearest stop after it. A join on a time range would compare every
+    start of a looped track with all of its stops.
     """
-    key = ["user_id", "track_id", "hour"]
-    hour = F.floor(F.unix_seconds("event_ts") / 3600)
-    stops = (
-        identified(events)
-        .where("event_name = 'stop'")
-        .withColumn("hour", hour)
-        .selectExpr("user_id", "track_id", "stack(2, hour, event_ts, NULL, hour - 1, NULL, event_ts) AS (hour, own, next)")
-        .groupBy(*key)
-        .agg(F.max("own").alias("last_own"), F.min("next").alias("first_next"))
+    relevant = identified(events).where("event_name IN ('play', 'stop')")
+    groups = find_groups(relevant, "user_id", "track_id")
+    moments = relevant.selectExpr(*groups.keys, "-unix_micros(event_ts) AS ago_us", "event_name = 'play' AS is_start")
+    moments = distinct_within(moments, groups).withColumn("stop_ago_us", F.expr("if(is_start, NULL, ago_us)"))
+    return (
+        look_back(moments, groups, ["ago_us", "is_start"], next_stop=max_before("stop_ago_us"))
+        .where(f"is_start AND (ago_us - next_stop <= {STOP_WITHIN_US}) IS NOT TRUE")
+        .selectExpr(*groups.keys, "timestamp_micros(-ago_us) AS play_ts")
     )
-    is_stopped = (F.col("last_own") >= F.col("event_ts")) | (micros_between("event_ts", "first_next") <= STOP_WITHIN_US)
-    starts = lookup(find_starts(events).withColumn("hour", hour), stops, key, "left")
-    return starts.where(~F.coalesce(is_stopped, F.lit(False))).selectExpr("user_id", "track_id", "event_ts AS play_ts")
 
 
 def watch_unfinished_plays(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> None:

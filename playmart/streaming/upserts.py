@@ -85,22 +85,21 @@ def _totals_table(spark: SparkSession, path: str) -> UpsertTable:
 def follow_listeners(events: DataFrame, path: str, run: StreamRun) -> None:
     """Keep each user's yearly starts, distinct tracks, active days and last track in the table at ``path``.
 
-    Every start announces itself, its track and its day, and only first announcements are counted. So the
-    counts are exact while no state row grows, however much one user plays. No event is too late, which
-    means that the announcements are never forgotten.
+    Every start is deduplicated once with its time and once without, which yields the distinct starts and the
+    distinct tracks, and active days are bits. So the counts are exact while no state row grows, however much
+    one user plays. No event is too late, which means that starts are never forgotten.
     """
-    announcements = """
-        stack(3, 'start', track_id, event_ts, NULL, 'track', track_id, NULL, NULL, 'day', NULL, NULL, day)
-        AS (kind, track_id, event_ts, day)"""
+    day_bits = (f"bit_or(if(day_no div 64 = {word}, shiftleft(1L, day_no % 64), 0))" for word in range(6))
     totals = (
         play_events(events)
-        .selectExpr("user_id", "year(day) AS year", announcements)
-        .dropDuplicates()
+        .selectExpr("*", "year(day) AS year", "dayofyear(day) AS day_no")
+        .withColumn("event_ts", F.expr("explode(array(event_ts, NULL))"))
+        .dropDuplicates(["user_id", "year", "track_id", "event_ts"])
         .groupBy("user_id", "year")
         .agg(
-            F.expr("count_if(kind = 'start') AS starts"),
-            F.expr("count_if(kind = 'track') AS tracks"),
-            F.expr("count_if(kind = 'day') AS active_days"),
+            F.expr("count(event_ts) AS starts"),
+            F.expr("count_if(event_ts IS NULL) AS tracks"),
+            F.expr(" + ".join(f"bit_count({bits})" for bits in day_bits)).alias("active_days"),
             F.expr("max(struct(event_ts AS last_ts, track_id AS last_track_id)) AS last"),
         )
         .select("*", "last.*")

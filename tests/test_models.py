@@ -70,7 +70,7 @@ def test_mixes_alternate_favourites_and_new_tracks_of_one_genre(spark, request,
     data_dir = request.getfixturevalue(data)
     database, started = connect(data_dir), libraries(data_dir)
     genres = dict(database.sql(f"WITH {TRACKS} SELECT track_id, track_genre FROM tracks WHERE track_genre NOT NULL").fetchall())
-    heard, mixes = defaultdict(dict), defaultdict(list)
+    heard, mixes, charted = defaultdict(dict), defaultdict(list), set().union(*started.values())
     for user, track, ms in database.sql(f"WITH {LISTENS} SELECT user_id, track_id, sum(ms) FROM listens GROUP BY ALL").fetchall():
         if track in genres:
             heard[user, genres[track]][track] = ms
@@ -80,7 +80,7 @@ def test_mixes_alternate_favourites_and_new_tracks_of_one_genre(spark, request,
     assert Counter(user for user, _ in mixes) == {u: min(n, 3) for u, n in Counter(user for user, _ in heard).items()}
     for (user, genre), rows in mixes.items():
         own = heard[user, genre]
-        unheard = {track for track in genres if genres[track] == genre} - started[user] - set(own)
+        unheard = {track for track in charted if genres.get(track) == genre} - started[user] - set(own)
         favourites, finds = ([row.track_id for row in rows if row.is_new is side] for side in (False, True))
         assert [row.position for row in rows] == list(range(1, len(rows) + 1))
         assert favourites == sorted(own, key=lambda track: (-own[track], track))[:10]
