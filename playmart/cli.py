@@ -19,10 +19,11 @@ from playmart.operators.synthetic import ACTIVE_FRACTION, DAILY_EVENT_LIMIT, DEF
 from playmart.plans import accounts, daily, dimensions, facts, log_upkeep, publish
 from playmart.plans.responses import quarantine_responses
 from playmart.queries.index import all_queries
-from playmart.schemas import DIM_USERS
+from playmart.reports.quality import audit_keys
+from playmart.schemas import DIM_DATES, DIM_TRACKS, DIM_USERS
 from playmart.session import build_session
 from playmart.sources.event_log import EventLog
-from playmart.sources.inputs import read_catalog, read_input, stream_input
+from playmart.sources.inputs import BATCH_BYTES, read_catalog, read_input, stream_input
 from playmart.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from playmart.streaming import activity, loads, upserts
 from playmart.streaming.runner import StreamRun
@@ -59,12 +60,12 @@ OPTIONS = {
     "--fraction": {"type": float, "default": HISTORY_FRACTION, "help": "the share of users to sample"},
     "--state": {"required": True, "help": "the location of the stream's checkpoint and working files"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
-    "--files-per-batch": {"type": int, "help": "the most input files in one batch"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the most input in one batch; 0 for no limit"},
 }
 WAREHOUSE = ("--warehouse", "--database")
 USERS = ("--invent-users", "--pool-fraction", "--seed")
 GENERATION = ("date", "--log", *WAREHOUSE, "--pools", "--active-fraction", "--max-events", "--seed")
-STREAM = ("--input", "--state", "--every", "--files-per-batch")
+STREAM = ("--input", "--state", "--every", "--batch-bytes")
 
 
 @dataclass
@@ -117,7 +118,7 @@ class Run:
         return read_input(self.spark, self.options.input, table)
 
     def stream(self, table: str) -> DataFrame:
-        return stream_input(self.spark, self.options.input, table, self.options.files_per_batch)
+        return stream_input(self.spark, self.options.input, table, self.options.batch_bytes)
 
 
 Command = Callable[[Run], None]
@@ -224,6 +225,12 @@ def load_event_facts(run: Run) -> None:
     facts.load_single_events(run.log.read(), run.warehouse)
 
 
+@command(*WAREHOUSE)
+def audit(run: Run) -> None:
+    """Show whether the stored facts find their users, tracks and days in the dimensions."""
+    audit_keys(facts.stored_facts(run.warehouse), *map(run.warehouse.read, (DIM_USERS, DIM_TRACKS, DIM_DATES))).show()
+
+
 @command("--input", "--log")
 def append_events(run: Run) -> None:
     """Append the landed events to the log as they are."""
@@ -256,8 +263,8 @@ def sample_listeners(run: Run) -> None:
 
 @command("--input", "--log", *WAREHOUSE)
 def publish_reports(run: Run) -> None:
-    """Store the listeners' yearly summaries and the artists' daily audience sketches."""
-    publish.publish_year_in_review(run.warehouse, run.log.read(), run.catalog)
+    """Store the reports on listening time and the artists' daily audience sketches."""
+    publish.publish_listening_reports(run.warehouse, run.log.read(), run.catalog, run.landed("user_profiles"))
     publish.publish_artist_audiences(run.warehouse, run.log.read(), run.catalog)
 
 

@@ -73,7 +73,8 @@ def _start_measures(events: DataFrame) -> DataFrame:
         "gap_s": "sum(gap_us / 1e6)",
         "gap_squares": "sum(pow(gap_us / 1e6, 2))",
     }
-    tracks = start_sequence(events).groupBy("user_id", "track_id").agg(*(F.expr(f"{sql} AS {n}") for n, sql in sums.items()))
+    by_track = start_sequence(events).groupBy("user_id", "track_id")
+    tracks = by_track.agg(*(F.expr(figure).alias(name) for name, figure in sums.items()))
     users = tracks.groupBy("user_id").agg(F.max("starts").alias("top_starts"), *(F.sum(n).alias(n) for n in sums))
     # The standard deviation of the gaps between starts, as a share of their mean.
     variation = "try_divide(sqrt(greatest(gaps * gap_squares - gap_s * gap_s, 0)), gap_s)"

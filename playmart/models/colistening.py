@@ -90,14 +90,18 @@ def _overlapping_sets(libraries: DataFrame, users: DataFrame) -> DataFrame:
         ["audience", "track_id"],
         earlier=sum_before("one"),
     )
+    # A track's reach is the most that its set can share with another if the two meet there for the second time.
     tracks = materialize(
         rarest_first.where("audience > 1").selectExpr("track_id", "user_id", "size", "size - earlier + 1 AS reach")
     )
     small = tracks.toDF("track_id", "small", "small_size", "small_reach")
     large = tracks.toDF("track_id", "large", "large_size", "large_reach")
+    # Whoever the partner is, the smaller set must share two thirds of its tracks and the larger one half.
+    small_prefixes = small.where("3 * small_reach >= 2 * small_size")
+    large_prefixes = large.where("2 * large_reach >= large_size")
     pair = ["small", "small_size", "large", "large_size"]
     candidates = (
-        lookup(large.where("2 * large_reach >= large_size"), small.where("3 * small_reach >= 2 * small_size"), "track_id")
+        lookup(large_prefixes, small_prefixes, "track_id")
         .where("(small_size, small) < (large_size, large) AND large_size <= 2 * small_size")
         .where("3 * least(small_reach, large_reach) >= small_size + large_size")
         .groupBy(*pair)

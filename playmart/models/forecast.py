@@ -38,8 +38,9 @@ def fit_probability(examples: DataFrame, label: str, features: dict[str, float])
     if min(training.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()) >= MIN_EXAMPLES_PER_CLASS:
         model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(training)
         weights, intercept = model.coefficients.toArray().tolist(), model.intercept
-    terms = " + ".join(f"{weight}D * {feature}" for weight, feature in zip(weights, features))
-    return F.expr(f"1 / (1 + exp(-({intercept}D + {terms})))")
+    # Further digits would only reflect the order in which the tasks' gradients were added.
+    terms = " + ".join(f"{weight:.6f}D * {feature}" for weight, feature in zip(weights, features))
+    return F.expr(f"1 / (1 + exp(-({intercept:.6f}D + {terms})))")
 
 
 def roc_area(predictions: DataFrame, label: str, probability: str) -> float | None:

@@ -20,8 +20,8 @@ NEIGHBOURS_PER_TRACK = 10
 # Listeners added to each audience, so that a link seen once counts for little.
 AUDIENCE_PRIOR = 5
 POPULARITY_POWER = 0.25
-# A chart position scores less than any link, so it only fills lists and breaks ties.
-CHART_SCORE = 1e-12
+# Scores are added up as whole multiples of one over this, so that the order of addition can't change a list.
+SCORE_SCALE = 10**9
 
 MIXES_PER_USER = 3
 MIX_FAVOURITES = 10
@@ -57,9 +57,8 @@ class NeighbourModel:
         both_ways = """
             stack(2, no_a, audience_a, no_b, audience_b, no_b, audience_b, no_a, audience_a)
             AS (no, audience, neighbour, reach)"""
-        scored = links.selectExpr("users", both_ways).selectExpr(
-            "no", "neighbour", f"users / (audience + {AUDIENCE_PRIOR}) * pow(reach, {POPULARITY_POWER}) AS score"
-        )
+        score = f"ceil({SCORE_SCALE}D * users / (audience + {AUDIENCE_PRIOR}) * pow(reach, {POPULARITY_POWER}))"
+        scored = links.selectExpr("users", both_ways).selectExpr("no", "neighbour", f"{score} AS score")
         neighbours = top_k(scored, ["no"], [F.desc("score"), "neighbour"], NEIGHBOURS_PER_TRACK).drop("position")
         return cls(tracks, lookup(started, tracks, "track_id").select("user_id", "no"), neighbours)
 
@@ -79,17 +78,18 @@ class NeighbourModel:
 def _best_unheard(heard: DataFrame, neighbours: DataFrame, chart: DataFrame, per: list[str], length: int) -> DataFrame:
     """For each user, and each value of the ``per`` columns, the best track numbers that were not ``heard``.
 
-    The chart is followed far enough to pass ``length`` new tracks even if all the heard ones lead it.
+    Chart tracks score 0, so they only fill up lists, and popularity settles ties. The chart is followed far
+    enough to pass ``length`` new tracks even if all the heard ones lead it.
     """
     owner = ["user_id", *per]
     ranks = explode_range(heard.groupBy(*owner).count(), owner, F.lit(1), F.col("count") + length, "rank")
-    charted = lookup(ranks, chart, [*per, "rank"]).selectExpr(*owner, "no", f"{CHART_SCORE} / rank AS score")
+    charted = lookup(ranks, chart, [*per, "rank"]).selectExpr(*owner, "no", "0L AS score")
     linked = lookup(heard, neighbours, [*per, "no"]).selectExpr(*owner, "neighbour AS no", "score")
     unheard = (
         charted.unionByName(linked)
         .unionByName(heard, allowMissingColumns=True)
         .groupBy(*owner, "no")
-        .agg(F.sum("score").alias("score"), F.expr("any(score IS NULL) AS is_heard"))
+        .agg((F.sum("score") / SCORE_SCALE).alias("score"), F.expr("any(score IS NULL) AS is_heard"))
         .where("NOT is_heard")
     )
     return top_k(unheard, owner, [F.desc("score"), "no"], length)

@@ -112,7 +112,8 @@ def predict_genres(catalog: DataFrame) -> DataFrame:
     known = ["track_id", "split", "track_genre"]
 
     is_train = F.col("split") == "train"
-    means = tracks.where(is_train).agg(F.count("*").alias("tracks"), *(F.avg(n).alias(n) for n in SOUND_FEATURES)).first()
+    averages = (f"avg({name}) AS {name}" for name in SOUND_FEATURES)
+    means = tracks.where(is_train).selectExpr("count(*) AS tracks", *averages).first()
     if not means.tracks:
         return tracks.selectExpr(*known, "string(NULL) AS predicted_genre", "double(NULL) AS confidence")
 

@@ -30,12 +30,13 @@ def segment_listeners(
 
     Returns the users with their segment and distance from its centre, and the centres by genre.
     """
-    counts = materialize(lookup(find_starts(events), main_genres(catalog), "track_id").groupBy("user_id", "genre").count())
+    starts = lookup(find_starts(events), main_genres(catalog), "track_id")
+    counts = materialize(starts.groupBy("user_id", "genre").count())
     genres = sorted(row.genre for row in counts.select("genre").distinct().take(MAX_GENRES + 1))
     if len(genres) > MAX_GENRES:
         raise ValueError(f"more than {MAX_GENRES} genres can't be the axes of a taste vector")
     axes = F.lit(genres).cast("array<string>")
-    shares = F.transform(axes, lambda genre: F.coalesce(F.try_element_at("by_genre", genre), F.lit(0)) / F.col("starts"))
+    shares = F.transform(axes, lambda genre: F.zeroifnull(F.try_element_at("by_genre", genre)) / F.col("starts"))
     users = materialize(
         counts.groupBy("user_id")
         .agg(F.sum("count").alias("starts"), F.expr("map_from_entries(collect_list((genre, count))) AS by_genre"))
@@ -55,10 +56,11 @@ def segment_listeners(
         .agg(F.count("*").alias("listeners"), F.avg("share").alias("share"))
         .withColumn("genre", axes[F.col("axis")])
     )
-    # One row per segment.
-    points = F.broadcast(centres.groupBy("segment").agg(F.expr("sort_array(collect_list((axis, share))).share AS centre")))
+    points = centres.groupBy("segment").agg(F.expr("sort_array(collect_list((axis, share))).share AS centre"))
     distance = "sqrt(aggregate(zip_with(shares, centre, (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap))"
-    members = users.join(points, "segment").selectExpr("user_id", "starts", "segment", f"{distance} AS distance")
+    # One row per segment is broadcast.
+    centred = users.join(F.broadcast(points), "segment")
+    members = centred.selectExpr("user_id", "starts", "segment", f"{distance} AS distance")
     return members, centres.select(*SEGMENT_CENTRES.schema.names)
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.dimensions import highest_key
-from playmart.operators.ordered import find_groups, look_back, previous, sum_before
+from playmart.operators.ordered import find_groups, look_back, max_before, previous, sum_before
+from playmart.operators.plays import find_listens, user_groups
 from playmart.operators.ranking import number_rows
+from playmart.operators.skew import lookup
 from playmart.schemas import PROFILE, PROFILE_RENAMES
 
 LARGEST_LONG = 2**63 - 1
@@ -94,3 +96,21 @@ def profile_versions(profiles: DataFrame, updates: DataFrame) -> DataFrame:
         .where("opens = 1")
         .selectExpr("user_id", "int(earlier_versions + 1) AS version", "valid_from", "valid_to", "state.*")
     )
+
+
+def listens_with_profiles(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each listen with the profile version that was valid at its start; nulls if none was.
+
+    Versions and listens are put on one timeline per user and the latest version is carried forward. A join
+    on the period would compare each of a user's listens with all their versions.
+    """
+    users = user_groups(events.select("user_id").union(versions.select("user_id")).dropna())
+    listens = find_listens(events, users).select("user_id", "track_id", "start_ts", "listen_ms")
+    openings = versions.selectExpr("user_id", "valid_from AS start_ts", "version AS opened")
+    # An opening has no track, so it sorts before a listen that starts at the same moment.
+    timeline = listens.unionByName(openings, allowMissingColumns=True)
+    placed = look_back(timeline, users, ["start_ts", "track_id"], version=max_before("opened"))
+    valid = (f"if(start_ts >= valid_to, NULL, {name}) AS {name}" for name in ("version", *PROFILE.names))
+    return lookup(placed.where("opened IS NULL"), versions, ["user_id", "version"], "left").selectExpr(
+        *listens.columns, *valid
+    )

@@ -23,6 +23,8 @@ ERROR_STATUSES = (400, 599)
 JSON_CONTENT_TYPE = "application/json"
 DEFAULT_MAX_PAGES = 5
 
+_IS_READABLE = "verdict IN ('ok', 'no_genres')"
+
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add the parsed body as ``document``, and a ``verdict``: 'ok' or the first reason not to read it."""
@@ -38,8 +40,8 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return with_json_object(responses, "body", "document").withColumn("verdict", verdict)
 
 
-def _accepted(responses: DataFrame, *endpoints: str) -> DataFrame:
-    return judge_responses(responses.where(F.col("endpoint").isin(*endpoints))).where("verdict = 'ok'")
+def _accepted(responses: DataFrame) -> DataFrame:
+    return judge_responses(responses).where(_IS_READABLE)
 
 
 def judge_genre_responses(responses: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def search_items(requests: DataFrame, responses: DataFrame) -> DataFrame:
     The last accepted attempt at a page counts, up to the request's page limit. Repeated and null items stay.
     """
     in_limit = lookup(responses, _searches(requests), "request_id").where("page_no BETWEEN 1 AND page_limit")
-    attempts = _accepted(in_limit, "search").select("request_id", "page_no", "response_id", "document")
+    attempts = _accepted(in_limit).select("request_id", "page_no", "response_id", "document")
     lists = (
         top_k(attempts, ["request_id", "page_no"], [F.desc("response_id")], 1)
         .select("request_id", "page_no", F.explode(json_members("document")).alias("item_type", "section"))
@@ -105,7 +107,7 @@ def newest_track_records(responses: DataFrame) -> DataFrame:
         json_array("document", "$.tracks.items")
     )
     records = (
-        _accepted(responses, "tracks", "search")
+        _accepted(responses.where("endpoint IN ('tracks', 'search')"))
         .select("fetched_at", "response_id", F.posexplode(items).alias("index", "item"))
         .withColumn("track_id", json_string("item", "$.id"))
         .where("track_id IS NOT NULL")
@@ -140,10 +142,11 @@ def answer_lookups(requests: DataFrame, responses: DataFrame) -> DataFrame:
 def pending_links(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The next-page links that searches were offered and may still follow, but have not fetched."""
     next_links = F.transform(F.map_values(json_members("document")), lambda part: json_string(part, "$.next"))
-    is_accepted = F.col("verdict") == "ok"
+    is_accepted = F.expr(_IS_READABLE)
     attempts = materialize(
-        judge_responses(responses.where("endpoint = 'search'")).select(
+        judge_responses(lookup(responses, _searches(requests).where("follow_next"), "request_id")).select(
             "request_id",
+            "page_limit",
             "page_no",
             "url",
             is_accepted.alias("is_accepted"),
@@ -163,9 +166,8 @@ def pending_links(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
     unfinished = (
         attempts.where("is_accepted")
-        .groupBy("request_id")
+        .groupBy("request_id", "page_limit")
         .agg(F.count_distinct("page_no").cast("int").alias("pages_done"))
-        .join(_searches(requests).where("follow_next"), "request_id")
         .where("page_limit > pages_done")
     )
     return lookup(links, unfinished, "request_id").selectExpr(

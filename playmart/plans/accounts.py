@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from playmart.functions.times import utc_date
 from playmart.operators.accounts import closed_accounts, merge_account_changes, profile_versions
 from playmart.operators.skew import lookup
 from playmart.schemas import BIGINT, BOOLEAN, DIM_USERS, INPUTS, INT, PROFILE, STRING, TIMESTAMP, Table, columns
+from playmart.session import run_together
 from playmart.sources.event_log import EventLog
 from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.warehouse import Warehouse
@@ -57,16 +58,17 @@ def erase_accounts(log: EventLog, warehouse: Warehouse, tables: Iterable[Table],
     of the log that hold such rows are rewritten.
     """
     closed = materialize(closed_accounts(updates).withColumn("is_closed", F.lit(True)))
-    receipts = [_erase_from_table(warehouse, table, closed) for table in tables]
-    return reduce(DataFrame.unionByName, receipts, _erase_from_log(log, closed))
+    from_tables = (partial(_erase_from_table, warehouse, table, closed) for table in tables)
+    return reduce(DataFrame.union, run_together(warehouse.spark, partial(_erase_from_log, log, closed), *from_tables))
 
 
 def _erase_from_log(log: EventLog, closed: DataFrame) -> DataFrame:
     log.recover()
     day = utc_date("event_ts")
     found = _count_closed(log.read(), day, closed)
-    if days := [row.event_date for row in found.where("rows_erased > 0").collect()]:
-        log.rewrite_days(lookup(log.read(days), closed, "user_id", "left_anti"), days)
+    if affected := found.where("rows_erased > 0").collect():
+        survivors = lookup(log.read(row.event_date for row in affected), closed, "user_id", "left_anti")
+        log.rewrite_days(survivors, [row.event_date for row in affected if row.rows_erased == row.rows_before])
     return _receipt("user_events", found, log.read(), day)
 
 

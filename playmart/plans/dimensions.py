@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +63,22 @@ def build_warehouse(
     )
 
 
+def describe_tables(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
+    """A data dictionary: each stored column with its type, and how many of its table's rows fill it."""
+
+    def describe(table: Table) -> DataFrame:
+        stored = warehouse.read(table)
+        entries = ", ".join(
+            f"named_struct('position', {position}, 'column_name', '{name}', 'data_type', '{kind}',"
+            f" 'is_partition', {name == table.partition}, 'table_rows', count(*), 'filled_rows', count({name}))"
+            for position, (name, kind) in enumerate(stored.dtypes, 1)
+        )
+        counted = stored.selectExpr(f"array({entries}) AS entries")
+        return counted.selectExpr(f"'{table.name}' AS table_name", "inline(entries)")
+
+    return reduce(DataFrame.union, map(describe, tables))
+
+
 def refresh_tracks(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Merge the newest landed track records into the dimension; return its rows with their ``action``."""
     records = newest_track_records(responses).withColumn("duration_ms", F.col("duration_ms").try_cast("int"))

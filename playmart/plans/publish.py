@@ -16,10 +16,12 @@ from playmart.models.recommend import RECOMMENDATIONS, NeighbourModel, count_hit
 from playmart.models.sound import genre_accuracy, predict_genres
 from playmart.models.taste import SEGMENT_CENTRES, embed_tracks, segment_listeners
 from playmart.operators.catalog import main_genres
-from playmart.reports.listeners import YEAR_IN_REVIEW, yearly_summaries
+from playmart.operators.dimensions import date_dimension
+from playmart.operators.plays import find_listens
+from playmart.reports import audience, listeners, music
 from playmart.reports.sketches import ARTIST_AUDIENCES, daily_audiences, period_audiences
 from playmart.schemas import BIGINT, DOUBLE, STRING, Table, columns
-from playmart.sources.scratch import scratch_scope
+from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,11 +48,34 @@ def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def publish_year_in_review(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Replace the summaries of the years that the events cover; return all stored summaries."""
-    summaries = yearly_summaries(events, catalog)
-    warehouse.replace_partitions(YEAR_IN_REVIEW, summaries)
-    return warehouse.read(YEAR_IN_REVIEW).select(*summaries.columns)
+def publish_listening_reports(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, profiles: DataFrame) -> None:
+    """Pair the events once, and store every report on listening time as a table."""
+    listens = materialize(find_listens(events))
+    publish_year_in_review(warehouse, listens, catalog)
+    reports = {
+        "user_top_tracks": listeners.top_tracks(listens, catalog),
+        "user_top_artists": listeners.top_artists(listens, catalog),
+        "user_genre_mix": listeners.genre_mix(listens, catalog),
+        "user_sound_profile": listeners.sound_profiles(listens, catalog),
+        "listener_percentiles": listeners.listener_ranks(listens),
+        "monthly_discoveries": listeners.discoveries(listens, catalog),
+        "artist_year_summary": music.artist_summaries(listens, catalog),
+        "artist_top_fans": music.top_fans(listens, catalog),
+        "genre_calendar_rollup": music.genre_rollup(listens, catalog, date_dimension(warehouse.spark)),
+        "audience_demographics": music.demographics(listens, catalog, profiles),
+        "track_completion": music.completion_rates(listens, catalog),
+        "listening_clock": audience.weekly_clock(listens),
+        "peak_concurrency": audience.concurrency_peaks(listens),
+    }
+    for name, rows in reports.items():
+        _store(warehouse, name, rows)
+
+
+def publish_year_in_review(warehouse: Warehouse, listens: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Replace the summaries of the years that the listens cover; return all stored summaries."""
+    summaries = listeners.yearly_summaries(listens, catalog)
+    warehouse.replace_partitions(listeners.YEAR_IN_REVIEW, summaries)
+    return warehouse.read(listeners.YEAR_IN_REVIEW).select(*summaries.columns)
 
 
 @scratch_scope()
@@ -66,9 +91,10 @@ def publish_recommendations(warehouse: Warehouse, events: DataFrame, cutoff: dat
     is_past = F.col("event_ts") < midnight(cutoff)
     model = NeighbourModel.fit(events.where(is_past))
     warehouse.replace(RECOMMENDATIONS, model.recommend())
-    lists = {"hits": warehouse.read(RECOMMENDATIONS), "baseline_hits": model.most_popular()}
-    report_metrics(warehouse, "recommendations", {n: count_hits(rows, events.where(~is_past)) for n, rows in lists.items()})
-    return warehouse.read(RECOMMENDATIONS)
+    stored, later = warehouse.read(RECOMMENDATIONS), events.where(~is_past)
+    hits = {"hits": count_hits(stored, later), "baseline_hits": count_hits(model.most_popular(), later)}
+    report_metrics(warehouse, "recommendations", hits)
+    return stored
 
 
 @scratch_scope()

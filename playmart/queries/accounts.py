@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.accounts import listens_with_profiles, profile_versions
 from playmart.plans.accounts import (
     PROFILE_HISTORY,
     TRACKED_DIM_USERS,
@@ -14,10 +15,11 @@ from playmart.plans.accounts import (
     upsert_users,
 )
 from playmart.plans.dimensions import load_users
-from playmart.queries.sql_terms import PROFILE_FIELDS, USER_KEYS
+from playmart.queries.sql_terms import LISTENS, PROFILE_FIELDS, USER_KEYS
 from playmart.queries.trial import new_log, new_warehouse
 from playmart.schemas import LANDED_EVENT, PROFILE
 from playmart.sources.inputs import read_events, read_input
+from playmart.sources.scratch import materialize
 
 UPSERT_DIM_USERS_SQL = f"""
 WITH {USER_KEYS}, newcomers AS (
@@ -68,6 +70,19 @@ def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(PROFILE_HISTORY)
 
 
+LISTENS_WITH_PROFILE_SQL = f"""
+WITH {LISTENS}
+SELECT listens.user_id, track_id, start_ts, ms AS listen_ms, history.* EXCLUDE (user_id, valid_from, valid_to)
+FROM listens LEFT JOIN ({USER_PROFILE_HISTORY_SQL}) history
+ON listens.user_id = history.user_id AND (start_ts < valid_from OR start_ts >= valid_to) IS NOT TRUE"""
+
+
+def listens_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listen with its user's profile as it was at that time."""
+    profiles, updates = read_input(spark, data_dir, "user_profiles"), read_input(spark, data_dir, "profile_updates")
+    return listens_with_profiles(read_events(spark, data_dir), materialize(profile_versions(profiles, updates)))
+
+
 ERASE_CLOSED_ACCOUNTS_SQL = """
 WITH closed AS (
     SELECT user_id, true AS is_closed FROM profile_updates

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.publish import publish_artist_audiences
 from playmart.queries.sql_terms import EVENT_FIELDS, LISTENS, STARTS
-from playmart.queries.trial import new_warehouse
+from playmart.queries.trial import new_warehouse, read_listens
 from playmart.reports import audience, sketches
 from playmart.sources.inputs import read_catalog, read_events
 
@@ -50,7 +50,7 @@ FROM parts WHERE part_ms > 0 GROUP BY ALL"""
 
 def listening_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week people listen."""
-    return audience.weekly_clock(read_events(spark, data_dir))
+    return audience.weekly_clock(read_listens(spark, data_dir))
 
 
 PLATFORM_USAGE_SQL = f"""
@@ -82,7 +82,7 @@ FROM levels GROUP BY day"""
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's greatest number of simultaneous listens, for capacity planning."""
-    return audience.concurrency_peaks(read_events(spark, data_dir))
+    return audience.concurrency_peaks(read_listens(spark, data_dir))
 
 
 def approx_unique_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def approx_unique_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distribution of listen lengths in each genre."""
-    return sketches.duration_quantiles(read_events(spark, data_dir), read_catalog(spark, data_dir))
+    return sketches.duration_quantiles(read_listens(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

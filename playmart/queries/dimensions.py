@@ -12,6 +12,7 @@ from playmart.operators.catalog import collapse_listings, split_names
 from playmart.operators.dimensions import (
     CALENDAR_FIRST,
     CALENDAR_LAST,
+    date_dimension,
     days_between,
     describe_days,
     key_users,
@@ -25,6 +26,7 @@ from playmart.plans.dimensions import (
     DIM_ARTISTS,
     TRACK_ARTISTS,
     build_warehouse,
+    describe_tables,
     load_artists,
     load_tracks,
     load_users,
@@ -32,8 +34,9 @@ from playmart.plans.dimensions import (
 )
 from playmart.queries.sql_terms import CREDITS, TRACK_RECORDS, TRACKS, USER_KEYS, json_text
 from playmart.queries.trial import new_warehouse
-from playmart.schemas import DIM_DATES, DIM_TRACKS, DIM_USERS, FCT_TRACKPLAYS
+from playmart.schemas import DIM_DATES, DIM_TRACKS, DIM_USERS, FCT_TRACKPLAYS, STAR_SCHEMA
 from playmart.sources.inputs import read_catalog, read_events, read_input
+from playmart.sources.warehouse import Warehouse
 
 SCAN_TRACK_CATALOG_SQL = "SELECT * FROM track_catalog"
 
@@ -136,6 +139,31 @@ def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_days(date_spine(spark, data_dir))
 
 
+OVERWRITE_DIMENSION_SQL = f"""
+SELECT * REPLACE (year::SMALLINT AS year, month::TINYINT AS month, day::TINYINT AS day,
+                  week_of_year::TINYINT AS week_of_year, day_of_week::TINYINT AS day_of_week)
+FROM ({DIM_DATES_SQL})"""
+
+
+def overwrite_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored standard calendar with one that covers the log, and read it back in the table's types."""
+    warehouse = new_warehouse(spark)
+    warehouse.replace(DIM_DATES, date_dimension(spark))
+    warehouse.replace(DIM_DATES, dim_dates(spark, data_dir))
+    return warehouse.read(DIM_DATES)
+
+
+def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = new_warehouse(spark)
+    build_warehouse(warehouse, read_catalog(spark, data_dir), read_input(spark, data_dir, "user_profiles"))
+    return warehouse
+
+
+def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and fill the star schema, and list its columns with their types and how many rows fill them."""
+    return describe_tables(_built_warehouse(spark, data_dir), STAR_SCHEMA)
+
+
 INITIAL_LOAD_SQL = f"""
 WITH {USER_KEYS}
 SELECT 'dim_tracks' AS table_name, row_index + 1 AS dim_id, track_id AS natural_key, track_name AS label
@@ -147,8 +175,7 @@ UNION ALL SELECT 'dim_dates', strftime(day, '%Y%m%d')::BIGINT, strftime(day, '%Y
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the star schema, fill its dimensions, and list the keys and a label of every stored row."""
-    warehouse = new_warehouse(spark)
-    build_warehouse(warehouse, read_catalog(spark, data_dir), read_input(spark, data_dir, "user_profiles"))
+    warehouse = _built_warehouse(spark, data_dir)
     shown = (
         (DIM_TRACKS, "track_dim_id", "track_id", "track_name"),
         (DIM_USERS, "user_dim_id", "user_id", "email"),

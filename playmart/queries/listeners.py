@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.publish import publish_year_in_review
 from playmart.queries.sql_terms import CREDITS, LISTENS, STARTS, TRACKS
-from playmart.queries.trial import new_warehouse
+from playmart.queries.trial import new_warehouse, read_listens
 from playmart.reports import listeners
 from playmart.schemas import SOUND_FEATURES
 from playmart.sources.inputs import read_catalog, read_events
@@ -32,7 +32,7 @@ LEFT JOIN {_variety("track_genre", "listens NATURAL JOIN tracks", "genres", "top
 
 def year_in_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each listener's yearly summary of time, variety and favourites, and read it back."""
-    return publish_year_in_review(new_warehouse(spark), read_events(spark, data_dir), read_catalog(spark, data_dir))
+    return publish_year_in_review(new_warehouse(spark), read_listens(spark, data_dir), read_catalog(spark, data_dir))
 
 
 USER_TOP_TRACKS_SQL = f"""
@@ -46,7 +46,7 @@ GROUP BY user_id, year, track_id, track_name, album_name QUALIFY position <= 5""
 
 def user_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's five most played tracks of each year."""
-    return listeners.top_tracks(read_events(spark, data_dir), read_catalog(spark, data_dir))
+    return listeners.top_tracks(read_listens(spark, data_dir), read_catalog(spark, data_dir))
 
 
 USER_TOP_ARTISTS_SQL = f"""
@@ -61,7 +61,7 @@ GROUP BY user_id, year, artist QUALIFY position <= 5"""
 
 def user_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's five favourite artists of each year, with the track that carried each."""
-    return listeners.top_artists(read_events(spark, data_dir), read_catalog(spark, data_dir))
+    return listeners.top_artists(read_listens(spark, data_dir), read_catalog(spark, data_dir))
 
 
 USER_GENRE_MIX_SQL = f"""
@@ -75,7 +75,7 @@ FROM listens JOIN genres USING (track_id) GROUP BY user_id, year, genre"""
 
 def user_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's yearly time split over genres, without counting any track twice."""
-    return listeners.genre_mix(read_events(spark, data_dir), read_catalog(spark, data_dir))
+    return listeners.genre_mix(read_listens(spark, data_dir), read_catalog(spark, data_dir))
 
 
 LISTENER_PERCENTILES_SQL = f"""
@@ -88,7 +88,7 @@ FROM listens GROUP BY user_id, year"""
 
 def listener_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's exact rank and top percentage among all listeners of the year."""
-    return listeners.listener_ranks(read_events(spark, data_dir))
+    return listeners.listener_ranks(read_listens(spark, data_dir))
 
 
 LISTENING_STREAKS_SQL = f"""
@@ -121,7 +121,7 @@ FROM heard GROUP BY user_id, month"""
 
 def monthly_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many artists each listener heard for the first time in each month, and the best find."""
-    return listeners.discoveries(read_events(spark, data_dir), read_catalog(spark, data_dir))
+    return listeners.discoveries(read_listens(spark, data_dir), read_catalog(spark, data_dir))
 
 
 _MEAN_SOUND = ", ".join(f"sum({name} * ms) / sum(ms) AS {name}" for name in SOUND_FEATURES)
@@ -139,4 +139,4 @@ FROM (SELECT own.*, sqrt({" + ".join(f"(own.{name} - usual.{name}) ** 2" for nam
 
 def user_sound_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound of each listener's year, and how far it lies from everyone's."""
-    return listeners.sound_profiles(read_events(spark, data_dir), read_catalog(spark, data_dir))
+    return listeners.sound_profiles(read_listens(spark, data_dir), read_catalog(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.dimensions import CALENDAR_FIRST, CALENDAR_LAST, date_dimension
 from playmart.queries.sql_terms import CREDITS, LISTENS, STARTS, TRACKS
+from playmart.queries.trial import read_listens
 from playmart.reports import music
 from playmart.sources.inputs import read_catalog, read_events, read_input
 
@@ -22,7 +23,7 @@ FROM heard GROUP BY artist, year"""
 
 def artist_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's yearly listens, time, audience, loyal listeners and top track."""
-    return music.artist_summaries(read_events(spark, data_dir), read_catalog(spark, data_dir))
+    return music.artist_summaries(read_listens(spark, data_dir), read_catalog(spark, data_dir))
 
 
 ARTIST_TOP_FANS_SQL = f"""
@@ -36,7 +37,7 @@ QUALIFY fan_rank <= ceil(audience / 100)"""
 
 def artist_top_fans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top one percent of each artist's listeners in each year."""
-    return music.top_fans(read_events(spark, data_dir), read_catalog(spark, data_dir))
+    return music.top_fans(read_listens(spark, data_dir), read_catalog(spark, data_dir))
 
 
 WEEKLY_TRACK_CHART_SQL = f"""
@@ -70,7 +71,7 @@ GROUP BY ROLLUP (year, month, genre) HAVING count(*) > 0"""
 
 def genre_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listening by year, month and genre with subtotals and exact audiences."""
-    return music.genre_rollup(read_events(spark, data_dir), read_catalog(spark, data_dir), date_dimension(spark))
+    return music.genre_rollup(read_listens(spark, data_dir), read_catalog(spark, data_dir), date_dimension(spark))
 
 
 AUDIENCE_DEMOGRAPHICS_SQL = f"""
@@ -86,7 +87,7 @@ FROM heard GROUP BY track_genre, sex, age_decade"""
 def audience_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's audience by sex and age at the time of listening."""
     profiles = read_input(spark, data_dir, "user_profiles")
-    return music.demographics(read_events(spark, data_dir), read_catalog(spark, data_dir), profiles)
+    return music.demographics(read_listens(spark, data_dir), read_catalog(spark, data_dir), profiles)
 
 
 TRACK_COMPLETION_SQL = f"""
@@ -99,4 +100,4 @@ FROM listens JOIN tracks USING (track_id) GROUP BY track_id, duration_ms"""
 
 def track_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each track is skipped or heard to the end."""
-    return music.completion_rates(read_events(spark, data_dir), read_catalog(spark, data_dir))
+    return music.completion_rates(read_listens(spark, data_dir), read_catalog(spark, data_dir))

@@ -21,6 +21,7 @@ from playmart.plans.daily import preview, transform_day
 from playmart.plans.facts import FCT_USER_EVENTS, backfill, load_new_arrivals, load_single_events, stored_facts
 from playmart.queries.sql_terms import FACTS, PLAYS, SPANS, TIE_ORDER, TRACKS, USER_KEYS, millis
 from playmart.queries.trial import CUTOFF, RUN_DATE, keyed_warehouse, new_log
+from playmart.schemas import FCT_TRACKPLAYS
 from playmart.sources.inputs import read_catalog, read_events, read_input
 from playmart.sources.scratch import materialize
 
@@ -119,6 +120,16 @@ def daily_trackplay_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_facts(warehouse, RUN_DATE).drop("run_date")
 
 
+LOAD_FACT_PARTITION_SQL = f"{DAILY_TRACKPLAY_LOAD_SQL} AND play_start_date_dim_id IS NOT NULL"
+
+
+def load_fact_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the run date's partition of the fact table straight from the landed events, and read the table."""
+    warehouse = keyed_warehouse(spark, data_dir)
+    backfill(read_events(spark, data_dir), warehouse, RUN_DATE, RUN_DATE)
+    return warehouse.read(FCT_TRACKPLAYS)
+
+
 BACKFILL_TRACKPLAYS_SQL = f"WITH {FACTS} SELECT * FROM facts"
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.queries.sql_terms import PLAYS, TIE_ORDER
-from playmart.reports.quality import log_health, pairing_flaws, reconcile_facts, unknown_tracks
+from playmart.operators.dimensions import CALENDAR_FIRST, CALENDAR_LAST, date_dimension, key_users, track_dimension
+from playmart.operators.plays import play_facts
+from playmart.queries.sql_terms import FACTS, PLAYS, TIE_ORDER
+from playmart.reports.quality import audit_keys, log_health, pairing_flaws, reconcile_facts, unknown_tracks
 from playmart.sources.inputs import read_catalog, read_events, read_input
 
 EVENT_LOG_HEALTH_SQL = """
@@ -73,6 +75,32 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_facts(read_events(spark, data_dir), profiles, read_catalog(spark, data_dir))
 
 
+def _audit(dimension: str, keys: str, fact_key: str) -> str:
+    return f"""
+SELECT '{dimension}' AS dimension, count(*) AS dimension_rows, count(*) - count(DISTINCT key) AS repeated_keys,
+       count(*) FILTER (NOT EXISTS (FROM facts WHERE {fact_key} = key)) AS unused_keys,
+       (SELECT count(*) FROM facts) AS facts, (SELECT count(*) - count({fact_key}) FROM facts) AS keyless_facts,
+       (SELECT count({fact_key}) FROM facts WHERE {fact_key} NOT IN ({keys})) AS orphan_facts
+FROM ({keys}) defined(key) HAVING dimension_rows + facts > 0"""
+
+
+_CALENDAR_KEYS = f"""
+    SELECT strftime(day, '%Y%m%d')::INT
+    FROM generate_series(DATE '{CALENDAR_FIRST}', DATE '{CALENDAR_LAST}', INTERVAL 1 DAY) days(day)"""
+
+STAR_KEY_AUDIT_SQL = f"""
+WITH {FACTS} {_audit("dim_users", "SELECT user_dim_id FROM user_keys", "user_dim_id")}
+UNION ALL {_audit("dim_tracks", "SELECT row_index + 1 FROM track_catalog", "track_dim_id")}
+UNION ALL {_audit("dim_dates", _CALENDAR_KEYS, "play_start_date_dim_id")}"""
+
+
+def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the facts of the whole log would find their users, tracks and days in the dimensions."""
+    users = key_users(read_input(spark, data_dir, "user_profiles").select("user_id", "name"))
+    tracks = track_dimension(read_catalog(spark, data_dir))
+    return audit_keys(play_facts(read_events(spark, data_dir), users, tracks), users, tracks, date_dimension(spark))
+
+
 UNKNOWN_TRACK_BACKLOG_SQL = """
 SELECT track_id, count(*) AS events, count(DISTINCT user_id) AS listeners, min(event_ts) AS first_ts,
        max(event_ts) AS last_ts,

@@ -14,7 +14,7 @@ SIMILAR_TRACKS_SQL = f"""
 WITH {STARTS}, audiences AS (
     SELECT user_id, track_id, count(*) OVER (PARTITION BY track_id) AS size FROM starts GROUP BY user_id, track_id)
 SELECT a.track_id,
-       row_number() OVER (PARTITION BY a.track_id ORDER BY count(*) * count(*) / b.size DESC, b.track_id)::INT AS position,
+       row_number() OVER (PARTITION BY a.track_id ORDER BY count(*) ** 2 / b.size DESC, b.track_id)::INT AS position,
        b.track_id AS similar_track_id, count(*) AS shared_listeners, count(*) / sqrt(a.size * b.size) AS similarity
 FROM audiences a JOIN audiences b ON a.user_id = b.user_id AND a.track_id != b.track_id
 GROUP BY a.track_id, a.size, b.track_id, b.size HAVING count(*) >= 2 QUALIFY position <= 10"""

@@ -17,6 +17,12 @@ _TIMELY = """timely AS (
     SELECT DISTINCT user_id, track_id, event_ts FROM timely
     WHERE event_name = 'play' AND user_id IS NOT NULL AND track_id IS NOT NULL)"""
 
+
+def _events_in_landing_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of an export need not be in landing order, so all that wait go into the same batch."""
+    return stream_input(spark, data_dir, "user_events", batch_bytes=None)
+
+
 STREAM_EVENT_INGEST_SQL = f"""
 WITH {VALID_MESSAGES}
 SELECT DISTINCT {EVENT_FIELDS}, year(event_ts)::INT AS event_year, month(event_ts)::INT AS event_month,
@@ -53,7 +59,7 @@ GROUP BY window_start, track_id QUALIFY position <= 10"""
 def stream_trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten of every sliding 24-hour window, as the stream leaves the stored chart."""
     warehouse = new_warehouse(spark)
-    activity.follow_trends(stream_input(spark, data_dir, "user_events"), warehouse, new_stream_run(spark))
+    activity.follow_trends(_events_in_landing_order(spark, data_dir), warehouse, new_stream_run(spark))
     return warehouse.read(activity.TRENDING_TRACKS)
 
 
@@ -71,7 +77,7 @@ GROUP BY user_id, session_no"""
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions of player activity, closed or still open at the end of the stream."""
     warehouse = new_warehouse(spark)
-    activity.follow_sessions(stream_input(spark, data_dir, "user_events"), warehouse, new_stream_run(spark))
+    activity.follow_sessions(_events_in_landing_order(spark, data_dir), warehouse, new_stream_run(spark))
     return activity.all_sessions(warehouse)
 
 
@@ -87,7 +93,7 @@ WHERE NOT EXISTS (
 def stream_unfinished_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that got no stop within an hour, a sign of crashed players or lost events."""
     warehouse = new_warehouse(spark)
-    activity.watch_unfinished_plays(stream_input(spark, data_dir, "user_events"), warehouse, new_stream_run(spark))
+    activity.watch_unfinished_plays(_events_in_landing_order(spark, data_dir), warehouse, new_stream_run(spark))
     return activity.unfinished_plays(warehouse)
 
 

@@ -1,18 +1,19 @@
-"""The dates and the throwaway storage with which queries run."""
+"""The dates, inputs and throwaway storage with which queries run."""
 
 from __future__ import annotations
 
 import uuid
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playmart.operators.plays import find_listens
 from playmart.plans.dimensions import load_tracks, load_users
 from playmart.schemas import EVENT
 from playmart.session import run_together
 from playmart.sources.event_log import EventLog
-from playmart.sources.inputs import read_catalog, read_input
+from playmart.sources.inputs import read_catalog, read_events, read_input
 from playmart.sources.scratch import fresh_path
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import StreamRun
@@ -23,6 +24,10 @@ RUN_DATE = date(2024, 12, 31)
 CUTOFF = date(2025, 1, 1)
 
 
+def read_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return find_listens(read_events(spark, data_dir))
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, fresh_path(spark, "warehouse"), f"trial_{uuid.uuid4().hex}")
 

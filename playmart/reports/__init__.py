@@ -1 +1,4 @@
-"""Reports on listeners, artists, tracks and the health of the data."""
+"""Reports on listeners, artists, tracks and the health of the data.
+
+Reports on listening time take the result of ``find_listens``, so that many can share one pairing of the events.
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, ms_of_day, utc_date
-from playmart.operators.plays import find_listens, listen_edges, play_events
+from playmart.operators.plays import listen_edges, play_events
 from playmart.operators.ranking import best_by
 from playmart.schemas import EVENT
 
@@ -69,9 +69,9 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     )
 
 
-def weekly_clock(events: DataFrame) -> DataFrame:
+def weekly_clock(listens: DataFrame) -> DataFrame:
     """Listening by weekday and UTC hour, with each listen divided among the hours it covers."""
-    spans = find_listens(events).withColumns({"from_ms": ms_of_day("start_ts"), "to_ms": ms_of_day("end_ts")})
+    spans = listens.withColumns({"from_ms": ms_of_day("start_ts"), "to_ms": ms_of_day("end_ts")})
     part_ms = f"least(to_ms, (hour + 1) * {HOUR_MS}) - greatest(from_ms, hour * {HOUR_MS})"
     return (
         spans.withColumn("hour", F.expr(f"explode(sequence(from_ms div {HOUR_MS}, (to_ms - 1) div {HOUR_MS}))"))
@@ -104,7 +104,7 @@ def platform_shares(events: DataFrame) -> DataFrame:
     )
 
 
-def concurrency_peaks(events: DataFrame) -> DataFrame:
+def concurrency_peaks(listens: DataFrame) -> DataFrame:
     """Each day's exact greatest and mean number of simultaneous listens.
 
     The level is a running sum of starts and ends, taken first over the at most 60,000 milliseconds of each
@@ -112,7 +112,7 @@ def concurrency_peaks(events: DataFrame) -> DataFrame:
     """
     within_minute = Window.partitionBy("day", "minute").orderBy("at_ms")
     minutes = (
-        listen_edges(find_listens(events))
+        listen_edges(listens)
         .groupBy("day", "at_ms")
         .agg(F.sum("change").alias("change"))
         .withColumn("minute", F.expr(f"at_ms div {MINUTE_MS}"))

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.times import MINUTE_MS
 from playmart.operators.catalog import artist_names, listed_genres, track_credits, track_details, track_sounds
-from playmart.operators.plays import find_listens, play_events, track_totals
+from playmart.operators.plays import play_events, track_totals
 from playmart.operators.ranking import best_by, rank_descending, top_k
 from playmart.operators.skew import lookup
 from playmart.schemas import BIGINT, DATE, INT, SOUND_FEATURES, STRING, Table, columns
 
 TOP_LIST_LENGTH = 5
 NEGLIGIBLE_DISTANCE = 1e-9
+# What a yearly summary counts and names a favourite of.
+FACETS = ("track_id", "artist", "genre", "day")
 
 YEAR_IN_REVIEW = Table(
     "year_in_review",
@@ -35,28 +37,26 @@ YEAR_IN_REVIEW = Table(
 )
 
 
-def yearly_summaries(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def _credit(facet: str, value: Column) -> Column:
+    """A struct of all facets in which only one is filled."""
+    return F.struct(*((value if name == facet else F.lit(None)).alias(name) for name in FACETS))
+
+
+def yearly_summaries(listens: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per user and year: time listened, variety, and the favourite track, artist, genre and day.
 
     Each listen is credited once to its track, its day, its genre and each of its artists, so two
     aggregations yield all four counts and favourites without joining partial reports.
     """
-    details = track_details(catalog, "artists", "track_genre").withColumn("artists", artist_names("artists"))
-    heard = lookup(track_totals(find_listens(events), "year", "day"), details, "track_id", "left")
-    credits = heard.selectExpr(
-        "*", "explode(sequence(-3, if(artists IS NULL, 0, size(artists)) - 1)) AS credit"
-    ).selectExpr(
-        "user_id",
-        "year",
-        "listens",
-        "listen_ms",
-        "if(credit = -3, track_id, NULL) AS track_id",
-        "if(credit = -2, day, NULL) AS day",
-        "if(credit = -1, track_genre, NULL) AS genre",
-        "get(artists, credit) AS artist",
+    details = track_details(catalog, "artists", "track_genre").withColumnRenamed("track_genre", "genre")
+    details = details.withColumn("artists", artist_names("artists"))
+    own_credits = F.array(*(_credit(facet, F.col(facet)) for facet in ("track_id", "genre", "day")))
+    artist_credits = F.transform(F.coalesce("artists", F.array()), lambda artist: _credit("artist", artist))
+    credits = lookup(listens, details, "track_id", "left").select(
+        "user_id", "year", "listen_ms", F.inline(F.concat(own_credits, artist_credits))
     )
-    totals = credits.groupBy("user_id", "year", "track_id", "day", "genre", "artist").agg(
-        F.sum("listens").alias("listens"), F.sum("listen_ms").alias("listen_ms")
+    totals = credits.groupBy("user_id", "year", *FACETS).agg(
+        F.count("*").alias("listens"), F.sum("listen_ms").alias("listen_ms")
     )
     return totals.groupBy("user_id", "year").agg(
         F.expr("sum(listens) FILTER (WHERE day IS NOT NULL)").alias("listens"),
@@ -65,14 +65,14 @@ def yearly_summaries(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count("artist").alias("artists"),
         F.count("genre").alias("genres"),
         F.count("day").alias("active_days"),
-        *(best_by(name, "listen_ms").alias(f"top_{name}") for name in ("track_id", "artist", "genre", "day")),
+        *(best_by(name, "listen_ms").alias(f"top_{name}") for name in FACETS),
     )
 
 
-def top_tracks(events: DataFrame, catalog: DataFrame, length: int = TOP_LIST_LENGTH) -> DataFrame:
+def top_tracks(listens: DataFrame, catalog: DataFrame, length: int = TOP_LIST_LENGTH) -> DataFrame:
     """Each user's most played tracks of each year."""
     order = [F.desc("listens"), F.desc("listen_ms"), "track_id"]
-    best = top_k(track_totals(find_listens(events), "year"), ["user_id", "year"], order, length)
+    best = top_k(track_totals(listens, "year"), ["user_id", "year"], order, length)
     return lookup(best, track_details(catalog, "track_name", "album_name"), "track_id", "left").select(
         "user_id", "year", "position", "track_id", "track_name", "album_name", "listens", "listen_ms"
     )
@@ -83,10 +83,10 @@ def artist_listening(listens: DataFrame, catalog: DataFrame, period: str) -> Dat
     return lookup(track_totals(listens, period), track_credits(catalog), "track_id")
 
 
-def top_artists(events: DataFrame, catalog: DataFrame, length: int = TOP_LIST_LENGTH) -> DataFrame:
+def top_artists(listens: DataFrame, catalog: DataFrame, length: int = TOP_LIST_LENGTH) -> DataFrame:
     """Each user's longest heard artists of each year, with the track that carried each."""
     artists = (
-        artist_listening(find_listens(events), catalog, "year")
+        artist_listening(listens, catalog, "year")
         .groupBy("user_id", "year", "artist")
         .agg(
             F.sum("listens").alias("listens"),
@@ -99,20 +99,20 @@ def top_artists(events: DataFrame, catalog: DataFrame, length: int = TOP_LIST_LE
     )
 
 
-def genre_mix(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def genre_mix(listens: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each user's yearly time by genre. A track of several genres gives each an equal part."""
     genres = listed_genres(catalog).withColumn("genres", F.count("*").over(Window.partitionBy("track_id")))
     return (
-        lookup(track_totals(find_listens(events), "year"), genres, "track_id")
+        lookup(track_totals(listens, "year"), genres, "track_id")
         .groupBy("user_id", "year", "genre")
         .agg(F.expr("sum(listen_ms / genres)").alias("listen_ms"))
         .withColumn("share", F.expr("listen_ms / sum(listen_ms) OVER (PARTITION BY user_id, year)"))
     )
 
 
-def listener_ranks(events: DataFrame) -> DataFrame:
+def listener_ranks(listens: DataFrame) -> DataFrame:
     """Each user's exact rank by time listened among all users of the year, and the top percentage."""
-    totals = find_listens(events).groupBy("user_id", "year").agg(F.sum("listen_ms").alias("listen_ms"))
+    totals = listens.groupBy("user_id", "year").agg(F.sum("listen_ms").alias("listen_ms"))
     return rank_descending(totals, ["year"], "listen_ms", "listener_rank", "listeners").selectExpr(
         "user_id",
         "year",
@@ -145,9 +145,9 @@ def streaks(events: DataFrame) -> DataFrame:
     return users.withColumn("longest_to", F.expr("date_add(longest_from, longest_days - 1)"))
 
 
-def discoveries(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def discoveries(listens: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per user and month: the artists heard, those heard for the first time, and the best of the new."""
-    listens = find_listens(events).withColumn("month", F.trunc("day", "month"))
+    listens = listens.withColumn("month", F.trunc("day", "month"))
     is_new = F.col("month") == F.min("month").over(Window.partitionBy("user_id", "artist"))
     return (
         artist_listening(listens, catalog, "month")
@@ -164,13 +164,13 @@ def discoveries(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def sound_profiles(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def sound_profiles(listens: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per user and year: the time-weighted mean of each sound feature, and the distance from everyone's."""
 
-    def means(prefix: str) -> list:
+    def means(prefix: str) -> list[Column]:
         return [F.expr(f"sum({name} * listen_ms) / sum(listen_ms) AS {prefix}{name}") for name in SOUND_FEATURES]
 
-    heard = lookup(track_totals(find_listens(events), "year"), track_sounds(catalog), "track_id")
+    heard = lookup(track_totals(listens, "year"), track_sounds(catalog), "track_id")
     users = heard.groupBy("user_id", "year").agg(F.sum("listen_ms").alias("listen_ms"), *means(""))
     # One row per calendar year.
     everyone = F.broadcast(users.groupBy("year").agg(*means("usual_")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import date_key
 from playmart.operators.catalog import main_genres, track_details
-from playmart.operators.plays import SKIP_BELOW_MS, find_listens, find_starts, track_totals
+from playmart.operators.plays import SKIP_BELOW_MS, find_starts, track_totals
 from playmart.operators.ranking import best_by, rank_descending, top_k
 from playmart.operators.skew import lookup
 from playmart.reports.listeners import artist_listening
@@ -15,11 +15,11 @@ from playmart.reports.listeners import artist_listening
 CHART_LENGTH = 50
 
 
-def artist_summaries(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def artist_summaries(listens: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per artist and year: listens, time, exact audience, returning listeners and the top track."""
     per_user, per_track = ["artist", "year", "user_id"], ["artist", "year", "track_id"]
     totals = (
-        artist_listening(find_listens(events), catalog, "year")
+        artist_listening(listens, catalog, "year")
         .groupingSets([per_user, per_track], *per_user, "track_id")
         .agg(
             F.sum("listens").alias("listens"),
@@ -37,10 +37,10 @@ def artist_summaries(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def top_fans(events: DataFrame, catalog: DataFrame, percent: int = 1) -> DataFrame:
+def top_fans(listens: DataFrame, catalog: DataFrame, percent: int = 1) -> DataFrame:
     """The top ``percent`` of each artist's yearly audience by time, rounded up and with all ties."""
     fans = (
-        artist_listening(find_listens(events), catalog, "year")
+        artist_listening(listens, catalog, "year")
         .groupBy("artist", "year", "user_id")
         .agg(F.sum("listen_ms").alias("listen_ms"))
     )
@@ -74,11 +74,11 @@ def weekly_chart(events: DataFrame, catalog: DataFrame, length: int = CHART_LENG
     )
 
 
-def genre_rollup(events: DataFrame, catalog: DataFrame, dim_dates: DataFrame) -> DataFrame:
+def genre_rollup(listens: DataFrame, catalog: DataFrame, dim_dates: DataFrame) -> DataFrame:
     """Listening by year, month and genre with subtotals, for catalogued tracks on days of the calendar."""
     # One row per day.
     calendar = F.broadcast(dim_dates.selectExpr("full_date AS day", "int(year) AS year", "int(month) AS month"))
-    listens = find_listens(events).drop("year").join(calendar, "day")
+    listens = listens.drop("year").join(calendar, "day")
     genres = track_details(catalog, "track_genre").withColumnRenamed("track_genre", "genre")
     return (
         lookup(track_totals(listens, "year", "month"), genres, "track_id")
@@ -94,11 +94,11 @@ def genre_rollup(events: DataFrame, catalog: DataFrame, dim_dates: DataFrame) ->
     )
 
 
-def demographics(events: DataFrame, catalog: DataFrame, profiles: DataFrame) -> DataFrame:
+def demographics(listens: DataFrame, catalog: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each genre's audience by sex and by decade of age on the day of listening."""
     # The difference of two yyyyMMdd keys holds the completed years in its digits above the lowest four.
     age_decade = F.floor((date_key("day") - date_key("birthdate")) / 100_000).cast("int") * 10
-    heard = lookup(track_totals(find_listens(events), "day"), main_genres(catalog), "track_id")
+    heard = lookup(track_totals(listens, "day"), main_genres(catalog), "track_id")
     return (
         lookup(heard, profiles, "user_id", "left")
         .groupBy("genre", "sex", F.when(F.col("birthdate") <= F.col("day"), age_decade).alias("age_decade"))
@@ -107,9 +107,9 @@ def demographics(events: DataFrame, catalog: DataFrame, profiles: DataFrame) ->
     )
 
 
-def completion_rates(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def completion_rates(listens: DataFrame, catalog: DataFrame) -> DataFrame:
     """How often each catalogued track is skipped, or heard for at least nine tenths of its length."""
-    listens = lookup(find_listens(events), track_details(catalog, "duration_ms"), "track_id")
+    listens = lookup(listens, track_details(catalog, "duration_ms"), "track_id")
     figures = (
         "count(*) AS listens",
         f"count_if(listen_ms < {SKIP_BELOW_MS}) AS skips",

@@ -95,6 +95,35 @@ def reconcile_facts(events: DataFrame, profiles: DataFrame, catalog: DataFrame)
     return plays.fillna(0, ["listings"]).groupBy("event_date").agg(*map(F.expr, figures))
 
 
+def audit_keys(facts: DataFrame, dim_users: DataFrame, dim_tracks: DataFrame, dim_dates: DataFrame) -> DataFrame:
+    """For each dimension: its repeated and unused keys, and the facts that an inner join with it would lose.
+
+    Parquet tables enforce no constraints, so this stands in for primary and foreign keys. Uses and
+    definitions of all keys are counted in one grouping, which reads the facts once and needs no join.
+    """
+    uses = facts.selectExpr(
+        "stack(3, 'dim_users', user_dim_id, 'dim_tracks', track_dim_id, 'dim_dates', bigint(play_start_date_dim_id))"
+        " AS (dimension, key)",
+        "true AS is_use",
+    )
+    keys = (
+        uses.union(dim_users.selectExpr("'dim_users'", "user_dim_id", "false"))
+        .union(dim_tracks.selectExpr("'dim_tracks'", "track_dim_id", "false"))
+        .union(dim_dates.selectExpr("'dim_dates'", "date_dim_id", "false"))
+        .groupBy("dimension", "key")
+        .agg(F.expr("count_if(is_use) AS uses"), F.expr("count_if(NOT is_use) AS definitions"))
+    )
+    figures = (
+        "sum(definitions) AS dimension_rows",
+        "count_if(definitions > 1) AS repeated_keys",
+        "count_if(uses = 0) AS unused_keys",
+        "sum(uses) AS facts",
+        "sum(if(key IS NULL, uses, 0)) AS keyless_facts",
+        "sum(if(key IS NOT NULL AND definitions = 0, uses, 0)) AS orphan_facts",
+    )
+    return keys.groupBy("dimension").agg(*map(F.expr, figures))
+
+
 def unknown_tracks(events: DataFrame, catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """The played tracks that the catalog lacks, numbered by how urgently they should be looked up."""
     played = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.catalog import listed_genres, main_genres, track_credits
-from playmart.operators.plays import find_listens, find_starts, play_events
+from playmart.operators.plays import find_starts, play_events
 from playmart.operators.ranking import number_rows
 from playmart.operators.skew import explode_range, lookup
 from playmart.schemas import BIGINT, BINARY, DATE, STRING, Table, columns
@@ -52,11 +52,11 @@ def period_audiences(daily: DataFrame) -> DataFrame:
     )
 
 
-def duration_quantiles(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def duration_quantiles(listens: DataFrame, catalog: DataFrame) -> DataFrame:
     """Estimated percentiles of the length of each genre's listens."""
     fractions = [percent / 100 for percent in PERCENTS]
     genres = (
-        lookup(find_listens(events), main_genres(catalog), "track_id")
+        lookup(listens, main_genres(catalog), "track_id")
         .groupBy("genre")
         .agg(
             F.count("*").alias("listens"),

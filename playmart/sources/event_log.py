@@ -62,7 +62,8 @@ class EventLog:
 
     def read_range(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The timed events from ``first`` through ``last``, open ends included; other folders are pruned."""
-        in_range = F.make_date(*DAY_COLUMNS.names).between(date_literal(first or date.min), date_literal(last or date.max))
+        day = F.make_date(*DAY_COLUMNS.names)
+        in_range = day.between(date_literal(first or date.min), date_literal(last or date.max))
         return self.read().where(in_range).drop(*DAY_COLUMNS.names)
 
     def append(self, events: DataFrame) -> None:
@@ -78,9 +79,12 @@ class EventLog:
         self._files.replace(with_day_columns(events), [self._partition(day)])
         (self._files.folder / self._partition(day)).create()
 
-    def rewrite_days(self, events: DataFrame, days: Iterable[date | None]) -> None:
-        """Replace ``days`` with events that were read from them after ``recover``. A stop loses nothing."""
-        self._files.rewrite(with_day_columns(events), map(self._partition, days))
+    def rewrite_days(self, events: DataFrame, emptied: Iterable[date | None] = ()) -> None:
+        """Replace whole days with events that were read from them after ``recover``. A stop loses nothing.
+
+        ``emptied`` names the days that may be left without any.
+        """
+        self._files.rewrite(with_day_columns(events), map(self._partition, emptied))
 
     def recover(self) -> None:
         """Make the log whole again if a rewrite was stopped."""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.schemas import INPUTS
 from playmart.sources.files import escape_glob
 
+BATCH_BYTES = 256 * 2**30
+
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a landed table with its declared schema, which spares a job to infer one."""
@@ -24,12 +26,10 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.toDF("row_index", *export.columns[1:])
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a landed table as a stream, oldest file first. By default a batch takes all files that wait."""
+def stream_input(spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """Read a landed table as a stream, oldest file first. Without ``batch_bytes``, a batch takes all that waits."""
     reader = spark.readStream.schema(INPUTS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{escape_glob(str(data_dir))}/{{{table}.parquet}}")

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.schemas import STAR_SCHEMA, Table
+from playmart.schemas import STAR_SCHEMA, Table, conform
 from playmart.sources.files import Folder
 from playmart.sources.parquet import Partitioned, Snapshot
 
@@ -33,7 +33,7 @@ class Warehouse:
         self._root = Folder(spark, location)
         generations = self._root.find("generation-*")
         self._generation = max((int(name.rpartition("-")[2]) for name in generations), default=1)
-        self._registered: dict[str, Table] = {}
+        self._registered: dict[str, tuple[Table, int]] = {}
         if spark.catalog.databaseExists(database):
             home = Folder(spark, spark.catalog.getDatabase(database).locationUri)
             if home.uri != self._catalog_folder().uri:
@@ -54,7 +54,7 @@ class Warehouse:
 
     def is_loaded(self, table: Table) -> bool:
         """Whether an unpartitioned table has been filled by ``replace`` since the last reset."""
-        return Snapshot(self._folder(table), table.schema).version() > 0
+        return self._snapshot(table).version() > 0
 
     def partition_values(self, table: Table) -> list[str]:
         """The values of the partition column that have a folder, as text."""
@@ -62,7 +62,7 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns; no rows if it was never written."""
-        if self._registered.get(table.name) != table:
+        if self._registered.get(table.name) != (table, self._snapshot(table).version()):
             self._register(table)
         return self.spark.table(self._name(table)).select(*table.schema.names)
 
@@ -73,7 +73,7 @@ class Warehouse:
             files.replace(rows, files.partitions())
             self._register(table)
         else:
-            snapshot = Snapshot(self._folder(table), table.schema)
+            snapshot = self._snapshot(table)
             snapshot.publish(rows)
             self._register(table)
             if not keep_previous:
@@ -90,6 +90,15 @@ class Warehouse:
         files.replace(rows, map(files.partition, values))
         self._register(table)
 
+    def put_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Store a stream's batch as one partition, which a replay replaces. Earlier ones aren't even listed."""
+        if table.name not in self._registered:
+            self._register(table)
+        partition = f"{table.partition}={batch_id}"
+        stored = conform(rows, table.schema[:-1]).hint("rebalance")
+        stored.write.parquet(f"{self._folder(table).uri}/{partition}", mode="overwrite")
+        self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS PARTITION ({partition})")
+
     def append_new(self, table: Table, rows: DataFrame, key: str) -> None:
         """Append to an unpartitioned table the rows whose unique key it lacks, so a rerun adds nothing."""
         unseen = rows.join(self.read(table), key, "left_anti").select(*table.schema.names)
@@ -97,22 +106,22 @@ class Warehouse:
 
     def _register(self, table: Table) -> None:
         """Point the catalog at the table's current files."""
-        sql, name, folder = self.spark.sql, self._name(table), self._folder(table)
+        sql, name, snapshot = self.spark.sql, self._name(table), self._snapshot(table)
         if not self._registered:
             sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self._catalog_folder())}")
-        live = folder.create() if table.partition else Snapshot(folder, table.schema).live_folder()
+        location = _quoted(self._folder(table).create() if table.partition else snapshot.live_folder())
         if not self.spark.catalog.tableExists(name):
             layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
-            sql(f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet {layout} LOCATION {_quoted(live)}")
+            sql(f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet {layout} LOCATION {location}")
         elif not table.partition:
-            sql(f"ALTER TABLE {name} SET LOCATION {_quoted(live)}")
+            sql(f"ALTER TABLE {name} SET LOCATION {location}")
             known = self.spark.table(name).columns
             for field in table.schema:
                 if field.name not in known:
                     sql(f"ALTER TABLE {name} ADD COLUMN {field.name} {field.dataType.simpleString()}")
         if table.partition:
             self.spark.catalog.recoverPartitions(name)
-        self._registered[table.name] = table
+        self._registered[table.name] = (table, snapshot.version())
 
     def _name(self, table: Table) -> str:
         return f"{self.database}.{table.name}"
@@ -123,5 +132,8 @@ class Warehouse:
     def _folder(self, table: Table) -> Folder:
         return self._root / f"generation-{self._generation}/{table.name}"
 
+    def _snapshot(self, table: Table) -> Snapshot:
+        return Snapshot(self._folder(table), table.schema)
+
     def _partitioned(self, table: Table) -> Partitioned:
         return Partitioned(self._folder(table), table.schema, [table.partition])

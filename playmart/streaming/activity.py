@@ -1,12 +1,13 @@
 """Live views of recent activity: trending tracks, sessions and plays that never stop.
 
-These streams expect events in landing order and ignore those that are not ``timely``, which bounds what they
-must remember.
+These streams expect events in landing order and ignore those that are not ``timely``, which bounds how far
+back they must look.
 """
 
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ TREND_LENGTH = 10
 STOP_WITHIN_US = HOUR_US
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-TRENDING_TRACKS = Table("trending_tracks", columns(window_start=TIMESTAMP, position=INT, track_id=STRING, starts=BIGINT))
+TRENDING_TRACKS = Table(
+    "trending_tracks", columns(window_start=TIMESTAMP, position=INT, track_id=STRING, starts=BIGINT)
+)
 
 OPEN_SESSIONS = Table(
     "open_sessions", columns(user_id=STRING, first_ts=TIMESTAMP, last_ts=TIMESTAMP, events=BIGINT, plays=BIGINT)
@@ -86,14 +89,10 @@ def follow_sessions(events: DataFrame, warehouse: Warehouse, run: StreamRun) ->
             F.expr("sum(if(event_name = 'play', 1, 0))").alias("plays"),
         )
     )
-
-    def store_closed(closed: DataFrame, batch_id: int) -> None:
-        warehouse.replace_partitions(CLOSED_SESSIONS, closed.withColumn("batch_id", F.lit(batch_id)))
-
     warehouse.clear(OPEN_SESSIONS)
     # Merging sessions in every task first keeps a very active user from flooding one.
     run.run(
-        sessions.writeStream.foreachBatch(store_closed),
+        sessions.writeStream.foreachBatch(partial(warehouse.put_batch, CLOSED_SESSIONS)),
         {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"},
     )
     if run.folder("checkpoint").holds("state"):
@@ -149,12 +148,11 @@ def watch_unfinished_plays(events: DataFrame, warehouse: Warehouse, run: StreamR
         landed_us = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0] or 0
         since_us = horizon_after(batch_id - 1)
         until_us = max(since_us, landed_us - MAX_CLOCK_GAP_HOURS * HOUR_US - STOP_WITHIN_US)
-        warehouse.replace_partitions(PLAY_ALERTS, unstopped(since_us, until_us).withColumn("batch_id", F.lit(batch_id)))
+        warehouse.put_batch(PLAY_ALERTS, unstopped(since_us, until_us), batch_id)
         horizons.mark(f"{batch_id}_{until_us}")
 
     warehouse.clear(WAITING_PLAYS)
-    relevant = identified(timely(events)).where("event_name IN ('play', 'stop')")
-    run.run(relevant.select("user_id", "track_id", "event_ts", "event_name", "landed_at").writeStream.foreachBatch(raise_alerts))
+    run.run(identified(timely(events)).select(*SeenEvents.FIELDS, "landed_at").writeStream.foreachBatch(raise_alerts))
     warehouse.replace(WAITING_PLAYS, unstopped(horizon_after("*")))
 
 

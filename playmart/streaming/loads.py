@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from playmart.functions.times import utc_date
 from playmart.operators.events import check_records
 from playmart.plans.facts import replace_fact_days
 from playmart.plans.log_upkeep import REJECTED_RECORDS
-from playmart.schemas import BIGINT, DATE, EVENT, STRING, TIMESTAMP, Table, columns
+from playmart.schemas import BIGINT, DATE, EVENT, Table, columns
 from playmart.sources.event_log import EventLog, days_of
 from playmart.sources.files import Folder
 from playmart.sources.parquet import Partitioned
@@ -28,9 +29,8 @@ REJECTED_STREAM_RECORDS = Table(
 class SeenEvents:
     """The timed events that a stream has received, by day and batch. A replayed batch replaces itself."""
 
-    SCHEMA = columns(
-        user_id=STRING, track_id=STRING, event_ts=TIMESTAMP, event_name=STRING, event_date=DATE, batch_id=BIGINT
-    )
+    FIELDS = ("user_id", "track_id", "event_ts", "event_name")
+    SCHEMA = columns(**{name: EVENT[name].dataType for name in FIELDS}, event_date=DATE, batch_id=BIGINT)
 
     def __init__(self, folder: Folder):
         self._files = Partitioned(folder, self.SCHEMA, ["event_date", "batch_id"])
@@ -48,12 +48,11 @@ class SeenEvents:
         return self._files.read(map(self._files.partition, days))
 
 
-def ingest_batch(records: DataFrame, batch_id: int, log: EventLog, warehouse: Warehouse) -> None:
+def ingest_batch(log: EventLog, warehouse: Warehouse, records: DataFrame, batch_id: int) -> None:
     """Append a batch's valid events that the log lacks, and quarantine its invalid records."""
     with scratch_scope():
         checked = materialize(check_records(records))
-        rejected = checked.where("reasons != ''").withColumn("batch_id", F.lit(batch_id))
-        warehouse.replace_partitions(REJECTED_STREAM_RECORDS, rejected)
+        warehouse.put_batch(REJECTED_STREAM_RECORDS, checked.where("reasons != ''"), batch_id)
         valid = checked.where("reasons = ''").select(*EVENT.names)
         log.recover()
         log.append(valid.distinct().join(log.read(days_of(valid)), EVENT.names, "left_anti"))
@@ -65,7 +64,7 @@ def ingest_stream(records: DataFrame, log: EventLog, warehouse: Warehouse, run:
     The log is its own memory: a batch is compared with just the days that it touches. So no message is too
     late, no state grows, and a replayed batch adds only what the stopped attempt had not.
     """
-    run.run(records.writeStream.foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, log, warehouse)))
+    run.run(records.writeStream.foreachBatch(partial(ingest_batch, log, warehouse)))
 
 
 def follow_facts(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> None:
@@ -81,4 +80,4 @@ def follow_facts(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> Non
         if days := seen.days(batch_id):
             replace_fact_days(warehouse, seen.read(days), days)
 
-    run.run(events.select("user_id", "track_id", "event_ts", "event_name").writeStream.foreachBatch(load_batch))
+    run.run(events.select(*SeenEvents.FIELDS).writeStream.foreachBatch(load_batch))

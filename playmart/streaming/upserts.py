@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,7 +30,7 @@ class UpsertTable:
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType, key: Sequence[str], version: Sequence[str], fold_every: int = FOLD_EVERY
+        self, folder: Folder, schema: StructType, key: list[str], version: list[str], fold_every: int = FOLD_EVERY
     ):
         self.schema, self.key, self.version, self.fold_every = schema, key, version, fold_every
         self._base = Snapshot(folder / "base", schema)

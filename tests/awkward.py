@@ -202,12 +202,14 @@ def _responses(dice: random.Random, requests: list[dict]) -> list[dict]:
 
     def document(endpoint: str) -> dict:
         if endpoint == "genres":
-            return {dice.choice(["genres"] * 5 + ["Genres"]): dice.choice([["folk", "é\n", None, 5, "folk"], [], None, "x"])}
+            offered = dice.choice([["folk", "é\n", None, 5, "folk"], ["jazz"], [], None, "x"])
+            return {dice.choice(["genres"] * 5 + ["Genres"]): offered}
         if endpoint == "tracks":
             return {"tracks": dice.choice([items(), items(), {"items": items()}])}
         links = [f"page{dice.randrange(1, 9)}", f"page{dice.randrange(1, 9)}", "", None, 2]
         kinds = dice.sample(["tracks", "albums", "odd.name"], 2)
-        return {"total": 3, **{kind: {"items": dice.choice([items()] * 5 + [None]), "next": dice.choice(links)} for kind in kinds}}
+        sections = {kind: {"items": dice.choice([items()] * 5 + [None]), "next": dice.choice(links)} for kind in kinds}
+        return {"total": 3, **sections}
 
     rows = []
     for number, request in enumerate(dice.choices(requests + [requests[0]] * 8, k=260)):

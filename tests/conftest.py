@@ -40,7 +40,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Realistic landed tables of about 2,000 listeners, enough to judge estimates and models."""
+    """Realistic landed tables of about 2,000 listeners, enough to measure estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

@@ -39,7 +39,9 @@ SQL_TYPES = {
     "DATE": "date",
     "DOUBLE": "double",
     "INTEGER": "int",
+    "SMALLINT": "smallint",
     "TIMESTAMP WITH TIME ZONE": "timestamp",
+    "TINYINT": "tinyint",
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
 }
@@ -105,6 +107,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a SQL statement over the landed tables."""
+    return connect(data_dir).sql(sql).fetchall()
+
+
 def _comparable(name: str, value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(UTC)

@@ -9,6 +9,7 @@ from playmart.operators.dimensions import date_dimension, track_dimension, track
 from playmart.queries import dimensions as queries
 from playmart.queries.sql_terms import PROFILE_FIELDS, USER_KEYS
 from playmart.sources.inputs import read_catalog
+from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, frame, tuples
 
 
@@ -62,3 +63,14 @@ def test_users_keep_their_profiles_and_survive_an_empty_pool(spark, awkward_dir,
 def test_all_users_get_the_same_pool(spark, large_sample_dir):
     (pool,) = tuples(queries.sample_track_pool(spark, large_sample_dir))
     assert set(tuples(queries.attach_track_pool(spark, large_sample_dir).select("track_ids"))) == {pool}
+
+
+def test_the_star_schema_is_described_as_stored(spark, awkward_dir):
+    rows = queries.create_star_schema(spark, awkward_dir).collect()
+    described = {(row.table_name, row.column_name): row for row in rows}
+    profiles = awkward_tables()["user_profiles"]
+    with_mail = sum(profile["mail"] is not None for profile in profiles)
+    assert len(described) == 7 + 9 + 7 + 4
+    assert described["dim_users", "email"][1:] == (7, "email", "string", False, len(profiles), with_mail)
+    assert described["dim_dates", "year"][3:] == ("smallint", False, 3653, 3653)
+    assert described["fct_trackplays", "play_start_date_dim_id"][3:] == ("int", True, 0, 0)

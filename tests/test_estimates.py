@@ -15,7 +15,7 @@ from playmart.queries.behaviour import TRACK_TRANSITIONS_SQL
 from playmart.queries.sql_terms import CREDITS, LISTENS, STARTS, TRACKS
 from playmart.reports.sketches import HEAVY_FIELDS, daily_audiences, genre_overlaps, heavy_hitters, period_audiences
 from playmart.schemas import SOUND_FEATURES
-from tests.support import at, connect, frame, tuples
+from tests.support import at, exact, frame, tuples
 
 
 @pytest.fixture(params=["awkward_dir", "large_sample_dir"])
@@ -23,15 +23,12 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def exact(data_dir: str, sql: str) -> list[tuple]:
-    return connect(data_dir).sql(sql).fetchall()
-
-
 def test_artist_audiences(spark, data_dir):
     sql = f"""
         WITH {STARTS}, {CREDITS}
         SELECT artist, period, count(*), count(DISTINCT user_id)
-        FROM starts JOIN credits USING (track_id), unnest([strftime(day, '%Y-%m'), 'all']) periods(period) GROUP BY ALL"""
+        FROM starts JOIN credits USING (track_id), unnest([strftime(day, '%Y-%m'), 'all']) periods(period)
+        GROUP BY ALL"""
     found, wanted = sorted(tuples(audience.approx_unique_listeners(spark, data_dir))), sorted(exact(data_dir, sql))
     assert [row[:3] for row in found] == [row[:3] for row in wanted]
     assert all(guess[3] >= 1 and abs(guess[3] - true[3]) <= 0.05 * true[3] + 1 for guess, true in zip(found, wanted))
@@ -41,7 +38,8 @@ def test_duration_quantiles(spark, data_dir):
     sql = f"WITH {LISTENS}, {TRACKS} SELECT track_genre, list(ms) FROM listens JOIN tracks USING (track_id) GROUP BY 1"
     lengths = {genre: np.array(values) for genre, values in exact(data_dir, sql) if genre is not None}
     found = sorted(tuples(audience.approx_duration_quantiles(spark, data_dir)))
-    assert [row[:3] for row in found] == [(g, p, len(lengths[g])) for g in sorted(lengths) for p in (10, 25, 50, 90, 99)]
+    wanted = [(genre, percent, len(lengths[genre])) for genre in sorted(lengths) for percent in (10, 25, 50, 90, 99)]
+    assert [row[:3] for row in found] == wanted
     for genre, percent, count, estimate in found:
         assert (lengths[genre] < estimate).sum() <= count * (percent + 1) / 100 + 1
         assert (lengths[genre] <= estimate).sum() >= count * (percent - 1) / 100 - 1
@@ -76,7 +74,7 @@ def test_sketches_hold_with_far_more_values_than_they_can_keep(spark):
         "'play' AS event_name",
     )
     events = events.withColumn("event_ts", F.lit(at("10:00")))
-    listings = [{"row_index": n, "track_id": name, "artists": "Ann", "track_genre": name} for n, name in enumerate("ab")]
+    listings = [{"row_index": 0, "track_id": name, "artists": "Ann", "track_genre": name} for name in "ab"]
     catalog = frame(spark, "track_catalog", listings)
     assert period_audiences(daily_audiences(events, catalog)).first().listeners == pytest.approx(198_001, rel=0.05)
     assert genre_overlaps(events, catalog).first()[2:] == pytest.approx((198_001, 99_001), abs=10_000)
@@ -90,9 +88,10 @@ def test_pagerank(spark, data_dir):
     index = {track: number for number, track in enumerate(tracks)}
     moves = [(index[a], index[b], weight) for a, b, weight, *_ in exact(data_dir, TRACK_TRANSITIONS_SQL) if a != b]
     source, target, weight = map(np.array, zip(*moves))
+    share = weight / np.bincount(source, weight)[source]
     scores = np.full(len(tracks), 1 / len(tracks))
     for _ in range(300):
-        followed = 0.85 * np.bincount(target, scores[source] * weight / np.bincount(source, weight)[source], len(tracks))
+        followed = 0.85 * np.bincount(target, scores[source] * share, len(tracks))
         scores = followed + (1 - followed.sum()) / len(tracks)
 
     found = sorted(tuples(similarity.track_pagerank(spark, data_dir)), key=lambda row: index[row[0]])

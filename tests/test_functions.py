@@ -60,7 +60,8 @@ def test_iso_times_are_read_strictly(spark):
 def test_days_and_keys_are_utc_in_any_session_zone(spark):
     instants = rows_of(spark, ts=[at("00:00"), at("23:59:59.999999"), at("1969-12-31T23:59:59.5")])
     day = utc_date("ts")
-    assert tuples(instants.select(day, date_key(day), key_date(date_key(day)), on_days("ts", [date(2024, 12, 31)]))) == [
+    found = instants.select(day, date_key(day), key_date(date_key(day)), on_days("ts", [date(2024, 12, 31)]))
+    assert tuples(found) == [
         (date(2024, 12, 31), 20241231, date(2024, 12, 31), True),
         (date(2024, 12, 31), 20241231, date(2024, 12, 31), True),
         (date(1969, 12, 31), 19691231, date(1969, 12, 31), False),
@@ -76,7 +77,8 @@ def test_only_one_well_formed_object_is_parsed(spark):
 def test_only_whole_json_numbers_are_integers(spark):
     wanted = {"7": 7, "-7": -7, "7.0": 7, "7.5": None, '"7"': None, "true": None, str(2**63): None}
     texts = rows_of(spark, value=list(wanted)).withColumn("text", F.format_string('{"n": %s}', "value"))
-    assert dict(tuples(with_json_object(texts, "text", "object").select("value", json_integer("object", "$.n")))) == wanted
+    found = with_json_object(texts, "text", "object").select("value", json_integer("object", "$.n"))
+    assert dict(tuples(found)) == wanted
 
 
 def test_dice_are_even_and_independent(spark):

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playmart.cli import COMMANDS, build_parser, main
-from playmart.operators.plays import play_facts
+from playmart.operators.plays import find_listens, play_facts
 from playmart.operators.responses import judge_responses
 from playmart.plans import accounts, dimensions, facts, log_upkeep, publish
 from playmart.plans.daily import REJECTED_WINDOWS, generate_windows
@@ -21,7 +21,7 @@ from playmart.queries.trial import keyed_warehouse
 from playmart.schemas import DIM_TRACKS, DIM_USERS, EVENT
 from playmart.sources.inputs import read_catalog, read_events, read_input
 from playmart.sources.warehouse import Warehouse
-from tests.support import at, bag, connect, event, frame, tuples
+from tests.support import at, bag, event, exact, frame, tuples
 
 EVE, NEW_YEAR = date(2024, 12, 31), date(2025, 1, 1)
 TWO_DAYS = [
@@ -143,7 +143,8 @@ def test_ingesting_twice_adds_each_event_and_reject_once(spark, awkward_dir, log
     before = bag(log.read().select("event_id"))
     outcomes = log_upkeep.ingest_records(records, log, warehouse).collect()
     assert {row.outcome for row in outcomes} == {"rejected", "known", "repeat", "inserted"}
-    assert {row.outcome for row in log_upkeep.ingest_records(records, log, warehouse).collect()} == {"rejected", "known"}
+    again = log_upkeep.ingest_records(records, log, warehouse).collect()
+    assert {row.outcome for row in again} == {"rejected", "known"}
     inserted = Counter((row.event_id,) for row in outcomes if row.outcome == "inserted")
     assert bag(log.read().select("event_id")) == before + inserted
     payloads = dict(tuples(records.select("record_id", "payload")))
@@ -159,7 +160,7 @@ def test_compaction_never_overwrites_its_own_source(spark, tmp_path):
 
 def test_sampled_listeners_keep_their_whole_history(spark, large_sample_dir):
     sql = "SELECT user_id, count(*), min(event_ts), max(event_ts) FROM user_events WHERE user_id NOT NULL GROUP BY 1"
-    everyone = set(connect(large_sample_dir).sql(sql).fetchall())
+    everyone = set(exact(large_sample_dir, sql))
     sample = set(tuples(sample_listener_histories(spark, large_sample_dir)))
     assert sample <= everyone
     assert abs(len(sample) - len(everyone) / 10) <= 5 * (0.09 * len(everyone)) ** 0.5
@@ -201,7 +202,10 @@ def test_erasure_leaves_no_trace_in_any_file_and_all_other_rows(spark, log, ware
     log.append(frame(spark, "user_events", kept + erased))
     warehouse.replace(accounts.USER_POOLS, frame(spark, "user_pools", [{"user_id": "gone"}, {"user_id": "reopened"}]))
     changes = enumerate([("gone", "close"), ("reopened", "close"), ("reopened", "set")])
-    rows = [{"update_id": n, "user_id": user, "changed_at": at("10:00"), "change_type": kind} for n, (user, kind) in changes]
+    rows = [
+        {"update_id": number, "user_id": user, "changed_at": at("10:00"), "change_type": kind}
+        for number, (user, kind) in changes
+    ]
     untouched = files_under(tmp_path, "event_day=2/")
 
     for rows_erased in (4, 0):
@@ -218,5 +222,5 @@ def test_summaries_replace_only_the_years_computed(spark, warehouse):
 
     catalog = frame(spark, "track_catalog", [])
     for rows in (listen("2024-12-31", 1) + listen("2025-01-01", 2), listen("2025-01-01", 3)):
-        summaries = publish.publish_year_in_review(warehouse, frame(spark, "user_events", rows), catalog)
+        summaries = publish.publish_year_in_review(warehouse, find_listens(frame(spark, "user_events", rows)), catalog)
     assert bag(summaries.select("year", "minutes")) == {(2024, 1): 1, (2025, 3): 1}

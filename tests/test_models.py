@@ -21,12 +21,12 @@ from playmart.queries import behaviour, learning
 from playmart.queries.sql_terms import LISTENS, STARTS, TRACKS
 from playmart.queries.trial import CUTOFF
 from playmart.sources.inputs import read_catalog, read_events
-from tests.support import assert_matches_sql, at, connect, event, frame, tuples
+from tests.support import assert_matches_sql, at, event, exact, frame, tuples
 
 
 def libraries(data_dir: str, condition: str = "true") -> dict[str, set[str]]:
     sql = f"WITH {STARTS} SELECT user_id, list(track_id) FROM starts WHERE {condition} GROUP BY 1"
-    return defaultdict(set, {user: set(tracks) for user, tracks in connect(data_dir).sql(sql).fetchall()})
+    return defaultdict(set, {user: set(tracks) for user, tracks in exact(data_dir, sql)})
 
 
 def metrics(warehouse) -> dict[str, float]:
@@ -62,16 +62,18 @@ def test_recommendations_beat_the_most_popular_tracks(spark, large_sample_dir, w
 
 
 def test_users_who_have_heard_nearly_everything_get_what_is_left(spark, awkward_dir):
-    assert_unplayed_lists(tuples(learning.recommend_tracks(spark, awkward_dir)), libraries(awkward_dir, f"day < '{CUTOFF}'"))
+    past = libraries(awkward_dir, f"day < '{CUTOFF}'")
+    assert_unplayed_lists(tuples(learning.recommend_tracks(spark, awkward_dir)), past)
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_mixes_alternate_favourites_and_new_tracks_of_one_genre(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    database, started = connect(data_dir), libraries(data_dir)
-    genres = dict(database.sql(f"WITH {TRACKS} SELECT track_id, track_genre FROM tracks WHERE track_genre NOT NULL").fetchall())
+    started = libraries(data_dir)
+    genres = dict(exact(data_dir, f"WITH {TRACKS} SELECT track_id, track_genre FROM tracks WHERE track_genre NOT NULL"))
     heard, mixes, charted = defaultdict(dict), defaultdict(list), set().union(*started.values())
-    for user, track, ms in database.sql(f"WITH {LISTENS} SELECT user_id, track_id, sum(ms) FROM listens GROUP BY ALL").fetchall():
+    totals = f"WITH {LISTENS} SELECT user_id, track_id, sum(ms) FROM listens GROUP BY ALL"
+    for user, track, ms in exact(data_dir, totals):
         if track in genres:
             heard[user, genres[track]][track] = ms
     for row in learning.personal_mixes(spark, data_dir).orderBy("position").collect():
@@ -90,10 +92,11 @@ def test_mixes_alternate_favourites_and_new_tracks_of_one_genre(spark, request,
 
 
 def test_segments_are_tight_and_their_centres_are_stored(spark, sample_dir, warehouse):
-    rows = publish.publish_segments(warehouse, read_events(spark, sample_dir), read_catalog(spark, sample_dir)).collect()
-    sql = f"WITH {STARTS}, {TRACKS} SELECT user_id, histogram(track_genre) FROM starts JOIN tracks USING (track_id) GROUP BY 1"
-    counts = {user: by_genre for user, by_genre in connect(sample_dir).sql(sql).fetchall() if by_genre}
-    assert {row.user_id: row.starts for row in rows} == {user: sum(by_genre.values()) for user, by_genre in counts.items()}
+    events, catalog = read_events(spark, sample_dir), read_catalog(spark, sample_dir)
+    rows = publish.publish_segments(warehouse, events, catalog).collect()
+    sql = f"WITH {STARTS}, {TRACKS} SELECT user_id, histogram(track_genre) FROM starts NATURAL JOIN tracks GROUP BY 1"
+    counts = {user: by_genre for user, by_genre in exact(sample_dir, sql) if by_genre}
+    assert {row.user_id: row.starts for row in rows} == {user: sum(counts[user].values()) for user in counts}
 
     genres = sorted(set().union(*counts.values()))
     vectors = np.array([[counts[row.user_id].get(genre, 0) / row.starts for genre in genres] for row in rows])
@@ -164,7 +167,8 @@ def test_skips_are_predicted_without_the_future(spark, large_sample_dir, warehou
     assert area >= 0.65 and metrics(warehouse) == pytest.approx({"roc_area": area})
     by_listen = {row[:3]: row[4] for row in tuples(predictions)}
     first_day = tuples(skip_risk(events.where(F.col("event_ts") < midnight(CUTOFF + timedelta(days=1))), CUTOFF))
-    assert first_day and [row[4] for row in first_day] == pytest.approx([by_listen[row[:3]] for row in first_day], rel=1e-9)
+    assert first_day
+    assert [row[4] for row in first_day] == pytest.approx([by_listen[row[:3]] for row in first_day], rel=1e-9)
 
 
 def test_outcomes_and_probabilities_on_awkward_rows(spark, awkward_dir):
@@ -173,7 +177,8 @@ def test_outcomes_and_probabilities_on_awkward_rows(spark, awkward_dir):
         SELECT user_id, (DATE '{CUTOFF}' - max(day) FILTER (day < '{CUTOFF}'))::INT AS days_idle,
                NOT bool_or(day - DATE '{CUTOFF}' BETWEEN 0 AND 27) AS churned
         FROM starts GROUP BY user_id HAVING days_idle IS NOT NULL"""
-    skips = f"WITH {LISTENS} SELECT user_id, track_id, start_ts, ms < 30000 AS skipped FROM listens WHERE day >= '{CUTOFF}'"
+    skips = f"""
+        WITH {LISTENS} SELECT user_id, track_id, start_ts, ms < 30000 AS skipped FROM listens WHERE day >= '{CUTOFF}'"""
     for query, sql in ((learning.predict_churn, churn), (learning.predict_skips, skips)):
         predictions = query(spark, awkward_dir)
         assert_matches_sql(predictions.drop(predictions.columns[-1]), sql, awkward_dir)
@@ -187,7 +192,8 @@ def test_machine_like_accounts_stand_out_with_reasons(spark):
         clock += timedelta(seconds=dice.randint(20, 500))
         rows.append(event("play", clock.isoformat(), "person", f"t{number}", ipv4="10.9.9.9"))
         rows.append(event("play", (at("08:00") + timedelta(seconds=31 * number)).isoformat(), "script"))
-        rows += [event("play", f"{hour:02}:{number:02}", "farm", f"t{number}", ipv4=f"10.1.0.{number}") for hour in range(24)]
+        times = (f"{hour:02}:{number:02}" for hour in range(24))
+        rows += [event("play", time, "farm", f"t{number}", ipv4=f"10.1.0.{number}") for time in times]
     profiles = frame(spark, "user_profiles", [{"user_id": "person"}, {"user_id": "farm"}])
     found = {row.user_id: row for row in bot_scores(frame(spark, "user_events", rows), profiles).collect()}
     assert (found["person"].bot_score, found["person"].reasons, found["person"].is_suspect) == (0, "", False)

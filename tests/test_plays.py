@@ -51,7 +51,8 @@ def test_a_play_across_midnight_is_recovered(case_events):
 
 
 def test_facts_keep_unknown_users_drop_unknown_tracks_and_repeat_per_listing(spark):
-    plays = [("known", "once"), ("stranger", "once"), (None, "once"), ("known", "twice"), ("known", "x"), ("known", None)]
+    plays = [(user, "once") for user in ("known", "stranger", None)]
+    plays += [("known", track) for track in ("twice", "unlisted", None)]
     events = frame(spark, "user_events", [event("play", "10:00", user, track) for user, track in plays])
     users = rows_of(spark, user_id=["known"], user_dim_id=[7])
     tracks = rows_of(spark, track_id=["once", "twice", "twice"], track_dim_id=[1, 2, 3])

@@ -19,10 +19,12 @@ ORDERED = (
     "fact_reconciliation",
     "catalog_search_items",
     "user_profile_history",
+    "listens_with_profile",
     "listening_sessions",
     "track_transitions",
     "concurrent_account_use",
     "looped_play_suspects",
+    "stream_unfinished_plays",
 )
 ON_REALISTIC_DATA = (
     "trackplay_facts",

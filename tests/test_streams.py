@@ -44,7 +44,7 @@ def feed(spark, tmp_path, monkeypatch):
             os.utime(file, (time.time() + part,) * 2)
 
         def catch_up() -> None:
-            job(stream_input(spark, str(tmp_path), table, files_per_batch=1), StreamRun(spark, str(tmp_path / "state")))
+            job(stream_input(spark, str(tmp_path), table, batch_bytes=1), StreamRun(spark, str(tmp_path / "state")))
 
         def stopping_after_a_batch(writer: DataStreamWriter, handle: Callable) -> DataStreamWriter:
             def handle_and_stop(batch: DataFrame, batch_id: int) -> None:
@@ -69,8 +69,10 @@ def feed(spark, tmp_path, monkeypatch):
 def test_ingest(feed, awkward_dir, log, warehouse):
     feed("event_records", lambda records, run: loads.ingest_stream(records, log, warehouse, run))
     assert_matches_sql(log.read(), streams.STREAM_EVENT_INGEST_SQL, awkward_dir)
-    invalid = f"WITH {VALID_MESSAGES} SELECT record_id, payload FROM event_records ANTI JOIN valid_messages USING (record_id)"
-    assert_matches_sql(warehouse.read(loads.REJECTED_STREAM_RECORDS).select("record_id", "payload"), invalid, awkward_dir)
+    invalid = f"""
+        WITH {VALID_MESSAGES} SELECT record_id, payload FROM event_records ANTI JOIN valid_messages USING (record_id)"""
+    quarantined = warehouse.read(loads.REJECTED_STREAM_RECORDS)
+    assert_matches_sql(quarantined.select("record_id", "payload"), invalid, awkward_dir)
 
 
 def test_facts_in_any_order(spark, feed, awkward_dir):

@@ -57,7 +57,8 @@ def assert_plausible_listening(events: list, start, end, limit: int | None, pool
 
 def test_fresh_ids_are_hexadecimal_and_never_repeat(spark, awkward_dir):
     rows, tables = queries.synth_entity_ids(spark, awkward_dir).collect(), awkward_tables()
-    assert Counter(row.kind for row in rows) == {"user": len(tables["user_profiles"]), "track": len(tables["track_catalog"])}
+    wanted = {"user": len(tables["user_profiles"]), "track": len(tables["track_catalog"])}
+    assert Counter(row.kind for row in rows) == wanted
     assert len({row.entity_id for row in rows if FRESH_ID.fullmatch(row.entity_id)}) == len(rows)
 
 
@@ -116,7 +117,8 @@ def test_each_window_gets_plausible_listening(spark, awkward_dir):
             continue
         assert_plausible_listening(events, start, end, window["max_events"], pool_of(window))
         assert [row.event_no for row in events] == list(range(1, len(events) + 1))
-        assert all(row.user_id == window["user_id"] if window["user_id"] else FRESH_ID.fullmatch(row.user_id) for row in events)
+        for user in {row.user_id for row in events}:
+            assert user == window["user_id"] if window["user_id"] else FRESH_ID.fullmatch(user)
 
 
 def test_one_long_window_is_generated_whole_by_several_tasks(spark):
@@ -145,7 +147,8 @@ def test_a_tenth_of_the_users_is_active_and_each_day_draws_anew(spark):
 
 
 def test_a_day_repeats_whatever_the_order_of_users_and_pools(spark):
-    users = spark.range(5).selectExpr("string(id) AS user_id", "transform(sequence(1, 40), n -> string(n)) AS track_ids")
+    pool = [f"t{number}" for number in range(40)]
+    users = frame(spark, "user_pools", [{"user_id": user, "track_ids": pool} for user in "abcde"])
     reordered = users.repartition(3).withColumn("track_ids", F.reverse("track_ids"))
     events = bag(day_events(users, RUN_DATE, max_events=3))
     assert events.total() == 10
