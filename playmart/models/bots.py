@@ -37,7 +37,8 @@ SIGNALS = {
     "never_sleeps": Signal("peak_daily_hours", 14, 22, 0.6),
     "high_volume": Signal("peak_daily_events", 400, 1500, 0.5),
     "many_devices": Signal("peak_daily_devices", 4, 10, 0.6),
-    "crowded_address": Signal("address_accounts", 10, 50, 0.4),
+    "address_hopping": Signal("addresses", 30, 200, 0.4),
+    "only_crowded_addresses": Signal("address_accounts", 10, 100, 0.3),
     "no_profile": Signal("int(NOT has_profile)", 0, 1, 0.15),
 }
 
@@ -102,9 +103,10 @@ def _device_measures(events: DataFrame) -> DataFrame:
     )
     peaks = days.groupBy("user_id").agg(*(F.max(n).alias(f"peak_daily_{n}") for n in ("events", "hours", "devices")))
     addresses = devices.where("ipv4 != ''").select("user_id", "ipv4").distinct()
+    # People meet crowds behind a carrier's address too, but they also have a quiet one at home.
     crowds = (
         lookup(addresses, addresses.groupBy("ipv4").count(), "ipv4")
         .groupBy("user_id")
-        .agg(F.count("*").alias("addresses"), F.max("count").alias("address_accounts"))
+        .agg(F.count("*").alias("addresses"), F.min("count").alias("address_accounts"))
     )
     return peaks.join(crowds, "user_id", "left").fillna(0)

@@ -198,7 +198,7 @@ def test_machine_like_accounts_stand_out_with_reasons(spark):
     found = {row.user_id: row for row in bot_scores(frame(spark, "user_events", rows), profiles).collect()}
     assert (found["person"].bot_score, found["person"].reasons, found["person"].is_suspect) == (0, "", False)
     assert found["script"].is_suspect and found["script"].reasons == "regular_timing,one_track,looping,no_profile"
-    assert found["farm"].is_suspect and found["farm"].reasons == "never_sleeps,high_volume,many_devices"
+    assert found["farm"].is_suspect and found["farm"].reasons == "never_sleeps,high_volume,many_devices,address_hopping"
 
 
 def test_every_account_is_scored_and_few_are_suspects(spark, large_sample_dir):
