@@ -25,9 +25,23 @@ def account_changes(updates: DataFrame) -> DataFrame:
 
 
 def closed_accounts(updates: DataFrame) -> DataFrame:
-    """The ``user_id`` of every account whose last update closed it."""
-    last = F.max_by("is_closed", F.struct("changed_at", "update_id")).alias("is_closed")
-    return account_changes(updates).groupBy("user_id").agg(last).where("is_closed").select("user_id")
+    """The ``user_id`` of every account whose last update closed it, with that update as ``closing``."""
+    last = F.max(F.struct("changed_at", "update_id", "is_closed")).alias("closing")
+    return account_changes(updates).groupBy("user_id").agg(last).where("closing.is_closed")
+
+
+def blank_closed_users(dim_users: DataFrame, closed: DataFrame) -> DataFrame:
+    """The user dimension without the profiles of closed accounts.
+
+    Their rows stay, so that their keys are never given out again. The closing counts as the update that set
+    the blank profile, so merging older updates again doesn't bring the old one back.
+    """
+    blanks = {name: F.when(F.col("closing").isNull(), F.col(name)) for name in PROFILE.names}
+    stamps = {
+        "set_at": F.coalesce("closing.changed_at", "set_at"),
+        "set_update_id": F.coalesce("closing.update_id", "set_update_id"),
+    }
+    return dim_users.join(closed, "user_id", "left").withColumns({**blanks, **stamps}).select(*dim_users.columns)
 
 
 def merge_account_changes(dim_users: DataFrame, updates: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from playmart.functions.dice import DEFAULT_SEED, Dice
 from playmart.functions.json_values import json_string, with_json_object
 from playmart.functions.times import date_key, parse_iso_time, utc_date
 from playmart.operators.plays import with_user_key
-from playmart.operators.skew import lookup
+from playmart.operators.skew import lookup, narrowed_to
 from playmart.schemas import EVENT
 
 # What a valid event may be called, and what its user id looks like.
@@ -68,6 +68,7 @@ def with_ingest_outcome(valid: DataFrame, logged: DataFrame) -> DataFrame:
 
     It is 'known' if the log holds the id, 'repeat' if an earlier record has it, and else 'inserted'.
     """
+    logged = narrowed_to(logged, valid, "event_id")
     # Each id is reduced to one row before the join, however often either side repeats it.
     sightings = valid.select("event_id", "record_id").unionByName(
         logged.select("event_id", F.lit(True).alias("is_logged")), allowMissingColumns=True

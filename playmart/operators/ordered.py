@@ -19,7 +19,6 @@ from playmart.sources.scratch import materialize
 HOT_GROUP_SETTING = "spark.playmart.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 250_000
 SAMPLED_ROWS_PER_HOT_GROUP = 100
-MAX_LISTED_GROUPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -43,21 +42,23 @@ class Groups:
 
 
 def find_groups(rows: DataFrame, *keys: str) -> Groups:
-    """Sample the key columns to find the groups that are too large for one task.
+    """Sample the key columns to find the oversized groups: those above the setting and above a task's fair share.
 
-    The answer also holds for whatever is derived from ``rows`` without multiplying them, so it is best
-    asked of a plain scan. If there are too many such groups to list, all groups are treated as oversized.
+    So there are fewer of them than shuffle partitions. The answer also holds for whatever is derived from
+    ``rows`` without multiplying them, so it is best asked of a plain scan.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / limit)
     group = f"xxhash64({', '.join(keys)})"
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(group)).count()
-    hot = sizes.where(f"count > {limit * fraction}").take(MAX_LISTED_GROUPS + 1)
-    if not hot:
-        return Groups(keys)
-    if len(hot) > MAX_LISTED_GROUPS:
-        return Groups(keys, F.lit(True))
-    return Groups(keys, F.expr(f"{group} IN ({', '.join(f'{row[0]}L' for row in hot)})"))
+    sample = rows.select(*keys).sample(fraction, seed=0).selectExpr(f"{group} AS key")
+    # The rollup's row without a key holds the size of the whole sample.
+    large = sample.rollup("key").count().where(f"count > {limit * fraction}")
+    sizes = dict(large.orderBy(F.desc("count")).take(tasks + 1))
+    total = sizes.pop(None, 0)
+    hot = [f"{key}L" for key, size in sizes.items() if size * tasks > total]
+    return Groups(keys, F.expr(f"{group} IN ({', '.join(hot)})") if hot else None)
 
 
 @dataclass(frozen=True)

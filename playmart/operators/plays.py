@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import DAY_MS, MINUTE_US, date_key, micros_between, ms_of_day, utc_date
-from playmart.operators.ordered import Groups, find_groups, with_previous
+from playmart.operators.ordered import Groups, distinct_within, find_groups, with_previous
 from playmart.operators.skew import lookup
 from playmart.schemas import FCT_TRACKPLAYS
 
@@ -171,7 +171,7 @@ def play_events(events: DataFrame) -> DataFrame:
 
 def find_starts(events: DataFrame) -> DataFrame:
     """One row per start."""
-    return play_events(events).distinct()
+    return distinct_within(play_events(events), user_groups(identified(events)))
 
 
 def started_tracks(events: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RANGE_CHUNK = 1024
+# About 100 MB as a hash table.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
@@ -21,6 +23,17 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: str | list[str], how: st
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Before a shuffle, drop most of the rows whose keys ``wanted`` lacks. The exact match is up to the caller.
+
+    ``wanted`` is counted. If it is small enough, the hashes of its keys are broadcast; if not, all rows stay.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Use all shuffle partitions before a step that multiplies rows or work.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import utc_date
-from playmart.operators.accounts import closed_accounts, merge_account_changes, profile_versions
+from playmart.operators.accounts import blank_closed_users, closed_accounts, merge_account_changes, profile_versions
 from playmart.operators.skew import lookup
 from playmart.schemas import BIGINT, BOOLEAN, DIM_USERS, INPUTS, INT, PROFILE, STRING, TIMESTAMP, Table, columns
 from playmart.session import run_together
@@ -36,7 +36,7 @@ PROFILE_HISTORY = Table(
 )
 USER_PROFILES = Table("user_profiles", INPUTS["user_profiles"])
 USER_POOLS = Table("user_pools", INPUTS["user_pools"])
-USER_TABLES = (TRACKED_DIM_USERS, PROFILE_HISTORY, USER_PROFILES, USER_POOLS)
+USER_TABLES = (PROFILE_HISTORY, USER_PROFILES, USER_POOLS)
 
 
 def upsert_users(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -55,9 +55,12 @@ def erase_accounts(log: EventLog, warehouse: Warehouse, tables: Iterable[Table],
     """Remove the closed accounts from the log and from unpartitioned tables that have a ``user_id``.
 
     Returns for each table and day the rows it had, those erased and those found afterwards. Only the days
-    of the log that hold such rows are rewritten.
+    of the log that hold such rows are rewritten. The user dimension keeps its rows but loses their profiles.
     """
-    closed = materialize(closed_accounts(updates).withColumn("is_closed", F.lit(True)))
+    closed = materialize(closed_accounts(updates))
+    if warehouse.is_loaded(DIM_USERS):
+        blanked = blank_closed_users(warehouse.read(TRACKED_DIM_USERS), closed)
+        warehouse.replace(TRACKED_DIM_USERS, blanked, keep_previous=False)
     from_tables = (partial(_erase_from_table, warehouse, table, closed) for table in tables)
     return reduce(DataFrame.union, run_together(warehouse.spark, partial(_erase_from_log, log, closed), *from_tables))
 
@@ -84,7 +87,7 @@ def _count_closed(rows: DataFrame, day: Column, closed: DataFrame) -> DataFrame:
     return materialize(
         lookup(per_user, closed, "user_id", "left")
         .groupBy("event_date")
-        .agg(F.sum("held").alias("rows_before"), F.expr("sum(if(is_closed, held, 0))").alias("rows_erased"))
+        .agg(F.sum("held").alias("rows_before"), F.expr("sum(if(closing IS NULL, 0, held))").alias("rows_erased"))
     )
 
 

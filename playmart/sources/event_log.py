@@ -75,8 +75,8 @@ class EventLog:
         self._files.replace(with_day_columns(events), self._files.partitions())
 
     def replace_day(self, events: DataFrame, day: date) -> None:
-        """Make ``events`` the only content of their day, which gets a folder even if nobody listened."""
-        self._files.replace(with_day_columns(events), [self._partition(day)])
+        """Make ``events`` the only content of their day, one file per task. Even an empty day gets a folder."""
+        self._files.replace(with_day_columns(events), [self._partition(day)], is_balanced=True)
         (self._files.folder / self._partition(day)).create()
 
     def rewrite_days(self, events: DataFrame, emptied: Iterable[date | None] = ()) -> None:

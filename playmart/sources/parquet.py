@@ -87,12 +87,15 @@ class Partitioned:
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        self._write(rows, "append")
+        self._write(self._balanced(rows), "append")
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall into, and empty those of ``partitions`` that get none."""
+    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), is_balanced: bool = False) -> None:
+        """Replace the partitions that ``rows`` fall into, and empty those of ``partitions`` that get none.
+
+        Rows that are spread well already skip the shuffle.
+        """
         self.recover()
-        self._replace(rows, partitions)
+        self._replace(rows if is_balanced else self._balanced(rows), partitions)
 
     def rewrite(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Like ``replace``, for rows that are computed from the very partitions they replace.
@@ -130,10 +133,12 @@ class Partitioned:
                 nothing = self._no_rows().drop(*self.partition_by)
                 nothing.write.parquet(f"{self.folder.uri}/{name}", mode="overwrite")
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
-        balanced = conform(rows, self.schema).hint("rebalance", *self.partition_by)
         with session_settings(rows.sparkSession, _PARTITIONED_WRITE):
-            writer = balanced.write.option("partitionOverwriteMode", "dynamic")
+            writer = conform(rows, self.schema).write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.folder.uri, mode=mode, partitionBy=self.partition_by)
 
     def _no_rows(self) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import utc_date
 from playmart.operators.events import check_records
+from playmart.operators.skew import narrowed_to
 from playmart.plans.facts import replace_fact_days
 from playmart.plans.log_upkeep import REJECTED_RECORDS
 from playmart.schemas import BIGINT, DATE, EVENT, Table, columns
@@ -55,7 +56,8 @@ def ingest_batch(log: EventLog, warehouse: Warehouse, records: DataFrame, batch_
         warehouse.put_batch(REJECTED_STREAM_RECORDS, checked.where("reasons != ''"), batch_id)
         valid = checked.where("reasons = ''").select(*EVENT.names)
         log.recover()
-        log.append(valid.distinct().join(log.read(days_of(valid)), EVENT.names, "left_anti"))
+        logged = narrowed_to(log.read(days_of(valid)), valid, "event_id")
+        log.append(valid.distinct().join(logged, EVENT.names, "left_anti"))
 
 
 def ingest_stream(records: DataFrame, log: EventLog, warehouse: Warehouse, run: StreamRun) -> None:

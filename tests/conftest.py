@@ -58,7 +58,12 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_tasks(spark):
     """Make groups of a few dozen rows count as oversized, and keep their slices in separate tasks."""
-    with session_settings(spark, {HOT_GROUP_SETTING: "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    settings = {
+        HOT_GROUP_SETTING: "20",
+        "spark.sql.shuffle.partitions": "12",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
         yield
 
 

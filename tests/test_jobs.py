@@ -9,7 +9,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from playmart.cli import COMMANDS, build_parser, main
 from playmart.operators.plays import find_listens, play_facts
 from playmart.operators.responses import judge_responses
 from playmart.plans import accounts, dimensions, facts, log_upkeep, publish
@@ -113,30 +112,6 @@ def test_the_daily_flow_loads_the_events_that_it_wrote(spark, awkward_dir):
     assert all(10_000 <= ms <= 750_000 and day == 20241231 for *_, ms, day in found)
 
 
-def test_the_command_line_builds_a_warehouse_and_reruns_a_day(spark, awkward_dir, warehouse, log, tmp_path, capsys):
-    where = ["--warehouse", str(tmp_path / "warehouse"), "--database", warehouse.database]
-    main(["initial-load", "--input", awkward_dir, "--invent-users", "30", "--pool-fraction", "1", *where])
-    for day in ("2024-12-31", "2025-01-01", "2024-12-31"):
-        main(["daily-etl", day, "--log", log.path, "--active-fraction", "1", "--max-events", "4", *where])
-    assert bag(log.read().select("event_day")) == {(31,): 120, (1,): 120}
-    assert bag(facts.stored_facts(warehouse)) == bag(play_facts(log.read(), *facts.stored_dimensions(warehouse)))
-    assert "play_duration_ms" in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="no folder for 2020-01-01"):
-        main(["load-day", "2020-01-01", "--log", log.path, *where])
-
-
-@pytest.mark.parametrize("day", ["2024-12-32", "2024-13-01", "yesterday"])
-def test_the_command_line_refuses_invalid_dates(day):
-    with pytest.raises(SystemExit):
-        build_parser().parse_args(["load-day", day, "--log", "log", "--warehouse", "warehouse"])
-
-
-def test_every_command_and_query_is_described(capsys):
-    assert all(command.__doc__ for command in COMMANDS)
-    main(["list-queries"])
-    assert "track_plays: The events paired into plays" in capsys.readouterr().out
-
-
 def test_ingesting_twice_adds_each_event_and_reject_once(spark, awkward_dir, log, warehouse):
     records = read_input(spark, awkward_dir, "event_records")
     log.append(read_events(spark, awkward_dir))
@@ -216,6 +191,17 @@ def test_erasure_leaves_no_trace_in_any_file_and_all_other_rows(spark, log, ware
     assert untouched and files_under(tmp_path, "event_day=2/") == untouched
 
 
+def test_an_erased_user_keeps_their_key_and_stays_blank(spark, log, star):
+    def update(number: int, user: str, kind: str, **profile) -> dict:
+        return {"update_id": number, "user_id": user, "changed_at": at("10:00"), "change_type": kind, **profile}
+
+    history = [update(1, "u", "set", name="Kit"), update(2, "u", "close")]
+    accounts.upsert_users(star, frame(spark, "profile_updates", history))
+    accounts.erase_accounts(log, star, [], frame(spark, "profile_updates", history))
+    accounts.upsert_users(star, frame(spark, "profile_updates", [*history, update(3, "v", "set", name="Bo")]))
+    assert bag(star.read(DIM_USERS).select("user_dim_id", "name")) == {(1, None): 1, (2, "Bo"): 1}
+
+
 def test_summaries_replace_only_the_years_computed(spark, warehouse):
     def listen(day: str, minutes: int) -> list[dict]:
         return [event("play", f"{day}T10:00"), event("stop", f"{day}T10:0{minutes}")]

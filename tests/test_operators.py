@@ -12,12 +12,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playmart.operators import ordered
+from playmart.operators import skew
 from playmart.operators.components import linked_groups
 from playmart.operators.cooccurrence import Cooccurrence
 from playmart.operators.ordered import Groups, find_groups, look_back, max_before, previous, sum_before, with_previous
 from playmart.operators.ranking import number_rows, rank_descending
-from playmart.operators.skew import explode_range
+from playmart.operators.skew import explode_range, narrowed_to
 from tests.support import bag, rows_of, tuples
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
@@ -33,10 +33,8 @@ def test_only_oversized_groups_are_hot(spark):
     assert find_groups(rows.where("key = 'small'"), "key").is_hot is None
 
 
-def test_all_groups_are_hot_when_too_many_are(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "MAX_LISTED_GROUPS", 1)
-    rows = rows_of(spark, key=["a"] * 50 + ["b"] * 50 + ["c"])
-    assert rows.where(find_groups(rows, "key").is_hot).count() == 101
+def test_large_groups_that_spread_evenly_are_not_hot(spark):
+    assert find_groups(spark.range(10_000).withColumn("key", F.col("id") % 100), "key").is_hot is None
 
 
 def test_looking_back_across_slices(spark):
@@ -87,6 +85,12 @@ def test_ranks_are_shared_by_ties(spark):
     assert bag(ranked.select("key", "n", "score", "rank", "size")) == expected
 
 
+@pytest.mark.parametrize(("most_keys", "kept"), [(3, 3), (2, 100)])
+def test_rows_are_narrowed_only_by_a_small_set_of_keys(spark, monkeypatch, most_keys, kept):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", most_keys)
+    assert narrowed_to(spark.range(100), spark.range(3), "id").count() == kept
+
+
 def test_ranges_of_any_length_are_exploded_whole(spark):
     rows = [("long", 5, 5000), ("one", 3, 3), ("empty", 1, 0)]
     numbers = explode_range(table(spark, "key low high", rows), ["key"], F.col("low"), F.col("high"), "n")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from playmart.operators.ordered import find_groups
 from playmart.queries.index import all_queries, sql_of
+from playmart.sources.inputs import read_input
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
@@ -37,6 +39,19 @@ ON_REALISTIC_DATA = (
     "similar_tracks",
     "approx_similar_listeners",
 )
+# The queries that decide between steps from what they have seen so far.
+STEPWISE = (
+    "backfill_trackplays",
+    "late_event_reload",
+    "upsert_dim_users",
+    "erase_closed_accounts",
+    "frequent_track_sets",
+    "linked_accounts",
+    "track_pagerank",
+    "listener_segments",
+    "predict_skips",
+    "stream_activity_sessions",
+)
 
 
 def check(spark, name: str, data_dir: str) -> None:
@@ -48,6 +63,14 @@ def test_on_awkward_rows(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("table", "keys"),
+    [("user_events", ["user_id", "track_id"]), ("profile_updates", ["user_id"]), ("api_responses", ["request_id"])],
+)
+def test_the_awkward_rows_have_oversized_groups(spark, awkward_dir, tiny_tasks, table, keys):
+    assert find_groups(read_input(spark, awkward_dir, table), *keys).is_hot is not None
+
+
 @pytest.mark.parametrize("name", ORDERED)
 def test_with_oversized_groups(spark, awkward_dir, tiny_tasks, name):
     check(spark, name, awkward_dir)
@@ -56,3 +79,8 @@ def test_with_oversized_groups(spark, awkward_dir, tiny_tasks, name):
 @pytest.mark.parametrize("name", ON_REALISTIC_DATA)
 def test_on_realistic_rows(spark, sample_dir, name):
     check(spark, name, sample_dir)
+
+
+@pytest.mark.parametrize("name", STEPWISE)
+def test_without_any_rows(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
