@@ -18,6 +18,7 @@ from playmart.sources.scratch import materialize
 
 LARGE_GROUP_ITEMS = 256
 MASK_BITS = 62
+MASK_SALTS = 32
 
 
 class Cooccurrence:
@@ -92,6 +93,7 @@ class Cooccurrence:
         return self._described(best.drop("size_b"), "ab")
 
     def _walked_pairs(self) -> DataFrame:
+        """The item numbers ``no_a`` < ``no_b`` of each unmasked ``group``, from at most two pieces per row."""
         whole = self._pieces.where("piece IS NULL").selectExpr("*", "piece AS other_piece", "firsts AS seconds")
         cut = self._pieces.where("piece IS NOT NULL")
         tiles = whole.union(cut.join(cut.toDF("group", "other_piece", "seconds"), "group"))
@@ -107,10 +109,13 @@ class Cooccurrence:
         masks = self._items.select("mask").distinct().where(F.bit_count("mask") >= self._min_support)
         bits = masks.withColumn("bit", F.explode(F.lit([1 << n for n in range(self._masked_groups)])))
         bits = bits.where("mask & bit != 0")
-        met = lookup(bits.toDF("mask_a", "bit"), bits.toDF("mask_b", "bit"), "bit")
-        return met.where("mask_a & mask_b & (bit - 1) = 0").where(self._masks_cover("ab")).drop("bit")
+        firsts = bits.selectExpr("bit", f"pmod(hash(mask), {MASK_SALTS}) AS salt", "mask AS mask_a")
+        seconds = bits.selectExpr("bit", f"explode(sequence(0, {MASK_SALTS - 1})) AS salt", "mask AS mask_b")
+        met = spread(firsts, "bit", "salt").join(seconds, ["bit", "salt"])
+        return met.where("mask_a & mask_b & (bit - 1) = 0").where(self._masks_cover("ab")).drop("bit", "salt")
 
     def _masks_suffice(self) -> bool:
+        """Whether a combination can have enough support without being in any group that is walked through."""
         return self._masked_groups >= self._min_support
 
     def _masks_cover(self, sides: str) -> str:
@@ -120,15 +125,18 @@ class Cooccurrence:
         return self._items.toDF(*(f"{name}_{side}" for name in self._items.columns))
 
     def _count(self, combinations: DataFrame, sides: str) -> DataFrame:
+        """How often each combination was ``walked``, unless even all masked groups can't make up the rest."""
         counted = combinations.groupBy(*(f"no_{side}" for side in sides)).agg(F.count("*").alias("walked"))
         return counted.where(F.col("walked") + self._masked_groups >= self._min_support)
 
     def _include(self, counted: DataFrame, candidates: DataFrame, sides: str) -> DataFrame:
+        """Add the candidates that were never walked, with a count of 0."""
         numbers = [f"no_{side}" for side in sides]
         both = counted.unionByName(candidates.select(*numbers, F.lit(0).alias("walked")))
         return both.groupBy(*numbers).agg(F.max("walked").alias("walked"))
 
     def _described(self, combinations: DataFrame, sides: str) -> DataFrame:
+        """Add the item, size and mask for each of the ``sides``, the letters that end the columns' names."""
         for side in sides:
             combinations = lookup(combinations, self._side(side), f"no_{side}")
         return combinations

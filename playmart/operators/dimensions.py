@@ -14,9 +14,11 @@ from playmart.operators.ranking import number_rows
 from playmart.operators.skew import lookup
 from playmart.schemas import DIM_TRACKS, DIM_USERS, PROFILE_RENAMES, STRINGS
 
+# The days of the standard calendar, both included.
 CALENDAR_FIRST = date(2018, 1, 1)
 CALENDAR_LAST = date(2028, 1, 1)
 
+# The chance that a listing is in the pool that all users share.
 POOL_FRACTION = 0.0005
 # Every user row holds the whole pool, so this bounds the size of a row (about 30 MB).
 MAX_POOL_TRACKS = 1_000_000

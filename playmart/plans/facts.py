@@ -64,7 +64,7 @@ def stored_dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 
 def replace_fact_days(warehouse: Warehouse, events: DataFrame, days: Sequence[date]) -> None:
-    """Replace the facts of ``days``, given all events of exactly those days."""
+    """Replace the facts of the days that ``events`` hold in full. Any of ``days`` without facts is emptied."""
     with scratch_scope():
         facts = materialize(play_facts(events, *stored_dimensions(warehouse)))
         is_dated = F.col("play_start_date_dim_id").isNotNull()
@@ -97,14 +97,14 @@ def backfill(events: DataFrame, warehouse: Warehouse, first: date | None = None,
 
     An end that is not given is that of the events. Days outside the range keep their facts.
     """
-    day = utc_date("event_ts")
     if not (first and last):
-        earliest, latest = events.agg(F.min(day), F.max(day)).first()
+        earliest, latest = events.agg(utc_date(F.min("event_ts")), utc_date(F.max("event_ts"))).first()
         if earliest is None:
             return
         first, last = first or earliest, last or latest
     elif first > last:
         raise ValueError(f"the range can't start on {first}, after its end on {last}")
+    # Both yyyyMMdd keys and run dates are ISO forms.
     stored = warehouse.partition_values(FCT_TRACKPLAYS) + warehouse.partition_values(FCT_UNDATED_TRACKPLAYS)
     days = sorted(day for day in set(map(date.fromisoformat, stored)) if first <= day <= last)
     replace_fact_days(warehouse, events.where(within_days("event_ts", first, last)), days)
@@ -114,7 +114,8 @@ def load_new_arrivals(events: DataFrame, warehouse: Warehouse, before: date | No
     """Rebuild the days that have received events since the last call, and return them.
 
     Only events that landed ``before`` a day are seen, if one is given. Progress is recorded after the facts
-    are stored, so a call that stops halfway is simply done again by the next.
+    are stored, so a call that stops halfway is simply done again by the next. Rows with the same ``landed_at``
+    are one batch, and must appear together.
     """
     visible = events.where("event_ts IS NOT NULL")
     if before:

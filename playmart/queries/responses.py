@@ -64,7 +64,7 @@ WITH {JUDGED_RESPONSES}, fetched AS (
 SELECT request_id, item_type,
        row_number() OVER (PARTITION BY request_id, item_type ORDER BY page_no, place)::INT AS position, page_no,
        {json_text("item", "$.id")} AS item_id, {json_text("item", "$.name")} AS item_name,
-       nullif(item::VARCHAR, 'null') AS item_json
+       nullif(json_normalize(item)::VARCHAR, 'null') AS item_json
 FROM sections, unnest(json_extract(section, '$.items[*]')) WITH ORDINALITY items(item, place)"""
 
 

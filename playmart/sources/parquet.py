@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,15 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
+def isolated_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that commits only its own tasks' files.
+
+    By default all writes to a folder stage their files in the same place, so an append would also publish
+    what a killed attempt had left there, and double those rows.
+    """
+    return rows.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+
+
 def _no_rows(folder: Folder, schema: StructType) -> DataFrame:
     return folder.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
@@ -138,7 +147,7 @@ class Partitioned:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         with session_settings(rows.sparkSession, _PARTITIONED_WRITE):
-            writer = conform(rows, self.schema).write.option("partitionOverwriteMode", "dynamic")
+            writer = isolated_writer(conform(rows, self.schema)).option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.folder.uri, mode=mode, partitionBy=self.partition_by)
 
     def _no_rows(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schemas import STAR_SCHEMA, Table, conform
 from playmart.sources.files import Folder
-from playmart.sources.parquet import Partitioned, Snapshot
+from playmart.sources.parquet import Partitioned, Snapshot, isolated_writer
 
 DEFAULT_DATABASE = "dwh"
 
@@ -74,6 +74,9 @@ class Warehouse:
             self._register(table)
         else:
             snapshot = self._snapshot(table)
+            if snapshot.version():
+                # After a stop, the catalog may still point at the folder that is about to be overwritten.
+                self._register(table)
             snapshot.publish(rows)
             self._register(table)
             if not keep_previous:
@@ -101,8 +104,9 @@ class Warehouse:
 
     def append_new(self, table: Table, rows: DataFrame, key: str) -> None:
         """Append to an unpartitioned table the rows whose unique key it lacks, so a rerun adds nothing."""
-        unseen = rows.join(self.read(table), key, "left_anti").select(*table.schema.names)
-        unseen.hint("rebalance").write.insertInto(self._name(table))
+        unseen = conform(rows.join(self.read(table), key, "left_anti"), table.schema)
+        isolated_writer(unseen.hint("rebalance")).parquet(self._snapshot(table).live_folder().uri, mode="append")
+        self.spark.catalog.refreshTable(self._name(table))
 
     def _register(self, table: Table) -> None:
         """Point the catalog at the table's current files."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import json
 import math
 from collections import Counter
 from contextlib import redirect_stdout
@@ -112,20 +111,17 @@ def exact(data_dir: str, sql: str) -> list[tuple]:
     return connect(data_dir).sql(sql).fetchall()
 
 
-def _comparable(name: str, value: object) -> object:
+def _comparable(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(UTC)
     if isinstance(value, list):
         return tuple(value)
-    if name.endswith("_json") and value is not None:
-        return json.dumps(json.loads(value), sort_keys=True)
     return value
 
 
 def tuples(rows: DataFrame) -> list[tuple]:
     """A result as plain tuples with UTC timestamps."""
-    names = rows.columns
-    return [tuple(map(_comparable, names, row)) for row in rows.collect()]
+    return [tuple(map(_comparable, row)) for row in rows.collect()]
 
 
 def bag(rows: DataFrame) -> Counter:
@@ -147,8 +143,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Check that a result has the columns, types and rows that a SQL statement gives."""
     relation = connect(data_dir).sql(sql)
     assert result.dtypes == [(name, SQL_TYPES[str(kind)]) for name, kind in zip(relation.columns, relation.types)]
-    names = result.columns
-    wanted = sorted((tuple(map(_comparable, names, row)) for row in relation.fetchall()), key=_order)
+    wanted = sorted((tuple(map(_comparable, row)) for row in relation.fetchall()), key=_order)
     found = sorted(tuples(result), key=_order)
     for found_row, wanted_row in zip(found, wanted):
         assert all(map(_close, found_row, wanted_row)), f"found {found_row}, wanted {wanted_row}"

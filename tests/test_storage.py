@@ -83,6 +83,17 @@ def test_the_log_has_one_file_per_small_day_in_unpadded_folders(spark, log, tmp_
     assert (log.read().count(), log.read([None]).count(), log.read_day(date(2020, 1, 1)).count()) == (4, 1, 0)
 
 
+def test_what_a_killed_append_left_behind_is_never_published(spark, log, warehouse, tmp_path):
+    # Made up for the test: the output of a task that finished just before its application was killed.
+    leftover = "_temporary/0/task_1_0000_m_000000"
+    events, numbers = frame(spark, "user_events", [event("play", "10:00")]), rows_of(spark, n=[1])
+    events.write.parquet(f"{log.path}/{leftover}/event_year=2024/event_month=12/event_day=31")
+    numbers.write.parquet(f"{tmp_path}/warehouse/generation-1/numbers/slot-0/{leftover}")
+    log.append(events)
+    warehouse.append_new(NUMBERS, numbers, "n")
+    assert (log.read().count(), warehouse.read(NUMBERS).count()) == (1, 1)
+
+
 def test_a_stopped_rewrite_is_finished_from_its_journal(spark, log, monkeypatch):
     day = date(2024, 12, 31)
     log.append(frame(spark, "user_events", [event("play", "10:00", "stays"), event("play", "10:00", "goes")]))
