@@ -19,7 +19,7 @@ from playmart.operators.ranking import top_k
 from playmart.schemas import BIGINT, EVENT, INT, STRING, TIMESTAMP, Table, columns
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.loads import SeenEvents
-from playmart.streaming.runner import MAX_CLOCK_GAP_HOURS, WATERMARK_DELAY, StreamRun, timely
+from playmart.streaming.runner import MAX_CLOCK_GAP_HOURS, WATERMARK_DELAY, StreamRun, first_deliveries, timely
 
 TREND_WINDOW, TREND_SLIDE = "24 hours", "6 hours"
 TREND_LENGTH = 10
@@ -45,9 +45,7 @@ def follow_trends(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> No
     Counts only grow, so a window's new top ten lies within its old one and the counts that just changed.
     """
     counts = (
-        play_events(timely(events))
-        .withWatermark("event_ts", WATERMARK_DELAY)
-        .dropDuplicates(["user_id", "track_id", "event_ts"])
+        first_deliveries(play_events(timely(events)).drop("day"), WATERMARK_DELAY)
         .groupBy(F.window("event_ts", TREND_WINDOW, TREND_SLIDE), "track_id")
         .agg(F.count("*").alias("starts"))
         .selectExpr("window.start AS window_start", "track_id", "starts")
@@ -79,8 +77,7 @@ def follow_sessions(events: DataFrame, warehouse: Warehouse, run: StreamRun) ->
         timely(events)
         .where("user_id IS NOT NULL")
         .select("user_id", "event_ts", "event_name", digest.alias("digest"))
-        .withWatermark("event_ts", WATERMARK_DELAY)
-        .dropDuplicates(["user_id", "event_ts", "digest"])
+        .transform(first_deliveries, WATERMARK_DELAY)
         .groupBy("user_id", F.session_window("event_ts", f"{SESSION_GAP_US} microseconds"))
         .agg(
             F.min("event_ts").alias("first_ts"),

@@ -1,10 +1,11 @@
-"""Starting streams, and the lateness rule that lets some of them forget."""
+"""Starting streams, and the steps that several of them share."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -67,3 +68,18 @@ def timely(events: DataFrame) -> DataFrame:
     stream in landing order, no row that passes it is behind a watermark of ``WATERMARK_DELAY``.
     """
     return events.where(F.abs(micros_between("event_ts", "landed_at")) <= MAX_CLOCK_GAP_HOURS * HOUR_US)
+
+
+def first_deliveries(rows: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """Each distinct row of a stream once. With ``forget_after``, a watermark on ``event_ts`` bounds the state.
+
+    Streaming deduplication combines nothing before its shuffle, so a flood of copies of one row would all
+    reach one task. Copies are therefore dropped within each Arrow batch first.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    thinned = rows.mapInArrow(drop_copies, rows.schema.toNullable())
+    return (thinned.withWatermark("event_ts", forget_after) if forget_after else thinned).dropDuplicates()

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmart.functions.times import utc_date
 from playmart.operators.accounts import account_changes
 from playmart.operators.plays import play_events
 from playmart.schemas import BIGINT, BOOLEAN, INT, PROFILE, PROFILE_RENAMES, STRING, TIMESTAMP, columns, conform
 from playmart.sources.files import Folder
 from playmart.sources.parquet import Partitioned, Snapshot
-from playmart.streaming.runner import StreamRun
+from playmart.streaming.runner import StreamRun, first_deliveries
 
 FOLD_EVERY = 16
 
@@ -45,7 +46,8 @@ class UpsertTable:
         slot = batch_id % self.fold_every
         if slot == 0 and self._changes.partitions():
             self._base.publish(self.read())
-        self._changes.replace(self._newest(conform(rows, self.schema)).withColumn("slot", F.lit(slot)))
+        changes = self._newest(conform(rows, self.schema)).withColumn("slot", F.lit(slot))
+        self._changes.replace(changes, is_balanced=True)
 
     def read(self) -> DataFrame:
         return self._newest(self._base.read().unionByName(self._changes.read().drop("slot")))
@@ -90,9 +92,9 @@ def follow_listeners(events: DataFrame, path: str, run: StreamRun) -> None:
     day_bits = (f"bit_or(if(day_no div 64 = {word}, shiftleft(1L, day_no % 64), 0))" for word in range(6))
     totals = (
         play_events(events)
-        .selectExpr("*", "year(day) AS year", "dayofyear(day) AS day_no")
-        .withColumn("event_ts", F.expr("explode(array(event_ts, NULL))"))
-        .dropDuplicates(["user_id", "year", "track_id", "event_ts"])
+        .selectExpr("user_id", "track_id", "year(day) AS year", "explode(array(event_ts, NULL)) AS event_ts")
+        .transform(first_deliveries)
+        .withColumn("day_no", F.dayofyear(utc_date("event_ts")))
         .groupBy("user_id", "year")
         .agg(
             F.expr("count(event_ts) AS starts"),
