@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.operators.cooccurrence import Cooccurrence
 from playmart.operators.ordered import find_groups, look_back, sum_before
 from playmart.operators.plays import play_events, started_tracks
-from playmart.operators.skew import lookup
+from playmart.operators.skew import join_many, lookup
 from playmart.sources.scratch import materialize
 
 SIMILAR_TRACKS = 10
@@ -38,12 +38,11 @@ def daily_track_sets(events: DataFrame, min_baskets: int = MIN_BASKETS) -> DataF
     """
     basket = F.concat_ws("/", "day", "user_id").alias("group")
     baskets = Cooccurrence(play_events(events).select(basket, F.col("track_id").alias("item")).distinct(), min_baskets)
-    total = F.lit(float(baskets.count_groups()))
-    share_a, share_b, share_c = (F.coalesce(F.col(f"size_{side}") / total, F.lit(1.0)) for side in "abc")
-    return baskets.frequent_sets().select(
-        *(F.col(f"item_{side}").alias(f"track_{side}") for side in "abc"),
-        F.col("support").alias("baskets"),
-        (F.col("support") / total / (share_a * share_b * share_c)).alias("lift"),
+    total = baskets.count_groups()
+    return baskets.frequent_sets().selectExpr(
+        *(f"get(items, {index}) AS track_{side}" for index, side in enumerate("abc")),
+        "support AS baskets",
+        f"aggregate(sizes, support / {total}, (lift, size) -> lift / (size / {total})) AS lift",
     )
 
 
@@ -65,8 +64,8 @@ def taste_twins(events: DataFrame) -> DataFrame:
     distinct_sets = users.where("user_id = owner").drop("owner")
     itself = distinct_sets.selectExpr("user_id AS small", "user_id AS large", "size AS shared", "1D AS jaccard")
     pairs = _overlapping_sets(libraries, distinct_sets).unionByName(itself)
-    for side in ("small", "large"):
-        pairs = lookup(pairs, users.selectExpr(f"owner AS {side}", f"user_id AS {side}_user"), side)
+    pairs = materialize(lookup(users.selectExpr("owner AS small", "user_id AS small_user"), pairs, "small"))
+    pairs = join_many(pairs, users.selectExpr("owner AS large", "user_id AS large_user"), "large", "small_user")
     return pairs.where("small != large OR small_user < large_user").selectExpr(
         "least(small_user, large_user) AS user_a",
         "greatest(small_user, large_user) AS user_b",
@@ -101,7 +100,7 @@ def _overlapping_sets(libraries: DataFrame, users: DataFrame) -> DataFrame:
     large_prefixes = large.where("2 * large_reach >= large_size")
     pair = ["small", "small_size", "large", "large_size"]
     candidates = (
-        lookup(large_prefixes, small_prefixes, "track_id")
+        join_many(small_prefixes, large_prefixes, "track_id", "small")
         .where("(small_size, small) < (large_size, large) AND large_size <= 2 * small_size")
         .where("3 * least(small_reach, large_reach) >= small_size + large_size")
         .groupBy(*pair)

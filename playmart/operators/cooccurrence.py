@@ -1,8 +1,11 @@
-"""Exact counts of the groups that contain the same two or three items.
+"""Exact counts of the groups that contain the same two or three items. Nothing is capped or sampled.
 
-Counting means walking through a group's combinations, which is hopeless for a group that holds much of the
-catalog. So the largest groups are never walked through. Each gets a bit in a mask on its items, and its
-contribution to any combination is read off the masks. Nothing is capped or sampled.
+A self-join would shuffle every pair within every group. Two things avoid that:
+
+* A pair is counted by its rarer item, which receives each of its groups' commoner items as one packed list.
+  Only pairs of two popular items become rows, and those repeat so often that they combine before the shuffle.
+* The largest groups, which may hold much of the catalog, are not walked through at all. Each gets a bit in a
+  mask on its items, and its contribution to any combination is read off the masks.
 """
 
 from __future__ import annotations
@@ -13,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.ranking import number_rows, top_k
-from playmart.operators.skew import lookup, spread
+from playmart.operators.skew import join_many, lookup, spread
 from playmart.sources.scratch import materialize
 
 LARGE_GROUP_ITEMS = 256
+# Items that are in at least 2 to this power groups are popular.
+POPULAR_CLASS = 11
 MASK_BITS = 62
-MASK_SALTS = 32
+# An item's number is its size class times this, plus its place in the order of ids.
+CLASS_WIDTH = 2**40
 
 
 class Cooccurrence:
@@ -29,62 +35,71 @@ class Cooccurrence:
     in different tasks.
     """
 
-    def __init__(self, members: DataFrame, min_support: int, large_group: int = LARGE_GROUP_ITEMS):
+    def __init__(
+        self,
+        members: DataFrame,
+        min_support: int,
+        large_group: int = LARGE_GROUP_ITEMS,
+        popular_class: int = POPULAR_CLASS,
+    ):
         members = materialize(members)
-        sizes = materialize(members.groupBy("group").agg(F.count("*").alias("items")))
-        large = sizes.where(F.col("items") > large_group)
+        self._sizes = materialize(members.groupBy("group").agg(F.count("*").alias("items")))
+        large = self._sizes.where(F.col("items") > large_group)
         masked = [row.group for row in large.orderBy(F.desc("items"), "group").take(MASK_BITS)]
         bits = F.create_map(*chain.from_iterable((F.lit(group), F.lit(1 << n)) for n, group in enumerate(masked)))
         bit = F.coalesce(F.try_element_at(bits, "group"), F.lit(0)) if masked else F.lit(0)
         members = members.withColumn("bit", bit.cast("long"))
 
         items = members.groupBy("item").agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
-        self._items = number_rows(items.where(F.col("size") >= min_support), ["item"], "no")
+        items = number_rows(items.where(F.col("size") >= min_support), ["item"], "no")
+        self._items = items.withColumn("no", F.expr(f"floor(log2(size)) * {CLASS_WIDTH} + no"))
         self._pieces = materialize(
             lookup(lookup(members.where("bit = 0"), self._items, "item"), large, "group", "left")
-            .groupBy("group", F.expr(f"no % (items div {large_group} + 1)").alias("piece"))
-            .agg(F.collect_list("no").alias("firsts"))
+            .groupBy("group", F.expr(f"pmod(xxhash64(no), items div {large_group} + 1)").alias("piece"))
+            .agg(F.sort_array(F.collect_list("no")).alias("firsts"))
             .where("piece IS NOT NULL OR size(firsts) > 1")
         )
-        self._sizes = sizes
         self._masked_groups = len(masked)
         self._min_support = min_support
+        self._first_popular = popular_class * CLASS_WIDTH
 
     def count_groups(self) -> int:
         return self._sizes.count()
 
     def frequent_sets(self) -> DataFrame:
-        """Pairs and triples: ``item_a`` < ``item_b`` < ``item_c``, each item's ``size_*`` and the ``support``."""
-        walked = self._walked_pairs()
-        counted = self._count(walked, "ab")
+        """The pairs and triples: their sorted ``items``, the items' own ``sizes``, and their ``support``."""
+        counted = self._counted_pairs()
         if self._masks_suffice():
-            candidates = lookup(lookup(self._mask_pairs(), self._side("a"), "mask_a"), self._side("b"), "mask_b")
+            firsts = lookup(self._mask_pairs(), self._side("a"), "mask_a")
+            candidates = join_many(firsts, self._side("b"), "mask_b", "no_a")
             counted = self._include(counted, candidates.where("no_a < no_b"), "ab")
         pairs = materialize(self._with_support(counted, "ab"))
 
         # A triple can only be frequent if its pairs are, so only frequent pairs are extended.
+        walked = self._partner_lists().selectExpr("group", "no_a", "explode(partners) AS no_b")
         frequent = materialize(lookup(walked, pairs.select("no_a", "no_b"), ["no_a", "no_b"], "left_semi"))
         extended = lookup(frequent, frequent.withColumnRenamed("no_b", "no_c"), ["group", "no_a"])
-        counted = self._count(extended.where("no_b < no_c"), "abc")
+        counted = extended.where("no_b < no_c").groupBy("no_a", "no_b", "no_c").agg(F.count("*").alias("walked"))
         if self._masks_suffice():
             in_masks = pairs.where(self._masks_cover("ab"))
             thirds = in_masks.selectExpr("no_a", "no_b AS no_c", "mask_b AS mask_c")
-            candidates = lookup(in_masks, thirds, "no_a").where("no_b < no_c").where(self._masks_cover("abc"))
-            counted = self._include(counted, candidates, "abc")
-        return pairs.unionByName(self._with_support(counted, "abc"), allowMissingColumns=True)
+            candidates = join_many(in_masks, thirds, "no_a", "no_b").where("no_b < no_c")
+            counted = self._include(counted, candidates.where(self._masks_cover("abc")), "abc")
+        return _as_sets(pairs, "ab").union(_as_sets(self._with_support(counted, "abc"), "abc"))
 
     def closest_partners(self, k: int) -> DataFrame:
-        """For each ``item_a`` the ``k`` best ``item_b`` by cosine similarity, with their ``position``."""
+        """For each ``item_a`` the ``k`` best ``item_b`` by cosine similarity and then id, with their ``position``."""
+        by_id = F.col("no_b") % CLASS_WIDTH
         # One exact division, so that equal similarities compare as equal.
-        closest_first = [F.expr("support * support / size_b").desc(), "no_b"]
-        pairs = self._with_support(self._count(self._walked_pairs(), "ab"), "ab").selectExpr(
+        closest_first = [F.expr("support * support / size_b").desc(), by_id]
+        pairs = self._with_support(self._counted_pairs(), "ab").selectExpr(
             "stack(2, no_a, no_b, size_b, no_b, no_a, size_a) AS (no_a, no_b, size_b)", "support"
         )
         best = top_k(pairs, ["no_a"], closest_first, k)
         if self._masks_suffice():
             # Through the masks alone, all items with one mask rank partners alike, and of partners with one
             # mask the rarest come first. One spare place allows for the item itself.
-            rarest = top_k(self._side("b"), ["mask_b"], ["size_b", "no_b"], k + 1)
+            rarest = top_k(self._side("b"), ["mask_b"], ["size_b", by_id], k + 1)
             options = lookup(self._mask_pairs(), rarest, "mask_b").withColumn("support", F.expr(_shared_bits("ab")))
             by_mask = lookup(self._side("a"), top_k(options, ["mask_a"], closest_first, k + 1), "mask_a")
             both = best.union(by_mask.where("no_a != no_b").select(*best.columns))
@@ -92,27 +107,44 @@ class Cooccurrence:
             best = top_k(candidates, ["no_a"], closest_first, k)
         return self._described(best.drop("size_b"), "ab")
 
-    def _walked_pairs(self) -> DataFrame:
-        """The item numbers ``no_a`` < ``no_b`` of each unmasked ``group``, from at most two pieces per row."""
-        whole = self._pieces.where("piece IS NULL").selectExpr("*", "piece AS other_piece", "firsts AS seconds")
+    def _partner_lists(self) -> DataFrame:
+        """For each item ``no_a`` of an unmasked ``group``, lists of the ``partners`` there with higher numbers."""
+        whole = (
+            spread(self._pieces.where("piece IS NULL"), "group")
+            .selectExpr("*", "posexplode(firsts) AS (place, no_a)")
+            .selectExpr("group", "no_a", "slice(firsts, place + 2, size(firsts)) AS partners")
+        )
         cut = self._pieces.where("piece IS NOT NULL")
-        tiles = whole.union(cut.join(cut.toDF("group", "other_piece", "seconds"), "group"))
-        return (
-            spread(tiles, "group", "piece", "other_piece")
-            .selectExpr("group", "explode(firsts) AS no_a", "seconds")
-            .selectExpr("group", "no_a", "explode(seconds) AS no_b")
-            .where("no_a < no_b")
+        tiles = (
+            spread(cut.join(cut.toDF("group", "other_piece", "seconds"), "group"), "group", "piece", "other_piece")
+            .selectExpr("*", "explode(firsts) AS no_a")
+            .selectExpr("group", "no_a", "filter(seconds, no -> no > no_a) AS partners")
+        )
+        return whole.union(tiles)
+
+    def _counted_pairs(self) -> DataFrame:
+        """The pairs ``no_a`` < ``no_b`` with the number of unmasked groups that hold them, as ``walked``."""
+        lists, is_popular = self._partner_lists(), F.col("no_a") >= self._first_popular
+        popular = lists.where(is_popular).selectExpr("no_a", "explode(partners) AS no_b")
+        # An item that is not popular gathers a bounded number of lists. Once sorted, each run is one partner.
+        runs = (
+            lists.where(~is_popular)
+            .groupBy("no_a")
+            .agg(F.expr("sort_array(flatten(collect_list(partners))) AS met"))
+            .where("size(met) > 0")
+            .withColumn("begins", F.expr("filter(sequence(0, size(met) - 1), i -> i = 0 OR met[i] != met[i - 1])"))
+            .selectExpr("*", "posexplode_outer(begins) AS (run, begin)")
+            .selectExpr("no_a", "met[begin] AS no_b", "coalesce(get(begins, run + 1), size(met)) - begin AS walked")
         )
+        return runs.union(popular.groupBy("no_a", "no_b").count())
 
     def _mask_pairs(self) -> DataFrame:
         """The pairs of distinct masks that have enough bits in common, each met at its lowest such bit."""
         masks = self._items.select("mask").distinct().where(F.bit_count("mask") >= self._min_support)
         bits = masks.withColumn("bit", F.explode(F.lit([1 << n for n in range(self._masked_groups)])))
         bits = bits.where("mask & bit != 0")
-        firsts = bits.selectExpr("bit", f"pmod(hash(mask), {MASK_SALTS}) AS salt", "mask AS mask_a")
-        seconds = bits.selectExpr("bit", f"explode(sequence(0, {MASK_SALTS - 1})) AS salt", "mask AS mask_b")
-        met = spread(firsts, "bit", "salt").join(seconds, ["bit", "salt"])
-        return met.where("mask_a & mask_b & (bit - 1) = 0").where(self._masks_cover("ab")).drop("bit", "salt")
+        met = join_many(bits.toDF("mask_a", "bit"), bits.toDF("mask_b", "bit"), "bit", "mask_a")
+        return met.where("mask_a & mask_b & (bit - 1) = 0").where(self._masks_cover("ab")).drop("bit")
 
     def _masks_suffice(self) -> bool:
         """Whether a combination can have enough support without being in any group that is walked through."""
@@ -124,11 +156,6 @@ class Cooccurrence:
     def _side(self, side: str) -> DataFrame:
         return self._items.toDF(*(f"{name}_{side}" for name in self._items.columns))
 
-    def _count(self, combinations: DataFrame, sides: str) -> DataFrame:
-        """How often each combination was ``walked``, unless even all masked groups can't make up the rest."""
-        counted = combinations.groupBy(*(f"no_{side}" for side in sides)).agg(F.count("*").alias("walked"))
-        return counted.where(F.col("walked") + self._masked_groups >= self._min_support)
-
     def _include(self, counted: DataFrame, candidates: DataFrame, sides: str) -> DataFrame:
         """Add the candidates that were never walked, with a count of 0."""
         numbers = [f"no_{side}" for side in sides]
@@ -142,9 +169,16 @@ class Cooccurrence:
         return combinations
 
     def _with_support(self, counted: DataFrame, sides: str) -> DataFrame:
-        supported = self._described(counted, sides).withColumn("support", F.expr(f"walked + {_shared_bits(sides)}"))
+        """The combinations that have enough ``support`` from the walked and the masked groups together."""
+        hopeful = counted.where(F.col("walked") + self._masked_groups >= self._min_support)
+        supported = self._described(hopeful, sides).withColumn("support", F.expr(f"walked + {_shared_bits(sides)}"))
         return supported.where(F.col("support") >= self._min_support).drop("walked")
 
 
 def _shared_bits(sides: str) -> str:
     return f"bit_count({' & '.join(f'mask_{side}' for side in sides)})"
+
+
+def _as_sets(combinations: DataFrame, sides: str) -> DataFrame:
+    items, sizes = (F.array(*(f"{name}_{side}" for side in sides)) for name in ("item", "size"))
+    return combinations.select(F.sort_array(items).alias("items"), sizes.alias("sizes"), "support")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RANGE_CHUNK = 1024
+TILE_ROWS = 1024
 # About 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -42,6 +43,19 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def join_many(left: DataFrame, right: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """An inner join in which both sides may repeat a key.
+
+    Such a key's work is the product of its two counts, which adaptive execution can't see from their sizes.
+    The left rows of each frequent key are dealt into tiles by ``salt_by``, and every tile gets the right rows.
+    """
+    frequent = left.groupBy(key).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles")).where("_tiles > 1")
+    left, right = (lookup(side, frequent, key, "left").fillna(1, ["_tiles"]) for side in (left, right))
+    left = left.withColumn("_tile", F.pmod(F.xxhash64(salt_by), "_tiles"))
+    right = right.withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))"))
+    return spread(left, key, "_tile").join(right, [key, "_tile"]).drop("_tile", "_tiles")
+
+
 def explode_range(rows: DataFrame, keys: list[str], first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every integer from ``first`` through ``last``; not at all if the range is empty.
 

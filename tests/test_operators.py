@@ -17,7 +17,7 @@ from playmart.operators.components import linked_groups
 from playmart.operators.cooccurrence import Cooccurrence
 from playmart.operators.ordered import Groups, find_groups, look_back, max_before, previous, sum_before, with_previous
 from playmart.operators.ranking import number_rows, rank_descending
-from playmart.operators.skew import explode_range, narrowed_to
+from playmart.operators.skew import explode_range, join_many, narrowed_to
 from tests.support import bag, rows_of, tuples
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
@@ -91,6 +91,15 @@ def test_rows_are_narrowed_only_by_a_small_set_of_keys(spark, monkeypatch, most_
     assert narrowed_to(spark.range(100), spark.range(3), "id").count() == kept
 
 
+def test_a_key_that_both_sides_repeat_is_joined_whole_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TILE_ROWS", 10)
+    left = spark.range(150).selectExpr("if(id < 100, 0, id) AS key", "id AS a")
+    right = left.withColumnRenamed("a", "b")
+    joined = join_many(left, right, "key", "a")
+    assert bag(joined) == bag(left.join(right, "key"))
+    assert len({task for key, task in tuples(joined.select("key", F.spark_partition_id())) if key == 0}) > 3
+
+
 def test_ranges_of_any_length_are_exploded_whole(spark):
     rows = [("long", 5, 5000), ("one", 3, 3), ("empty", 1, 0)]
     numbers = explode_range(table(spark, "key low high", rows), ["key"], F.col("low"), F.col("high"), "n")
@@ -122,14 +131,15 @@ LARGE_GROUP_SIZES = [100, 29, 20, 3]
 
 def cooccurrence(spark, baskets, min_support, large_group) -> Cooccurrence:
     members = table(spark, "group item", [(group, item) for group, items in baskets.items() for item in items])
-    return Cooccurrence(members, min_support, large_group)
+    # About half of the items are in 32 groups or more, and so count as popular.
+    return Cooccurrence(members, min_support, large_group, popular_class=5)
 
 
 @pytest.mark.parametrize("large_group", LARGE_GROUP_SIZES)
 def test_frequent_sets_are_exact_however_many_groups_are_masked(spark, baskets, large_group):
     counts = Counter(part for items in baskets.values() for n in (2, 3) for part in combinations(sorted(items), n))
-    found = cooccurrence(spark, baskets, 4, large_group).frequent_sets().select("item_a", "item_b", "item_c", "support")
-    assert bag(found) == Counter((*(*part, None)[:3], count) for part, count in counts.items() if count >= 4)
+    found = cooccurrence(spark, baskets, 4, large_group).frequent_sets().select("items", "support")
+    assert bag(found) == Counter((part, count) for part, count in counts.items() if count >= 4)
 
 
 @pytest.mark.parametrize("large_group", LARGE_GROUP_SIZES)
