@@ -22,45 +22,48 @@ EVENT_FACT_WIDTHS = {"event_id": 64, "event_name": 4, "ipv4": 15, "user_agent":
 HISTORY_FRACTION = 0.1
 
 
+def _with_field_texts(records: DataFrame) -> DataFrame:
+    texts = {name: json_string("_message", f"$.{name}") for name in EVENT.names}
+    messages = with_json_object(records, "payload", "_message")
+    return messages.withColumns({"parsed": F.col("_message").isNotNull(), **texts}).drop("_message")
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the seven event fields of each JSON ``payload``, and whether it ``parsed`` as one object.
 
-    A field is null unless the payload has a top-level string of that name.
+    A field is null unless the payload has a top-level string of that name, and the time unless it is valid.
     """
-    texts = {name: json_string("_message", f"$.{name}") for name in EVENT.names}
-    return (
-        with_json_object(records, "payload", "_message")
-        .withColumns({"parsed": F.col("_message").isNotNull(), **texts})
-        .withColumn("event_ts", parse_iso_time("event_ts"))
-        .drop("_message")
-    )
+    return _with_field_texts(records).withColumn("event_ts", parse_iso_time("event_ts"))
 
 
 def _joined_reasons(rules: dict[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(is_broken, reason) for reason, is_broken in rules.items()))
 
 
-def broken_rules() -> Column:
-    """The event rules that a row breaks, joined with commas; empty text for a valid event."""
-    return _joined_reasons(
-        {
-            "missing_field": F.expr(" OR ".join(f"{name} IS NULL" for name in EVENT.names)),
-            "bad_event_name": ~F.col("event_name").isin(*EVENT_NAMES),
-            "bad_user_id": ~F.col("user_id").rlike(USER_ID_PATTERN),
-        }
-    )
+def _event_rules() -> dict[str, Column]:
+    """Each reason for rejecting an event, with the test that finds it."""
+    return {
+        "missing_field": F.expr(" OR ".join(f"{name} IS NULL" for name in EVENT.names)),
+        "bad_event_name": ~F.col("event_name").isin(*EVENT_NAMES),
+        "bad_user_id": ~F.col("user_id").rlike(USER_ID_PATTERN),
+    }
 
 
 def check_events(events: DataFrame) -> DataFrame:
-    """The events with the ``reasons`` for rejecting them."""
-    return events.select(*EVENT.names, broken_rules().alias("reasons"))
+    """The events with the ``reasons`` for rejecting them, joined with commas; empty text for a valid one."""
+    return events.select(*EVENT.names, _joined_reasons(_event_rules()).alias("reasons"))
 
 
 def check_records(records: DataFrame) -> DataFrame:
     """Parse messages and add the ``reasons`` for rejecting them. Only rejected ones keep their payload."""
-    reasons = F.when(F.col("parsed"), broken_rules()).otherwise("not_a_json_object")
-    checked = parse_records(records).withColumn("reasons", reasons).drop("parsed")
-    return checked.withColumn("payload", F.expr("if(reasons = '', NULL, payload)"))
+    rules = {**_event_rules(), "bad_event_ts": F.expr("event_ts IS NOT NULL AND instant IS NULL")}
+    return (
+        _with_field_texts(records)
+        .withColumn("instant", parse_iso_time("event_ts"))
+        .withColumn("reasons", F.when(F.col("parsed"), _joined_reasons(rules)).otherwise("not_a_json_object"))
+        .withColumns({"event_ts": F.col("instant"), "payload": F.expr("if(reasons = '', NULL, payload)")})
+        .drop("parsed", "instant")
+    )
 
 
 def with_ingest_outcome(valid: DataFrame, logged: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from playmart.operators.events import check_records
 from playmart.operators.plays import find_listens, play_facts
 from playmart.operators.responses import judge_responses
 from playmart.plans import accounts, dimensions, facts, log_upkeep, publish
@@ -112,6 +114,20 @@ def test_the_daily_flow_loads_the_events_that_it_wrote(spark, awkward_dir):
     assert all(10_000 <= ms <= 750_000 and day == 20241231 for *_, ms, day in found)
 
 
+def test_rejected_messages_say_why(spark):
+    # Messages made up for the test, all but the first broken on purpose.
+    good = dict.fromkeys(EVENT.names, "x") | {"event_ts": "2024-12-31", "event_name": "play", "user_id": "a" * 22}
+    wanted = {
+        "": good,
+        "bad_event_ts": good | {"event_ts": "2024-12-32"},
+        "missing_field,bad_event_name,bad_user_id": good | {"event_ts": 5, "event_name": "PLAY", "user_id": "_"},
+        "not_a_json_object": [good],
+    }
+    rows = [{"record_id": number, "payload": json.dumps(message)} for number, message in enumerate(wanted.values())]
+    found = check_records(frame(spark, "event_records", rows)).select("record_id", "reasons")
+    assert dict(tuples(found)) == dict(enumerate(wanted))
+
+
 def test_ingesting_twice_adds_each_event_and_reject_once(spark, awkward_dir, log, warehouse):
     records = read_input(spark, awkward_dir, "event_records")
     log.append(read_events(spark, awkward_dir))
