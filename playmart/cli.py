@@ -46,6 +46,7 @@ OPTIONS = {
     "--output": {"help": "a new Parquet folder for the result, which is otherwise shown"},
     "--first": {"type": iso_date, "help": "the first day; by default the log's"},
     "--last": {"type": iso_date, "help": "the last day; by default the log's"},
+    "--through": {"type": iso_date, "help": "the last day, if there are several"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of all random draws"},
     "--invent-users": {
         "type": int,
@@ -107,8 +108,8 @@ class Run:
         return facts.loaded_table(self.warehouse, DIM_USERS)
 
     @property
-    def draws(self) -> tuple[float, int, int]:
-        return self.options.active_fraction, self.options.max_events, self.options.seed
+    def traffic(self) -> daily.Traffic:
+        return daily.Traffic(self.options.active_fraction, self.options.max_events, self.options.seed)
 
     @property
     def stream_run(self) -> StreamRun:
@@ -188,10 +189,10 @@ def erase_accounts(run: Run) -> None:
     receipt.groupBy("table_name").sum().show()
 
 
-@command(*GENERATION)
+@command(*GENERATION, "--through")
 def generate_day(run: Run) -> None:
-    """Replace one day of the log with synthetic events."""
-    daily.generate_day(run.pools, run.log, run.options.date, *run.draws)
+    """Replace one day of the log, or a range of days, with synthetic events."""
+    daily.generate_days(run.pools, run.log, run.options.date, run.options.through or run.options.date, run.traffic)
 
 
 @command("date", "--log", *WAREHOUSE)
@@ -203,7 +204,7 @@ def load_day(run: Run) -> None:
 @command(*GENERATION)
 def daily_etl(run: Run) -> None:
     """Generate one day of events, then load its facts."""
-    daily.run_day(run.pools, run.log, run.warehouse, run.options.date, *run.draws)
+    daily.run_day(run.pools, run.log, run.warehouse, run.options.date, run.traffic)
 
 
 @command("--log", *WAREHOUSE, "--first", "--last")

@@ -18,7 +18,7 @@ class Dice:
     Draws for different purposes are independent.
     """
 
-    def __init__(self, seed: int | str, *keys: Column | str):
+    def __init__(self, seed: int, *keys: Column | str):
         self._seed = seed
         self._keys = keys
 

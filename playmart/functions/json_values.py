@@ -15,7 +15,7 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     is_object = F.col(text).rlike(r"\A\s*\{") & (F.try_variant_get("_sealed", "$[1]", "long") == seal)
-    # Filters are not pushed through a generator, so each text is parsed once however it is used later.
+    # A generator's output is never inlined into filters, so each text is parsed once however it is used later.
     return (
         rows.withColumn("_sealed", F.explode(F.array(sealed)))
         .withColumn(name, F.when(is_object, F.try_variant_get("_sealed", "$[0]", "variant")))

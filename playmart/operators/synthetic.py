@@ -6,13 +6,13 @@ on the executors, and the same seed gives the same rows however the work is divi
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.dice import DEFAULT_SEED, Dice
-from playmart.functions.times import SECOND_MS, micros_between, midnight, parse_iso_time
+from playmart.functions.times import SECOND_MS, date_literal, micros_between, parse_iso_time
 from playmart.operators.skew import explode_range
 from playmart.schemas import EVENT
 
@@ -123,15 +123,15 @@ def draw_tracklists(windows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     )
 
 
-def expand_orders(orders: DataFrame, key: str, seed: int | str) -> DataFrame:
+def expand_orders(orders: DataFrame, keys: list[str], seed: int) -> DataFrame:
     """Expand each order into alternating play and stop events, numbered by ``event_no``.
 
-    An order has a unique ``key``, a ``user_id``, ``start_ts``, ``end_ts``, ``max_events`` (null for no limit)
+    An order has unique ``keys``, a ``user_id``, ``start_ts``, ``end_ts``, ``max_events`` (null for no limit)
     and ``track_ids``. Its n-th play starts at n times the order's own tempo plus a random delay, and the
     stop falls where both the play and the following pause have an allowed length. No time depends on the
     one before, so there is no running sum, and even one very long order is spread over many tasks.
     """
-    dice = Dice(seed, key)
+    dice = Dice(seed, *keys)
     tempo_ms = dice.between(
         "tempo",
         SHORTEST_PLAY_MS + SHORTEST_PAUSE_MS + FIRST_PLAY_WITHIN_MS,
@@ -149,7 +149,7 @@ def expand_orders(orders: DataFrame, key: str, seed: int | str) -> DataFrame:
     )
     last_in_time = F.floor(micros_between("start_ts", "end_ts") / 1000 / F.col("tempo_ms"))
     last_play = F.least(last_in_time, F.expr("max_events div 2 - 1"))
-    plays = explode_range(listeners.drop("track_ids", "pool"), [key], F.lit(0), last_play, "play_no")
+    plays = explode_range(listeners.drop("track_ids", "pool"), keys, F.lit(0), last_play, "play_no")
 
     def begins_ms(play_no: Column) -> Column:
         return play_no * F.col("tempo_ms") + dice.at(play_no).between("delay", 0, FIRST_PLAY_WITHIN_MS - 1)
@@ -177,26 +177,30 @@ def window_events(bounded_windows: DataFrame, seed: int = DEFAULT_SEED) -> DataF
     """The events of all windows whose bounds are in order. A window without a user gets a fresh one."""
     user = F.coalesce(F.nullif("user_id", F.lit("")), Dice(seed, "window_id").hex("window user", ID_DIGITS))
     orders = bounded_windows.where("start_ts < end_ts").withColumn("user_id", user)
-    return expand_orders(orders, "window_id", seed).select("window_id", "event_no", *EVENT.names)
+    return expand_orders(orders, ["window_id"], seed).select("window_id", "event_no", *EVENT.names)
 
 
 def active_users(
-    users: DataFrame, day: date, fraction: float = ACTIVE_FRACTION, seed: int = DEFAULT_SEED
+    users: DataFrame, first: date, last: date, fraction: float = ACTIVE_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The users who listen on a day, with their pools. Each day draws anew."""
-    is_active = Dice(f"{seed}/{day}", "user_id").chance("active", fraction)
-    return users.select("user_id", "track_ids").where(is_active)
+    """Each user with their pool, once for every ``day`` from ``first`` through ``last`` on which they listen.
 
+    Each day draws anew, and draws the same whichever range it is part of.
+    """
+    if first > last:
+        raise ValueError(f"the range can't start on {first}, after its end on {last}")
+    dice, days = Dice(seed, "user_id"), F.sequence(date_literal(first), date_literal(last))
+    active_days = F.filter(days, lambda day: dice.at(day).chance("active", fraction))
+    return users.select("user_id", "track_ids", F.explode(active_days).alias("day"))
 
-def day_events(
-    listeners: DataFrame, day: date, max_events: int | None = DAILY_EVENT_LIMIT, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """One UTC day of events for each of the given users."""
+
+def day_events(listeners: DataFrame, max_events: int | None = DAILY_EVENT_LIMIT, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The events of each given user on their UTC ``day``."""
     orders = listeners.withColumns(
         {
-            "start_ts": midnight(day),
-            "end_ts": midnight(day + timedelta(days=1)),
+            "start_ts": F.expr("timestamp_seconds(unix_date(day) * 86400L)"),
+            "end_ts": F.expr("timestamp_seconds(unix_date(day + 1) * 86400L)"),
             "max_events": F.lit(max_events).cast("int"),
         }
     )
-    return expand_orders(orders, "user_id", f"{seed}/{day}").select(*EVENT.names)
+    return expand_orders(orders, ["user_id", "day"], seed).select(*EVENT.names)

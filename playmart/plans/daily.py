@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -27,23 +28,29 @@ REJECTED_WINDOWS = Table(
 )
 
 
+@dataclass(frozen=True)
+class Traffic:
+    """How much synthetic listening a day gets: the share of users who listen, and the most events of each."""
+
+    active_fraction: float = ACTIVE_FRACTION
+    max_events: int | None = DAILY_EVENT_LIMIT
+    seed: int = DEFAULT_SEED
+
+
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows in order of all columns, so that two runs show the same. Each task keeps ``count``."""
     return rows.orderBy(*(rows[name].asc_nulls_last() for name in rows.columns)).limit(count)
 
 
-def generate_day(
-    users: DataFrame,
-    log: EventLog,
-    day: date,
-    active_fraction: float = ACTIVE_FRACTION,
-    max_events: int | None = DAILY_EVENT_LIMIT,
-    seed: int = DEFAULT_SEED,
-) -> None:
-    """Replace one day of the log with synthetic events for a share of the users, and show some of them."""
-    events = day_events(active_users(users, day, active_fraction, seed), day, max_events, seed)
-    log.replace_day(events, day)
-    preview(log.read_day(day)).show()
+def generate_days(users: DataFrame, log: EventLog, first: date, last: date, traffic: Traffic = Traffic()) -> None:
+    """Replace days of the log with synthetic events for a share of the users, and show some of the last.
+
+    One pass over a range writes the same events as one run per day.
+    """
+    listeners = active_users(users, first, last, traffic.active_fraction, traffic.seed)
+    days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+    log.replace_days(day_events(listeners, traffic.max_events, traffic.seed), days)
+    preview(log.read_day(last)).show()
 
 
 def transform_day(log: EventLog, warehouse: Warehouse, day: date) -> None:
@@ -52,17 +59,9 @@ def transform_day(log: EventLog, warehouse: Warehouse, day: date) -> None:
     preview(stored_facts(warehouse, day)).show()
 
 
-def run_day(
-    users: DataFrame,
-    log: EventLog,
-    warehouse: Warehouse,
-    day: date,
-    active_fraction: float = ACTIVE_FRACTION,
-    max_events: int | None = DAILY_EVENT_LIMIT,
-    seed: int = DEFAULT_SEED,
-) -> None:
+def run_day(users: DataFrame, log: EventLog, warehouse: Warehouse, day: date, traffic: Traffic = Traffic()) -> None:
     """Run both stages for one date. Each replaces its own day, so a restart doubles nothing."""
-    generate_day(users, log, day, active_fraction, max_events, seed)
+    generate_days(users, log, day, day, traffic)
     transform_day(log, warehouse, day)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.operators.dimensions import CALENDAR_FIRST, CALENDAR_LAST, date_dimension, key_users, track_dimension
 from playmart.operators.plays import play_facts
 from playmart.queries.sql_terms import FACTS, PLAYS, TIE_ORDER
-from playmart.reports.quality import audit_keys, log_health, pairing_flaws, reconcile_facts, unknown_tracks
+from playmart.reports import quality
 from playmart.sources.inputs import read_catalog, read_events, read_input
 
 EVENT_LOG_HEALTH_SQL = """
@@ -28,7 +28,21 @@ FROM placed GROUP BY event_date"""
 
 def event_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete, repeated and late each day is, to decide when it is safe to load."""
-    return log_health(read_events(spark, data_dir))
+    return quality.log_health(read_events(spark, data_dir))
+
+
+DEVICE_CLOCK_FAULTS_SQL = """
+SELECT user_id, user_agent, landed_at::DATE AS landed_date, count(*) AS events,
+       count(*) FILTER (event_ts > landed_at) AS early_events,
+       count(*) FILTER (event_ts < landed_at - INTERVAL 365 DAY) AS reset_events,
+       max(greatest(epoch_us(event_ts) - epoch_us(landed_at), 0)) // 1000 AS ahead_ms
+FROM user_events WHERE user_id IS NOT NULL AND event_ts IS NOT NULL
+GROUP BY 1, 2, 3 HAVING early_events > 0 OR reset_events > 0"""
+
+
+def device_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose clocks ran fast or were reset, by the day on which their events landed."""
+    return quality.wrong_clocks(read_events(spark, data_dir))
 
 
 PAIRING_ANOMALIES_SQL = f"""
@@ -49,7 +63,7 @@ FROM neighbours GROUP BY event_date"""
 
 def pairing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's events that break the play-then-stop pattern and so distort listening time."""
-    return pairing_flaws(read_events(spark, data_dir))
+    return quality.pairing_flaws(read_events(spark, data_dir))
 
 
 FACT_RECONCILIATION_SQL = f"""
@@ -72,7 +86,7 @@ JOIN by_play USING (event_date) JOIN by_fact USING (event_date)"""
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's events become facts: plays dropped, multiplied, undated or without a known user."""
     profiles = read_input(spark, data_dir, "user_profiles")
-    return reconcile_facts(read_events(spark, data_dir), profiles, read_catalog(spark, data_dir))
+    return quality.reconcile_facts(read_events(spark, data_dir), profiles, read_catalog(spark, data_dir))
 
 
 def _audit(dimension: str, keys: str, fact_key: str) -> str:
@@ -98,7 +112,8 @@ def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the facts of the whole log would find their users, tracks and days in the dimensions."""
     users = key_users(read_input(spark, data_dir, "user_profiles").select("user_id", "name"))
     tracks = track_dimension(read_catalog(spark, data_dir))
-    return audit_keys(play_facts(read_events(spark, data_dir), users, tracks), users, tracks, date_dimension(spark))
+    facts = play_facts(read_events(spark, data_dir), users, tracks)
+    return quality.audit_keys(facts, users, tracks, date_dimension(spark))
 
 
 UNKNOWN_TRACK_BACKLOG_SQL = """
@@ -112,4 +127,4 @@ FROM user_events ANTI JOIN track_catalog USING (track_id) WHERE track_id IS NOT
 def unknown_track_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The played tracks that the catalog lacks, whose plays the fact load drops, most urgent first."""
     requests = read_input(spark, data_dir, "api_requests")
-    return unknown_tracks(read_events(spark, data_dir), read_catalog(spark, data_dir), requests)
+    return quality.unknown_tracks(read_events(spark, data_dir), read_catalog(spark, data_dir), requests)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.synthetic import (
@@ -11,7 +13,7 @@ from playmart.operators.synthetic import (
     invent_profiles,
     with_time_bounds,
 )
-from playmart.plans.daily import generate_day, generate_windows, run_day
+from playmart.plans.daily import generate_days, generate_windows, run_day
 from playmart.plans.facts import stored_facts
 from playmart.queries.sql_terms import iso_time
 from playmart.queries.trial import RUN_DATE, keyed_warehouse, new_log, new_warehouse
@@ -55,14 +57,21 @@ def synth_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenth of the users who listen on the run date."""
-    return active_users(read_input(spark, data_dir, "user_pools"), RUN_DATE)
+    return active_users(read_input(spark, data_dir, "user_pools"), RUN_DATE, RUN_DATE).drop("day")
 
 
 def generate_event_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a synthetic run date to a log and read it back."""
     log = new_log(spark)
-    generate_day(read_input(spark, data_dir, "user_pools"), log, RUN_DATE)
-    return log.read([RUN_DATE])
+    generate_days(read_input(spark, data_dir, "user_pools"), log, RUN_DATE, RUN_DATE)
+    return log.read()
+
+
+def generate_event_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the seven synthetic days up to the run date in one pass, to give a trial log a history."""
+    log = new_log(spark)
+    generate_days(read_input(spark, data_dir, "user_pools"), log, RUN_DATE - timedelta(days=6), RUN_DATE)
+    return log.read()
 
 
 def daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:

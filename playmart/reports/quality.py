@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.times import micros_between, utc_date
+from playmart.functions.times import HOUR_US, micros_between, utc_date
 from playmart.operators.plays import OTHER, PLAY, STOP, daily_steps, identified, pair_plays
 from playmart.operators.ranking import number_rows
 from playmart.operators.responses import requested_tracks
 from playmart.operators.skew import lookup
 from playmart.sources.scratch import materialize
 
+RESET_AFTER_DAYS = 365
+
 
 def log_health(events: DataFrame) -> DataFrame:
     """Per day: rows, distinct ids, missing ids and how late the rows landed.
@@ -57,6 +59,27 @@ def log_health(events: DataFrame) -> DataFrame:
     )
 
 
+def wrong_clocks(events: DataFrame) -> DataFrame:
+    """The devices, as a user and user agent, whose clock was provably wrong on a day when their events landed.
+
+    An event can't land before it happens, so the clock was fast by at least ``ahead_ms``. One that lands over a
+    year late comes from a clock that was reset. Either can file facts under the wrong day.
+    """
+    figures = (
+        "count(*) AS events",
+        "count_if(ahead_us > 0) AS early_events",
+        f"count_if(-ahead_us > {RESET_AFTER_DAYS * 24 * HOUR_US}) AS reset_events",
+        "greatest(max(ahead_us), 0) div 1000 AS ahead_ms",
+    )
+    return (
+        events.where("user_id IS NOT NULL AND event_ts IS NOT NULL")
+        .withColumn("ahead_us", micros_between("landed_at", "event_ts"))
+        .groupBy("user_id", "user_agent", utc_date("landed_at").alias("landed_date"))
+        .agg(*map(F.expr, figures))
+        .where("early_events + reset_events > 0")
+    )
+
+
 def pairing_flaws(events: DataFrame) -> DataFrame:
     """Per day: the clean play-then-stop pairs, and the events that break the pattern in each way."""
     tests = {

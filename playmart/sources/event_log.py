@@ -74,10 +74,12 @@ class EventLog:
         """Make ``events`` the only content of the log."""
         self._files.replace(with_day_columns(events), self._files.partitions())
 
-    def replace_day(self, events: DataFrame, day: date) -> None:
-        """Make ``events`` the only content of their day, one file per task. Even an empty day gets a folder."""
-        self._files.replace(with_day_columns(events), [self._partition(day)], is_balanced=True)
-        (self._files.folder / self._partition(day)).create()
+    def replace_days(self, events: DataFrame, days: Iterable[date]) -> None:
+        """Make ``events`` the only content of ``days``, without a shuffle. Even an empty day gets a folder."""
+        partitions = list(map(self._partition, days))
+        self._files.replace(with_day_columns(events), partitions, is_balanced=True)
+        for name in partitions:
+            (self._files.folder / name).create()
 
     def rewrite_days(self, events: DataFrame, emptied: Iterable[date | None] = ()) -> None:
         """Replace whole days with events that were read from them after ``recover``. A stop loses nothing.

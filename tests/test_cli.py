@@ -15,7 +15,7 @@ OUTPUTS = {
     "refresh-tracks": "quarantine_responses",
     "upsert-users": "dim_users",
     "profile-history": "user_profile_history",
-    "generate-day 2025-03-01 --active-fraction 1": "event_month=3",
+    "generate-day 2025-03-31 --through 2025-04-01 --active-fraction 1": "event_month=4",
     "load-day 2024-12-31": "play_start_date_dim_id=20241231",
     "backfill --first 2025-01-01": "play_start_date_dim_id=20250228",
     "load-late-events": "fact_load_progress",

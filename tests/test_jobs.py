@@ -83,7 +83,7 @@ def test_a_stopped_backfill_is_completed_and_a_range_spares_other_days(spark, lo
     facts.backfill(log.read_range(), star)
     assert bag(facts.stored_facts(star)) == EVE_FACTS + NEW_YEAR_FACTS
 
-    log.replace_day(frame(spark, "user_events", []), EVE)
+    log.replace_days(frame(spark, "user_events", []), [EVE])
     facts.backfill(log.read_range(EVE, EVE), star, EVE, EVE)
     assert bag(facts.stored_facts(star)) == NEW_YEAR_FACTS
 

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.functions.times import on_days
 from playmart.operators.ranking import top_k
 from playmart.operators.skew import lookup
 from playmart.queries.index import all_queries
@@ -44,6 +45,11 @@ def test_a_range_of_days_prunes_folders(spark, awkward_dir, log):
     assert re.search(r"PartitionFilters: \[[^\]]*event_year", plan)
 
 
+def test_a_range_of_days_reaches_the_scan_of_the_landed_events(spark, sample_dir):
+    one_day = read_events(spark, sample_dir).where(on_days("event_ts", [date(2024, 12, 31)]))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(event_ts", executed_plan(one_day))
+
+
 def test_a_lookup_splits_a_hot_key_even_between_groupings(spark):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 3 > 0, 0, id) AS key", "xxhash64(id) AS value")
     dimension = spark.range(1000).groupBy((F.col("id") % 500).alias("key")).count()

@@ -139,9 +139,17 @@ def test_a_generated_day_has_plausible_listening_for_each_active_user(spark, awk
         assert_plausible_listening(by_user[user.user_id], at("00:00"), at("2025-01-01"), 100, pool_of(user))
 
 
+def test_a_generated_week_holds_the_same_day_as_a_run_of_its_own(spark, awkward_dir):
+    week = queries.generate_event_week(spark, awkward_dir)
+    assert set(tuples(week.select("event_day"))) == {(day,) for day in range(25, 32)}
+    assert set(bag(week.select("event_id")).values()) == {1}
+    assert bag(week.where("event_day = 31")) == bag(queries.generate_event_day(spark, awkward_dir))
+
+
 def test_a_tenth_of_the_users_is_active_and_each_day_draws_anew(spark):
     users = spark.range(20_000).selectExpr("string(id) AS user_id", "array('a') AS track_ids")
-    today, tomorrow = (set(tuples(active_users(users, RUN_DATE + timedelta(days=n)))) for n in (0, 1))
+    days = (RUN_DATE, RUN_DATE + timedelta(days=1))
+    today, tomorrow = (set(tuples(active_users(users, day, day).select("user_id"))) for day in days)
     assert abs(len(today) - 2000) < 212
     assert abs(len(today & tomorrow) - 200) < 71
 
@@ -149,8 +157,9 @@ def test_a_tenth_of_the_users_is_active_and_each_day_draws_anew(spark):
 def test_a_day_repeats_whatever_the_order_of_users_and_pools(spark):
     pool = [f"t{number}" for number in range(40)]
     users = frame(spark, "user_pools", [{"user_id": user, "track_ids": pool} for user in "abcde"])
+    users = users.withColumn("day", F.lit(RUN_DATE))
     reordered = users.repartition(3).withColumn("track_ids", F.reverse("track_ids"))
-    events = bag(day_events(users, RUN_DATE, max_events=3))
+    events = bag(day_events(users, max_events=3))
     assert events.total() == 10
-    assert bag(day_events(reordered, RUN_DATE, max_events=3)) == events
-    assert not bag(day_events(users, RUN_DATE, max_events=3, seed=1)) & events
+    assert bag(day_events(reordered, max_events=3)) == events
+    assert not bag(day_events(users, max_events=3, seed=1)) & events
