@@ -210,8 +210,7 @@ def daily_etl(run: Run) -> None:
 @command("--log", *WAREHOUSE, "--first", "--last")
 def backfill(run: Run) -> None:
     """Load the facts of a range of days, by default of the whole log."""
-    days = run.options.first, run.options.last
-    facts.backfill(run.log.read_range(*days), run.warehouse, *days)
+    facts.backfill_log(run.log, run.warehouse, run.options.first, run.options.last)
 
 
 @command("--input", *WAREHOUSE)

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playmart.operators.skew import shuffle_tasks
 from playmart.sources.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.playmart.hotGroupRows"
@@ -47,9 +48,7 @@ def find_groups(rows: DataFrame, *keys: str) -> Groups:
     So there are fewer of them than shuffle partitions. The answer also holds for whatever is derived from
     ``rows`` without multiplying them, so it is best asked of a plain scan.
     """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    limit, tasks = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS))), shuffle_tasks(rows)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / limit)
     group = f"xxhash64({', '.join(keys)})"
     sample = rows.select(*keys).sample(fraction, seed=0).selectExpr(f"{group} AS key")
@@ -157,5 +156,7 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], wante
     )
     seeds = apply(summaries, Window.partitionBy(*keys).orderBy("_slice"))
     seeded = sliced.withColumn("_is_row", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
+    # Hashing would put several slices into one task and leave others idle.
+    seeded = seeded.repartitionById(shuffle_tasks(rows), "_slice")
     seeds_first = Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order)
     return apply(seeded, seeds_first).where("_is_row").drop("_slice", "_is_row")

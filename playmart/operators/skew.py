@@ -35,12 +35,16 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Use all shuffle partitions before a step that multiplies rows or work.
 
     Adaptive execution sizes partitions by their input, so it would merge them just when that hurts most.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_tasks(rows), *keys)
 
 
 def join_many(left: DataFrame, right: DataFrame, key: str, salt_by: str) -> DataFrame:

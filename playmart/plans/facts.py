@@ -110,6 +110,14 @@ def backfill(events: DataFrame, warehouse: Warehouse, first: date | None = None,
     replace_fact_days(warehouse, events.where(within_days("event_ts", first, last)), days)
 
 
+def backfill_log(log: EventLog, warehouse: Warehouse, first: date | None = None, last: date | None = None) -> None:
+    """Backfill from the log. Its folder names give the default range, and only the range's folders are read."""
+    if not (days := log.days()):
+        raise MissingInput(f"the event log at {log.path} has no days")
+    first, last = first or days[0], last or days[-1]
+    backfill(log.read_range(first, last), warehouse, first, last)
+
+
 def load_new_arrivals(events: DataFrame, warehouse: Warehouse, before: date | None = None) -> list[date]:
     """Rebuild the days that have received events since the last call, and return them.
 

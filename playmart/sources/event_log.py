@@ -60,10 +60,9 @@ class EventLog:
         """One day's events. No other folder is listed or opened."""
         return self.read([day]).drop(*DAY_COLUMNS.names)
 
-    def read_range(self, first: date | None = None, last: date | None = None) -> DataFrame:
-        """The timed events from ``first`` through ``last``, open ends included; other folders are pruned."""
-        day = F.make_date(*DAY_COLUMNS.names)
-        in_range = day.between(date_literal(first or date.min), date_literal(last or date.max))
+    def read_range(self, first: date, last: date) -> DataFrame:
+        """The events from ``first`` through ``last``; other folders are pruned."""
+        in_range = F.make_date(*DAY_COLUMNS.names).between(date_literal(first), date_literal(last))
         return self.read().where(in_range).drop(*DAY_COLUMNS.names)
 
     def append(self, events: DataFrame) -> None:

@@ -40,9 +40,9 @@ class SeenEvents:
         timed = batch.where("event_ts IS NOT NULL")
         self._files.replace(timed.withColumns({"event_date": utc_date("event_ts"), "batch_id": F.lit(batch_id)}))
 
-    def days(self, batch_id: int | str = "*") -> list[date]:
+    def days(self, batch_id: int | None = None) -> list[date]:
         """The days on which one batch, or any, has events."""
-        folders = self._files.folder.find(self._files.partition("*", batch_id))
+        folders = self._files.folder.find("event_date=*" if batch_id is None else f"event_date=*/batch_id={batch_id}")
         return sorted({date.fromisoformat(name.split("/")[0].partition("=")[2]) for name in folders})
 
     def read(self, days: Iterable[date]) -> DataFrame:

@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.models import graphs
 from playmart.models.sound import sound_alikes
 from playmart.queries import audience, similarity
 from playmart.queries.behaviour import TRACK_TRANSITIONS_SQL
 from playmart.queries.sql_terms import CREDITS, LISTENS, STARTS, TRACKS
 from playmart.reports.sketches import HEAVY_FIELDS, daily_audiences, genre_overlaps, heavy_hitters, period_audiences
 from playmart.schemas import SOUND_FEATURES
+from playmart.session import session_settings
 from tests.support import at, exact, frame, tuples
 
 
@@ -83,7 +85,7 @@ def test_sketches_hold_with_far_more_values_than_they_can_keep(spark):
     )
 
 
-def test_pagerank(spark, data_dir):
+def assert_pagerank(spark, data_dir: str) -> None:
     tracks = [row[0] for row in exact(data_dir, f"WITH {STARTS} SELECT DISTINCT track_id FROM starts")]
     index = {track: number for number, track in enumerate(tracks)}
     moves = [(index[a], index[b], weight) for a, b, weight, *_ in exact(data_dir, TRACK_TRANSITIONS_SQL) if a != b]
@@ -100,6 +102,16 @@ def test_pagerank(spark, data_dir):
     assert sum(row[2] for row in found) == pytest.approx(1)
 
 
+def test_pagerank(spark, data_dir):
+    assert_pagerank(spark, data_dir)
+
+
+def test_pagerank_of_a_graph_too_large_to_broadcast(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_pagerank(spark, sample_dir)
+
+
 def assert_near_neighbours(found: list[tuple], sounds: dict[str, np.ndarray]) -> None:
     lists, matrix, right = defaultdict(list), np.array(list(sounds.values())), 0
     for track, position, neighbour, distance in sorted(found):

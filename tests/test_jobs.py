@@ -79,15 +79,22 @@ def test_a_stopped_backfill_is_completed_and_a_range_spares_other_days(spark, lo
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Warehouse, "replace_partitions", stop_at_the_side_table)
-        facts.backfill(log.read_range(), star)
-    facts.backfill(log.read_range(), star)
+        facts.backfill_log(log, star)
+    facts.backfill_log(log, star)
     assert bag(facts.stored_facts(star)) == EVE_FACTS + NEW_YEAR_FACTS
 
     log.replace_days(frame(spark, "user_events", []), [EVE])
-    facts.backfill(log.read_range(EVE, EVE), star, EVE, EVE)
+    facts.backfill_log(log, star, EVE, EVE)
     assert bag(facts.stored_facts(star)) == NEW_YEAR_FACTS
 
 
+def test_days_from_broken_clocks_are_loaded_like_any_other(spark, log, star):
+    days = [date(1, 1, 9), date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 1)]
+    log.append(frame(spark, "user_events", [event("play", f"{day}T10:00") for day in days]))
+    facts.backfill_log(log, star)
+    assert sorted(row.run_date for row in facts.stored_facts(star).collect()) == days
+
+
 def test_late_events_rebuild_only_their_days(spark, star, tmp_path):
     late = event("stop", "10:01", landed_at=at("2025-01-05"))
     events = frame(spark, "user_events", [*TWO_DAYS, late])

@@ -65,7 +65,7 @@ def test_merged_copies_stand_for_the_rows_they_replace(spark, rows):
 def test_an_oversized_group_is_spread_over_tasks(spark):
     rows = spark.range(20_000).withColumn("key", F.lit("hot"))
     result = look_back(rows, find_groups(rows, "key"), ["id"], before=previous("id"))
-    assert max(Counter(row[0] for row in result.select(F.spark_partition_id(), "before").collect()).values()) < 10_000
+    assert max(Counter(row[0] for row in result.select(F.spark_partition_id(), "before").collect()).values()) < 3000
 
 
 def test_numbers_are_dense_and_ordered_across_ranges(spark):
