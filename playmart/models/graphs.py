@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import DataFrame
@@ -84,13 +85,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Scores are proportional to the solution of ``mass = 1 + DAMPING * inflow``, in which dead ends need no
     treatment. If a step changes no mass by more than some amount, every mass is within that fraction of its
     limit, which gives the stopping rule. Rescaling to the total that the limit must have removes the error
-    that would fade most slowly.
+    that would fade most slowly. It is given up once it stops paying, since plain steps always converge.
     """
     # A loop that carries nothing keeps every node in the join and hands on its mass before the step.
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
     edges = materialize(edges.unionByName(loops).hint("rebalance", "target"))
     fits_broadcast = nodes.count() <= MAX_BROADCAST_NODES
     masses = nodes.selectExpr("node AS source", "1D AS mass")
+    is_rescaling, last_change = True, math.inf
     for _ in range(MAX_CHECKS):
         for _ in range(STEPS_PER_CHECK):
             flows = edges.join(F.broadcast(masses), "source") if fits_broadcast else lookup(edges, masses, "source")
@@ -106,6 +108,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         # Dividing by the total may double the relative error.
         if not count or 2 * change <= PAGERANK_TOLERANCE * (1 - change):
             return masses.select(F.col("source").alias("node"), (F.col("mass") / F.lit(total)).alias("score"))
-        passed_on = (total - count) / total_before
-        masses = masses.withColumn("mass", F.col("mass") * (count / (1 - passed_on) / total))
+        is_rescaling, last_change = is_rescaling and change < 2 / 3 * last_change, change
+        if is_rescaling:
+            passed_on = (total - count) / total_before
+            masses = masses.withColumn("mass", F.col("mass") * (count / (1 - passed_on) / total))
     raise RuntimeError(f"PageRank did not settle within {MAX_CHECKS * STEPS_PER_CHECK} steps")

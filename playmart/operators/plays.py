@@ -3,7 +3,7 @@
 Three views of the same events serve different needs:
 
 * a *play* is what the fact table stores. Every event belongs to one, however broken its neighbours are;
-* a *listen* is a stretch of time that a known user really spent on a known track, for reports;
+* a *listen* is a stretch of time that a user really spent on a track, for reports;
 * a *start* is a distinct press of the play button, whether or not a stop followed.
 """
 
