@@ -38,9 +38,18 @@ class Folder:
         found = self._fs.globStatus(self._new_path(f"{escape_glob(self.uri)}/{pattern}")) or []
         return [status.getPath().toString()[len(self.uri) + 1 :] for status in found]
 
+    def put(self, name: str, content: bytes) -> str:
+        """Write a small file and return its URI."""
+        stream = self._fs.create(self._new_path(f"{self.uri}/{name}"), True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.uri}/{name}"
+
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
-        self._fs.create(self._new_path(f"{self.uri}/{name}"), True).close()
+        self.put(name, b"")
 
 
 class ScratchFolder(Folder):

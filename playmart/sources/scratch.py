@@ -14,7 +14,7 @@ from playmart.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_scopes: ContextVar[tuple[list[ScratchFolder], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,19 +34,20 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
     """Compute rows once into the shared folder and return a scan of them.
 
     This cuts lineage, fixes whatever was nondeterministic and shows the optimizer the true size. The files
-    go when the enclosing ``scratch_scope`` ends, or else with the application.
+    go when the enclosing ``scratch_scope`` ends, or else with the application. ``outlive_scope`` marks the
+    result of a scope, which is handed on to the scope around it.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, fresh_path(spark, "rows"))
     rows.write.parquet(folder.uri)
-    if (scope := _scope.get()) is None:
-        folder.remove_on_exit()
+    if scopes := _scopes.get()[: -1 if outlive_scope else None]:
+        scopes[-1].append(folder)
     else:
-        scope.append(folder)
+        folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
@@ -54,10 +55,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_scope() -> Iterator[None]:
     """Remove what a block materializes as soon as it ends, so that long runs don't pile up files."""
     made: list[ScratchFolder] = []
-    token = _scope.set(made)
+    token = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scopes.reset(token)
         for folder in made:
             folder.remove()
