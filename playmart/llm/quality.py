@@ -92,7 +92,6 @@ class FourierFeatures:
 class QualityModel:
     features: FourierFeatures
     weights: np.ndarray
-    intercept: float
     calibration: tuple[np.ndarray, np.ndarray]
     """Rising ridge scores and their probabilities, between which a score is interpolated."""
 
@@ -101,33 +100,36 @@ class QualityModel:
         return text_column(text, lambda texts: pa.array(self.probabilities(text_statistics(texts))), "double")
 
     def probabilities(self, statistics: np.ndarray) -> np.ndarray:
-        return np.interp(self.features(statistics) @ self.weights + self.intercept, *self.calibration)
+        return np.interp(self.features(statistics) @ self.weights, *self.calibration)
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, waves: int = 256, bandwidth: float = 4.0, ridge: float = 0.05, seed: int = 0
+    docs: DataFrame, labels: DataFrame, waves: int = 256, bandwidth: float = 12, ridge: float = 0.005, seed: int = 0
 ) -> QualityModel:
     """Learn from the documents that have a ``quality`` of 0 or 1 under their ``doc_id`` in ``labels``.
 
     Several labels of an id count as their mean, and null labels and ids are ignored. If all labels agree, every
     text gets that label as its score. Without any, every text scores 0.5.
+
+    ``bandwidth`` is the kernel's, in standard deviations. The fit has no intercept, so a text unlike any that was
+    labelled tends to a low score: good texts resemble each other, and junk comes in endless kinds.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
     described = docs.select("doc_id", text_column("text", _statistics_lists, "array<double>").alias("statistics"))
     with scratch_scope():
         examples = settle(attach(described, known.agg(F.avg("quality").alias("label")), ["doc_id"]))
         spreads = F.array(*(F.stddev_pop(F.col("statistics")[index]) for index in range(len(STATISTICS))))
-        count, mean, spreads = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.5)), spreads).first()
+        count, spreads = examples.agg(F.count("*"), spreads).first()
         spreads = np.array([spread if spread and spread > 1e-9 else 1.0 for spread in spreads])
         features = FourierFeatures.draw(spreads, waves, bandwidth, seed)
 
         examples = examples.withColumn("fold", F.pmod(F.xxhash64("doc_id"), FOLDS))
         tasks = count // EXAMPLES_PER_TASK + 1
-        equations = _normal_equations(examples.repartition(tasks), tasks, features, mean)
+        equations = _normal_equations(examples.repartition(tasks), tasks, features)
         total = equations.sum(axis=0)
         without_fold = np.array([_solve(total - own, ridge) for own in equations])
-        steps = _score_steps(examples.repartition(tasks), features, without_fold, mean)
-    return QualityModel(features, _solve(total, ridge), mean, isotonic_fit(steps or [(mean, mean, 1)]))
+        steps = _score_steps(examples.repartition(tasks), features, without_fold)
+    return QualityModel(features, _solve(total, ridge), isotonic_fit(steps or [(0, 0.5, 1)]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep_score: float = KEEP_SCORE) -> DataFrame:
@@ -163,14 +165,14 @@ def _waves_of(batch: pa.RecordBatch, features: FourierFeatures) -> np.ndarray:
     return features(batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS)))
 
 
-def _normal_equations(examples: DataFrame, tasks: int, features: FourierFeatures, mean: float) -> np.ndarray:
+def _normal_equations(examples: DataFrame, tasks: int, features: FourierFeatures) -> np.ndarray:
     """For each fold the matrix Z'Z with Z'y as a last column, summed in each partition and then up a tree."""
     shape = (FOLDS, len(features.phases), len(features.phases) + 1)
 
     def sum_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            rows = np.column_stack([_waves_of(batch, features), batch["label"].to_numpy() - mean])
+            rows = np.column_stack([_waves_of(batch, features), batch["label"].to_numpy()])
             for fold in range(FOLDS):
                 own = rows[batch["fold"].to_numpy() == fold]
                 sums[fold] += (own.T @ own)[:-1]
@@ -193,12 +195,12 @@ def _solve(equations: np.ndarray, ridge: float) -> np.ndarray:
     return np.linalg.solve(equations[:, :-1] + ridge * np.eye(len(equations)), equations[:, -1])
 
 
-def _score_steps(examples: DataFrame, features: FourierFeatures, weights: np.ndarray, mean: float) -> list[tuple]:
+def _score_steps(examples: DataFrame, features: FourierFeatures, weights: np.ndarray) -> list[tuple]:
     """The mean label and the count for each step of the scores that examples get from the other folds."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = (_waves_of(batch, features) * weights[batch["fold"].to_numpy()]).sum(axis=1) + mean
+            scores = (_waves_of(batch, features) * weights[batch["fold"].to_numpy()]).sum(axis=1)
             steps = np.rint(np.clip(scores, -1, 2) / SCORE_STEP).astype(np.int32)
             yield pa.record_batch({"step": steps, "label": batch["label"]})
 
