@@ -131,6 +131,7 @@ def _hash_spans(strings: pa.Array, rule: SpanRule) -> pa.ListArray:
     digests = [xxhash.xxh3_128_digest(letters[a:b]) for a, b in zip(bounds[first].tolist(), bounds[stop].tolist())]
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T.copy()
     seen_above = pd.DataFrame({"owner": owner, "high": high, "low": low}).duplicated().to_numpy()
-    fields = [high, low, starts[first].astype(np.int32), ends[stop - 1].astype(np.int32), seen_above]
+    in_text = [(place - texts.offsets[owner]).astype(np.int32) for place in (starts[first], ends[stop - 1])]
+    fields = [high, low, *in_text, seen_above]
     offsets = np.searchsorted(owner, np.arange(len(texts.offsets)))
     return as_lists(pa.StructArray.from_arrays(fields, names=list(_SPAN_FIELDS)), offsets)
