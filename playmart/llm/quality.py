@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from playmart.llm.batches import text_column
 from playmart.llm.spans import Texts, as_lists, distinct_per_group, offsets_of
-from playmart.llm.tables import attach, settle
+from playmart.llm.tables import attach, keyed_texts, settle
+from playmart.operators.skew import narrowed_to
 from playmart.sources.scratch import scratch_scope
 
 KEEP_SCORE = 0.3
@@ -114,10 +115,12 @@ def fit_quality_model(
     ``bandwidth`` is the kernel's, in standard deviations. The fit has no intercept, so a text unlike any that was
     labelled tends to a low score: good texts resemble each other, and junk comes in endless kinds.
     """
-    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
-    described = docs.select("doc_id", text_column("text", _statistics_lists, "array<double>").alias("statistics"))
+    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    known = known.withColumn("doc_id", F.col("doc_id").cast("long")).where("doc_id IS NOT NULL")
+    texts = narrowed_to(keyed_texts(docs), known, "doc_id")
+    described = texts.select("doc_id", text_column("text", _statistics_lists, "array<double>").alias("statistics"))
     with scratch_scope():
-        examples = settle(attach(described, known.agg(F.avg("quality").alias("label")), ["doc_id"]))
+        examples = settle(attach(described, known, ["doc_id"]))
         spreads = F.array(*(F.stddev_pop(F.col("statistics")[index]) for index in range(len(STATISTICS))))
         count, spreads = examples.agg(F.count("*"), spreads).first()
         spreads = np.array([spread if spread and spread > 1e-9 else 1.0 for spread in spreads])
