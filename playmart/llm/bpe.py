@@ -61,7 +61,8 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield codec.value.decode(ids[rows])
 
     ship_package(encoded.sparkSession)
-    known = F.filter(F.coalesce("token_ids", F.array()), lambda token: token.between(0, codec.value.vocabulary.size - 1))
+    last_id = codec.value.vocabulary.size - 1
+    known = F.filter(F.coalesce("token_ids", F.array()), lambda token: token.between(0, last_id))
     return encoded.withColumn("decoded", F.arrow_udf(over_slices, "string")(known))
 
 

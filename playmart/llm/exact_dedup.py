@@ -59,7 +59,8 @@ def chunk_recipes(docs: DataFrame, chunk_hash: Callable[[Column], Column] = F.xx
     """
     chunked = map_texts(keyed_texts(docs), _chunk_texts, "text_sha256 string, chunks array<binary>")
     chunk_ids = F.transform("chunks", lambda chunk: chunk_hash(chunk)).alias("recipe")
-    recipes = settle(chunked.select(*ROW_KEY, F.monotonically_increasing_id().alias("row_no"), "text_sha256", chunk_ids))
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    recipes = settle(chunked.select(*ROW_KEY, row_no, "text_sha256", chunk_ids))
     chunks = chunked.select(*ROW_KEY, F.posexplode("chunks").alias("position", "chunk"))
     chunks = chunks.withColumn("chunk_id", chunk_hash(F.col("chunk")))
     with scratch_scope():

@@ -30,7 +30,8 @@ Weights = Callable[[DataFrame], DataFrame]
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0) -> Weights:
     """Weights by source name; ``None`` names the documents without a source."""
-    weight = F.coalesce(*(F.when(F.col("source").eqNullSafe(name), own) for name, own in weights.items()), F.lit(default))
+    named = (F.when(F.col("source").eqNullSafe(name), weight) for name, weight in weights.items())
+    weight = F.coalesce(*named, F.lit(default))
     return lambda sources: sources.withColumn("weight", weight)
 
 

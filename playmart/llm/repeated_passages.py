@@ -72,8 +72,8 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
         F.array_append("removed.start", F.length("bytes")),
         lambda start, end: F.substring("bytes", start + 1, end - start).cast("string"),
     )
-    n_removed = F.expr("aggregate(removed, 0L, (total, cut) -> total + cut.end - cut.start)")
-    return marked.select("doc_id", F.concat_ws("", remaining).alias("text"), n_removed.alias("n_removed_bytes"), "removed")
+    n_removed = F.expr("aggregate(removed, 0L, (total, cut) -> total + cut.end - cut.start) AS n_removed_bytes")
+    return marked.select("doc_id", F.concat_ws("", remaining).alias("text"), n_removed, "removed")
 
 
 def _later_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:

@@ -61,7 +61,7 @@ class Vocabulary:
 
     def __init__(self, definition: dict):
         model = definition["model"]
-        unsupported = [option for option in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(option)]
+        unsupported = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
         if model["type"] != "BPE" or unsupported:
             raise ValueError(f"only plain BPE models are supported, not {model['type']} with {unsupported}")
         self.splitter = Splitter.of(definition)
