@@ -10,9 +10,10 @@ compared like any others.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from playmart.sources.scratch import scratch_scope
 
 SUFFIX_PARTS = 8
 TILE_POSTINGS = 512
+# New leaders are drawn while they shrink the crowded lists to less than this share.
+LEAST_THINNING = 0.95
 
 _PARTS = [f"part_{number}" for number in range(SUFFIX_PARTS)]
 # A shingle of a set's prefix. ``rest`` counts the set's shingles from this one on, and the parts split that count.
@@ -68,7 +71,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> tupl
     with scratch_scope():
         corpus = _Corpus.of(docs, similarity)
         classes = corpus.members.groupBy("set_id").agg(F.min("doc_id").alias("class_id"))
-        links = corpus.verify(settle(corpus.pairs_across(corpus.postings.withColumn("label", F.col("set_id")))))
+        lists = corpus.open_lists(corpus.postings)
+        links = corpus.verify(settle(corpus.pairs_across(lists)))
         for end in ("low", "high"):
             links = attach(links, classes.toDF(end, f"{end}_id"), [end])
         ends = ("least(low_id, high_id) AS left_id", "greatest(low_id, high_id) AS right_id")
@@ -90,7 +94,7 @@ class _Corpus:
     sets: DataFrame
     """The ``shingles`` of each ``set_id``."""
     postings: DataFrame
-    """Each ``shingle`` of each distinct set's prefix that some other set has too."""
+    """Each ``shingle`` of each distinct set's prefix that some other set has too. Each set is its own ``label``."""
 
     @classmethod
     def of(cls, docs: DataFrame, similarity: Similarity) -> _Corpus:
@@ -104,7 +108,8 @@ class _Corpus:
         members = attach(rows.select(*ROW_KEY, "n_shingles", "digest"), classes, ["digest"]).drop("digest")
         sets = rows.select(F.col("row_no").alias("set_id"), "shingles")
         postings = settle(_prefix_postings(among(sets, [sets["set_id"]], classes.select("set_id")), similarity))
-        return cls(similarity, census.where("n_shingles IS NOT NULL"), members, sets, postings)
+        labelled = postings.withColumn("label", F.col("set_id"))
+        return cls(similarity, census.where("n_shingles IS NOT NULL"), members, sets, labelled)
 
     def grouped_members(self) -> DataFrame:
         members = self.labelled_members()
@@ -116,29 +121,35 @@ class _Corpus:
         """The members, with one ``label`` for each connected component.
 
         Every set is first tried against one leader per prefix shingle, which joins up even a huge group of near
-        copies in linear work. The full join then runs only between sets that this left in different components,
-        since no other link can change them.
+        copies in linear work. Lists that stay crowded get other leaders for as long as that thins them out. The
+        full join then runs only between sets of different components, since no other link can change them.
         """
-        tried = settle(self.pairs_with_leaders())
-        roots = component_roots(self.verify(tried).select("high", "low"))
-        untried = self.pairs_across(_relabel(self.postings, "set_id", roots)).join(tried, ["low", "high"], "left_anti")
-        links = self.verify(settle(untried)).select("high", "low")
-        links = _relabel(_relabel(links, "high", roots, "high"), "low", roots, "low")
-        merged = component_roots(links.selectExpr("greatest(high, low) AS high", "least(high, low) AS low"))
-        return _relabel(_relabel(self.members, "set_id", roots), "label", merged)
-
-    def pairs_with_leaders(self) -> DataFrame:
-        """Pair each posting with its shingle's leader: the set in which the fewest rarer shingles precede it."""
-        ranked = F.struct(F.expr("size - rest AS position"), *_POSTING)
-        leaders = self.postings.groupBy("shingle").agg(F.min(ranked).alias("b"), F.count("*").alias("sets"))
-        postings = self.postings.select("shingle", F.struct(*_POSTING).alias("a"))
-        return self._candidates(attach(postings, leaders.where("sets > 1"), ["shingle"]).where("a.set_id != b.set_id"))
-
-    def pairs_across(self, postings: DataFrame) -> DataFrame:
-        """Pair the postings of each shingle that differ in ``label``.
-
-        Postings with the shingle's commonest label are met only by the others, and so never by each other. Long
-        lists are cut into tiles on both sides, so that a task's share of any one list is bounded.
+        # The set in which the fewest rarer shingles precede a shingle is the likeliest centre of its holders.
+        tried = settle(self.pairs_with_leaders(self.postings, F.expr("size - rest")))
+        roots, crowding = component_roots(self.verify(tried).select("high", "low")), math.inf
+        for attempt in count():
+            lists = self.open_lists(_relabel(self.postings, "set_id", roots))
+            crowded = lists.where("a_tiles > 1")
+            before, crowding = crowding, crowded.where("label != main_label").count()
+            is_last = not 0 < crowding < LEAST_THINNING * before
+            by_lot = F.xxhash64("set_id", F.lit(attempt))
+            pairs = self.pairs_across(lists) if is_last else self.pairs_with_leaders(crowded, by_lot)
+            pairs = settle(pairs.join(tried, ["low", "high"], "left_anti"))
+            tried, roots = tried.union(pairs), _merge_components(roots, self.verify(pairs))
+            if is_last:
+                return _relabel(self.members, "set_id", roots)
+
+    def pairs_with_leaders(self, postings: DataFrame, rank: Column) -> DataFrame:
+        """Pair each shingle's leader, its posting of the lowest ``rank``, with those of another ``label``."""
+        ranked = F.struct(rank.alias("rank"), *_POSTING, "label")
+        leaders = postings.groupBy("shingle").agg(F.min(ranked).alias("b"), F.count("*").alias("sets"))
+        followers = postings.select("shingle", F.struct(*_POSTING, "label").alias("a"))
+        return self._candidates(attach(followers, leaders.where("sets > 1"), ["shingle"]).where("a.label != b.label"))
+
+    def open_lists(self, postings: DataFrame) -> DataFrame:
+        """Store the postings that could still match one of another ``label`` on their shingle.
+
+        Each gets its list's commonest label, and the number of tiles for the other postings and for all.
         """
         cells = postings.groupBy("shingle", "label").agg(
             F.count("*").alias("sets"), F.min("size").alias("size"), F.max("rest").alias("rest")
@@ -151,7 +162,14 @@ class _Corpus:
             F.max("rest").alias("most_rest"),
         )
         could_match = self._suffices("least(rest, most_rest)", "size + least_size")
-        live = settle(attach(postings, lists.where("a_tiles > 0"), ["shingle"]).where(could_match))
+        return settle(attach(postings, lists.where("a_tiles > 0"), ["shingle"]).where(could_match))
+
+    def pairs_across(self, lists: DataFrame) -> DataFrame:
+        """Pair the postings of each open list that differ in ``label``.
+
+        Those with the commonest label are met only by the others, and so never by each other. Long lists are cut
+        into tiles on both sides, so that a task's share of any one list is bounded.
+        """
 
         def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
             return rows.select(
@@ -162,7 +180,7 @@ class _Corpus:
             )
 
         tile = ["shingle", "a_tile", "b_tile"]
-        met = spread(tiled(live.where("label != main_label"), "a", "b"), *tile).join(tiled(live, "b", "a"), tile)
+        met = spread(tiled(lists.where("label != main_label"), "a", "b"), *tile).join(tiled(lists, "b", "a"), tile)
         return self._candidates(met.where("b.is_main OR a.label < b.label"))
 
     def verify(self, pairs: DataFrame) -> DataFrame:
@@ -198,6 +216,13 @@ class _Corpus:
         return F.expr(f"{100 + self.similarity.percent}L * ({overlap}) >= {self.similarity.percent}L * ({sizes})")
 
 
+def _merge_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Link every ``high`` node to the smallest, ``low``, of its component, after further links between components."""
+    links = _relabel(_relabel(links, "high", roots, "high"), "low", roots, "low")
+    merged = component_roots(links.selectExpr("greatest(high, low) AS high", "least(high, low) AS low"))
+    return settle(_relabel(roots, "low", merged, "low").unionByName(merged))
+
+
 def _relabel(rows: DataFrame, node: str, roots: DataFrame, name: str = "label") -> DataFrame:
     """Set the column ``name`` to the root of each row's ``node``; a node without links is its own root."""
     roots = broadcast_if_small(roots.select(F.col("high").alias(node), F.col("low").alias("root")), roots.count())
@@ -237,7 +262,7 @@ def _prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _postings_of(set_id: int, size: int, shared: np.ndarray, frequency: np.ndarray, rule: Similarity) -> np.ndarray:
     """The postings of one set, as a row for each of their columns. Its unshared shingles all come first."""
     ordered = shared[np.lexsort((shared, frequency))]
-    count = rule.prefix_length(size) - (size - len(shared))
+    posted = rule.prefix_length(size) - (size - len(shared))
     in_part = ordered % SUFFIX_PARTS == np.arange(SUFFIX_PARTS)[:, None]
-    parts = in_part[:, count:].sum(axis=1, keepdims=True) + np.cumsum(in_part[:, count - 1 :: -1], axis=1)[:, ::-1]
-    return np.vstack([ordered[:count], np.full(count, set_id), np.full(count, size), parts.sum(axis=0), parts])
+    parts = in_part[:, posted:].sum(axis=1, keepdims=True) + np.cumsum(in_part[:, posted - 1 :: -1], axis=1)[:, ::-1]
+    return np.vstack([ordered[:posted], np.full(posted, set_id), np.full(posted, size), parts.sum(axis=0), parts])

@@ -81,18 +81,33 @@ def test_the_join_loses_no_link_when_lists_are_tiled(spark, monkeypatch):
     assert bag(near_duplicate_groups(documents(spark, rows), rule)) == brute_force_groups(rows, rule)
 
 
-def test_a_large_group_of_near_copies_takes_linear_work_and_leaves_one_row(spark, monkeypatch):
-    dice = random.Random(3)
-    words = invented_words(dice, 150)
-    copies = [(n, " ".join([*words[: n % 150], f"x{n}", *words[n % 150 :]])) for n in range(600)]
-    others = [(700, "alone here"), (700, "alone here"), (None, "no id"), (701, None), (702, "")]
-    verified, verify = [], jaccard._Corpus.verify
+@pytest.fixture
+def verified(monkeypatch) -> list[tuple]:
+    """The pairs of sets that are compared in full during a test."""
+    seen, verify = [], jaccard._Corpus.verify
 
     def recording(corpus, pairs):
-        verified.extend(tuples(pairs))
+        seen.extend(tuples(pairs))
         return verify(corpus, pairs)
 
     monkeypatch.setattr(jaccard._Corpus, "verify", recording)
+    return seen
+
+
+def test_a_group_without_a_centre_is_joined_up_by_several_leaders(spark, monkeypatch, verified):
+    monkeypatch.setattr(jaccard, "TILE_POSTINGS", 32)
+    dice, rule = random.Random(5), Similarity(width=1)
+    words = invented_words(dice, 48)
+    rows = [(number, " ".join(dice.sample(words, 40))) for number in range(400)]
+    assert bag(near_duplicate_groups(documents(spark, rows), rule)) == brute_force_groups(rows, rule)
+    assert len(set(verified)) == len(verified) < 400**2 / 8
+
+
+def test_a_large_group_of_near_copies_takes_linear_work_and_leaves_one_row(spark, verified):
+    dice = random.Random(3)
+    words = invented_words(dice, 150)
+    copies = [(n, " ".join([*words[: n % 150], f"x{n}", *words[n % 150 :]])) for n in range(600)]
+    others = [(700, "alone here"), (700, "alone here"), (None, "no id"), (701, None), (702, "")]
     docs = documents(spark, [*copies, (None, copies[5][1]), *others])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
