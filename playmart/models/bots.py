@@ -8,32 +8,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import HOUR_MS, ms_of_day, utc_date
+from playmart.operators.events import event_digest
+from playmart.operators.ordered import distinct_within, find_groups
 from playmart.operators.plays import start_sequence
 from playmart.operators.skew import lookup
 from playmart.sources.scratch import materialize
 
-# Timing and repetition say nothing about an account with fewer starts or gaps than this.
-MIN_EVIDENCE = 20
+# A measure that rests on so many starts or gaps counts half; on more, it counts ever more fully.
+HALF_EVIDENCE = 10
 SUSPECT_SCORE = 0.5
 
 
 class Signal(NamedTuple):
-    """A measure that adds nothing at its ``human`` value and its whole ``weight`` from ``machine`` on."""
+    """A measure that adds nothing at its ``human`` value and its whole ``weight`` from ``machine`` on.
+
+    ``evidence`` names the count that it rests on, if a few observations could mislead.
+    """
 
     measure: str
     human: float
     machine: float
     weight: float
+    evidence: str | None = None
 
     def strength(self) -> str:
         ramp = f"(double({self.measure}) - {self.human}) / {self.machine - self.human}"
-        return f"least(greatest(coalesce({ramp}, 0), 0), 1)"
+        doubt = f"1 / (1 + pow({self.evidence} / {HALF_EVIDENCE}, 2))" if self.evidence else "0"
+        return f"least(greatest(coalesce({ramp}, 0), 0), 1) * (1 - {doubt})"
 
 
 SIGNALS = {
-    "regular_timing": Signal("gap_variation", 0.3, 0.05, 0.7),
-    "one_track": Signal("top_track_share", 0.5, 0.9, 0.5),
-    "looping": Signal("replay_share", 0.35, 0.8, 0.6),
+    "regular_timing": Signal("gap_variation", 0.3, 0.05, 0.7, "gaps"),
+    "one_track": Signal("top_track_share", 0.5, 0.9, 0.5, "starts"),
+    "looping": Signal("replay_share", 0.35, 0.8, 0.6, "gaps"),
     "never_sleeps": Signal("peak_daily_hours", 14, 22, 0.6),
     "high_volume": Signal("peak_daily_events", 400, 1500, 0.5),
     "many_devices": Signal("peak_daily_devices", 4, 10, 0.6),
@@ -47,22 +54,22 @@ def bot_scores(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per account in the log: its measures, a ``bot_score`` from 0 to 1 and the ``reasons`` for it.
 
     There are no labelled bots to learn from, so the score is the chance that at least one of several
-    independent signals is right. Each can be explained to the account's owner.
+    independent signals is right. Each can be explained to the account's owner. Redeliveries count for nothing.
     """
     known = profiles.select("user_id", F.lit(True).alias("has_profile"))
     accounts = (
         _device_measures(events)
         .join(_start_measures(events), "user_id", "left")
         .join(known, "user_id", "left")
-        .fillna({"starts": 0, "has_profile": False})
+        .fillna({"starts": 0, "gaps": 0, "has_profile": False})
     )
     innocence = " * ".join(f"(1 - {signal.weight} * {signal.strength()})" for signal in SIGNALS.values())
-    reasons = ", ".join(f"if({signal.strength()} > 0, '{name}', NULL)" for name, signal in SIGNALS.items())
+    reasons = (f"if({signal.strength()} > 0, '{name}', NULL)" for name, signal in SIGNALS.items())
     return accounts.selectExpr(
         "*",
         f"1 - {innocence} AS bot_score",
         f"bot_score >= {SUSPECT_SCORE} AS is_suspect",
-        f"concat_ws(',', {reasons}) AS reasons",
+        f"concat_ws(',', {', '.join(reasons)}) AS reasons",
     )
 
 
@@ -82,9 +89,10 @@ def _start_measures(events: DataFrame) -> DataFrame:
     return users.selectExpr(
         "user_id",
         "starts",
-        f"if(gaps >= {MIN_EVIDENCE}, {variation}, NULL) AS gap_variation",
-        f"if(starts >= {MIN_EVIDENCE}, top_starts / starts, NULL) AS top_track_share",
-        f"if(gaps >= {MIN_EVIDENCE}, replays / gaps, NULL) AS replay_share",
+        "gaps",
+        f"{variation} AS gap_variation",
+        "top_starts / starts AS top_track_share",
+        "try_divide(replays, gaps) AS replay_share",
     )
 
 
@@ -92,8 +100,10 @@ def _device_measures(events: DataFrame) -> DataFrame:
     hours = F.expr("bit_or(shiftleft(1, hour))").alias("hours")
     devices = materialize(
         events.where("user_id IS NOT NULL")
+        .select("user_id", "event_ts", "ipv4", F.xxhash64("user_agent").alias("agent"), event_digest().alias("digest"))
+        .transform(distinct_within, find_groups(events, "user_id"))
         .withColumn("hour", (ms_of_day("event_ts") / HOUR_MS).cast("int"))
-        .groupBy("user_id", utc_date("event_ts").alias("day"), "ipv4", F.xxhash64("user_agent").alias("agent"))
+        .groupBy("user_id", utc_date("event_ts").alias("day"), "ipv4", "agent")
         .agg(F.count("event_ts").alias("events"), hours)
     )
     days = devices.groupBy("user_id", "day").agg(

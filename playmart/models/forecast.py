@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,31 +17,27 @@ from playmart.operators.skew import lookup
 from playmart.sources.scratch import materialize
 
 CHURN_DAYS = 28
-# Features as SQL, each with the weight that stands in when there is too little history to learn one.
-CHURN_FEATURES = {
-    "ln(days_idle)": 1.0,
-    "ln(active_days)": -0.5,
-    "ln(days_known)": 0.0,
-    "ln(1 + recent_days)": -0.5,
-}
-SKIP_FEATURES = {"user_odds": 1.0, "track_odds": 1.0}
+CHURN_FEATURES = ("ln(days_idle)", "ln(active_days)", "ln(days_known)", "ln(1 + recent_days)")
+SKIP_FEATURES = ("user_odds", "track_odds")
 # Average listens added to each user's and track's own, so that a short record counts for little.
 SKIP_PRIOR_LISTENS = 10
 SKIP_FOLDS = 5
-MIN_EXAMPLES_PER_CLASS = 20
 
 
-def fit_probability(examples: DataFrame, label: str, features: dict[str, float]) -> Column:
-    """Fit a logistic regression and return its prediction as an expression over the feature columns."""
+def fit_probability(examples: DataFrame, label: str, features: Sequence[str]) -> Column:
+    """Fit a logistic regression on features given as SQL, and return its prediction as an expression over them.
+
+    Unless both outcomes occur there is nothing to tell apart, and the prediction is their smoothed rate.
+    """
     vector = array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
     training = materialize(examples.select(F.col(label).cast("double").alias("label"), vector))
-    weights, intercept = list(features.values()), 0.0
-    if min(training.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()) >= MIN_EXAMPLES_PER_CLASS:
-        model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(training)
-        weights, intercept = model.coefficients.toArray().tolist(), model.intercept
+    negatives, positives = training.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    if not (negatives and positives):
+        return F.lit((positives + 1) / (negatives + positives + 2))
+    model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(training)
     # Further digits would only reflect the order in which the tasks' gradients were added.
-    terms = " + ".join(f"{weight:.6f}D * {feature}" for weight, feature in zip(weights, features))
-    return F.expr(f"1 / (1 + exp(-({intercept:.6f}D + {terms})))")
+    terms = " + ".join(f"{weight:.6f}D * {name}" for weight, name in zip(model.coefficients.toArray(), features))
+    return F.expr(f"1 / (1 + exp(-({model.intercept:.6f}D + {terms})))")
 
 
 def roc_area(predictions: DataFrame, label: str, probability: str) -> float | None:

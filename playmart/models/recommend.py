@@ -43,7 +43,8 @@ class NeighbourModel:
     neighbours: DataFrame
 
     @classmethod
-    def fit(cls, events: DataFrame) -> NeighbourModel:
+    def fit(cls, events: DataFrame, neighbours_per_track: int = NEIGHBOURS_PER_TRACK) -> NeighbourModel:
+        """Learn from all starts. More ``neighbours_per_track`` widen the lists' reach, at a proportional cost."""
         moves = materialize(start_sequence(events).select("user_id", "track_id", "prev_track_id"))
         started = materialize(moves.select("user_id", "track_id").distinct())
         audiences = started.groupBy("track_id").agg(F.count("*").alias("audience"))
@@ -59,7 +60,7 @@ class NeighbourModel:
             AS (no, audience, neighbour, reach)"""
         score = f"ceil({SCORE_SCALE}D * users / (audience + {AUDIENCE_PRIOR}) * pow(reach, {POPULARITY_POWER}))"
         scored = links.selectExpr("users", both_ways).selectExpr("no", "neighbour", f"{score} AS score")
-        neighbours = top_k(scored, ["no"], [F.desc("score"), "neighbour"], NEIGHBOURS_PER_TRACK).drop("position")
+        neighbours = top_k(scored, ["no"], [F.desc("score"), "neighbour"], neighbours_per_track).drop("position")
         return cls(tracks, lookup(started, tracks, "track_id").select("user_id", "no"), neighbours)
 
     def recommend(self, length: int = LIST_LENGTH) -> DataFrame:

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dice import DEFAULT_SEED, Dice
 from playmart.operators.catalog import main_genres
 from playmart.operators.plays import find_starts, started_tracks
+from playmart.operators.ranking import number_rows
 from playmart.operators.skew import lookup
 from playmart.schemas import BIGINT, DOUBLE, INT, STRING, Table, columns
 from playmart.sources.scratch import materialize
 
 SEGMENTS = 8
-MAX_GENRES = 10_000
 EMBEDDING_SIZE = 32
 MIN_EMBEDDED_LISTENERS = 5
 SMOOTHING_PASSES = 1
@@ -26,44 +26,54 @@ SEGMENT_CENTRES = Table("segment_centres", columns(segment=INT, listeners=BIGINT
 def segment_listeners(
     events: DataFrame, catalog: DataFrame, segments: int = SEGMENTS, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """Cluster users with k-means on each genre's share of their starts.
+    """Cluster users with k-means on each genre's share of their starts. The vectors are sparse.
 
     Returns the users with their segment and distance from its centre, and the centres by genre.
     """
     starts = lookup(find_starts(events), main_genres(catalog), "track_id")
     counts = materialize(starts.groupBy("user_id", "genre").count())
-    genres = sorted(row.genre for row in counts.select("genre").distinct().take(MAX_GENRES + 1))
-    if len(genres) > MAX_GENRES:
-        raise ValueError(f"more than {MAX_GENRES} genres can't be the axes of a taste vector")
-    axes = F.lit(genres).cast("array<string>")
-    shares = F.transform(axes, lambda genre: F.zeroifnull(F.try_element_at("by_genre", genre)) / F.col("starts"))
+    genres = number_rows(counts.select("genre").distinct(), ["genre"], "axis", after=-1)
     users = materialize(
-        counts.groupBy("user_id")
-        .agg(F.sum("count").alias("starts"), F.expr("map_from_entries(collect_list((genre, count))) AS by_genre"))
-        .select("user_id", "starts", shares.alias("shares"))
+        lookup(counts, genres, "genre")
+        .groupBy("user_id")
+        .agg(F.sum("count").alias("starts"), F.expr("sort_array(collect_list((axis, count))) AS by_axis"))
         .sortWithinPartitions("user_id")
     )
-    if len(genres) > 1:
-        vectors = users.withColumn("features", array_to_vector(F.col("shares")))
+    if (axes := genres.count()) > 1:
+        shares = F.expr("transform(by_axis.count, count -> count / starts)")
+        vectors = materialize(users.withColumn("features", _sparse_vector(axes, F.col("by_axis.axis"), shares)))
         model = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment").fit(vectors)
-        users = model.transform(vectors).drop("features")
+        users = model.transform(vectors)
     else:
         users = users.withColumn("segment", F.lit(0))
 
+    entries = materialize(users.selectExpr("user_id", "starts", "segment", "inline(by_axis)"))
+    # The list has one entry per segment.
+    sizes = users.groupBy("segment").count().agg(F.expr("collect_list((segment, count AS listeners))")).scalar()
+    sums = entries.groupBy("segment", "axis").agg(F.expr("sum(count / starts) AS total"))
     centres = materialize(
-        users.select("segment", F.posexplode("shares").alias("axis", "share"))
-        .groupBy("segment", "axis")
-        .agg(F.count("*").alias("listeners"), F.avg("share").alias("share"))
-        .withColumn("genre", axes[F.col("axis")])
+        genres.select("*", F.inline(sizes))
+        .join(sums, ["segment", "axis"], "left")
+        .withColumn("share", F.expr("coalesce(total, 0) / listeners"))
     )
-    points = centres.groupBy("segment").agg(F.expr("sort_array(collect_list((axis, share))).share AS centre"))
-    distance = "sqrt(aggregate(zip_with(shares, centre, (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap))"
-    # One row per segment is broadcast.
-    centred = users.join(F.broadcast(points), "segment")
-    members = centred.selectExpr("user_id", "starts", "segment", f"{distance} AS distance")
+    # A user's squared distance is the centre's own squared length, corrected on the user's few axes.
+    corrections = (
+        lookup(entries, centres.select("segment", "axis", "share"), ["segment", "axis"])
+        .groupBy("user_id", "starts", "segment")
+        .agg(F.expr("sum(pow(count / starts - share, 2) - share * share) AS correction"))
+    )
+    lengths = centres.groupBy("segment").agg(F.expr("sum(share * share) AS squared_length"))
+    distance = "sqrt(greatest(round(squared_length + correction, 14), 0)) AS distance"
+    members = lookup(corrections, lengths, "segment").selectExpr("user_id", "starts", "segment", distance)
     return members, centres.select(*SEGMENT_CENTRES.schema.names)
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An ML vector. No cast makes one, but the JSON reader does from its stored form, in which type 0 is sparse."""
+    stored = F.struct(F.expr("0 AS type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), columns(vector=VectorUDT()))["vector"]
+
+
 def embed_tracks(events: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A unit vector for each track with enough listeners; tracks with alike audiences lie close.
 

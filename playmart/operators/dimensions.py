@@ -20,8 +20,6 @@ CALENDAR_LAST = date(2028, 1, 1)
 
 # The chance that a listing is in the pool that all users share.
 POOL_FRACTION = 0.0005
-# Every user row holds the whole pool, so this bounds the size of a row (about 30 MB).
-MAX_POOL_TRACKS = 1_000_000
 
 REFRESHED_COLUMNS = ("track_name", "artists", "album_name", "duration_ms")
 
@@ -71,11 +69,9 @@ def key_users(profiles: DataFrame) -> DataFrame:
 def track_pool(dim_tracks: DataFrame, fraction: float = POOL_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
     """A single row whose ``track_ids`` lists a repeatable sample of the listings; it may be empty.
 
-    The sample is counted before it is gathered, and refused if it is too large to be one value.
+    Only the sampled ids are gathered: at the usual fraction, 50,000 from a hundred million listings.
     """
     sampled = dim_tracks.where(Dice(seed, "track_dim_id").chance("track pool", fraction))
-    if (size := sampled.count()) > MAX_POOL_TRACKS:
-        raise ValueError(f"a pool of {size} tracks doesn't fit into a user row; choose a smaller fraction")
     return sampled.agg(F.sort_array(F.collect_list("track_id")).alias("track_ids"))
 
 

@@ -84,10 +84,15 @@ def with_ingest_outcome(valid: DataFrame, logged: DataFrame) -> DataFrame:
     return judged.withColumn("outcome", F.expr(outcome)).drop("first_record", "is_logged")
 
 
+def event_digest() -> Column:
+    """A hash that tells apart a user's events of the same microsecond. Hashing alone would skip the nulls."""
+    return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in EVENT.names)})")
+
+
 def merge_deliveries(events: DataFrame) -> DataFrame:
-    """One row per distinct event, with when it first landed and how often it was delivered."""
+    """One row per distinct event, with the least ``first_landed_at`` and the sum of ``deliveries``, 1 if null."""
     return events.groupBy(*EVENT.names).agg(
-        F.min("landed_at").alias("first_landed_at"), F.count("*").alias("deliveries")
+        F.min("first_landed_at").alias("first_landed_at"), F.expr("sum(coalesce(deliveries, 1)) AS deliveries")
     )
 
 

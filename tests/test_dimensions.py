@@ -4,7 +4,6 @@ from datetime import date, timedelta
 
 import pytest
 
-from playmart.operators import dimensions
 from playmart.operators.dimensions import date_dimension, track_dimension, track_pool
 from playmart.queries import dimensions as queries
 from playmart.queries.sql_terms import PROFILE_FIELDS, USER_KEYS
@@ -46,10 +45,9 @@ def test_the_pool_is_a_repeatable_sample(many_tracks):
     assert track_pool(many_tracks, seed=1).first().track_ids != pool
 
 
-def test_a_pool_too_large_for_a_row_is_refused(many_tracks, monkeypatch):
-    monkeypatch.setattr(dimensions, "MAX_POOL_TRACKS", 100)
-    with pytest.raises(ValueError, match="smaller fraction"):
-        track_pool(many_tracks)
+def test_a_pool_may_have_any_size(spark):
+    tracks = spark.range(1_000_001).selectExpr("id AS track_dim_id", "string(id) AS track_id")
+    assert track_pool(tracks, fraction=1).selectExpr("size(track_ids)").first()[0] == 1_000_001
 
 
 @pytest.mark.parametrize("query", [queries.dim_users, queries.load_dim_users])
@@ -60,9 +58,10 @@ def test_users_keep_their_profiles_and_survive_an_empty_pool(spark, awkward_dir,
     assert set(tuples(users.select("track_ids"))) == {((),)}
 
 
-def test_all_users_get_the_same_pool(spark, large_sample_dir):
-    (pool,) = tuples(queries.sample_track_pool(spark, large_sample_dir))
-    assert set(tuples(queries.attach_track_pool(spark, large_sample_dir).select("track_ids"))) == {pool}
+@pytest.mark.parametrize("query", [queries.attach_track_pool, queries.load_dim_users])
+def test_all_users_get_the_same_pool(spark, large_sample_dir, query):
+    ((pool,),) = tuples(queries.sample_track_pool(spark, large_sample_dir))
+    assert pool and set(tuples(query(spark, large_sample_dir).select("track_ids"))) == {(pool,)}
 
 
 def test_the_star_schema_is_described_as_stored(spark, awkward_dir):

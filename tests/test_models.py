@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import midnight
 from playmart.models.bots import bot_scores
-from playmart.models.forecast import churn_risk, skip_risk
+from playmart.models.forecast import churn_risk, fit_probability, skip_risk
 from playmart.models.sound import predict_genres
-from playmart.models.taste import SEGMENT_CENTRES
+from playmart.models.taste import SEGMENT_CENTRES, segment_listeners
 from playmart.plans import publish
 from playmart.queries import behaviour, learning
 from playmart.queries.sql_terms import LISTENS, STARTS, TRACKS
 from playmart.queries.trial import CUTOFF
 from playmart.sources.inputs import read_catalog, read_events
-from tests.support import assert_matches_sql, at, event, exact, frame, tuples
+from tests.support import assert_matches_sql, at, event, exact, frame, rows_of, tuples
 
 
 def libraries(data_dir: str, condition: str = "true") -> dict[str, set[str]]:
@@ -206,3 +206,35 @@ def test_every_account_is_scored_and_few_are_suspects(spark, large_sample_dir):
     accounts = "SELECT DISTINCT user_id FROM user_events WHERE user_id IS NOT NULL"
     assert_matches_sql(scores.where("bot_score BETWEEN 0 AND 1").select("user_id"), accounts, large_sample_dir)
     assert 0 < scores.selectExpr("avg(int(is_suspect))").first()[0] < 0.03
+
+
+def test_redeliveries_change_no_score_and_evidence_counts_gradually(spark):
+    # Scripts made up for the test, which loop one track for ever longer.
+    starts = [(size, at("08:00") + timedelta(seconds=31 * n)) for size in (3, 10, 19, 20, 21) for n in range(size)]
+    rows = [event("play", moment.isoformat(), f"loop{length:02}") for length, moment in starts]
+    once, flooded = (
+        sorted(tuples(bot_scores(frame(spark, "user_events", own), frame(spark, "user_profiles", []))))
+        for own in (rows, rows + [rows[0]] * 1500)
+    )
+    assert flooded == once
+    scores = [row[-3] for row in once]
+    assert scores == sorted(set(scores)) and scores[4] - scores[2] < 0.03
+
+
+@pytest.mark.parametrize(
+    ("outcomes", "wanted"),
+    [([0, 0, 1, 1], [0, 0.15, 0.85, 1]), ([1, 1, 0, 0], [1, 0.85, 0.15, 0]), ([0, 0, 0, 0], [1 / 6] * 4)],
+)
+def test_even_four_examples_decide_the_prediction(spark, outcomes, wanted):
+    examples = rows_of(spark, x=[1.0, 2.0, 3.0, 4.0], outcome=outcomes)
+    found = examples.select(fit_probability(examples, "outcome", ["x"])).collect()
+    assert [row[0] for row in found] == pytest.approx(wanted, abs=0.05)
+
+
+def test_segments_take_any_number_of_genres(spark):
+    catalog = spark.range(12_000).selectExpr("id AS row_index", "string(id) AS track_id", "string(id) AS track_genre")
+    events = catalog.selectExpr(
+        "string(row_index % 9) AS user_id", "track_id", "now() AS event_ts", "'play' AS event_name"
+    )
+    members, centres = segment_listeners(events, catalog, segments=2)
+    assert members.count() == 9 and centres.select("genre").distinct().count() == 12_000
