@@ -10,11 +10,11 @@ A self-join would shuffle every pair within every group. Two things avoid that:
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from playmart.operators.masks import Masks
 from playmart.operators.ranking import number_rows, top_k
 from playmart.operators.skew import join_many, lookup, spread
 from playmart.sources.scratch import materialize
@@ -22,7 +22,7 @@ from playmart.sources.scratch import materialize
 LARGE_GROUP_ITEMS = 256
 # Items that are in at least 2 to this power groups are popular.
 POPULAR_CLASS = 11
-MASK_BITS = 62
+MASKED_GROUPS = 512
 # An item's number is its size class times this, plus its place in the order of ids.
 CLASS_WIDTH = 2**40
 
@@ -30,8 +30,8 @@ CLASS_WIDTH = 2**40
 class Cooccurrence:
     """The combinations of items that at least ``min_support`` groups contain.
 
-    ``members`` has the distinct pairs of a ``group`` and an ``item``. Up to 62 groups of more than
-    ``large_group`` items are masked. Any further ones are cut into pieces of that size, which are combined
+    ``members`` has the distinct pairs of a ``group`` and an ``item``. Up to ``masked_groups`` groups of more
+    than ``large_group`` items are masked. Any further ones are cut into pieces of that size, which are combined
     in different tasks.
     """
 
@@ -41,25 +41,26 @@ class Cooccurrence:
         min_support: int,
         large_group: int = LARGE_GROUP_ITEMS,
         popular_class: int = POPULAR_CLASS,
+        masked_groups: int = MASKED_GROUPS,
     ):
         members = materialize(members)
         self._sizes = materialize(members.groupBy("group").agg(F.count("*").alias("items")))
         large = self._sizes.where(F.col("items") > large_group)
-        masked = [row.group for row in large.orderBy(F.desc("items"), "group").take(MASK_BITS)]
-        bits = F.create_map(*chain.from_iterable((F.lit(group), F.lit(1 << n)) for n, group in enumerate(masked)))
-        bit = F.coalesce(F.try_element_at(bits, "group"), F.lit(0)) if masked else F.lit(0)
-        members = members.withColumn("bit", bit.cast("long"))
+        largest = [row.group for row in large.orderBy(F.desc("items"), "group").take(masked_groups + 1)]
+        self._masks, self._cuts_groups = Masks(len(largest[:masked_groups])), len(largest) > masked_groups
+        masked = F.lit(largest[:masked_groups]).cast(ArrayType(members.schema["group"].dataType))
+        bits = members.sparkSession.range(1).select(F.posexplode(masked).alias("bit", "group"))
+        members = members.join(F.broadcast(bits), "group", "left")
 
-        items = members.groupBy("item").agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
+        items = members.groupBy("item").agg(F.count("*").alias("size"), self._masks.of_bits("bit").alias("mask"))
         items = number_rows(items.where(F.col("size") >= min_support), ["item"], "no")
         self._items = items.withColumn("no", F.expr(f"floor(log2(size)) * {CLASS_WIDTH} + no"))
         self._pieces = materialize(
-            lookup(lookup(members.where("bit = 0"), self._items, "item"), large, "group", "left")
+            lookup(lookup(members.where("bit IS NULL"), self._items, "item"), large, "group", "left")
             .groupBy("group", F.expr(f"pmod(xxhash64(no), items div {large_group} + 1)").alias("piece"))
             .agg(F.sort_array(F.collect_list("no")).alias("firsts"))
             .where("piece IS NOT NULL OR size(firsts) > 1")
         )
-        self._masked_groups = len(masked)
         self._min_support = min_support
         self._first_popular = popular_class * CLASS_WIDTH
 
@@ -70,9 +71,8 @@ class Cooccurrence:
         """The pairs and triples: their sorted ``items``, the items' own ``sizes``, and their ``support``."""
         counted = self._counted_pairs()
         if self._masks_suffice():
-            firsts = lookup(self._mask_pairs(), self._side("a"), "mask_a")
-            candidates = join_many(firsts, self._side("b"), "mask_b", "no_a")
-            counted = self._include(counted, candidates.where("no_a < no_b"), "ab")
+            in_masks = self._masks.supported_pairs(self._items.drop("item"), self._min_support)
+            counted = self._include(counted, in_masks, "ab")
         pairs = materialize(self._with_support(counted, "ab"))
 
         # A triple can only be frequent if its pairs are, so only frequent pairs are extended.
@@ -97,12 +97,11 @@ class Cooccurrence:
         )
         best = top_k(pairs, ["no_a"], closest_first, k)
         if self._masks_suffice():
-            # Through the masks alone, all items with one mask rank partners alike, and of partners with one
-            # mask the rarest come first. One spare place allows for the item itself.
-            rarest = top_k(self._side("b"), ["mask_b"], ["size_b", by_id], k + 1)
-            options = lookup(self._mask_pairs(), rarest, "mask_b").withColumn("support", F.expr(_shared_bits("ab")))
-            by_mask = lookup(self._side("a"), top_k(options, ["mask_a"], closest_first, k + 1), "mask_a")
-            both = best.union(by_mask.where("no_a != no_b").select(*best.columns))
+            # Through the masks alone, all items with one mask rank partners alike. One place is for the item itself.
+            items, id_order = self._items.drop("item"), F.col("no") % CLASS_WIDTH
+            found = self._masks.best_partners(items, self._min_support, k + 1, id_order)
+            by_mask = lookup(self._side("a"), found.toDF("mask_a", "no_b", "size_b", "support"), "mask_a")
+            both = best.drop("position").union(by_mask.where("no_a != no_b").select(*pairs.columns))
             candidates = both.groupBy("no_a", "no_b", "size_b").agg(F.max("support").alias("support"))
             best = top_k(candidates, ["no_a"], closest_first, k)
         return self._described(best.drop("size_b"), "ab")
@@ -112,23 +111,23 @@ class Cooccurrence:
         whole = (
             spread(self._pieces.where("piece IS NULL"), "group")
             .selectExpr("*", "posexplode(firsts) AS (place, no_a)")
-            .selectExpr("group", "no_a", "slice(firsts, place + 2, size(firsts)) AS partners")
+            .selectExpr("group", "no_a", "slice(firsts, place + 2, size(firsts)) AS partners", "false AS is_cut")
         )
         cut = self._pieces.where("piece IS NOT NULL")
         tiles = (
             spread(cut.join(cut.toDF("group", "other_piece", "seconds"), "group"), "group", "piece", "other_piece")
             .selectExpr("*", "explode(firsts) AS no_a")
-            .selectExpr("group", "no_a", "filter(seconds, no -> no > no_a) AS partners")
+            .selectExpr("group", "no_a", "filter(seconds, no -> no > no_a) AS partners", "true AS is_cut")
         )
         return whole.union(tiles)
 
     def _counted_pairs(self) -> DataFrame:
         """The pairs ``no_a`` < ``no_b`` with the number of unmasked groups that hold them, as ``walked``."""
-        lists, is_popular = self._partner_lists(), F.col("no_a") >= self._first_popular
-        popular = lists.where(is_popular).selectExpr("no_a", "explode(partners) AS no_b")
-        # An item that is not popular gathers a bounded number of lists. Once sorted, each run is one partner.
+        lists, by_rows = self._partner_lists(), (F.col("no_a") >= self._first_popular) | F.col("is_cut")
+        rows = lists.where(by_rows).selectExpr("no_a", "explode(partners) AS no_b", "1L AS walked")
+        # Any other item gathers a bounded number of bounded lists. Once sorted, each run is one partner.
         runs = (
-            lists.where(~is_popular)
+            lists.where(~by_rows)
             .groupBy("no_a")
             .agg(F.expr("sort_array(flatten(collect_list(partners))) AS met"))
             .where("size(met) > 0")
@@ -136,22 +135,20 @@ class Cooccurrence:
             .selectExpr("*", "posexplode_outer(begins) AS (run, begin)")
             .selectExpr("no_a", "met[begin] AS no_b", "coalesce(get(begins, run + 1), size(met)) - begin AS walked")
         )
-        return runs.union(popular.groupBy("no_a", "no_b").count())
-
-    def _mask_pairs(self) -> DataFrame:
-        """The pairs of distinct masks that have enough bits in common, each met at its lowest such bit."""
-        masks = self._items.select("mask").distinct().where(F.bit_count("mask") >= self._min_support)
-        bits = masks.withColumn("bit", F.explode(F.lit([1 << n for n in range(self._masked_groups)])))
-        bits = bits.where("mask & bit != 0")
-        met = join_many(bits.toDF("mask_a", "bit"), bits.toDF("mask_b", "bit"), "bit", "mask_a")
-        return met.where("mask_a & mask_b & (bit - 1) = 0").where(self._masks_cover("ab")).drop("bit")
+        total = F.sum("walked").alias("walked")
+        if self._cuts_groups:
+            return runs.union(rows).groupBy("no_a", "no_b").agg(total)
+        return runs.union(rows.groupBy("no_a", "no_b").agg(total))
 
     def _masks_suffice(self) -> bool:
         """Whether a combination can have enough support without being in any group that is walked through."""
-        return self._masked_groups >= self._min_support
+        return self._masks.groups >= self._min_support
+
+    def _shared_bits(self, sides: str) -> str:
+        return self._masks.shared(*(f"mask_{side}" for side in sides))
 
     def _masks_cover(self, sides: str) -> str:
-        return f"{_shared_bits(sides)} >= {self._min_support}"
+        return f"{self._shared_bits(sides)} >= {self._min_support}"
 
     def _side(self, side: str) -> DataFrame:
         return self._items.toDF(*(f"{name}_{side}" for name in self._items.columns))
@@ -170,15 +167,12 @@ class Cooccurrence:
 
     def _with_support(self, counted: DataFrame, sides: str) -> DataFrame:
         """The combinations that have enough ``support`` from the walked and the masked groups together."""
-        hopeful = counted.where(F.col("walked") + self._masked_groups >= self._min_support)
-        supported = self._described(hopeful, sides).withColumn("support", F.expr(f"walked + {_shared_bits(sides)}"))
+        hopeful = counted.where(F.col("walked") + self._masks.groups >= self._min_support)
+        support = F.expr(f"walked + {self._shared_bits(sides)}")
+        supported = self._described(hopeful, sides).withColumn("support", support)
         return supported.where(F.col("support") >= self._min_support).drop("walked")
 
 
-def _shared_bits(sides: str) -> str:
-    return f"bit_count({' & '.join(f'mask_{side}' for side in sides)})"
-
-
 def _as_sets(combinations: DataFrame, sides: str) -> DataFrame:
     items, sizes = (F.array(*(f"{name}_{side}" for side in sides)) for name in ("item", "size"))
     return combinations.select(F.sort_array(items).alias("items"), sizes.alias("sizes"), "support")

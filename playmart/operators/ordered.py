@@ -26,12 +26,14 @@ SAMPLED_ROWS_PER_HOT_GROUP = 100
 class Groups:
     """Grouping columns, with a test for the rows of oversized groups if there are any.
 
-    The groups were measured by the ``measured`` columns, and may be split further by the ``finer`` ones.
+    The groups were measured by the ``measured`` columns, and may be split further by the ``finer`` ones. ``parts``
+    are finer groups that the same sample has measured.
     """
 
     measured: tuple[str, ...]
     is_hot: Column | None = None
     finer: tuple[str, ...] = ()
+    parts: Groups | None = None
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -39,25 +41,32 @@ class Groups:
 
     def split_by(self, *keys: str) -> Groups:
         """Finer groups. Only parts of an oversized group can be oversized."""
+        if self.is_hot is not None and self.parts and self.parts.measured == self.keys + keys:
+            return self.parts
         return replace(self, finer=self.finer + keys)
 
 
-def find_groups(rows: DataFrame, *keys: str) -> Groups:
+def find_groups(rows: DataFrame, *keys: str, then_by: str | None = None) -> Groups:
     """Sample the key columns to find the oversized groups: those above the setting and above a task's fair share.
 
     So there are fewer of them than shuffle partitions. The answer also holds for whatever is derived from
-    ``rows`` without multiplying them, so it is best asked of a plain scan.
+    ``rows`` without multiplying them, so it is best asked of a plain scan. The same pass measures the parts into
+    which ``then_by`` splits the groups.
     """
     limit, tasks = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS))), shuffle_tasks(rows)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / limit)
-    group = f"xxhash64({', '.join(keys)})"
-    sample = rows.select(*keys).sample(fraction, seed=0).selectExpr(f"{group} AS key")
-    # The rollup's row without a key holds the size of the whole sample.
-    large = sample.rollup("key").count().where(f"count > {limit * fraction}")
-    sizes = dict(large.orderBy(F.desc("count")).take(tasks + 1))
-    total = sizes.pop(None, 0)
-    hot = [f"{key}L" for key, size in sizes.items() if size * tasks > total]
-    return Groups(keys, F.expr(f"{group} IN ({', '.join(hot)})") if hot else None)
+    levels = [keys, (*keys, then_by)] if then_by else [keys]
+    hashes = [f"xxhash64({', '.join(level)})" for level in levels]
+    # The last level has no key, and holds the size of the whole sample.
+    sample = rows.select(*levels[-1]).sample(fraction, seed=0)
+    counted = sample.selectExpr(f"posexplode(array({', '.join(hashes)}, NULL)) AS (level, key)").groupBy("level", "key")
+    large = counted.count().where(f"count > {limit * fraction}").orderBy(F.desc("count")).take(len(levels) * tasks + 1)
+
+    def groups_at(level: int) -> Groups:
+        hot = [f"{key}L" for own_level, key, size in large if own_level == level and size * tasks > large[0]["count"]]
+        return Groups(levels[level], F.expr(f"{hashes[level]} IN ({', '.join(hot)})") if hot else None)
+
+    return replace(groups_at(0), parts=groups_at(1) if then_by else None)
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,8 @@ def identified(events: DataFrame) -> DataFrame:
 
 def user_groups(events: DataFrame) -> Groups:
     """The events by user. Callers that need this themselves pass it on as ``users``, which saves a second look."""
-    return find_groups(events, "user_id")
+    # Even an oversized account is usually small enough on each of its tracks.
+    return find_groups(events, "user_id", then_by="track_id")
 
 
 def event_steps(events: DataFrame, keep: Sequence[str] = (), users: Groups | None = None) -> DataFrame:
@@ -45,9 +46,7 @@ def event_steps(events: DataFrame, keep: Sequence[str] = (), users: Groups | Non
     """
     kind = F.expr(f"CASE event_name WHEN 'play' THEN {PLAY} WHEN 'stop' THEN {STOP} ELSE {OTHER} END")
     timed = events.where("event_ts IS NOT NULL").withColumn("kind", kind)
-    users = users or user_groups(events)
-    # Even an oversized account is usually small enough on each of its tracks.
-    groups = users.split_by("track_id") if users.is_hot is None else find_groups(events, "user_id", "track_id")
+    groups = (users or user_groups(events)).split_by("track_id")
     steps = with_previous(timed, groups, ["event_ts", "kind", *keep])
     return steps.withColumn("event_date", utc_date("event_ts"))
 
@@ -99,15 +98,19 @@ def with_track_key(rows: DataFrame, dim_tracks: DataFrame) -> DataFrame:
     return lookup(rows, dim_tracks.select("track_id", "track_dim_id"), "track_id").drop("track_id")
 
 
-def play_facts(events: DataFrame, dim_users: DataFrame, dim_tracks: DataFrame) -> DataFrame:
-    """The fact rows of some events, each with the ``run_date`` whose load produces it."""
+def play_facts(events: DataFrame, dim_users: DataFrame, dim_tracks: DataFrame, **extra: Column) -> DataFrame:
+    """The fact rows of some events, each with the ``run_date`` whose load produces it.
+
+    ``extra`` columns are computed from the plays, which still have their ids.
+    """
     return (
         pair_plays(events)
+        .withColumns(extra)
         .transform(with_date_key)
         .transform(with_user_key, dim_users)
         .transform(with_track_key, dim_tracks)
         .withColumn("play_duration_ms", F.col("play_duration_ms").cast("int"))
-        .select(F.col("event_date").alias("run_date"), *FCT_TRACKPLAYS.schema.names)
+        .select(F.col("event_date").alias("run_date"), *FCT_TRACKPLAYS.schema.names, *extra)
     )
 
 

@@ -7,16 +7,17 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playmart.operators import skew
+from playmart.operators import masks, skew
 from playmart.operators.components import linked_groups
 from playmart.operators.cooccurrence import Cooccurrence
 from playmart.operators.ordered import Groups, find_groups, look_back, max_before, previous, sum_before, with_previous
-from playmart.operators.ranking import number_rows, rank_descending
+from playmart.operators.ranking import number_rows, rank_descending, top_k
 from playmart.operators.skew import explode_range, join_many, narrowed_to
 from tests.support import bag, rows_of, tuples
 
@@ -132,7 +133,7 @@ LARGE_GROUP_SIZES = [100, 29, 20, 3]
 def cooccurrence(spark, baskets, min_support, large_group) -> Cooccurrence:
     members = table(spark, "group item", [(group, item) for group, items in baskets.items() for item in items])
     # About half of the items are in 32 groups or more, and so count as popular.
-    return Cooccurrence(members, min_support, large_group, popular_class=5)
+    return Cooccurrence(members, min_support, large_group, popular_class=5, masked_groups=70)
 
 
 @pytest.mark.parametrize("large_group", LARGE_GROUP_SIZES)
@@ -152,3 +153,36 @@ def test_closest_partners_are_exact_however_many_groups_are_masked(spark, basket
         expected += [(item, position, other, shared[other]) for position, (_, other) in enumerate(ranked[:3], 1)]
     found = cooccurrence(spark, baskets, 2, large_group).closest_partners(3)
     assert sorted(tuples(found.select("item_a", "position", "item_b", "support"))) == sorted(expected)
+
+
+@pytest.mark.parametrize(("accounts", "min_support"), [(30, 16), (100, 39)])
+def test_many_large_groups_give_exact_results_from_few_rows(spark, monkeypatch, accounts, min_support):
+    holds = np.random.default_rng(accounts).random((600, accounts)) < 0.5
+    shared, sizes = holds.astype(int) @ holds.T, holds.sum(axis=1)
+    members = rows_of(spark, item=np.nonzero(holds)[0], group=np.nonzero(holds)[1])
+    ranked_rows = []
+
+    def counting(rows, *arguments):
+        ranked_rows.append(rows.count())
+        return top_k(rows, *arguments)
+
+    monkeypatch.setattr(masks, "top_k", counting)
+    monkeypatch.setattr(masks, "TILE_ITEMS", 100)
+    monkeypatch.setattr(masks, "FIRST_PARTNERS", 16)
+    found = Cooccurrence(members, 2, large_group=100).closest_partners(3).select("item_a", "position", "item_b")
+    best = np.argsort(-(shared**2 / sizes - 1000 * np.eye(600)), axis=1, kind="stable")[:, :3]
+    assert sorted(tuples(found)) == [(item, place + 1, best[item, place]) for item in range(600) for place in range(3)]
+    assert sum(ranked_rows) < 600**2 / 10
+
+    pairs = [tuple(pair) for pair in np.argwhere(np.triu(shared, 1) >= min_support)]
+    extended = [[a, b, c] for a, b in pairs for c in range(b + 1, 600)]
+    triples = [tuple(items) for items in extended if holds[items].all(axis=0).sum() >= min_support]
+    found = Cooccurrence(members, min_support, large_group=100).frequent_sets().select("items")
+    assert pairs and sorted(items for (items,) in tuples(found)) == sorted(pairs + triples)
+
+
+def test_one_sample_tells_a_large_group_from_its_small_parts(spark, tiny_tasks):
+    rows = spark.range(600).selectExpr("least(id % 6, 3) AS user_id", "id AS spread_out", "0 AS looped")
+    for part, is_hot in (("spread_out", False), ("looped", True)):
+        users = find_groups(rows, "user_id", then_by=part)
+        assert users.is_hot is not None and (users.split_by(part).is_hot is not None) == is_hot
