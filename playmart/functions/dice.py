@@ -50,6 +50,20 @@ class Dice:
         tagged = F.transform(array, lambda item: F.struct(self.at(item).bits(purpose), item.alias("item")))
         return F.sort_array(tagged)["item"]
 
+    def spread_sample(self, purpose: str, array: Column, size: Column) -> Column:
+        """Up to ``size`` elements from different places of an array, without looking at the others.
+
+        The array is cut into equal stretches from a random point on, and one element is drawn from each.
+        """
+        length, count = F.size(array).cast("long"), F.least(size.cast("int"), F.size(array))
+
+        def draw(_: Column, stretch: Column) -> Column:
+            first, stop = (F.floor((stretch + end) * length / count) for end in (0, 1))
+            place = self.between(purpose, 0, length - 1) + self.at(stretch).between(purpose, first, stop - 1)
+            return F.get(array, (place % length).cast("int"))
+
+        return F.transform(F.array_repeat(F.lit(0), count), draw)
+
     def hex(self, purpose: str, digits: int) -> Column:
         """Up to 64 lower-case hexadecimal digits."""
         return F.substring(F.sha2(F.concat_ws("/", self._label(purpose), *self._keys), 256), 1, digits)

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.session import REPEATED_JSON_MEMBERS
+
+# A variant may round a number that has an exponent or many digits. It keeps one whole as a string with this mark.
+_NUMBER_MARK = uuid.uuid4().hex
+_EXTREME = r"-?[0-9](?:[0-9.]*+[eE]|[0-9.]{30})"
+_NUMBER = r"[-0-9][-+.0-9eE]*+"
+_NEXT_EXTREME_NUMBER = rf"""\G((?:"(?:[^"\\]++|\\.)*+"|[^-"0-9]++|(?!{_EXTREME}){_NUMBER})*+)({_NUMBER})"""
+
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column ``name``: the parsed ``text`` if it is exactly one JSON object, else null."""
-    # JSON allows a member to occur twice; the last one counts.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add the variant column ``name``: the parsed ``text`` if it is exactly one JSON object, else null.
+
+    Of a member that occurs twice the last counts. The session must allow that, or such texts would seem malformed.
+    """
+    if rows.sparkSession.conf.get(REPEATED_JSON_MEMBERS) != "true":
+        raise RuntimeError(f"reading JSON needs the setting {REPEATED_JSON_MEMBERS}=true")
     # Spark's parser ignores whatever follows the first value. Parsing "[text, hash of text]" and finding
     # the hash in second place proves that nothing did.
     seal = F.xxhash64(text)
@@ -23,6 +36,17 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     )
 
 
+def keeping_numbers(value: str, text: str) -> Column:
+    """The variant ``value`` of a well-formed ``text``, parsed anew if ``json_text`` would not give back its numbers."""
+    marked = F.regexp_replace(text, _NEXT_EXTREME_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(F.col(text).rlike(rf"[:,\[]\s*+{_EXTREME}"), F.try_parse_json(marked)).otherwise(F.col(value))
+
+
+def json_text(value: Column | str) -> Column:
+    """A variant as JSON text; SQL null for the JSON null."""
+    return F.when(~F.is_variant_null(value), F.regexp_replace(F.to_json(value), f'"{_NUMBER_MARK}([^"]*)"', "$1"))
+
+
 def json_member(value: Column | str, path: str) -> Column:
     """The variant at ``path``; SQL null only if there is no such member."""
     return F.try_variant_get(value, path, "variant")
@@ -31,7 +55,8 @@ def json_member(value: Column | str, path: str) -> Column:
 def json_string(value: Column | str, path: str = "$") -> Column:
     """The JSON string at ``path``."""
     member = json_member(value, path)
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    text = F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return F.when(~text.startswith(_NUMBER_MARK), text)
 
 
 def json_integer(value: Column | str, path: str) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,8 +44,16 @@ def date_key(day: Column | str) -> Column:
 
 
 def key_date(key: Column) -> Column:
-    """The date that a yyyyMMdd key stands for."""
-    return F.make_date(F.floor(key / 10_000), F.floor(key / 100) % 100, key % 100)
+    """The date that a yyyyMMdd key stands for; null if there is no such day."""
+    return F.try_make_timestamp_ntz(
+        F.floor(key / 10_000), F.floor(key / 100) % 100, key % 100, F.lit(0), F.lit(0), F.lit(0)
+    ).cast("date")
+
+
+def parse_run_date(text: str) -> date:
+    """The UTC day of an ISO 8601 date or date-time. One without a zone is in UTC; anything else is refused."""
+    moment = datetime.fromisoformat(text)
+    return (moment.astimezone(UTC) if moment.tzinfo else moment).date()
 
 
 def key_of(day: date) -> int:

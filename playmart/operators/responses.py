@@ -11,6 +11,8 @@ from playmart.functions.json_values import (
     json_member,
     json_members,
     json_string,
+    json_text,
+    keeping_numbers,
     with_json_object,
 )
 from playmart.operators.ordered import find_groups, look_back, sum_before
@@ -77,7 +79,8 @@ def search_items(requests: DataFrame, responses: DataFrame) -> DataFrame:
     The last accepted attempt at a page counts, up to the request's page limit. Repeated and null items stay.
     """
     in_limit = lookup(responses, _searches(requests), "request_id").where("page_no BETWEEN 1 AND page_limit")
-    attempts = _accepted(in_limit).select("request_id", "page_no", "response_id", "document")
+    document = keeping_numbers("document", "body").alias("document")
+    attempts = _accepted(in_limit).select("request_id", "page_no", "response_id", document)
     lists = (
         top_k(attempts, ["request_id", "page_no"], [F.desc("response_id")], 1)
         .select("request_id", "page_no", F.explode(json_members("document")).alias("item_type", "section"))
@@ -96,7 +99,7 @@ def search_items(requests: DataFrame, responses: DataFrame) -> DataFrame:
             "page_no",
             json_string("item", "$.id").alias("item_id"),
             json_string("item", "$.name").alias("item_name"),
-            F.when(~F.is_variant_null("item"), F.to_json("item")).alias("item_json"),
+            json_text("item").alias("item_json"),
         )
     )
 

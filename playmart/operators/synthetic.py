@@ -96,14 +96,15 @@ def with_time_bounds(windows: DataFrame) -> DataFrame:
 
 
 def _with_pool(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("pool", F.expr("array_distinct(array_compact(coalesce(track_ids, array())))"))
+    """Add each row's distinct ids, in order. The shared pool is stored sorted, so it costs only one pass."""
+    return orders.withColumn("pool", F.expr("sort_array(array_distinct(array_compact(coalesce(track_ids, array()))))"))
 
 
-def _tracklist(dice: Dice, size: Column) -> Column:
-    """Up to ``size`` ids of the row's pool without replacement, or ``size`` fresh ids if it is empty."""
-    size = size.cast("int")
-    fresh = F.transform(F.array_repeat(F.lit(0), size), lambda _, place: dice.at(place).hex("track", ID_DIGITS))
-    return F.when(F.size("pool") == 0, fresh).otherwise(F.slice(dice.shuffle("pool", F.col("pool")), 1, size))
+def _tracklist(dice: Dice, size: Column, drawn: Column) -> Column:
+    """What was ``drawn`` from the row's pool, or ``size`` fresh ids if that is empty."""
+    places = F.array_repeat(F.lit(0), size.cast("int"))
+    fresh = F.transform(places, lambda _, place: dice.at(place).hex("track", ID_DIGITS))
+    return F.when(F.size("pool") == 0, fresh).otherwise(drawn)
 
 
 def draw_tracklists(windows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -114,11 +115,12 @@ def draw_tracklists(windows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
              WHEN pool_size > 0 AND pool_size < min_tracks THEN 'pool_too_small'
              ELSE 'ok' END"""
     size = dice.between("size", F.col("min_tracks"), F.expr("least(max_tracks, nullif(pool_size, 0))"))
+    drawn = F.slice(dice.shuffle("pool", F.col("pool")), 1, size.cast("int"))
     return (
         _with_pool(windows)
         .withColumn("pool_size", F.size("pool"))
         .withColumn("status", F.expr(status))
-        .withColumn("tracklist", F.when(F.col("status") == "ok", _tracklist(dice, size)))
+        .withColumn("tracklist", F.when(F.col("status") == "ok", _tracklist(dice, size, drawn)))
         .select("window_id", "status", "pool_size", "tracklist")
     )
 
@@ -139,10 +141,11 @@ def expand_orders(orders: DataFrame, keys: list[str], seed: int) -> DataFrame:
     )
     octets = (dice.between(f"octet {place}", 1, 254) for place in range(3))
     agent = F.format_string("Player/%d.0 (%s)", dice.between("release", 1, 20), dice.pick("device", DEVICES))
+    size = dice.between("size", *TRACKLIST_SIZE)
     listeners = _with_pool(orders).withColumns(
         {
             "tempo_ms": tempo_ms,
-            "tracklist": _tracklist(dice, dice.between("size", *TRACKLIST_SIZE)),
+            "tracklist": _tracklist(dice, size, dice.spread_sample("pool", F.col("pool"), size)),
             "ipv4": F.concat_ws(".", F.lit(10), *octets),
             "user_agent": agent,
         }

@@ -14,7 +14,7 @@ from playmart.operators.responses import (
 )
 from playmart.plans.responses import REJECTED_RESPONSES, quarantine_responses
 from playmart.queries.sql_terms import JUDGED_RESPONSES, TRACK_RECORDS, json_text
-from playmart.queries.trial import new_warehouse
+from playmart.queries.trial import allowing_json, new_warehouse
 from playmart.schemas import conform
 from playmart.sources.inputs import read_input
 from playmart.sources.scratch import materialize
@@ -33,7 +33,7 @@ FROM judged"""
 
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each response; those that can't be read are quarantined."""
-    judged = judge_responses(read_input(spark, data_dir, "api_responses"))
+    judged = judge_responses(read_input(allowing_json(spark), data_dir, "api_responses"))
     verdicts = materialize(conform(judged, REJECTED_RESPONSES.schema))
     quarantine_responses(verdicts, new_warehouse(spark))
     return verdicts.drop("url")
@@ -48,7 +48,7 @@ WHERE endpoint = 'genres' AND accepted"""
 
 def catalog_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres that each genre response offers; responses without a list of them are quarantined."""
-    responses = read_input(spark, data_dir, "api_responses")
+    responses = read_input(allowing_json(spark), data_dir, "api_responses")
     quarantine_responses(judge_genre_responses(responses), new_warehouse(spark))
     return offered_genres(responses)
 
@@ -70,7 +70,7 @@ FROM sections, unnest(json_extract(section, '$.items[*]')) WITH ORDINALITY items
 
 def catalog_search_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's pages as one ordered list per item type; unreadable pages are quarantined."""
-    responses = read_input(spark, data_dir, "api_responses")
+    responses = read_input(allowing_json(spark), data_dir, "api_responses")
     quarantine_responses(judge_responses(responses.where("endpoint = 'search'")), new_warehouse(spark))
     return search_items(read_input(spark, data_dir, "api_requests"), responses)
 
@@ -85,7 +85,8 @@ JOIN records USING (track_id)"""
 
 def catalog_tracks_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest landed record for each id that a lookup asked for."""
-    return answer_lookups(read_input(spark, data_dir, "api_requests"), read_input(spark, data_dir, "api_responses"))
+    responses = read_input(allowing_json(spark), data_dir, "api_responses")
+    return answer_lookups(read_input(spark, data_dir, "api_requests"), responses)
 
 
 SEARCH_RESUME_LINKS_SQL = f"""
@@ -103,4 +104,5 @@ WHERE endpoint = 'search' AND follow_next AND pages_left > 0 AND next_url != ''
 
 def search_resume_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links with which interrupted searches can be resumed."""
-    return pending_links(read_input(spark, data_dir, "api_requests"), read_input(spark, data_dir, "api_responses"))
+    responses = read_input(allowing_json(spark), data_dir, "api_responses")
+    return pending_links(read_input(spark, data_dir, "api_requests"), responses)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from playmart.operators.plays import find_listens
 from playmart.plans.dimensions import load_tracks, load_users
 from playmart.schemas import EVENT
-from playmart.session import run_together
+from playmart.session import REPEATED_JSON_MEMBERS, run_together
 from playmart.sources.event_log import EventLog
 from playmart.sources.inputs import read_catalog, read_events, read_input
 from playmart.sources.scratch import fresh_path
@@ -24,6 +24,12 @@ RUN_DATE = date(2024, 12, 31)
 CUTOFF = date(2025, 1, 1)
 
 
+def allowing_json(spark: SparkSession) -> SparkSession:
+    """Give a session the one setting that reading JSON needs. It stays, since results are computed lazily."""
+    spark.conf.set(REPEATED_JSON_MEMBERS, "true")
+    return spark
+
+
 def read_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_listens(read_events(spark, data_dir))
 

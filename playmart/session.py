@@ -10,7 +10,11 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# JSON allows a member to occur twice, which Spark's parser refuses unless this is set.
+REPEATED_JSON_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULT_SETTINGS = {
+    REPEATED_JSON_MEMBERS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

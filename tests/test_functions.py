@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dice import Dice
 from playmart.functions.json_values import json_integer, json_string, with_json_object
-from playmart.functions.times import date_key, key_date, on_days, parse_iso_time, utc_date
+from playmart.functions.times import date_key, key_date, on_days, parse_iso_time, parse_run_date, utc_date
+from playmart.session import REPEATED_JSON_MEMBERS, session_settings
 from tests.support import at, rows_of, tuples
 
 ISO_TIMES = {
@@ -91,3 +93,22 @@ def test_dice_are_even_and_independent(spark):
 def test_a_chance_must_be_a_probability(spark):
     with pytest.raises(ValueError):
         Dice(1, "id").chance("coin", 1.5)
+
+
+@pytest.mark.parametrize("text", ["2024-12-31", "2024-12-31T00:00:00", "2024-12-31 23:59", "2025-01-01T01:00+02:00"])
+def test_a_run_date_may_be_a_date_time(text):
+    assert parse_run_date(text) == date(2024, 12, 31)
+
+
+def test_reading_json_leaves_the_session_alone_and_names_the_setting_it_needs(spark):
+    with session_settings(spark, {REPEATED_JSON_MEMBERS: "false"}), pytest.raises(RuntimeError, match="DuplicateKeys"):
+        with_json_object(rows_of(spark, text=["{}"]), "text", "parsed")
+
+
+def test_a_spread_sample_repeats_nothing_and_favours_nothing(spark):
+    size = F.col("id") % 2 * 6 + 3
+    drawn = spark.range(7000).select(Dice(1, "id").spread_sample("test", F.lit(list(range(7))), size))
+    samples = [sample for (sample,) in tuples(drawn)]
+    assert Counter(len(set(sample)) for sample in samples) == Counter(map(len, samples)) == {3: 3500, 7: 3500}
+    picks = Counter(item for sample in samples for item in sample)
+    assert picks == pytest.approx(dict.fromkeys(range(7), 5000), abs=130)
