@@ -35,7 +35,7 @@ class EventLog:
     """Events filed under the UTC day on which they happened. Those without a time have the day ``None``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = EVENT):
-        self.schema = schema
+        self.spark, self.schema = spark, schema
         self._files = Partitioned(Folder(spark, path), columns(schema, DAY_COLUMNS), DAY_COLUMNS.names)
         self.path = self._files.folder.uri
 
@@ -47,6 +47,13 @@ class EventLog:
     def has_day(self, day: date) -> bool:
         return self._files.folder.holds(self._partition(day))
 
+    def day_versions(self) -> DataFrame:
+        """A ``version`` for each dated ``day`` that changes whenever its files do. No file is opened."""
+        reader = self.spark.read.format("binaryFile").option("basePath", self.path)
+        files = reader.load([f"{self.path}/{self._partition(day)}" for day in self.days()])
+        version = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1), "length"))
+        return files.groupBy(F.make_date(*DAY_COLUMNS.names).alias("day")).agg(version.alias("version"))
+
     def feeds(self, rows: DataFrame) -> bool:
         """Whether ``rows`` are read from files inside this log."""
         inside = urlsplit(self.path).path + "/"

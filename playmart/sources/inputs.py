@@ -26,6 +26,11 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.toDF("row_index", *export.columns[1:])
 
 
+def read_star_export(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Read the facts, the users and the tracks of an earlier star schema's export."""
+    return [read_input(spark, data_dir, table) for table in ("stored_trackplays", "stored_users", "stored_tracks")]
+
+
 def stream_input(spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """Read a landed table as a stream, oldest file first. Without ``batch_bytes``, a batch takes all that waits."""
     reader = spark.readStream.schema(INPUTS[table])
@@ -33,3 +38,8 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, batch_bytes: in
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{escape_glob(str(data_dir))}/{{{table}.parquet}}")
+
+
+def waiting_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the events so that all files that wait come together, for the jobs that cut their own batches."""
+    return stream_input(spark, data_dir, "user_events", batch_bytes=None)

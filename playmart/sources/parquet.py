@@ -28,7 +28,7 @@ def isolated_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
 
 
-def _no_rows(folder: Folder, schema: StructType) -> DataFrame:
+def no_rows(folder: Folder, schema: StructType) -> DataFrame:
     return folder.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
@@ -61,7 +61,7 @@ class Snapshot:
 
     def forget_previous(self) -> None:
         """Overwrite the version before the live one with no rows."""
-        _no_rows(self.folder, self.schema).write.parquet(self._slot(self.version() + 1).uri, mode="overwrite")
+        no_rows(self.folder, self.schema).write.parquet(self._slot(self.version() + 1).uri, mode="overwrite")
 
     def _slot(self, version: int) -> Folder:
         return self.folder / f"slot-{version % 2}"
@@ -126,7 +126,7 @@ class Partitioned:
     def _settle(self, journal: Folder, partitions: Iterable[str]) -> None:
         copy = f"{journal.uri}/rows"
         if journal.holds("ready") and not journal.holds("applied"):
-            self._replace(self.folder.spark.read.schema(self.schema).parquet(copy), partitions)
+            self._replace(self._balanced(self.folder.spark.read.schema(self.schema).parquet(copy)), partitions)
             journal.mark("applied")
         self._no_rows().write.parquet(copy, mode="overwrite")
         journal.mark("cleared")
@@ -151,4 +151,4 @@ class Partitioned:
             writer.parquet(self.folder.uri, mode=mode, partitionBy=self.partition_by)
 
     def _no_rows(self) -> DataFrame:
-        return _no_rows(self.folder, self.schema)
+        return no_rows(self.folder, self.schema)

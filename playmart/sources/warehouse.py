@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schemas import STAR_SCHEMA, Table, conform
 from playmart.sources.files import Folder
-from playmart.sources.parquet import Partitioned, Snapshot, isolated_writer
+from playmart.sources.parquet import NULL_PARTITION, Partitioned, Snapshot, isolated_writer
 
 DEFAULT_DATABASE = "dwh"
 
 
-def _quoted(folder: Folder) -> str:
-    return "'" + folder.uri.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class Warehouse:
@@ -42,8 +43,8 @@ class Warehouse:
     def reset(self) -> None:
         """Drop the database and recreate it with the empty star schema.
 
-        The new tables live in a new ``generation-<n>`` folder. Earlier generations are never read again,
-        but their files are left for an operator to remove.
+        The new tables live in a new ``generation-<n>`` folder, so all switch at once. The tables that the
+        warehouse had registered in earlier generations are then truncated. Nothing else is touched.
         """
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
         self._registered.clear()
@@ -51,6 +52,12 @@ class Warehouse:
             self._generation += 1
         for table in STAR_SCHEMA:
             self._register(table)
+        for entry in self._root.find("generation-*/_tables/*"):
+            generation, _, name = entry.split("/")
+            truncated = f"{generation}/_truncated/{name}"
+            if generation != f"generation-{self._generation}" and not self._root.holds(truncated):
+                self.spark.range(0).write.parquet(f"{self._root.uri}/{generation}/{name}", mode="overwrite")
+                self._root.mark(truncated)
 
     def is_loaded(self, table: Table) -> bool:
         """Whether an unpartitioned table has been filled by ``replace`` since the last reset."""
@@ -82,11 +89,6 @@ class Warehouse:
             if not keep_previous:
                 snapshot.forget_previous()
 
-    def clear(self, table: Table) -> None:
-        """Leave an unpartitioned table without rows."""
-        if self.is_loaded(table):
-            self.replace(table, self.read(table).limit(0))
-
     def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[object] = ()) -> None:
         """Make ``rows`` the only content of their own partitions and of those of ``values``."""
         files = self._partitioned(table)
@@ -112,9 +114,10 @@ class Warehouse:
         """Point the catalog at the table's current files."""
         sql, name, snapshot = self.spark.sql, self._name(table), self._snapshot(table)
         if not self._registered:
-            sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self._catalog_folder())}")
-        location = _quoted(self._folder(table).create() if table.partition else snapshot.live_folder())
+            sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self._catalog_folder().uri)}")
+        location = _quoted((self._folder(table).create() if table.partition else snapshot.live_folder()).uri)
         if not self.spark.catalog.tableExists(name):
+            self._root.mark(f"generation-{self._generation}/_tables/{table.name}")
             layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
             sql(f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet {layout} LOCATION {location}")
         elif not table.partition:
@@ -124,9 +127,20 @@ class Warehouse:
                 if field.name not in known:
                     sql(f"ALTER TABLE {name} ADD COLUMN {field.name} {field.dataType.simpleString()}")
         if table.partition:
-            self.spark.catalog.recoverPartitions(name)
+            self._add_new_partitions(table)
         self._registered[table.name] = (table, snapshot.version())
 
+    def _add_new_partitions(self, table: Table) -> None:
+        """Register the folders that the catalog lacks, without looking into any, and forget cached listings."""
+        if not (stored := self._partitioned(table).partitions()):
+            return
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()}
+        values = [unquote(name.partition("=")[2]) for name in stored if name not in known]
+        literals = ["null" if value == NULL_PARTITION else _quoted(value) for value in values]
+        if added := " ".join(f"PARTITION ({table.partition} = {literal})" for literal in literals):
+            self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {added}")
+        self.spark.catalog.refreshTable(self._name(table))
+
     def _name(self, table: Table) -> str:
         return f"{self.database}.{table.name}"
 

@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,24 @@ def test_a_reset_leaves_just_the_empty_star_schema(spark, warehouse):
         ]
 
 
+def test_no_old_row_stays_readable_after_a_reset_and_foreign_files_do(spark, warehouse, tmp_path):
+    for number in (1, 2):
+        warehouse.replace(NUMBERS, rows_of(spark, n=[number]))
+    warehouse.replace(BY_DAY, rows_of(spark, n=[3], day=[1]))
+    rows_of(spark, n=[4]).write.parquet(str(tmp_path / "warehouse/generation-1/notes"))
+    warehouse.reset()
+    rows = [row for file in tmp_path.rglob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist()]
+    assert rows == [{"n": 4}]
+
+
+def test_a_scope_can_hand_its_result_to_the_scope_around_it(spark):
+    with scratch_scope():
+        with scratch_scope():
+            (file,) = materialize(spark.range(1, numPartitions=1), outlive_scope=True).inputFiles()
+        assert Path(urlsplit(file).path).exists()
+    assert not Path(urlsplit(file).path).exists()
+
+
 def test_a_database_that_lives_elsewhere_is_not_taken_over(spark, tmp_path):
     with pytest.raises(ValueError, match="outside this warehouse"):
         Warehouse(spark, str(tmp_path), "default")
