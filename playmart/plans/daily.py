@@ -8,16 +8,20 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from playmart.functions.dice import DEFAULT_SEED
+from playmart.functions.times import parse_run_date
 from playmart.operators.synthetic import (
     ACTIVE_FRACTION,
     DAILY_EVENT_LIMIT,
+    DEFAULT_USERS,
     active_users,
     day_events,
+    invent_profiles,
     window_events,
     with_time_bounds,
 )
+from playmart.plans.dimensions import build_warehouse
 from playmart.plans.facts import load_day, stored_facts
-from playmart.schemas import BIGINT, STRING, Table, columns
+from playmart.schemas import BIGINT, DIM_USERS, STRING, Table, columns
 from playmart.sources.event_log import EventLog
 from playmart.sources.warehouse import Warehouse
 
@@ -65,6 +69,23 @@ def run_day(users: DataFrame, log: EventLog, warehouse: Warehouse, day: date, tr
     transform_day(log, warehouse, day)
 
 
+def bootstrap(
+    catalog: DataFrame,
+    log: EventLog,
+    warehouse: Warehouse,
+    run_date: date | str,
+    users: int = DEFAULT_USERS,
+    seed: int = DEFAULT_SEED,
+) -> None:
+    """Go from a catalog alone to a working warehouse: invented users, a day of their listening, and its facts.
+
+    The run date may be ISO text, of a date or a date-time. Every stage replaces what it wrote before.
+    """
+    day = parse_run_date(str(run_date))
+    build_warehouse(warehouse, catalog, invent_profiles(warehouse.spark, users, seed), seed=seed)
+    run_day(warehouse.read(DIM_USERS), log, warehouse, day, Traffic(seed=seed))
+
+
 def generate_windows(windows: DataFrame, warehouse: Warehouse, seed: int = DEFAULT_SEED) -> DataFrame:
     """Return the events of some ordered windows, and quarantine the windows whose bounds are unusable."""
     bounded = with_time_bounds(windows)

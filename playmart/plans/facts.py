@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import key_date, key_of, midnight, on_days, utc_date, within_days
+from playmart.functions.times import key_date, key_of, utc_date, within_days
 from playmart.operators.events import event_facts, misfit_reasons
 from playmart.operators.plays import play_facts
 from playmart.schemas import (
     BIGINT,
+    DATE,
     DIM_TRACKS,
     DIM_USERS,
     EVENT,
@@ -44,7 +46,7 @@ FCT_USER_EVENTS = Table(
     partition="event_date",
 )
 MISFIT_EVENTS = Table("quarantine_event_facts", columns(EVENT, reasons=STRING))
-LOAD_PROGRESS = Table("fact_load_progress", columns(landed_through=TIMESTAMP))
+LOAD_PROGRESS = Table("fact_load_progress", columns(day=DATE, version=BIGINT))
 
 
 class MissingInput(LookupError):
@@ -65,14 +67,24 @@ def stored_dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 def replace_fact_days(warehouse: Warehouse, events: DataFrame, days: Sequence[date]) -> None:
     """Replace the facts of the days that ``events`` hold in full. Any of ``days`` without facts is emptied."""
-    with scratch_scope():
-        facts = materialize(play_facts(events, *stored_dimensions(warehouse)))
-        is_dated = F.col("play_start_date_dim_id").isNotNull()
+    store_facts(warehouse, play_facts(events, *stored_dimensions(warehouse)), days)
+
+
+def store_facts(warehouse: Warehouse, facts: DataFrame, days: Sequence[date]) -> None:
+    """Make ``facts`` the only ones of their own run dates and of ``days``.
+
+    They are computed once for both tables and written once. What a lost executor had cached is computed again.
+    """
+    is_dated = F.col("play_start_date_dim_id").isNotNull()
+    facts.persist()
+    try:
         run_together(
             warehouse.spark,
             lambda: warehouse.replace_partitions(FCT_TRACKPLAYS, facts.where(is_dated), map(key_of, days)),
             lambda: warehouse.replace_partitions(FCT_UNDATED_TRACKPLAYS, facts.where(~is_dated), days),
         )
+    finally:
+        facts.unpersist()
 
 
 def stored_facts(warehouse: Warehouse, day: date | None = None) -> DataFrame:
@@ -97,17 +109,24 @@ def backfill(events: DataFrame, warehouse: Warehouse, first: date | None = None,
 
     An end that is not given is that of the events. Days outside the range keep their facts.
     """
-    if not (first and last):
-        earliest, latest = events.agg(utc_date(F.min("event_ts")), utc_date(F.max("event_ts"))).first()
-        if earliest is None:
-            return
-        first, last = first or earliest, last or latest
-    elif first > last:
+    if first and last and first > last:
         raise ValueError(f"the range can't start on {first}, after its end on {last}")
-    # Both yyyyMMdd keys and run dates are ISO forms.
-    stored = warehouse.partition_values(FCT_TRACKPLAYS) + warehouse.partition_values(FCT_UNDATED_TRACKPLAYS)
-    days = sorted(day for day in set(map(date.fromisoformat, stored)) if first <= day <= last)
-    replace_fact_days(warehouse, events.where(within_days("event_ts", first, last)), days)
+    if first or last:
+        events = events.where(within_days("event_ts", first or date.min, last or date.max))
+    # The events' own range matters only for emptying stored days that no longer have facts.
+    if (days := _stored_days(warehouse)) and not (first and last):
+        earliest, latest = events.agg(utc_date(F.min("event_ts")), utc_date(F.max("event_ts"))).first()
+        first, last = first or earliest or date.max, last or latest or date.min
+    replace_fact_days(warehouse, events, [day for day in days if first <= day <= last])
+
+
+def _stored_days(warehouse: Warehouse) -> list[date]:
+    days = set()
+    for value in warehouse.partition_values(FCT_TRACKPLAYS) + warehouse.partition_values(FCT_UNDATED_TRACKPLAYS):
+        # Both yyyyMMdd keys and run dates are ISO forms, but facts carried over may have keys of no real day.
+        with suppress(ValueError):
+            days.add(date.fromisoformat(value.zfill(8)))
+    return sorted(days)
 
 
 def backfill_log(log: EventLog, warehouse: Warehouse, first: date | None = None, last: date | None = None) -> None:
@@ -118,27 +137,20 @@ def backfill_log(log: EventLog, warehouse: Warehouse, first: date | None = None,
     backfill(log.read_range(first, last), warehouse, first, last)
 
 
-def load_new_arrivals(events: DataFrame, warehouse: Warehouse, before: date | None = None) -> list[date]:
-    """Rebuild the days that have received events since the last call, and return them.
+def load_changed_days(log: EventLog, warehouse: Warehouse) -> list[date]:
+    """Rebuild the facts of the days whose files in the log have changed since the last call, and return them.
 
-    Only events that landed ``before`` a day are seen, if one is given. Progress is recorded after the facts
-    are stored, so a call that stops halfway is simply done again by the next. Rows with the same ``landed_at``
-    are one batch, and must appear together.
+    The log is the only source, so the result equals a full load however the events got there. Progress is noted
+    before the days are read and stored after their facts, so the next call makes up for a stop or a later append.
     """
-    visible = events.where("event_ts IS NOT NULL")
-    if before:
-        visible = visible.where(F.col("landed_at") < midnight(before))
-    arrivals = visible
-    if progress := warehouse.read(LOAD_PROGRESS).select(F.unix_micros("landed_through")).first():
-        arrivals = visible.where(F.col("landed_at") > F.timestamp_micros(F.lit(progress[0])))
-    last_landing = dict(arrivals.groupBy(utc_date("event_ts")).agg(F.max(F.unix_micros("landed_at"))).collect())
-    if not last_landing:
+    log.recover()
+    if not log.days():
         return []
-
-    days = sorted(last_landing)
-    replace_fact_days(warehouse, visible.where(on_days("event_ts", days)), days)
-    landed_through = F.timestamp_micros(F.lit(max(last_landing.values()))).alias("landed_through")
-    warehouse.replace(LOAD_PROGRESS, warehouse.spark.range(1, numPartitions=1).select(landed_through))
+    with scratch_scope():
+        versions = materialize(log.day_versions())
+        if days := sorted(row.day for row in versions.subtract(warehouse.read(LOAD_PROGRESS)).collect()):
+            replace_fact_days(warehouse, log.read(days), days)
+            warehouse.replace(LOAD_PROGRESS, versions)
     return days
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,13 +60,27 @@ def ingest_records(records: DataFrame, log: EventLog, warehouse: Warehouse) -> D
     )
 
 
-def compact_events(deliveries: DataFrame, path: str) -> EventLog:
-    """Write each delivered event once to a log at ``path``, in as few files per day as its size allows.
+def compact_log(log: EventLog, first: date | None = None, last: date | None = None) -> None:
+    """Rewrite the log's own rows, or those of a range of days, so that each event is there once, in few files.
 
-    The deliveries are only read, so a stop halfway loses nothing.
+    The rows go through a journal, so a stop halfway loses nothing.
+    """
+    log = EventLog(log.spark, log.path, COMPACTED_EVENT)
+    log.recover()
+    days = [day for day in log.days() if (first or day) <= day <= (last or day)] if first or last else None
+    log.rewrite_days(merge_deliveries(log.read(days)))
+
+
+def compact_deliveries(deliveries: DataFrame, path: str) -> EventLog:
+    """Write each landed event once to a log at ``path``, in as few files per day as its size allows.
+
+    The deliveries are only read, so a stop halfway loses nothing. A log that holds other events is refused.
     """
     log = EventLog(deliveries.sparkSession, path, COMPACTED_EVENT)
     if log.feeds(deliveries):
         raise ValueError(f"{log.path} holds the events to compact; choose another location")
-    log.replace(merge_deliveries(deliveries))
+    log.recover()
+    if not log.read().select(*EVENT.names).subtract(deliveries.select(*EVENT.names)).isEmpty():
+        raise ValueError(f"{log.path} holds events that the deliveries lack; compact it in place instead")
+    log.replace(merge_deliveries(deliveries.selectExpr("*", "landed_at AS first_landed_at", "1L AS deliveries")))
     return log

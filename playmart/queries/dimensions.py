@@ -5,16 +5,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playmart.functions.times import utc_date
 from playmart.operators.catalog import collapse_listings, split_names
 from playmart.operators.dimensions import (
     CALENDAR_FIRST,
     CALENDAR_LAST,
-    date_dimension,
-    days_between,
-    describe_days,
     key_users,
     track_dimension,
     track_pool,
@@ -33,9 +28,9 @@ from playmart.plans.dimensions import (
     refresh_tracks,
 )
 from playmart.queries.sql_terms import CREDITS, TRACK_RECORDS, TRACKS, USER_KEYS, json_text
-from playmart.queries.trial import new_warehouse
+from playmart.queries.trial import allowing_json, new_warehouse
 from playmart.schemas import DIM_DATES, DIM_TRACKS, DIM_USERS, FCT_TRACKPLAYS, STAR_SCHEMA
-from playmart.sources.inputs import read_catalog, read_events, read_input
+from playmart.sources.inputs import read_catalog, read_input
 from playmart.sources.warehouse import Warehouse
 
 SCAN_TRACK_CATALOG_SQL = "SELECT * FROM track_catalog"
@@ -114,43 +109,14 @@ def load_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DIM_USERS)
 
 
-DATE_SPINE_SQL = f"""
-SELECT unnest(generate_series(least(min(event_ts)::DATE, DATE '{CALENDAR_FIRST}'),
-                              greatest(max(event_ts)::DATE, DATE '{CALENDAR_LAST}'), INTERVAL 1 DAY))::DATE AS full_date
-FROM user_events"""
-
-
-def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day of the standard calendar, extended at either end as far as the log has events."""
-    day = utc_date("event_ts")
-    bounds = F.least(F.min(day), F.lit(CALENDAR_FIRST)), F.greatest(F.max(day), F.lit(CALENDAR_LAST))
-    return days_between(spark, *read_events(spark, data_dir).agg(*bounds).first())
-
-
-DIM_DATES_SQL = f"""
-SELECT strftime(full_date, '%Y%m%d')::INT AS date_dim_id, full_date, year(full_date)::INT AS year,
-       month(full_date)::INT AS month, day(full_date)::INT AS day, weekofyear(full_date)::INT AS week_of_year,
-       (dayofweek(full_date) + 1)::INT AS day_of_week
-FROM ({DATE_SPINE_SQL})"""
-
-
-def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A calendar dimension in which every date key of the log's facts has a row."""
-    return describe_days(date_spine(spark, data_dir))
-
-
-OVERWRITE_DIMENSION_SQL = f"""
-SELECT * REPLACE (year::SMALLINT AS year, month::TINYINT AS month, day::TINYINT AS day,
-                  week_of_year::TINYINT AS week_of_year, day_of_week::TINYINT AS day_of_week)
-FROM ({DIM_DATES_SQL})"""
+OVERWRITE_DIMENSION_SQL = DIM_TRACKS_SQL
 
 
 def overwrite_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored standard calendar with one that covers the log, and read it back in the table's types."""
-    warehouse = new_warehouse(spark)
-    warehouse.replace(DIM_DATES, date_dimension(spark))
-    warehouse.replace(DIM_DATES, dim_dates(spark, data_dir))
-    return warehouse.read(DIM_DATES)
+    """Reload the track dimension of a filled warehouse, which replaces its rows, and read it back."""
+    warehouse = _built_warehouse(spark, data_dir)
+    load_tracks(warehouse, read_catalog(spark, data_dir))
+    return warehouse.read(DIM_TRACKS)
 
 
 def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -210,7 +176,7 @@ def refresh_dim_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalog, merge the landed track records into the dimension, and tell what each row saw."""
     warehouse = new_warehouse(spark)
     load_tracks(warehouse, read_catalog(spark, data_dir))
-    return refresh_tracks(warehouse, read_input(spark, data_dir, "api_responses"))
+    return refresh_tracks(warehouse, read_input(allowing_json(spark), data_dir, "api_responses"))
 
 
 CANONICAL_TRACKS_SQL = f"""

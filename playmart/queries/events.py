@@ -11,13 +11,13 @@ from playmart.plans.log_upkeep import (
     REJECTED_EVENTS,
     SAMPLED_EVENTS,
     VALID_EVENTS,
-    compact_events,
+    compact_deliveries,
     ingest_records,
     separate_events,
     store_listener_sample,
 )
 from playmart.queries.sql_terms import EVENT_FIELDS, MESSAGES, VALID_MESSAGES
-from playmart.queries.trial import CUTOFF, RUN_DATE, new_log, new_warehouse
+from playmart.queries.trial import CUTOFF, RUN_DATE, allowing_json, new_log, new_warehouse
 from playmart.schemas import EVENT
 from playmart.sources.event_log import with_day_columns
 from playmart.sources.inputs import read_events, read_input
@@ -61,7 +61,8 @@ CONFORM_EVENTS_SQL = f"WITH {MESSAGES} SELECT * FROM messages"
 
 def conform_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw player message as the seven typed event fields."""
-    return parse_records(read_input(spark, data_dir, "event_records")).select("record_id", "parsed", *EVENT.names)
+    records = read_input(allowing_json(spark), data_dir, "event_records")
+    return parse_records(records).select("record_id", "parsed", *EVENT.names)
 
 
 VALIDATE_EVENTS_SQL = f"""
@@ -108,7 +109,7 @@ def ingest_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting player messages into a copy of the log, and tell what became of each."""
     log = new_log(spark)
     log.append(read_events(spark, data_dir))
-    return ingest_records(read_input(spark, data_dir, "event_records"), log, new_warehouse(spark))
+    return ingest_records(read_input(allowing_json(spark), data_dir, "event_records"), log, new_warehouse(spark))
 
 
 COMPACT_EVENT_LOG_SQL = f"""
@@ -117,5 +118,5 @@ SELECT {EVENT_FIELDS}, min(landed_at) AS first_landed_at, count(*) AS deliveries
 
 def compact_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a log without redelivered events and read it back."""
-    log = compact_events(read_events(spark, data_dir), fresh_path(spark, "log"))
+    log = compact_deliveries(read_events(spark, data_dir), fresh_path(spark, "log"))
     return log.read().select(*log.schema.names)

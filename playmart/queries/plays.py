@@ -18,11 +18,12 @@ from playmart.operators.plays import (
     with_user_key,
 )
 from playmart.plans.daily import preview, transform_day
-from playmart.plans.facts import FCT_USER_EVENTS, backfill, load_new_arrivals, load_single_events, stored_facts
+from playmart.plans.facts import FCT_USER_EVENTS, backfill, load_changed_days, load_single_events, stored_facts
+from playmart.plans.rekeying import carry_facts_over
 from playmart.queries.sql_terms import FACTS, PLAYS, SPANS, TIE_ORDER, TRACKS, USER_KEYS, millis
 from playmart.queries.trial import CUTOFF, RUN_DATE, keyed_warehouse, new_log
 from playmart.schemas import FCT_TRACKPLAYS
-from playmart.sources.inputs import read_catalog, read_events, read_input
+from playmart.sources.inputs import read_catalog, read_events, read_input, read_star_export
 from playmart.sources.scratch import materialize
 
 _EVENT_IN_ORDER = ("event_date", "user_id", "track_id", "event_id", "event_name", "event_ts", "prev_event_ts")
@@ -160,17 +161,19 @@ FROM days LEFT JOIN first_load a USING (event_date) LEFT JOIN second_load b USIN
 
 def late_event_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load what had landed by the cutoff, catch up with the rest, and compare each day's stored facts."""
-    warehouse, events = keyed_warehouse(spark, data_dir), read_events(spark, data_dir)
+    log, warehouse, events = new_log(spark), keyed_warehouse(spark, data_dir), read_events(spark, data_dir)
+    was_loaded = F.col("landed_at") < midnight(CUTOFF)
 
     def totals(moment: str) -> DataFrame:
         days = stored_facts(warehouse).groupBy(F.col("run_date").alias("event_date"))
         return days.agg(F.count("*").alias(f"facts_{moment}"), F.sum("play_duration_ms").alias(f"ms_{moment}"))
 
-    load_new_arrivals(events, warehouse, before=CUTOFF)
+    log.append(events.where(was_loaded))
+    load_changed_days(log, warehouse)
     before = materialize(totals("before"))
-    load_new_arrivals(events, warehouse)
+    log.append(events.where(~was_loaded))
+    load_changed_days(log, warehouse)
 
-    was_loaded = F.col("landed_at") < midnight(CUTOFF)
     action = F.when(F.bool_and(was_loaded), "kept").when(F.bool_or(was_loaded), "rebuilt").otherwise("new")
     timed = events.where("event_ts IS NOT NULL")
     days = timed.groupBy(utc_date("event_ts").alias("event_date")).agg(action.alias("action"))
@@ -207,3 +210,32 @@ QUALIFY event_name = 'stop' AND lag(event_name) OVER history = 'play' AND play_s
 def stitch_midnight_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays across midnight, which daily loads split into an empty play and an undated stop."""
     return midnight_plays(read_events(spark, data_dir))
+
+
+def _rekey_status(name: str) -> str:
+    return f"""CASE WHEN fact.{name}_dim_id IS NULL THEN 'no_key' WHEN coalesce({name}s.ids, 0) = 0 THEN 'orphan'
+            WHEN {name}s.ids > 1 THEN 'ambiguous' WHEN {name}s.new_key IS NULL THEN 'gone' ELSE 'ok' END"""
+
+
+REKEY_STORED_FACTS_SQL = f"""
+WITH {USER_KEYS}, users AS (
+    SELECT old.user_dim_id AS old_key, count(DISTINCT user_id) AS ids, min(new.user_dim_id) AS new_key
+    FROM stored_users old LEFT JOIN user_keys new USING (user_id) GROUP BY 1
+), tracks AS (
+    SELECT old.track_dim_id AS old_key, count(DISTINCT old.track_id) AS ids,
+           1 + coalesce(min(row_index) FILTER (new.track_genre IS NOT DISTINCT FROM sibling.track_genre),
+                        min(row_index)) AS new_key
+    FROM stored_tracks old JOIN stored_tracks sibling USING (track_dim_id)
+         LEFT JOIN track_catalog new ON new.track_id = old.track_id
+    GROUP BY 1)
+SELECT row_no, if(users.ids = 1, users.new_key, NULL) AS user_dim_id,
+       if(tracks.ids = 1, tracks.new_key, NULL) AS track_dim_id, play_duration_ms, play_start_date_dim_id,
+       {_rekey_status("user")} AS user_status, {_rekey_status("track")} AS track_status
+FROM stored_trackplays fact LEFT JOIN users ON users.old_key = fact.user_dim_id
+     LEFT JOIN tracks ON tracks.old_key = fact.track_dim_id"""
+
+
+def rekey_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the exported facts of an earlier star schema over to today's keys, and tell how each fared."""
+    rekeyed = carry_facts_over(keyed_warehouse(spark, data_dir), *read_star_export(spark, data_dir))
+    return rekeyed.select("row_no", *FCT_TRACKPLAYS.schema.names, "user_status", "track_status")

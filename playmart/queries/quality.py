@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators.dimensions import CALENDAR_FIRST, CALENDAR_LAST, date_dimension, key_users, track_dimension
-from playmart.operators.plays import play_facts
-from playmart.queries.sql_terms import FACTS, PLAYS, TIE_ORDER
+from playmart.operators.dimensions import CALENDAR_FIRST, CALENDAR_LAST, date_dimension
+from playmart.queries.sql_terms import PLAYS, TIE_ORDER
 from playmart.reports import quality
-from playmart.sources.inputs import read_catalog, read_events, read_input
+from playmart.sources.inputs import read_catalog, read_events, read_input, read_star_export
 
 EVENT_LOG_HEALTH_SQL = """
 WITH delays AS (
@@ -91,11 +90,12 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _audit(dimension: str, keys: str, fact_key: str) -> str:
     return f"""
-SELECT '{dimension}' AS dimension, count(*) AS dimension_rows, count(*) - count(DISTINCT key) AS repeated_keys,
-       count(*) FILTER (NOT EXISTS (FROM facts WHERE {fact_key} = key)) AS unused_keys,
+SELECT '{dimension}' AS dimension, count(*) AS dimension_rows, count(DISTINCT key) FILTER (rows > 1) AS repeated_keys,
+       count(DISTINCT key) FILTER (NOT EXISTS (FROM facts WHERE {fact_key} = key)) AS unused_keys,
        (SELECT count(*) FROM facts) AS facts, (SELECT count(*) - count({fact_key}) FROM facts) AS keyless_facts,
-       (SELECT count({fact_key}) FROM facts WHERE {fact_key} NOT IN ({keys})) AS orphan_facts
-FROM ({keys}) defined(key) HAVING dimension_rows + facts > 0"""
+       (SELECT count({fact_key}) FROM facts ANTI JOIN ({keys}) known(key) ON {fact_key} = known.key) AS orphan_facts
+FROM (SELECT key, count(*) OVER (PARTITION BY key) AS rows FROM ({keys}) defined(key))
+HAVING dimension_rows + facts > 0"""
 
 
 _CALENDAR_KEYS = f"""
@@ -103,17 +103,14 @@ _CALENDAR_KEYS = f"""
     FROM generate_series(DATE '{CALENDAR_FIRST}', DATE '{CALENDAR_LAST}', INTERVAL 1 DAY) days(day)"""
 
 STAR_KEY_AUDIT_SQL = f"""
-WITH {FACTS} {_audit("dim_users", "SELECT user_dim_id FROM user_keys", "user_dim_id")}
-UNION ALL {_audit("dim_tracks", "SELECT row_index + 1 FROM track_catalog", "track_dim_id")}
+WITH facts AS (FROM stored_trackplays) {_audit("dim_users", "SELECT user_dim_id FROM stored_users", "user_dim_id")}
+UNION ALL {_audit("dim_tracks", "SELECT track_dim_id FROM stored_tracks", "track_dim_id")}
 UNION ALL {_audit("dim_dates", _CALENDAR_KEYS, "play_start_date_dim_id")}"""
 
 
 def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the facts of the whole log would find their users, tracks and days in the dimensions."""
-    users = key_users(read_input(spark, data_dir, "user_profiles").select("user_id", "name"))
-    tracks = track_dimension(read_catalog(spark, data_dir))
-    facts = play_facts(read_events(spark, data_dir), users, tracks)
-    return quality.audit_keys(facts, users, tracks, date_dimension(spark))
+    """Whether the facts of the exported star schema find their users, tracks and days in its dimensions."""
+    return quality.audit_keys(*read_star_export(spark, data_dir), date_dimension(spark))
 
 
 UNKNOWN_TRACK_BACKLOG_SQL = """

@@ -6,27 +6,15 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators.synthetic import (
-    active_users,
-    draw_tracklists,
-    entity_ids,
-    invent_profiles,
-    with_time_bounds,
-)
-from playmart.plans.daily import generate_days, generate_windows, run_day
-from playmart.plans.facts import stored_facts
+from playmart.operators.synthetic import active_users, draw_tracklists, invent_profiles, with_time_bounds
+from playmart.plans.daily import bootstrap, generate_days, generate_windows, run_day
+from playmart.plans.facts import stored_dimensions, stored_facts
 from playmart.queries.sql_terms import iso_time
 from playmart.queries.trial import RUN_DATE, keyed_warehouse, new_log, new_warehouse
+from playmart.reports.quality import trace_plays
 from playmart.sources.inputs import read_catalog, read_input
 
 
-def synth_entity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As many fresh user ids as there are profiles, and as many fresh track ids as there are listings."""
-    users = entity_ids(spark, "user", read_input(spark, data_dir, "user_profiles").count())
-    tracks = entity_ids(spark, "track", read_catalog(spark, data_dir).count())
-    return users.selectExpr("'user' AS kind", "*").union(tracks.selectExpr("'track'", "*"))
-
-
 def synth_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many invented profiles as there are real ones."""
     return invent_profiles(spark, read_input(spark, data_dir, "user_profiles").count())
@@ -79,3 +67,10 @@ def daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = keyed_warehouse(spark, data_dir)
     run_day(read_input(spark, data_dir, "user_pools"), new_log(spark), warehouse, RUN_DATE)
     return stored_facts(warehouse, RUN_DATE).drop("run_date")
+
+
+def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse from the catalog alone, and trace each invented user's plays to the stored facts."""
+    log, warehouse = new_log(spark), new_warehouse(spark)
+    bootstrap(read_catalog(spark, data_dir), log, warehouse, f"{RUN_DATE}T00:00:00")
+    return trace_plays(log.read(), stored_facts(warehouse), *stored_dimensions(warehouse))

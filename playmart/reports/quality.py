@@ -118,6 +118,22 @@ def reconcile_facts(events: DataFrame, profiles: DataFrame, catalog: DataFrame)
     return plays.fillna(0, ["listings"]).groupBy("event_date").agg(*map(F.expr, figures))
 
 
+def trace_plays(events: DataFrame, facts: DataFrame, dim_users: DataFrame, dim_tracks: DataFrame) -> DataFrame:
+    """For each user and played track: the logged plays beside the stored facts whose keys lead back to them."""
+
+    def totals(rows: DataFrame, user: str, name: str) -> DataFrame:
+        figures = f"count(*) AS {name}s", f"sum(play_duration_ms) AS {name}_ms"
+        return rows.groupBy(user, "track_id").agg(*map(F.expr, figures))
+
+    users = dim_users.selectExpr("user_dim_id", "user_id", "name", "bigint(size(track_ids)) AS pool_size")
+    logged = lookup(totals(pair_plays(events), "user_id", "play"), users, "user_id")
+    stored = totals(lookup(facts, dim_tracks, "track_dim_id"), "user_dim_id", "fact")
+    traced = logged.join(stored, ["user_dim_id", "track_id"], "left").fillna(0)
+    return traced.select(
+        "user_dim_id", "user_id", "name", "track_id", "pool_size", "plays", "play_ms", "facts", "fact_ms"
+    )
+
+
 def audit_keys(facts: DataFrame, dim_users: DataFrame, dim_tracks: DataFrame, dim_dates: DataFrame) -> DataFrame:
     """For each dimension: its repeated and unused keys, and the facts that an inner join with it would lose.
 
@@ -138,8 +154,8 @@ def audit_keys(facts: DataFrame, dim_users: DataFrame, dim_tracks: DataFrame, di
     )
     figures = (
         "sum(definitions) AS dimension_rows",
-        "count_if(definitions > 1) AS repeated_keys",
-        "count_if(uses = 0) AS unused_keys",
+        "count_if(key IS NOT NULL AND definitions > 1) AS repeated_keys",
+        "count_if(key IS NOT NULL AND uses = 0) AS unused_keys",
         "sum(uses) AS facts",
         "sum(if(key IS NULL, uses, 0)) AS keyless_facts",
         "sum(if(key IS NOT NULL AND definitions = 0, uses, 0)) AS orphan_facts",

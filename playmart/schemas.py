@@ -98,6 +98,11 @@ INPUTS = {
         content_type=STRING,
         body=STRING,
     ),
+    "stored_users": columns(row_no=BIGINT, user_dim_id=BIGINT, user_id=STRING),
+    "stored_tracks": columns(row_no=BIGINT, track_dim_id=BIGINT, track_id=STRING, track_genre=STRING),
+    "stored_trackplays": columns(
+        row_no=BIGINT, user_dim_id=BIGINT, track_dim_id=BIGINT, play_duration_ms=INT, play_start_date_dim_id=INT
+    ),
 }
 
 DIM_TRACKS = Table(

@@ -53,6 +53,28 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "synth_windows": _windows(dice),
         "api_requests": requests,
         "api_responses": _responses(dice, requests),
+        **_earlier_star_schema(dice),
+    }
+
+
+def _earlier_star_schema(dice: random.Random) -> dict[str, list[dict]]:
+    def rows(count: int, **options: list) -> list[dict]:
+        return [{"row_no": n, **{name: dice.choice(own) for name, own in options.items()}} for n in range(count)]
+
+    keys, genres = [*range(1, 30), None], [listing["track_genre"] for listing in _catalog(dice)]
+    return {
+        "stored_users": rows(45, user_dim_id=keys, user_id=[*USERS, USERS[0].upper(), None, None]),
+        "stored_tracks": [
+            *rows(80, track_dim_id=keys, track_id=TRACKS + [None] * 12, track_genre=[*genres, None]),
+            {"row_no": 80, "track_dim_id": 98, "track_id": "withdrawn"},
+        ],
+        "stored_trackplays": rows(
+            300,
+            user_dim_id=keys,
+            track_dim_id=[*keys, 98, 99],
+            play_duration_ms=[0, 1000, None],
+            play_start_date_dim_id=[20240701, 20240702, 20240231, 19000101, None],
+        ),
     }
 
 

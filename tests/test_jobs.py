@@ -13,14 +13,15 @@ import pytest
 from playmart.operators.events import check_records
 from playmart.operators.plays import find_listens, play_facts
 from playmart.operators.responses import judge_responses
-from playmart.plans import accounts, dimensions, facts, log_upkeep, publish
-from playmart.plans.daily import REJECTED_WINDOWS, generate_windows
+from playmart.plans import accounts, dimensions, facts, log_upkeep, publish, rekeying
+from playmart.plans.daily import REJECTED_WINDOWS, bootstrap, generate_windows
 from playmart.plans.responses import REJECTED_RESPONSES, quarantine_responses
 from playmart.queries.events import sample_listener_histories
 from playmart.queries.synthetic import daily_etl, generate_event_day
 from playmart.queries.trial import keyed_warehouse
-from playmart.schemas import DIM_TRACKS, DIM_USERS, EVENT
-from playmart.sources.inputs import read_catalog, read_events, read_input
+from playmart.schemas import DIM_TRACKS, DIM_USERS, EVENT, FCT_TRACKPLAYS
+from playmart.sources.event_log import EventLog
+from playmart.sources.inputs import read_catalog, read_events, read_input, read_star_export
 from playmart.sources.warehouse import Warehouse
 from tests.support import at, bag, event, exact, frame, tuples
 
@@ -95,15 +96,76 @@ def test_days_from_broken_clocks_are_loaded_like_any_other(spark, log, star):
     assert sorted(row.run_date for row in facts.stored_facts(star).collect()) == days
 
 
-def test_late_events_rebuild_only_their_days(spark, star, tmp_path):
-    late = event("stop", "10:01", landed_at=at("2025-01-05"))
-    events = frame(spark, "user_events", [*TWO_DAYS, late])
-    assert facts.load_new_arrivals(events, star, before=date(2025, 1, 2)) == [EVE, NEW_YEAR]
+def test_late_events_rebuild_only_their_days(spark, log, star, tmp_path):
+    log.append(frame(spark, "user_events", TWO_DAYS))
+    assert facts.load_changed_days(log, star) == [EVE, NEW_YEAR]
     untouched = files_under(tmp_path, "20250101")
-    assert facts.load_new_arrivals(events, star) == [EVE]
-    assert facts.load_new_arrivals(events, star) == []
+    log.append(frame(spark, "user_events", [event("stop", "10:01", landed_at=at("2025-01-05"))]))
+    assert facts.load_changed_days(log, star) == [EVE]
+    assert facts.load_changed_days(log, star) == []
     assert untouched and files_under(tmp_path, "20250101") == untouched
-    assert bag(facts.stored_facts(star)) == bag(play_facts(events, *facts.stored_dimensions(star)))
+    assert bag(facts.stored_facts(star)) == bag(play_facts(log.read(), *facts.stored_dimensions(star)))
+
+
+def test_the_jobs_share_one_log_without_losing_events_or_facts(spark, awkward_dir, log):
+    def assert_reload_equals_a_full_load() -> None:
+        assert facts.load_changed_days(log, warehouse)
+        assert bag(facts.stored_facts(warehouse)) == bag(play_facts(log.read(), *facts.stored_dimensions(warehouse)))
+
+    warehouse = keyed_warehouse(spark, awkward_dir)
+    log.append(read_events(spark, awkward_dir))
+    log_upkeep.ingest_records(read_input(spark, awkward_dir, "event_records"), log, warehouse)
+    facts.backfill_log(log, warehouse)
+    log.append(frame(spark, "user_events", [event("play", "10:00", track="a")] * 2))
+    assert_reload_equals_a_full_load()
+
+    delivered = bag(log.read().select(EVENT.names))
+    log_upkeep.compact_log(log, EVE, EVE)
+    log_upkeep.compact_log(log)
+    compacted = EventLog(spark, log.path, log_upkeep.COMPACTED_EVENT).read().select(*EVENT.names, "deliveries")
+    assert bag(compacted) == Counter((*fields, count) for fields, count in delivered.items())
+    assert_reload_equals_a_full_load()
+    with pytest.raises(ValueError, match="deliveries lack"):
+        log_upkeep.compact_deliveries(read_events(spark, awkward_dir), log.path)
+
+
+def test_carried_facts_are_stored_or_quarantined_once_and_displace_no_others(spark, awkward_dir):
+    warehouse = keyed_warehouse(spark, awkward_dir)
+    old_facts, *old_keys = read_star_export(spark, awkward_dir)
+    for _ in range(2):
+        rekeyed = rekeying.carry_facts_over(warehouse, old_facts, *old_keys)
+    undated = warehouse.read(rekeying.CARRIED_UNDATED)
+    stored = warehouse.read(FCT_TRACKPLAYS).unionByName(undated, allowMissingColumns=True)
+    assert bag(stored) == bag(rekeyed.where("track_status = 'ok'").select(stored.columns))
+    set_aside = warehouse.read(rekeying.UNKEYED_FACTS)
+    assert {row.track_status for row in set_aside.collect()} == {"no_key", "orphan", "ambiguous", "gone"}
+    lost = old_facts.join(rekeyed.where("track_status != 'ok'"), "row_no", "left_semi")
+    assert bag(set_aside.drop("user_status", "track_status")) == bag(lost)
+
+    carried = bag(facts.stored_facts(warehouse))
+    facts.backfill(frame(spark, "user_events", [event("play", "10:00", track="a")]), warehouse)
+    with pytest.raises(ValueError, match="20241231 holds facts of another load"):
+        rekeying.carry_facts_over(warehouse, old_facts.replace(20240701, 20241231), *old_keys)
+    assert carried < bag(facts.stored_facts(warehouse))
+
+
+def test_bootstrapping_again_doubles_nothing_and_a_bad_date_writes_nothing(spark, log, warehouse, tmp_path):
+    catalog = spark.range(20_000).selectExpr("id AS row_index", "string(id) AS track_id")
+    catalog = catalog.unionByName(frame(spark, "track_catalog", []), allowMissingColumns=True)
+    with pytest.raises(ValueError):
+        bootstrap(catalog, log, warehouse, "2024-12-32T00:00:00")
+    assert not list(tmp_path.iterdir())
+    results = []
+    for run_date, rows in (("2024-12-31T00:00:00", catalog), (EVE, catalog.repartition(3))):
+        bootstrap(rows, log, warehouse, run_date, users=50)
+        results.append([bag(table) for table in (warehouse.read(DIM_USERS), log.read(), facts.stored_facts(warehouse))])
+    assert all(results[0]) and results[0] == results[1]
+
+
+def test_a_rewritten_day_has_one_file_however_its_rows_were_spread(spark, log, tmp_path):
+    log.append(frame(spark, "user_events", [event("play", "10:00", f"u{number}") for number in range(40)]))
+    log.rewrite_days(log.read().repartition(4, "user_id"))
+    assert len(files_under(tmp_path, "event_day=31")) == 1
 
 
 def test_event_facts_and_misfits_together_are_the_input_after_a_rerun(spark, star):
@@ -153,7 +215,7 @@ def test_ingesting_twice_adds_each_event_and_reject_once(spark, awkward_dir, log
 def test_compaction_never_overwrites_its_own_source(spark, tmp_path):
     frame(spark, "user_events", TWO_DAYS).write.parquet(str(tmp_path / "deliveries"))
     with pytest.raises(ValueError, match="another location"):
-        log_upkeep.compact_events(spark.read.parquet(str(tmp_path / "deliveries")), str(tmp_path / "deliveries"))
+        log_upkeep.compact_deliveries(spark.read.parquet(str(tmp_path / "deliveries")), str(tmp_path / "deliveries"))
 
 
 def test_sampled_listeners_keep_their_whole_history(spark, large_sample_dir):

@@ -14,6 +14,7 @@ from playmart.operators.synthetic import (
     active_users,
     day_events,
     draw_tracklists,
+    entity_ids,
     invent_profiles,
     window_events,
     with_time_bounds,
@@ -23,7 +24,7 @@ from playmart.queries.trial import RUN_DATE
 from playmart.schemas import EVENT, INPUTS
 from playmart.sources.inputs import read_input
 from tests.awkward import awkward_tables
-from tests.support import at, bag, frame, tuples
+from tests.support import at, bag, exact, frame, tuples
 
 FRESH_ID = re.compile("[0-9a-f]{22}")
 
@@ -55,11 +56,22 @@ def assert_plausible_listening(events: list, start, end, limit: int | None, pool
     assert len({row.track_id for row in events}) <= 30
 
 
-def test_fresh_ids_are_hexadecimal_and_never_repeat(spark, awkward_dir):
-    rows, tables = queries.synth_entity_ids(spark, awkward_dir).collect(), awkward_tables()
-    wanted = {"user": len(tables["user_profiles"]), "track": len(tables["track_catalog"])}
-    assert Counter(row.kind for row in rows) == wanted
-    assert len({row.entity_id for row in rows if FRESH_ID.fullmatch(row.entity_id)}) == len(rows)
+def test_fresh_ids_are_hexadecimal_and_never_repeat(spark):
+    rows = entity_ids(spark, "user", 300).union(entity_ids(spark, "track", 200)).collect()
+    assert len({row.entity_id for row in rows if FRESH_ID.fullmatch(row.entity_id)}) == len(rows) == 500
+
+
+def test_a_bootstrapped_warehouse_stores_a_fact_for_each_play_and_listing(spark, large_sample_dir, awkward_dir):
+    for data_dir, has_pool in ((large_sample_dir, True), (awkward_dir, False)):
+        listings = Counter(track for (track,) in exact(data_dir, "SELECT track_id FROM track_catalog"))
+        rows, plays = queries.bootstrap_warehouse(spark, data_dir).collect(), Counter()
+        for row in rows:
+            assert None not in row and bool(row.pool_size) == bool(listings[row.track_id]) == has_pool
+            assert [row.facts, row.fact_ms] == [logged * listings[row.track_id] for logged in (row.plays, row.play_ms)]
+            plays[row.name, row.user_id, row.user_dim_id] += row.plays
+        assert 848 <= len(plays) <= 1152 and set(plays.values()) <= set(range(44, 51))
+        assert max(Counter(row.user_id for row in rows).values()) <= 30
+        assert sorted(plays) == sorted(plays, key=lambda user: user[2])
 
 
 def test_profiles_are_complete_and_varied(spark, large_sample_dir):
