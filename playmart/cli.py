@@ -6,37 +6,38 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.dice import DEFAULT_SEED
+from playmart.functions.times import parse_run_date
 from playmart.operators.dimensions import POOL_FRACTION, track_dimension, track_pool
 from playmart.operators.events import HISTORY_FRACTION
 from playmart.operators.responses import judge_responses
 from playmart.operators.synthetic import ACTIVE_FRACTION, DAILY_EVENT_LIMIT, DEFAULT_USERS, invent_profiles
-from playmart.plans import accounts, daily, dimensions, facts, log_upkeep, publish
+from playmart.plans import accounts, daily, dimensions, facts, log_upkeep, publish, rekeying
 from playmart.plans.responses import quarantine_responses
 from playmart.queries.index import all_queries
 from playmart.reports.quality import audit_keys
 from playmart.schemas import DIM_DATES, DIM_TRACKS, DIM_USERS
 from playmart.session import build_session
 from playmart.sources.event_log import EventLog
-from playmart.sources.inputs import BATCH_BYTES, read_catalog, read_input, stream_input
+from playmart.sources.inputs import (
+    BATCH_BYTES,
+    read_catalog,
+    read_input,
+    read_star_export,
+    stream_input,
+    waiting_events,
+)
 from playmart.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from playmart.streaming import activity, loads, upserts
-from playmart.streaming.runner import StreamRun
-
-
-def iso_date(text: str) -> date:
-    """A real date in ISO form; the parser refuses anything else before Spark starts."""
-    return date.fromisoformat(text)
-
+from playmart.streaming.runner import BATCH_ROWS, StreamRun
 
 OPTIONS = {
-    "date": {"type": iso_date, "help": "the run date, such as 2024-12-31"},
-    "cutoff": {"type": iso_date, "help": "the first day that the model must not learn from"},
+    "date": {"type": parse_run_date, "help": "the run date, such as 2024-12-31 or 2024-12-31T00:00:00"},
+    "cutoff": {"type": parse_run_date, "help": "the first day that the model must not learn from"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "a query that 'playmart list-queries' shows"},
     "--input": {"required": True, "help": "the folder of landed <table>.parquet files"},
     "--log": {"required": True, "help": "the event log's location"},
@@ -44,9 +45,9 @@ OPTIONS = {
     "--database": {"default": DEFAULT_DATABASE, "help": "the warehouse's catalog database"},
     "--table": {"required": True, "help": "the location of the table that the stream maintains"},
     "--output": {"help": "a new Parquet folder for the result, which is otherwise shown"},
-    "--first": {"type": iso_date, "help": "the first day; by default the log's"},
-    "--last": {"type": iso_date, "help": "the last day; by default the log's"},
-    "--through": {"type": iso_date, "help": "the last day, if there are several"},
+    "--first": {"type": parse_run_date, "help": "the first day; by default the log's"},
+    "--last": {"type": parse_run_date, "help": "the last day; by default the log's"},
+    "--through": {"type": parse_run_date, "help": "the last day, if there are several"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of all random draws"},
     "--invent-users": {
         "type": int,
@@ -54,6 +55,7 @@ OPTIONS = {
         "const": DEFAULT_USERS,
         "help": "invent this many users instead of reading the landed profiles",
     },
+    "--users": {"type": int, "default": DEFAULT_USERS, "help": "how many users to invent"},
     "--pool-fraction": {"type": float, "default": POOL_FRACTION, "help": "the catalog's share in the track pool"},
     "--pools": {"help": "a Parquet table of user_id and track_ids, instead of the user dimension"},
     "--active-fraction": {"type": float, "default": ACTIVE_FRACTION, "help": "the share of users who listen"},
@@ -62,11 +64,13 @@ OPTIONS = {
     "--state": {"required": True, "help": "the location of the stream's checkpoint and working files"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
     "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the most input in one batch; 0 for no limit"},
+    "--batch-rows": {"type": int, "default": BATCH_ROWS, "help": "the most events in a batch of several hours"},
 }
 WAREHOUSE = ("--warehouse", "--database")
 USERS = ("--invent-users", "--pool-fraction", "--seed")
 GENERATION = ("date", "--log", *WAREHOUSE, "--pools", "--active-fraction", "--max-events", "--seed")
 STREAM = ("--input", "--state", "--every", "--batch-bytes")
+ORDERED_STREAM = ("--input", "--state", "--every", "--batch-rows")
 
 
 @dataclass
@@ -113,7 +117,12 @@ class Run:
 
     @property
     def stream_run(self) -> StreamRun:
-        return StreamRun(self.spark, self.options.state, self.options.every)
+        batch_rows = getattr(self.options, "batch_rows", BATCH_ROWS)
+        return StreamRun(self.spark, self.options.state, self.options.every, batch_rows)
+
+    @property
+    def waiting_events(self) -> DataFrame:
+        return waiting_events(self.spark, self.options.input)
 
     def landed(self, table: str) -> DataFrame:
         return read_input(self.spark, self.options.input, table)
@@ -142,6 +151,12 @@ def initial_load(run: Run) -> None:
     dimensions.build_warehouse(run.warehouse, run.catalog, run.profiles, run.options.pool_fraction, run.options.seed)
 
 
+@command("date", "--input", "--log", *WAREHOUSE, "--users", "--seed")
+def bootstrap(run: Run) -> None:
+    """Reset the warehouse, invent its users, and generate and load a day of their listening."""
+    daily.bootstrap(run.catalog, run.log, run.warehouse, run.options.date, run.options.users, run.options.seed)
+
+
 @command("--input", *WAREHOUSE)
 def load_tracks(run: Run) -> None:
     """Replace the track dimension with the catalog export."""
@@ -213,10 +228,17 @@ def backfill(run: Run) -> None:
     facts.backfill_log(run.log, run.warehouse, run.options.first, run.options.last)
 
 
-@command("--input", *WAREHOUSE)
+@command("--log", *WAREHOUSE)
 def load_late_events(run: Run) -> None:
-    """Rebuild the facts of the days that have received events since the last such run."""
-    print("rebuilt:", *facts.load_new_arrivals(run.events, run.warehouse))
+    """Rebuild the facts of the days of the log that have changed since the last such run."""
+    print("rebuilt:", *facts.load_changed_days(run.log, run.warehouse))
+
+
+@command("--input", *WAREHOUSE)
+def rekey_facts(run: Run) -> None:
+    """Carry the exported facts of an earlier star schema over to the warehouse's keys."""
+    export = read_star_export(run.spark, run.options.input)
+    rekeying.carry_facts_over(run.warehouse, *export).groupBy("user_status", "track_status").count().show()
 
 
 @command("--log", *WAREHOUSE)
@@ -243,10 +265,10 @@ def ingest_records(run: Run) -> None:
     log_upkeep.ingest_records(run.landed("event_records"), run.log, run.warehouse).groupBy("outcome").count().show()
 
 
-@command("--input", "--log")
+@command("--log", "--first", "--last")
 def compact_events(run: Run) -> None:
-    """Replace the log with the landed events, each once."""
-    log_upkeep.compact_events(run.events, run.options.log)
+    """Rewrite the log, or a range of its days, so that each event is there once."""
+    log_upkeep.compact_log(run.log, run.options.first, run.options.last)
 
 
 @command("--log", *WAREHOUSE)
@@ -291,22 +313,22 @@ def stream_facts(run: Run) -> None:
     loads.follow_facts(run.stream("user_events"), run.warehouse, run.stream_run)
 
 
-@command(*STREAM, *WAREHOUSE)
+@command(*ORDERED_STREAM, *WAREHOUSE)
 def stream_trends(run: Run) -> None:
     """Keep the chart of trending tracks current."""
-    activity.follow_trends(run.stream("user_events"), run.warehouse, run.stream_run)
+    activity.follow_trends(run.waiting_events, run.warehouse, run.stream_run)
 
 
-@command(*STREAM, *WAREHOUSE)
+@command(*ORDERED_STREAM, *WAREHOUSE)
 def stream_sessions(run: Run) -> None:
-    """Write sessions of player activity as they close."""
-    activity.follow_sessions(run.stream("user_events"), run.warehouse, run.stream_run)
+    """Keep the open and closed sessions of player activity current."""
+    activity.follow_sessions(run.waiting_events, run.warehouse, run.stream_run)
 
 
-@command(*STREAM, *WAREHOUSE)
+@command(*ORDERED_STREAM, *WAREHOUSE)
 def stream_alerts(run: Run) -> None:
     """Raise an alert for each play that gets no stop."""
-    activity.watch_unfinished_plays(run.stream("user_events"), run.warehouse, run.stream_run)
+    activity.watch_unfinished_plays(run.waiting_events, run.warehouse, run.stream_run)
 
 
 @command(*STREAM, "--table")

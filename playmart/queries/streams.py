@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.facts import stored_facts
 from playmart.queries.sql_terms import EVENT_FIELDS, FACTS, PROFILE_FIELDS, STARTS, VALID_MESSAGES
-from playmart.queries.trial import keyed_warehouse, new_log, new_stream_run, new_warehouse
-from playmart.sources.inputs import read_input, stream_input
+from playmart.queries.trial import allowing_json, keyed_warehouse, new_log, new_stream_run, new_warehouse
+from playmart.sources.inputs import read_input, stream_input, waiting_events
 from playmart.sources.scratch import fresh_path
 from playmart.streaming import activity, loads, upserts
 
@@ -18,11 +18,6 @@ _TIMELY = """timely AS (
     WHERE event_name = 'play' AND user_id IS NOT NULL AND track_id IS NOT NULL)"""
 
 
-def _events_in_landing_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of an export need not be in landing order, so all that wait go into the same batch."""
-    return stream_input(spark, data_dir, "user_events", batch_bytes=None)
-
-
 STREAM_EVENT_INGEST_SQL = f"""
 WITH {VALID_MESSAGES}
 SELECT DISTINCT {EVENT_FIELDS}, year(event_ts)::INT AS event_year, month(event_ts)::INT AS event_month,
@@ -32,7 +27,7 @@ FROM valid_messages"""
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the player messages into an empty log, without invalid or repeated ones, and read it back."""
-    log, records = new_log(spark), stream_input(spark, data_dir, "event_records")
+    log, records = new_log(spark), stream_input(allowing_json(spark), data_dir, "event_records")
     loads.ingest_stream(records, log, new_warehouse(spark), new_stream_run(spark))
     return log.read()
 
@@ -59,7 +54,7 @@ GROUP BY window_start, track_id QUALIFY position <= 10"""
 def stream_trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten of every sliding 24-hour window, as the stream leaves the stored chart."""
     warehouse = new_warehouse(spark)
-    activity.follow_trends(_events_in_landing_order(spark, data_dir), warehouse, new_stream_run(spark))
+    activity.follow_trends(waiting_events(spark, data_dir), warehouse, new_stream_run(spark))
     return warehouse.read(activity.TRENDING_TRACKS)
 
 
@@ -77,7 +72,7 @@ GROUP BY user_id, session_no"""
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions of player activity, closed or still open at the end of the stream."""
     warehouse = new_warehouse(spark)
-    activity.follow_sessions(_events_in_landing_order(spark, data_dir), warehouse, new_stream_run(spark))
+    activity.follow_sessions(waiting_events(spark, data_dir), warehouse, new_stream_run(spark))
     return activity.all_sessions(warehouse)
 
 
@@ -93,7 +88,7 @@ WHERE NOT EXISTS (
 def stream_unfinished_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that got no stop within an hour, a sign of crashed players or lost events."""
     warehouse = new_warehouse(spark)
-    activity.watch_unfinished_plays(_events_in_landing_order(spark, data_dir), warehouse, new_stream_run(spark))
+    activity.watch_unfinished_plays(waiting_events(spark, data_dir), warehouse, new_stream_run(spark))
     return activity.unfinished_plays(warehouse)
 
 

@@ -1,30 +1,28 @@
 """Live views of recent activity: trending tracks, sessions and plays that never stop.
 
-These streams expect events in landing order and ignore those that are not ``timely``, which bounds how far
-back they must look.
+These streams ignore events that are not timely and take the others in landing order, which bounds how far back
+they must look. Give them a stream without a limit on its batches, so that they can order all files that wait.
 """
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import HOUR_US
-from playmart.operators.ordered import distinct_within, find_groups, look_back, max_before
-from playmart.operators.plays import SESSION_GAP_US, identified, play_events
+from playmart.functions.times import HOUR_US, micros_between
+from playmart.operators.events import event_digest
+from playmart.operators.ordered import distinct_within, find_groups, look_back, max_before, sum_before
+from playmart.operators.plays import SESSION_GAP_US, identified
 from playmart.operators.ranking import top_k
-from playmart.schemas import BIGINT, EVENT, INT, STRING, TIMESTAMP, Table, columns
+from playmart.schemas import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, Table, columns
+from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming.loads import SeenEvents
-from playmart.streaming.runner import MAX_CLOCK_GAP_HOURS, WATERMARK_DELAY, StreamRun, first_deliveries, timely
+from playmart.streaming.landing import in_landing_order
+from playmart.streaming.runner import MAX_CLOCK_GAP_HOURS, WATERMARK_DELAY, StreamRun, first_deliveries
 
 TREND_WINDOW, TREND_SLIDE = "24 hours", "6 hours"
 TREND_LENGTH = 10
 STOP_WITHIN_US = HOUR_US
-EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 TRENDING_TRACKS = Table(
     "trending_tracks", columns(window_start=TIMESTAMP, position=INT, track_id=STRING, starts=BIGINT)
@@ -37,6 +35,10 @@ CLOSED_SESSIONS = Table("closed_sessions", columns(OPEN_SESSIONS.schema, batch_i
 
 WAITING_PLAYS = Table("waiting_plays", columns(user_id=STRING, track_id=STRING, play_ts=TIMESTAMP))
 PLAY_ALERTS = Table("unfinished_play_alerts", columns(WAITING_PLAYS.schema, batch_id=BIGINT), partition="batch_id")
+_LOOSE_ENDS = columns(user_id=STRING, track_id=STRING, event_ts=TIMESTAMP, is_start=BOOLEAN, is_recent=BOOLEAN)
+
+# A batch without data could only expire state, which the next batch with data does as well.
+_DATA_BATCHES_ONLY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def follow_trends(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> None:
@@ -44,12 +46,6 @@ def follow_trends(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> No
 
     Counts only grow, so a window's new top ten lies within its old one and the counts that just changed.
     """
-    counts = (
-        first_deliveries(play_events(timely(events)).drop("day"), WATERMARK_DELAY)
-        .groupBy(F.window("event_ts", TREND_WINDOW, TREND_SLIDE), "track_id")
-        .agg(F.count("*").alias("starts"))
-        .selectExpr("window.start AS window_start", "track_id", "starts")
-    )
 
     def leaders(rows: DataFrame) -> DataFrame:
         return top_k(rows, ["window_start"], [F.desc("starts"), "track_id"], TREND_LENGTH)
@@ -59,100 +55,114 @@ def follow_trends(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> No
         newest = contenders.groupBy("window_start", "track_id").agg(F.max("starts").alias("starts"))
         warehouse.replace(TRENDING_TRACKS, leaders(newest))
 
-    # A batch without data could only expire state, which the next batch with data does as well.
-    run.run(
-        counts.writeStream.outputMode("update").foreachBatch(update_chart),
-        {"spark.sql.streaming.noDataMicroBatches.enabled": "false"},
+    def count_starts(starts: DataFrame, job: StreamRun) -> None:
+        counts = (
+            first_deliveries(starts.drop("landed_at"), WATERMARK_DELAY)
+            .groupBy(F.window("event_ts", TREND_WINDOW, TREND_SLIDE), "track_id")
+            .agg(F.count("*").alias("starts"))
+            .selectExpr("window.start AS window_start", "track_id", "starts")
+        )
+        job.run(counts.writeStream.outputMode("update").foreachBatch(update_chart), _DATA_BATCHES_ONLY)
+
+    pressed = identified(events).where("event_name = 'play'")
+    in_landing_order(pressed.select("user_id", "track_id", "event_ts", "landed_at"), run, count_starts)
+
+
+def merge_sessions(pieces: DataFrame) -> DataFrame:
+    """Join each user's sessions that lie within the session gap of each other. A single event is a session too."""
+    users, order = find_groups(pieces, "user_id"), ["first_ts", "last_ts"]
+    counts = F.sum("events").alias("events"), F.sum("plays").alias("plays")
+    spans = (pieces.repartition("user_id") if users.is_hot is None else pieces).groupBy("user_id", *order).agg(*counts)
+    continues = micros_between("silent_since", "first_ts") <= SESSION_GAP_US
+    marked = look_back(spans, users, order, silent_since=max_before("last_ts"))
+    marked = marked.withColumn("opens", F.when(continues, 0).otherwise(1))
+    return (
+        look_back(marked, users, order, before=sum_before("opens"))
+        .groupBy("user_id", F.expr("before + opens"))
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *counts)
+        .select(*OPEN_SESSIONS.schema.names)
     )
 
 
 def follow_sessions(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> None:
-    """Write each user's sessions to ``closed_sessions`` once no late event can extend or merge them.
+    """Merge each batch into ``open_sessions``, and move to ``closed_sessions`` those that no event can still reach."""
+
+    def track_sessions(activity: DataFrame, job: StreamRun) -> None:
+        def merge_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                new = materialize(batch).selectExpr("user_id", "event_ts", "event_ts", "1L", "plays")
+                sessions = job.carry_over(
+                    batch_id, OPEN_SESSIONS.schema, lambda old: merge_sessions(old.where(_is_open(old)).union(new))
+                )
+            is_open = _is_open(sessions)
+            warehouse.put_batch(CLOSED_SESSIONS, sessions.where(~is_open), batch_id)
+            warehouse.replace(OPEN_SESSIONS, sessions.where(is_open))
+
+        moments = first_deliveries(activity.drop("landed_at"), WATERMARK_DELAY)
+        job.run(moments.writeStream.foreachBatch(merge_batch), _DATA_BATCHES_ONLY)
+
+    plays = F.expr("bigint(event_name <=> 'play') AS plays")
+    narrowed = events.select("user_id", "event_ts", plays, event_digest().alias("digest"), "landed_at")
+    in_landing_order(narrowed.where("user_id IS NOT NULL"), run, track_sessions)
 
-    When the run ends, those that are still open are copied from the stream's state to ``open_sessions``.
-    """
-    # The digest only has to tell apart one user's events of the same microsecond. Hashing alone skips nulls.
-    digest = F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in EVENT.names)})")
-    sessions = (
-        timely(events)
-        .where("user_id IS NOT NULL")
-        .select("user_id", "event_ts", "event_name", digest.alias("digest"))
-        .transform(first_deliveries, WATERMARK_DELAY)
-        .groupBy("user_id", F.session_window("event_ts", f"{SESSION_GAP_US} microseconds"))
-        .agg(
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-            F.count("*").alias("events"),
-            F.expr("sum(if(event_name = 'play', 1, 0))").alias("plays"),
-        )
-    )
-    warehouse.clear(OPEN_SESSIONS)
-    # Merging sessions in every task first keeps a very active user from flooding one.
-    run.run(
-        sessions.writeStream.foreachBatch(partial(warehouse.put_batch, CLOSED_SESSIONS)),
-        {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"},
-    )
-    if run.folder("checkpoint").holds("state"):
-        state = run.spark.read.format("statestore").load(run.checkpoint)
-        still_open = state.select("key.user_id", "value.min", "value.max", "value.count", "value.sum")
-        warehouse.replace(OPEN_SESSIONS, still_open.toDF(*OPEN_SESSIONS.schema.names))
+
+def _is_open(sessions: DataFrame) -> Column:
+    """Whether a session ends near enough to the newest of all that a timely event could still extend it."""
+    newest_us = sessions.agg(F.max(F.unix_micros("last_ts"))).first()[0] or 0
+    return F.unix_micros("last_ts") >= newest_us - 2 * MAX_CLOCK_GAP_HOURS * HOUR_US - SESSION_GAP_US
 
 
 def all_sessions(warehouse: Warehouse) -> DataFrame:
-    """The closed sessions and those that were open when the last run ended."""
+    """The closed sessions and those that are still open."""
     return warehouse.read(CLOSED_SESSIONS).drop("batch_id").unionByName(warehouse.read(OPEN_SESSIONS))
 
 
-def unstopped_starts(events: DataFrame) -> DataFrame:
-    """The starts without a stop of the same user and track from their time through an hour later.
+def without_stopped_starts(moments: DataFrame) -> DataFrame:
+    """The distinct stops, and the starts with no stop of their user and track from their time through an hour later.
 
     Going back in time, each start finds the nearest stop after it. A join on a time range would compare every
     start of a looped track with all of its stops.
     """
-    relevant = identified(events).where("event_name IN ('play', 'stop')")
-    groups = find_groups(relevant, "user_id", "track_id")
-    moments = relevant.selectExpr(*groups.keys, "-unix_micros(event_ts) AS ago_us", "event_name = 'play' AS is_start")
-    moments = distinct_within(moments, groups).withColumn("stop_ago_us", F.expr("if(is_start, NULL, ago_us)"))
+    groups = find_groups(moments, "user_id", "track_id")
+    backwards = distinct_within(moments, groups).selectExpr(
+        "*", "-unix_micros(event_ts) AS ago_us", "if(is_start, NULL, ago_us) AS stop_ago_us"
+    )
     return (
-        look_back(moments, groups, ["ago_us", "is_start"], next_stop=max_before("stop_ago_us"))
-        .where(f"is_start AND (ago_us - next_stop <= {STOP_WITHIN_US}) IS NOT TRUE")
-        .selectExpr(*groups.keys, "timestamp_micros(-ago_us) AS play_ts")
+        look_back(backwards, groups, ["ago_us", "is_start"], next_stop=max_before("stop_ago_us"))
+        .where(f"NOT is_start OR (ago_us - next_stop <= {STOP_WITHIN_US}) IS NOT TRUE")
+        .select(*moments.columns)
     )
 
 
 def watch_unfinished_plays(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> None:
-    """Add an alert to ``unfinished_play_alerts`` for each start whose stop can no longer arrive.
+    """Keep the starts without a stop in ``waiting_plays``, and alert once their stop can no longer arrive.
 
-    Each batch moves a horizon forward and judges just the starts that the horizon passes, so every start is
-    judged once. When the run ends, the unstopped starts beyond the horizon go to ``waiting_plays``.
+    Each batch moves a horizon forward. The starts that it passes go to ``unfinished_play_alerts``, and the stops
+    that it passes are forgotten, so the stream remembers only the last few days.
     """
-    seen, horizons = SeenEvents(run.folder("events")), run.folder("horizons")
 
-    def horizon_after(batch_id: int | str) -> int:
-        return max((int(name.partition("_")[2]) for name in horizons.find(f"{batch_id}_*")), default=0)
+    def watch(moments: DataFrame, job: StreamRun) -> None:
+        def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+            landed_us = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]
+            is_recent = F.unix_micros("event_ts") >= landed_us - MAX_CLOCK_GAP_HOURS * HOUR_US - STOP_WITHIN_US
 
-    def unstopped(since_us: int, until_us: int | None = None) -> DataFrame:
-        since = EPOCH + timedelta(microseconds=since_us)
-        days = [day for day in seen.days() if day >= since.date()]
-        if until_us is None:
-            return unstopped_starts(seen.read(days)).where(F.col("play_ts") >= since)
-        until = EPOCH + timedelta(microseconds=until_us)
-        days = [day for day in days if day <= (until + timedelta(microseconds=STOP_WITHIN_US)).date()]
-        return unstopped_starts(seen.read(days)).where((F.col("play_ts") >= since) & (F.col("play_ts") < until))
+            def update(old: DataFrame) -> DataFrame:
+                known = old.where("is_recent").drop("is_recent").unionByName(batch.drop("landed_at"))
+                return without_stopped_starts(known).withColumn("is_recent", is_recent)
 
-    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        seen.add(batch, batch_id)
-        landed_us = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0] or 0
-        since_us = horizon_after(batch_id - 1)
-        until_us = max(since_us, landed_us - MAX_CLOCK_GAP_HOURS * HOUR_US - STOP_WITHIN_US)
-        warehouse.put_batch(PLAY_ALERTS, unstopped(since_us, until_us), batch_id)
-        horizons.mark(f"{batch_id}_{until_us}")
+            with scratch_scope():
+                starts = job.carry_over(batch_id, _LOOSE_ENDS, update).where("is_start")
+            starts = starts.withColumnRenamed("event_ts", "play_ts")
+            warehouse.put_batch(PLAY_ALERTS, starts.where("NOT is_recent"), batch_id)
+            warehouse.replace(WAITING_PLAYS, starts.where("is_recent"))
 
-    warehouse.clear(WAITING_PLAYS)
-    run.run(identified(timely(events)).select(*SeenEvents.FIELDS, "landed_at").writeStream.foreachBatch(raise_alerts))
-    warehouse.replace(WAITING_PLAYS, unstopped(horizon_after("*")))
+        job.run(moments.writeStream.foreachBatch(raise_alerts))
+
+    relevant = identified(events).where("event_name IN ('play', 'stop')")
+    narrowed = relevant.selectExpr("user_id", "track_id", "event_ts", "event_name = 'play' AS is_start", "landed_at")
+    in_landing_order(narrowed, run, watch)
 
 
 def unfinished_plays(warehouse: Warehouse) -> DataFrame:
-    """The alerts, and the starts that were still waiting for a stop when the last run ended."""
+    """The alerts, and the starts that are still waiting for a stop."""
     return warehouse.read(PLAY_ALERTS).drop("batch_id").unionByName(warehouse.read(WAITING_PLAYS))

@@ -8,13 +8,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.functions.times import utc_date
 from playmart.operators.events import check_records
-from playmart.operators.skew import narrowed_to
-from playmart.plans.facts import replace_fact_days
+from playmart.operators.plays import play_facts
+from playmart.operators.skew import lookup, narrowed_to
+from playmart.plans.facts import store_facts, stored_dimensions
 from playmart.plans.log_upkeep import REJECTED_RECORDS
-from playmart.schemas import BIGINT, DATE, EVENT, Table, columns
+from playmart.schemas import BIGINT, DATE, EVENT, FCT_TRACKPLAYS, STRING, TIMESTAMP, Table, columns
 from playmart.sources.event_log import EventLog, days_of
 from playmart.sources.files import Folder
 from playmart.sources.parquet import Partitioned
@@ -26,24 +28,19 @@ REJECTED_STREAM_RECORDS = Table(
     "quarantine_stream_records", columns(REJECTED_RECORDS.schema, batch_id=BIGINT), partition="batch_id"
 )
 
+# Events pair only within a day and a listening, which is a user and a track. As a struct it matches through nulls.
+_LISTENING = columns(listening=columns(user_id=STRING, track_id=STRING))
+_PAIRED_FIELDS = columns(user_id=STRING, track_id=STRING, event_ts=TIMESTAMP, event_name=STRING)
 
-class SeenEvents:
-    """The timed events that a stream has received, by day and batch. A replayed batch replaces itself."""
 
-    FIELDS = ("user_id", "track_id", "event_ts", "event_name")
-    SCHEMA = columns(**{name: EVENT[name].dataType for name in FIELDS}, event_date=DATE, batch_id=BIGINT)
+class DailyBatches:
+    """Rows that a stream keeps by ``run_date`` and ``batch_id``. A replayed batch replaces itself."""
 
-    def __init__(self, folder: Folder):
-        self._files = Partitioned(folder, self.SCHEMA, ["event_date", "batch_id"])
+    def __init__(self, folder: Folder, schema: StructType):
+        self._files = Partitioned(folder, columns(schema, run_date=DATE, batch_id=BIGINT), ["run_date", "batch_id"])
 
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        timed = batch.where("event_ts IS NOT NULL")
-        self._files.replace(timed.withColumns({"event_date": utc_date("event_ts"), "batch_id": F.lit(batch_id)}))
-
-    def days(self, batch_id: int | None = None) -> list[date]:
-        """The days on which one batch, or any, has events."""
-        folders = self._files.folder.find("event_date=*" if batch_id is None else f"event_date=*/batch_id={batch_id}")
-        return sorted({date.fromisoformat(name.split("/")[0].partition("=")[2]) for name in folders})
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        self._files.replace(rows.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self, days: Iterable[date]) -> DataFrame:
         return self._files.read(map(self._files.partition, days))
@@ -72,14 +69,29 @@ def ingest_stream(records: DataFrame, log: EventLog, warehouse: Warehouse, run:
 def follow_facts(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> None:
     """Keep the play facts current from a stream of events, in any order.
 
-    A late event can change how its neighbours pair, but only within its own day. Each batch therefore
-    rebuilds the days that it touches from all their events so far.
+    A late event can change how its neighbours pair, but only on its own day, user and track. A batch pairs just
+    those listenings again. The other facts of its days are copied from the batches that made them.
     """
-    seen = SeenEvents(run.folder("events"))
+    seen = DailyBatches(run.folder("events"), _PAIRED_FIELDS)
+    paired = DailyBatches(run.folder("facts"), columns(_LISTENING, FCT_TRACKPLAYS.schema))
+    revised = DailyBatches(run.folder("revisions"), _LISTENING)
+    listening, key = F.struct("user_id", "track_id"), ["run_date", "listening"]
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        if not (days := days_of(batch)):
+            return
+        batch = batch.withColumns({"run_date": utc_date("event_ts"), "listening": listening})
         seen.add(batch, batch_id)
-        if days := seen.days(batch_id):
-            replace_fact_days(warehouse, seen.read(days), days)
-
-    run.run(events.select(*SeenEvents.FIELDS).writeStream.foreachBatch(load_batch))
+        with scratch_scope():
+            earlier = seen.read(days if batch_id else []).where(F.col("batch_id") < batch_id).drop("batch_id")
+            earlier = narrowed_to(earlier.withColumn("listening", listening), batch, *key)
+            neighbours = materialize(lookup(earlier, batch.select(*key).distinct(), key, "left_semi"))
+            revised.add(neighbours.select(*key).distinct(), batch_id)
+            facts = play_facts(batch.unionByName(neighbours), *stored_dimensions(warehouse), listening=listening)
+            paired.add(facts, batch_id)
+            newest = materialize(revised.read(days).groupBy(*key).agg(F.max("batch_id").alias("revised_in")))
+            current = lookup(paired.read(days), newest, key, "left").where("(batch_id < revised_in) IS NOT TRUE")
+            store_facts(warehouse, current.select("run_date", *FCT_TRACKPLAYS.schema.names), days)
+
+    timed = events.where("event_ts IS NOT NULL").select(*_PAIRED_FIELDS.names)
+    run.run(timed.writeStream.foreachBatch(load_batch))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from playmart.functions.times import HOUR_US, micros_between
+from playmart.schemas import conform
 from playmart.session import session_settings
 from playmart.sources.files import Folder
+from playmart.sources.parquet import no_rows
 
+BATCH_ROWS = 2_000_000_000
 MAX_CLOCK_GAP_HOURS = 72
 # In landing order, a fast clock can be 72 hours ahead when an event arrives that is 72 hours late.
 WATERMARK_DELAY = f"{2 * MAX_CLOCK_GAP_HOURS + 1} hours"
@@ -34,12 +38,14 @@ class StreamRun:
     """Where a stream keeps its checkpoint and working files, and how long it runs.
 
     Without ``every`` it works off what has arrived and stops. With an interval such as '1 minute' it keeps
-    looking for more. A later run with the same ``path`` carries on where the last one ended.
+    looking for more. A later run with the same ``path`` carries on where the last one ended. ``batch_rows``
+    bounds the batches of the streams that run in landing order.
     """
 
     spark: SparkSession
     path: str
     every: str | None = None
+    batch_rows: int = BATCH_ROWS
 
     @property
     def checkpoint(self) -> str:
@@ -48,6 +54,16 @@ class StreamRun:
     def folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def carry_over(self, batch_id: int, schema: StructType, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store and return the rows that ``update`` makes of those that the batch before had stored.
+
+        Two folders take turns, so a replayed batch starts from the same rows again.
+        """
+        before, after = (self.folder(f"carried/{number % 2}") for number in (batch_id - 1, batch_id))
+        earlier = self.spark.read.schema(schema).parquet(before.uri) if batch_id else no_rows(before, schema)
+        conform(update(earlier), schema).write.parquet(after.uri, mode="overwrite")
+        return self.spark.read.schema(schema).parquet(after.uri)
+
     def run(self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
         """Start the stream and wait for its end."""
         wanted = {**STATE_SETTINGS, **(settings or {})}

@@ -34,7 +34,9 @@ OUTPUTS = {
     "stream-alerts": "unfinished_play_alerts",
     "stream-totals": "changes",
     "stream-accounts": "changes",
+    "rekey-facts": "quarantine_stored_facts",
     "query track_plays": "output",
+    "bootstrap 2025-05-01T00:00:00 --users 50": "event_month=5",
 }
 
 

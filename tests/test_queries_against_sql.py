@@ -26,6 +26,7 @@ ORDERED = (
     "track_transitions",
     "concurrent_account_use",
     "looped_play_suspects",
+    "stream_activity_sessions",
     "stream_unfinished_plays",
 )
 ON_REALISTIC_DATA = (
@@ -38,6 +39,7 @@ ON_REALISTIC_DATA = (
     "weekly_track_chart",
     "similar_tracks",
     "approx_similar_listeners",
+    "rekey_stored_facts",
 )
 # The queries that decide between steps from what they have seen so far.
 STEPWISE = (

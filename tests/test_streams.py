@@ -6,6 +6,9 @@ import os
 import random
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,54 +16,68 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from playmart.plans.facts import stored_facts
+from playmart.operators.plays import play_facts
+from playmart.plans.facts import stored_dimensions, stored_facts
 from playmart.queries import streams
 from playmart.queries.sql_terms import VALID_MESSAGES
 from playmart.queries.trial import keyed_warehouse
 from playmart.schemas import BIGINT, columns
 from playmart.sources.files import Folder
-from playmart.sources.inputs import read_input, stream_input
+from playmart.sources.inputs import read_input, stream_input, waiting_events
 from playmart.streaming import activity, loads, upserts
 from playmart.streaming.runner import StreamRun
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, bag, rows_of
+from tests.support import arrow_table, assert_matches_sql, at, bag, event, rows_of, tuples
 
 PARTS = 3
 
 
-@pytest.fixture
-def feed(spark, tmp_path, monkeypatch):
-    def run(table: str, job: Callable[[DataFrame, StreamRun], None], order_by: str | None = None) -> None:
-        rows = awkward_tables()[table]
-        random.Random(2).shuffle(rows)
-        if order_by:
-            rows.sort(key=lambda row: row[order_by])
-        folder = tmp_path / f"{table}.parquet"
-        folder.mkdir()
+def land(folder: Path, table: str, rows: list[dict]) -> None:
+    """Add a file to a landed table, newer than those before it."""
+    (folder := folder / f"{table}.parquet").mkdir(exist_ok=True)
+    part = len(list(folder.iterdir()))
+    pq.write_table(arrow_table(table, rows), folder / f"{part}.parquet")
+    os.utime(folder / f"{part}.parquet", (time.time() + part,) * 2)
 
-        def land(part: int) -> None:
-            file = folder / f"{part}.parquet"
-            pq.write_table(arrow_table(table, rows[len(rows) * part // PARTS : len(rows) * (part + 1) // PARTS]), file)
-            os.utime(file, (time.time() + part,) * 2)
 
-        def catch_up() -> None:
-            job(stream_input(spark, str(tmp_path), table, batch_bytes=1), StreamRun(spark, str(tmp_path / "state")))
+@pytest.fixture
+def interrupt(monkeypatch):
+    """Run a stream, and stop it once a batch from ``first_batch`` on has written."""
+    for_each_batch = DataStreamWriter.foreachBatch
 
+    def run(stream: Callable[[], None], first_batch: int = 0) -> None:
         def stopping_after_a_batch(writer: DataStreamWriter, handle: Callable) -> DataStreamWriter:
             def handle_and_stop(batch: DataFrame, batch_id: int) -> None:
                 handle(batch, batch_id)
-                raise InterruptedError
+                if batch_id >= first_batch:
+                    raise InterruptedError
 
             return for_each_batch(writer, handle_and_stop)
 
-        for_each_batch = DataStreamWriter.foreachBatch
-        land(0)
-        catch_up()
-        for part in range(1, PARTS):
-            land(part)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
             patch.setattr(DataStreamWriter, "foreachBatch", stopping_after_a_batch)
-            catch_up()
+            stream()
+
+    return run
+
+
+@pytest.fixture
+def feed(spark, tmp_path, interrupt):
+    def run(table: str, job: Callable[[DataFrame, StreamRun], None], order_by: str | None = None) -> None:
+        rows = awkward_tables()[table]
+        random.Random(2).shuffle(rows)
+        if order_by:
+            rows.sort(key=lambda row: row[order_by])
+        parts = [rows[len(rows) * part // PARTS : len(rows) * (part + 1) // PARTS] for part in range(PARTS)]
+
+        def catch_up() -> None:
+            job(stream_input(spark, str(tmp_path), table, batch_bytes=1), StreamRun(spark, str(tmp_path / "state")))
+
+        land(tmp_path, table, parts[0])
+        catch_up()
+        for part in parts[1:]:
+            land(tmp_path, table, part)
+        interrupt(catch_up)
         catch_up()
 
     return run
@@ -98,6 +115,77 @@ def test_unfinished_plays(feed, awkward_dir, warehouse):
     assert 0 < warehouse.read(activity.WAITING_PLAYS).count() < warehouse.read(activity.PLAY_ALERTS).count()
 
 
+@pytest.mark.parametrize(
+    ("job", "result", "sql"),
+    [
+        (activity.follow_trends, lambda own: own.read(activity.TRENDING_TRACKS), streams.STREAM_TRENDING_TRACKS_SQL),
+        (activity.follow_sessions, activity.all_sessions, streams.STREAM_ACTIVITY_SESSIONS_SQL),
+        (activity.watch_unfinished_plays, activity.unfinished_plays, streams.STREAM_UNFINISHED_PLAYS_SQL),
+    ],
+    ids=["trends", "sessions", "alerts"],
+)
+def test_unordered_files_come_in_bounded_batches(spark, awkward_dir, warehouse, tmp_path, interrupt, job, result, sql):
+    def catch_up() -> None:
+        run = StreamRun(spark, str(tmp_path / "state"), batch_rows=limit)
+        job(waiting_events(spark, str(tmp_path)), warehouse, run)
+
+    limit = 300 if job is activity.follow_trends else 650
+    rows = sorted(awkward_tables()["user_events"], key=lambda row: row["event_id"])
+    for part in range(PARTS):
+        land(tmp_path, "user_events", rows[len(rows) * part // PARTS : len(rows) * (part + 1) // PARTS])
+    interrupt(catch_up, first_batch=1)
+    catch_up()
+    assert_matches_sql(result(warehouse), sql, awkward_dir)
+    assert len(list(tmp_path.glob("state/job/checkpoint/commits/[0-9]*"))) >= 3
+
+
+def test_events_of_a_closed_time_stop_the_stream(spark, warehouse, tmp_path):
+    def catch_up(*rows: dict) -> None:
+        land(tmp_path, "user_events", list(rows))
+        run = StreamRun(spark, str(tmp_path / "state"))
+        activity.watch_unfinished_plays(waiting_events(spark, str(tmp_path)), warehouse, run)
+
+    catch_up(event("play", "2025-01-20T10:00"))
+    catch_up(event("pause", "2025-01-20T11:00"))
+    with pytest.raises(StreamingQueryException, match="OutOfOrder"):
+        catch_up(event("play", "2025-01-17T09:59"))
+
+
+def test_a_running_stream_shows_its_open_sessions(spark, warehouse, tmp_path):
+    land(tmp_path, "user_events", [event("play", "10:00"), event("stop", "10:03")])
+    run = StreamRun(spark, str(tmp_path / "state"), every="1 second")
+    with ThreadPoolExecutor(1) as threads:
+        running = threads.submit(activity.follow_sessions, waiting_events(spark, str(tmp_path)), warehouse, run)
+        try:
+            deadline = time.time() + 180
+            while not (tmp_path / "state/checkpoint/commits/0").exists():
+                assert not running.done() and time.time() < deadline
+                time.sleep(0.2)
+            assert tuples(warehouse.read(activity.OPEN_SESSIONS)) == [("u", at("10:00"), at("10:03"), 2, 1)]
+            assert not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def test_a_late_event_has_only_its_own_listening_paired_again(spark, awkward_dir, tmp_path, monkeypatch):
+    warehouse, paired = keyed_warehouse(spark, awkward_dir), []
+
+    def recording(events: DataFrame, *dimensions: DataFrame, **extra) -> DataFrame:
+        paired.append(bag(events.select("user_id", "track_id", "event_ts")))
+        return play_facts(events, *dimensions, **extra)
+
+    monkeypatch.setattr(loads, "play_facts", recording)
+    plays = [event("play", *details) for details in product(["10:00", "2025-01-01"], ["u", None], "ab")]
+    for rows in (plays, [event("stop", "10:01", None, "a")]):
+        land(tmp_path, "user_events", rows)
+        run = StreamRun(spark, str(tmp_path / "state"))
+        loads.follow_facts(stream_input(spark, str(tmp_path), "user_events"), warehouse, run)
+    assert paired[1] == {(None, "a", at("10:00")): 1, (None, "a", at("10:01")): 1}
+    everything = read_input(spark, str(tmp_path), "user_events")
+    assert bag(stored_facts(warehouse)) == bag(play_facts(everything, *stored_dimensions(warehouse)))
+
+
 def test_listener_totals_in_any_order(spark, feed, awkward_dir, tmp_path):
     path = str(tmp_path / "totals")
     feed("user_events", lambda events, run: upserts.follow_listeners(events, path, run))
