@@ -42,6 +42,11 @@ class DailyBatches:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         self._files.replace(rows.withColumn("batch_id", F.lit(batch_id)))
 
+    def days(self, batch_id: int) -> list[date]:
+        """The days on which a batch has rows."""
+        folders = self._files.folder.find(f"run_date=*/batch_id={batch_id}")
+        return sorted(date.fromisoformat(name.split("/")[0].partition("=")[2]) for name in folders)
+
     def read(self, days: Iterable[date]) -> DataFrame:
         return self._files.read(map(self._files.partition, days))
 
@@ -78,16 +83,16 @@ def follow_facts(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> Non
     listening, key = F.struct("user_id", "track_id"), ["run_date", "listening"]
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        if not (days := days_of(batch)):
+        seen.add(batch.withColumn("run_date", utc_date("event_ts")), batch_id)
+        if not (days := seen.days(batch_id)):
             return
-        batch = batch.withColumns({"run_date": utc_date("event_ts"), "listening": listening})
-        seen.add(batch, batch_id)
+        stored = seen.read(days).withColumn("listening", listening)
+        new, earlier = stored.where(F.col("batch_id") == batch_id), stored.where(F.col("batch_id") < batch_id)
         with scratch_scope():
-            earlier = seen.read(days if batch_id else []).where(F.col("batch_id") < batch_id).drop("batch_id")
-            earlier = narrowed_to(earlier.withColumn("listening", listening), batch, *key)
-            neighbours = materialize(lookup(earlier, batch.select(*key).distinct(), key, "left_semi"))
+            changed = new.select(*key).distinct()
+            neighbours = materialize(lookup(narrowed_to(earlier, new, *key), changed, key, "left_semi"))
             revised.add(neighbours.select(*key).distinct(), batch_id)
-            facts = play_facts(batch.unionByName(neighbours), *stored_dimensions(warehouse), listening=listening)
+            facts = play_facts(new.unionByName(neighbours), *stored_dimensions(warehouse), listening=listening)
             paired.add(facts, batch_id)
             newest = materialize(revised.read(days).groupBy(*key).agg(F.max("batch_id").alias("revised_in")))
             current = lookup(paired.read(days), newest, key, "left").where("(batch_id < revised_in) IS NOT TRUE")
