@@ -118,7 +118,8 @@ def listens_with_profiles(events: DataFrame, versions: DataFrame) -> DataFrame:
     Versions and listens are put on one timeline per user and the latest version is carried forward. A join
     on the period would compare each of a user's listens with all their versions.
     """
-    users = user_groups(events.select("user_id").union(versions.select("user_id")).dropna())
+    keys = events.select("user_id", "track_id").union(versions.selectExpr("user_id", "NULL"))
+    users = user_groups(keys.where("user_id IS NOT NULL"))
     listens = find_listens(events, users).select("user_id", "track_id", "start_ts", "listen_ms")
     openings = versions.selectExpr("user_id", "valid_from AS start_ts", "version AS opened")
     # An opening has no track, so it sorts before a listen that starts at the same moment.
