@@ -7,7 +7,7 @@ them from a few bytes per shingle. It shuffles them packed, since a row for each
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,10 @@ REMEMBERED_REPEATS = 50_000
 
 _PACKED = "bucket int, records binary"
 # Shingles that share a bucket and a tag pass for one. That can only send a document on to the exact join.
-_SIGHTING = np.dtype([("tag", "u4"), ("doc_id", "i8"), ("size", "i4")])
-_TALLY = np.dtype([("unshared", "i4"), ("doc_id", "i8"), ("size", "i4")])
-_NO_OWNER = 0
+# Only a document's first sighting carries its size; the others have 0, which compresses to nothing.
+_SIGHTING = {"tag": np.uint32, "doc_id": np.int64, "size": np.int32}
+_TALLY = {"unshared": np.int32, "doc_id": np.int64, "size": np.int32}
+_NO_OWNER = -1
 
 
 @dataclass(frozen=True)
@@ -102,39 +104,51 @@ def _report_shingles(batches: Iterator[pa.RecordBatch], width: int, buckets: int
         owner = owners(offsets)[~is_repeat]
         sent = np.concatenate([shingles[~is_repeat], repeats])
         has_id = block["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-        sightings = np.zeros(len(sent), _SIGHTING)
-        sightings["tag"] = sent
-        sightings["doc_id"][: len(owner)] = block["doc_id"].fill_null(0).to_numpy()[owner]
-        sightings["size"][: len(owner)] = np.where(has_id, np.diff(offsets), _NO_OWNER)[owner]
-        yield _pack(sightings, sent, buckets)
+        sizes = np.where(has_id[owner], np.diff(offsets)[owner] * (np.diff(owner, prepend=-1) > 0), _NO_OWNER)
+        sightings = {
+            "tag": sent,
+            "doc_id": np.pad(block["doc_id"].fill_null(0).to_numpy()[owner], (0, len(repeats))),
+            "size": np.pad(sizes, (0, len(repeats)), constant_values=_NO_OWNER),
+        }
+        yield _pack(sightings, _SIGHTING, sent, buckets)
 
 
 def _count_unshared(packed: pa.Table, buckets: int) -> pa.Table:
     """Tell each document how many of a bucket's shingles are its alone."""
     sightings = _unpack(packed, _SIGHTING)
-    alone = ~sightings["tag"].duplicated(keep=False) & (sightings["size"] != _NO_OWNER)
-    counted = sightings[alone].groupby("doc_id", sort=False)["size"].agg(["size", "max"])
-    tallies = np.zeros(len(counted), _TALLY)
-    tallies["unshared"], tallies["doc_id"], tallies["size"] = counted["size"], counted.index, counted["max"]
-    return pa.Table.from_batches([_pack(tallies, scramble(tallies["doc_id"].astype(np.uint64)), buckets)])
+    sightings["unshared"] = ~sightings["tag"].duplicated(keep=False)
+    tallies = _per_document(sightings[sightings["size"] != _NO_OWNER])
+    by_id = scramble(tallies["doc_id"].to_numpy().astype(np.uint64))
+    return pa.Table.from_batches([_pack(tallies, _TALLY, by_id, buckets)])
 
 
 def _with_unshared_prefix(packed: pa.Table, similarity: Similarity) -> pa.Table:
-    totals = _unpack(packed, _TALLY).groupby("doc_id", sort=False).agg({"unshared": "sum", "size": "max"})
-    totals = totals.astype(np.int64)
-    isolated = totals[totals["unshared"] >= similarity.prefix_length(totals["size"])]
-    return pa.table({"doc_id": isolated.index.to_numpy(), "n_shingles": isolated["size"].to_numpy()})
+    totals = _per_document(_unpack(packed, _TALLY))
+    isolated = totals[(totals["size"] > 0) & (totals["unshared"] >= similarity.prefix_length(totals["size"]))]
+    return pa.table({"doc_id": isolated["doc_id"].to_numpy(), "n_shingles": isolated["size"].to_numpy()})
 
 
-def _pack(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket, chosen by the high half of the hashes, that gets any of the records."""
+def _per_document(records: pd.DataFrame) -> pd.DataFrame:
+    totals = records.groupby("doc_id", sort=False, as_index=False).agg({"unshared": "sum", "size": "max"})
+    return totals.astype(np.int64)
+
+
+def _pack(records: Mapping[str, ArrayLike], layout: dict, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row for each bucket that the high half of the hashes picks, with its records laid out field by field."""
     bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    records, bucket = records.take(order), bucket[order].astype(np.int32)
+    fields = [np.asarray(records[name]).astype(kind)[order] for name, kind in layout.items()]
+    bucket = bucket[order].astype(np.int32)
     firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    packs = [records[start:end].tobytes() for start, end in pairwise([*firsts.tolist(), len(records)])]
+    bounds = pairwise([*firsts.tolist(), len(bucket)])
+    packs = [b"".join(field[start:end] for field in fields) for start, end in bounds]
     return pa.record_batch({"bucket": bucket[firsts], "records": pa.array(packs, pa.binary())})
 
 
-def _unpack(packed: pa.Table, record: np.dtype) -> pd.DataFrame:
-    return pd.DataFrame(np.frombuffer(b"".join(pack.as_buffer() for pack in packed["records"]), record))
+def _unpack(packed: pa.Table, layout: dict) -> pd.DataFrame:
+    record, packs = np.dtype(list(layout.items())), packed["records"].to_pylist()
+    fields = {
+        name: np.concatenate([np.frombuffer(pack, kind, n := len(pack) // record.itemsize, n * at) for pack in packs])
+        for name, (kind, at) in record.fields.items()
+    }
+    return pd.DataFrame(fields, copy=False)
