@@ -30,7 +30,9 @@ from playmart.operators.skew import spread
 from playmart.sources.scratch import scratch_scope
 
 SUFFIX_PARTS = 8
-TILE_POSTINGS = 512
+TILE_POSTINGS = 128
+# A list is crowded if its postings outside the commonest component fill more tiles than this.
+CROWDED_TILES = 4
 # New leaders are drawn while they shrink the crowded lists to less than this share.
 LEAST_THINNING = 0.95
 
@@ -129,7 +131,7 @@ class _Corpus:
         roots, crowding = component_roots(self.verify(tried).select("high", "low")), math.inf
         for attempt in count():
             lists = self.open_lists(_relabel(self.postings, "set_id", roots))
-            crowded = lists.where("a_tiles > 1")
+            crowded = lists.where(F.col("a_tiles") > CROWDED_TILES)
             before, crowding = crowding, crowded.where("label != main_label").count()
             is_last = not 0 < crowding < LEAST_THINNING * before
             by_lot = F.xxhash64("set_id", F.lit(attempt))

@@ -95,7 +95,7 @@ def verified(monkeypatch) -> list[tuple]:
 
 
 def test_a_group_without_a_centre_is_joined_up_by_several_leaders(spark, monkeypatch, verified):
-    monkeypatch.setattr(jaccard, "TILE_POSTINGS", 32)
+    monkeypatch.setattr(jaccard, "TILE_POSTINGS", 8)
     dice, rule = random.Random(5), Similarity(width=1)
     words = invented_words(dice, 48)
     rows = [(number, " ".join(dice.sample(words, 40))) for number in range(400)]
