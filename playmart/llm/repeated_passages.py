@@ -8,6 +8,9 @@ until the cuts are known.
 A sentence ends at a line break, at ``.``, ``!`` or ``?`` before white space (a closing quote or bracket may come
 between), and at the full-width forms of these marks. Spans are compared by a 128-bit hash that ignores ASCII white
 space and the case of A-Z.
+
+A passage that is quoted from the middle of one long sentence to the middle of another may hold no whole span. Such a
+passage gets a span of words instead, chosen by its own content, so that all its occurrences get the same one.
 """
 
 from __future__ import annotations
@@ -19,11 +22,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import map_texts
-from playmart.llm.spans import Texts, as_lists
+from playmart.llm.spans import Spans, Texts, as_lists, offsets_of, ranges
 from playmart.llm.tables import ROW_KEY, attach, broadcast_if_small, keyed_texts, settle, text_or_empty
 from playmart.sources.scratch import scratch_scope
 
@@ -33,7 +37,7 @@ FULL_WIDTH_MARKS = "。！？"
 
 _HASH = ("hash_high", "hash_low")
 _SPAN_FIELDS = {"hash_high": "long", "hash_low": "long", "start": "int", "end": "int", "seen_above": "boolean"}
-_LAST_ID = 2**63 - 1
+_LAST_ID = _NOWHERE = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -42,15 +46,22 @@ class SpanRule:
 
     It takes ``sentences`` sentences, and more until it holds ``min_bytes``, for short ones recur by chance. It
     ends early once it holds ``ample_bytes``, so that a passage of one or two long sentences is found too.
+
+    Any ``passage_words`` consecutive words without such a span strictly inside them get one of ``quoted_words``
+    words. It begins at the longest word, the first of equals, that leaves it room.
     """
 
     sentences: int = 3
     min_bytes: int = 128
     ample_bytes: int = 200
+    passage_words: int = 50
+    quoted_words: int = 40
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_bytes <= self.ample_bytes:
             raise ValueError("a span needs a sentence and a byte at least, and ample_bytes can't be below min_bytes")
+        if not 1 <= self.quoted_words <= self.passage_words:
+            raise ValueError("quoted_words must be from 1 to passage_words")
 
 
 def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -59,6 +70,7 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
     Ranges are UTF-8 byte offsets from 0, the end excluded, and take the white space before a sentence with it.
     The first occurrence of a span is the earliest one in the document with the smallest id; a null id comes
     last. Rows that share an id lose nothing to each other. A text too short for a span stays as it is.
+    Of ``rule.passage_words`` words that recur with the same line breaks, no later occurrence stays whole.
     """
     texts = keyed_texts(docs)
     with scratch_scope():
@@ -82,9 +94,13 @@ def _later_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
     found = map_texts(texts, lambda strings: [_hash_spans(strings, rule)], f"spans array<struct<{fields}>>")
     spans = settle(found.select(*ROW_KEY, F.inline("spans")))
     turn = F.coalesce("doc_id", F.lit(_LAST_ID))
-    repeated = spans.groupBy(*_HASH).agg(F.min(turn).alias("first_id"), F.count("*").alias("count")).where("count > 1")
-    later = attach(spans, repeated, _HASH).where((turn > F.col("first_id")) | F.col("seen_above"))
-    return later.select(*ROW_KEY, "start", "end").distinct()
+    # What a text has had before is a repeat whatever the others hold, and so takes no part in the join.
+    fresh = spans.where("NOT seen_above").drop("seen_above")
+    repeated = fresh.groupBy(*_HASH).agg(F.min(turn).alias("first_id"), F.count("*").alias("count")).where("count > 1")
+    # Storing the repeats frees the shuffle files of the grouping before the join writes its own.
+    later = attach(fresh, settle(repeated), _HASH).where(turn > F.col("first_id"))
+    place = [*ROW_KEY, "start", "end"]
+    return later.select(*place).union(spans.where("seen_above").select(*place)).distinct()
 
 
 def _merge_ranges(spans: DataFrame) -> DataFrame:
@@ -112,26 +128,45 @@ def _sentence_ends(texts: Texts, is_blank: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_end)
 
 
+def _sentence_spans(bounds: np.ndarray, text_ends: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The start and the stop of the span at each sentence whose text has room for one. Both rows are sorted."""
+    starts = bounds[:-1]
+    enough, ample = (np.searchsorted(bounds, starts + size) for size in (rule.min_bytes, rule.ample_bytes))
+    stops = np.append(bounds, _NOWHERE)[np.clip(np.arange(len(starts)) + rule.sentences, enough, ample)]
+    return np.stack([starts, stops])[:, stops <= text_ends[np.searchsorted(text_ends, starts, "right")]]
+
+
+def _quoted_spans(words: Spans, sentence_spans: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The start and the stop of the spans of words, for the passages that have no sentence span inside."""
+    lengths = words.ends - words.starts
+    if len(lengths) < rule.passage_words:
+        return sentence_spans[:, :0]
+    bounds, (starts, stops) = offsets_of(lengths), sentence_spans
+    passages = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - rule.passage_words + 1, 0))
+    earliest_stop = np.append(stops, _NOWHERE)[np.searchsorted(starts, bounds[passages], "right")]
+    bare = passages[earliest_stop >= bounds[passages + rule.passage_words]]
+    choices = sliding_window_view(lengths, rule.passage_words - rule.quoted_words + 1)[bare]
+    first = pd.unique(bare + choices.argmax(axis=1))
+    return np.stack([bounds[first], bounds[first + rule.quoted_words]])
+
+
 def _hash_spans(strings: pa.Array, rule: SpanRule) -> pa.ListArray:
+    """The spans of each text, in order. Until the end, positions count only the visible bytes of the whole slice."""
     texts = Texts.of(pc.ascii_lower(strings))
     is_blank = texts.is_blank()
     visible = np.flatnonzero(~is_blank)
-    # Sentence i is the visible bytes numbered bounds[i] up to bounds[i + 1].
-    bounds = pd.unique(np.searchsorted(visible, _sentence_ends(texts, is_blank)))
-    ends = visible[bounds[1:] - 1] + 1
-    owner = np.searchsorted(texts.offsets, ends) - 1
-    starts = np.maximum(np.concatenate([[0], ends])[:-1], texts.offsets[owner])
-
-    enough, ample = (np.searchsorted(bounds, bounds[:-1] + size) for size in (rule.min_bytes, rule.ample_bytes))
-    stop = np.clip(np.arange(len(ends)) + rule.sentences, enough, ample)
-    first = np.flatnonzero(stop <= np.searchsorted(ends, texts.offsets[1:], "right")[owner])
-    stop, owner = stop[first], owner[first]
-
-    letters = texts.data[visible].tobytes()
-    digests = [xxhash.xxh3_128_digest(letters[a:b]) for a, b in zip(bounds[first].tolist(), bounds[stop].tolist())]
+    text_ends = np.searchsorted(visible, texts.offsets[1:])
+    whole = _sentence_spans(pd.unique(np.searchsorted(visible, _sentence_ends(texts, is_blank))), text_ends, rule)
+    both = np.hstack([whole, _quoted_spans(texts.runs(~is_blank), whole, rule)])
+    both = both[:, np.lexsort(both[::-1])]
+    starts, stops = both[:, np.diff(both, prepend=-1).any(axis=0)]
+
+    letters, owner = texts.data[visible].tobytes(), np.searchsorted(text_ends, starts, "right")
+    digests = [xxhash.xxh3_128_digest(letters[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T.copy()
     seen_above = pd.DataFrame({"owner": owner, "high": high, "low": low}).duplicated().to_numpy()
-    in_text = [(place - texts.offsets[owner]).astype(np.int32) for place in (starts[first], ends[stop - 1])]
+    after = [np.where(count > 0, visible[count - 1] + 1, 0) for count in (starts, stops)]
+    in_text = [np.maximum(place - texts.offsets[owner], 0).astype(np.int32) for place in after]
     fields = [high, low, *in_text, seen_above]
     offsets = np.searchsorted(owner, np.arange(len(texts.offsets)))
     return as_lists(pa.StructArray.from_arrays(fields, names=list(_SPAN_FIELDS)), offsets)

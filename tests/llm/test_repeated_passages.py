@@ -2,31 +2,49 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect
 from collections import Counter
 
+import pytest
+
 from playmart.llm import queries
 from playmart.llm.repeated_passages import SpanRule, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, words_of
 from tests.support import bag
 
 SENTENCE = re.compile(r"""\s*(?=\S).*?(?:[.!?]["')\]]?(?=\s)|[。！？]|\S(?=[^\S\n]*(?:\n|\Z)))""", re.ASCII)
+WORD = re.compile(r"\s*(\S+)", re.ASCII)
+
+
+def spans_of(text: str, rule: SpanRule) -> list[tuple[int, int]]:
+    """Character ranges, each with the white space before it."""
+    sentences, words, whole = list(SENTENCE.finditer(text)), list(WORD.finditer(text)), {}
+    for first, opening in enumerate(sentences):
+        for last in range(first, len(sentences)):
+            size = len("".join(words_of(text[opening.start() : sentences[last].end()])).encode())
+            if size >= (rule.min_bytes if last - first + 1 >= rule.sentences else rule.ample_bytes):
+                whole[opening.start()] = sentences[last].end()
+                break
+    spans, starts = set(whole.items()), list(whole)
+    for first in range(len(words) - rule.passage_words + 1):
+        start, end = words[first].start(), words[first + rule.passage_words - 1].end()
+        if not any(whole[inside] < end for inside in starts[bisect(starts, start) : bisect(starts, end)]):
+            choices = range(first, first + rule.passage_words - rule.quoted_words + 1)
+            longest = max(choices, key=lambda number: len(words[number][1].encode()))
+            spans.add((words[longest].start(), words[longest + rule.quoted_words - 1].end()))
+    return sorted(spans)
 
 
 def brute_force(rows: list[tuple], rule: SpanRule = SpanRule()) -> Counter:
     seen, result = set(), Counter()
     for doc_id, text in sorted(rows):
-        sentences, removed = SENTENCE.findall(text or ""), set()
-        for first in range(len(sentences)):
-            span = b""
-            for stop in range(first + 1, len(sentences) + 1):
-                span += "".join(words_of(sentences[stop - 1])).encode()
-                if len(span) >= (rule.min_bytes if stop - first >= rule.sentences else rule.ample_bytes):
-                    removed.update(range(first, stop) if span in seen else ())
-                    seen.add(span)
-                    break
-        tail = (text or "")[sum(map(len, sentences)) :]
-        left = "".join(sentence for number, sentence in enumerate(sentences) if number not in removed) + tail
-        result[doc_id, left, len((text or "").encode()) - len(left.encode())] += 1
+        text, removed = text or "", set()
+        for start, end in spans_of(text, rule):
+            span = "".join(words_of(text[start:end]))
+            removed.update(range(start, end) if span in seen else ())
+            seen.add(span)
+        left = "".join(character for place, character in enumerate(text) if place not in removed)
+        result[doc_id, left, len(text.encode()) - len(left.encode())] += 1
     return result
 
 
@@ -50,8 +68,30 @@ def test_a_passage_stays_only_where_it_came_first(spark):
     assert [list(map(tuple, row.removed)) for row in found if row.doc_id == 2] == [[(start, start + 1 + len(passage))]]
 
 
-def test_tangled_and_odd_texts_equal_brute_force(spark):
-    dice, rule = random.Random(2), SpanRule(sentences=3, min_bytes=9, ample_bytes=20)
+def test_a_passage_is_caught_wherever_its_sentences_end(spark):
+    dice, rows, passages = random.Random(3), [], {}
+    for doc_id in range(0, 900, 3):
+        stop_rate = dice.choice([0, 0.02, 0.05, 0.2])
+        words = [word + "." * (dice.random() < stop_rate) for word in invented_words(dice, dice.randint(50, 60))]
+        passages[doc_id + 1] = " ".join(words)
+        for number, quoted in enumerate([words, words, words[:8]], doc_id):
+            before, after = (invented_words(dice, dice.randrange(40)) for _ in range(2))
+            rows.append((number, " ".join([*before, f"<{number}", *quoted, f"{number}>", *after])))
+    texts, found = dict(rows), remove_repeated_passages(documents(spark, rows)).collect()
+    assert {row.doc_id for row in found if row.text != texts[row.doc_id]} == set(passages)
+    for row in found:
+        assert all(texts[row.doc_id][start:end].strip() in passages[row.doc_id] for start, end in row.removed)
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["", " \n"], ["few words"]])
+def test_tables_without_any_span_stay_as_they_are(spark, texts):
+    found = remove_repeated_passages(documents(spark, enumerate(texts))).drop("removed")
+    assert bag(found) == Counter((doc_id, text or "", 0) for doc_id, text in enumerate(texts))
+
+
+@pytest.mark.parametrize("words", [{}, {"passage_words": 5, "quoted_words": 3}])
+def test_tangled_and_odd_texts_equal_brute_force(spark, words):
+    dice, rule = random.Random(2), SpanRule(sentences=3, min_bytes=9, ample_bytes=20, **words)
     pieces = ["Ab.", "ab", "c!", "é?", '"', ")", "。", "3.5", " ", " ", " ", "\n", " \n\t", "one long-winded sentence"]
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(dice, 40) * 400]
     texts += ["".join(dice.choices(pieces, k=dice.randrange(30))) for _ in range(400)]
