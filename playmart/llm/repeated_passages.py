@@ -150,6 +150,16 @@ def _quoted_spans(words: Spans, sentence_spans: np.ndarray, rule: SpanRule) -> n
     return np.stack([bounds[first], bounds[first + rule.quoted_words]])
 
 
+def _merge_repeats(starts: np.ndarray, stops: np.ndarray, seen_above: np.ndarray) -> np.ndarray:
+    """Stretch, in place, the first of each run of overlapping repeats over the run. Tell which spans still count."""
+    repeats, is_needed = np.flatnonzero(seen_above), ~seen_above
+    reach = np.maximum.accumulate(stops[repeats])
+    opens_run = starts[repeats] >= np.append(0, reach)[:-1]
+    stops[repeats[opens_run]] = reach[np.roll(opens_run, -1)]
+    is_needed[repeats[opens_run]] = True
+    return is_needed
+
+
 def _hash_spans(strings: pa.Array, rule: SpanRule) -> pa.ListArray:
     """The spans of each text, in order. Until the end, positions count only the visible bytes of the whole slice."""
     texts = Texts.of(pc.ascii_lower(strings))
@@ -165,8 +175,9 @@ def _hash_spans(strings: pa.Array, rule: SpanRule) -> pa.ListArray:
     digests = [xxhash.xxh3_128_digest(letters[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T.copy()
     seen_above = pd.DataFrame({"owner": owner, "high": high, "low": low}).duplicated().to_numpy()
+    is_needed = _merge_repeats(starts, stops, seen_above)
     after = [np.where(count > 0, visible[count - 1] + 1, 0) for count in (starts, stops)]
     in_text = [np.maximum(place - texts.offsets[owner], 0).astype(np.int32) for place in after]
-    fields = [high, low, *in_text, seen_above]
-    offsets = np.searchsorted(owner, np.arange(len(texts.offsets)))
+    fields = [field[is_needed] for field in (high, low, *in_text, seen_above)]
+    offsets = np.searchsorted(owner[is_needed], np.arange(len(texts.offsets)))
     return as_lists(pa.StructArray.from_arrays(fields, names=list(_SPAN_FIELDS)), offsets)
