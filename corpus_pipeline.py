@@ -2,6 +2,8 @@
 
 Each stage takes all that the one before it kept. All but the last return rows of their input with its columns
 unchanged, whatever these are called. Nulls, repeated rows and empty tables are treated as the operators describe.
+
+All stages share the executors, so those that run Python set the session to small Arrow batches. ``run`` restores it.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.llm import bpe
+from playmart.llm.batches import SMALL_BATCHES, use_small_batches
 from playmart.llm.exact_dedup import drop_exact_duplicates
 from playmart.llm.jaccard import drop_near_duplicates
 from playmart.llm.mixing import apply_mix
@@ -16,21 +19,25 @@ from playmart.llm.quality import drop_low_quality
 from playmart.llm.queries import TRAINING_MIX, WORD_TOKENIZER, encoding_digests, learn_quality, read_documents
 from playmart.llm.tables import settle
 from playmart.llm.vocabulary import tokenizer_path
+from playmart.session import session_settings
 from playmart.sources.scratch import scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the folder's labels, rejects. Without labels all stay."""
+    use_small_batches(spark)
     return drop_low_quality(docs, learn_quality(spark, docs, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of equal texts, that with the largest id. Null and empty texts are equal."""
+    use_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, that with the smallest id. Texts without words stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -41,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``token_ids`` (none for a null text), with checksums of them and of their decoding."""
+    use_small_batches(spark)
     encoded = bpe.encode(docs, tokenizer_path(WORD_TOKENIZER), with_decoded=True)
     return encoded.select("doc_id", "token_ids", *encoding_digests())
 
@@ -57,7 +65,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = read_documents(spark, sf_dir)
-    with scratch_scope():
+    with session_settings(spark, SMALL_BATCHES), scratch_scope():
         for number, (_, stage) in enumerate(STAGES, 1):
             docs = settle(stage(spark, docs, sf_dir), outlive_scope=number == len(STAGES))
     return docs

@@ -24,6 +24,8 @@ from playmart.sources.files import ScratchFolder
 from playmart.sources.scratch import fresh_path
 
 SLICE_BYTES = 2**20
+# A batch on its way to Python lies outside the executor's heap, and once more in the worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20)}
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -45,6 +47,12 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Apply ``SMALL_BATCHES`` to the session for good, as an entry point must if its result is computed later."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive slices whose sizes add up to less than ``limit`` plus their first row's."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1

@@ -25,7 +25,6 @@ from playmart.llm.pieces import ORDINARY
 from playmart.llm.spans import Texts, as_lists, offsets_of, ranges
 from playmart.llm.vocabulary import BYTE_OF_LETTER, BYTES, SYMBOLS, Memo, Vocabulary, load_vocabulary
 
-SLICE_BYTES = 4 * 2**20
 SLICE_TOKENS = 2**20
 # Longer pieces are too few to gain from being encoded side by side.
 SIDE_BY_SIDE_BYTES = 24
@@ -44,7 +43,7 @@ def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) ->
         return [ids, codec.value.decode(ids)] if with_decoded else [ids]
 
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return map_texts(texts, compute, "token_ids array<int>" + ", decoded string" * with_decoded, SLICE_BYTES)
+    return map_texts(texts, compute, "token_ids array<int>" + ", decoded string" * with_decoded)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
