@@ -3,11 +3,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from playmart.llm import queries
+from playmart.llm.batches import SMALL_BATCHES
 from playmart.llm.fingerprints import fingerprint_documents
+from playmart.session import session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tests.support import bag, rows_of
 
@@ -71,3 +74,17 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 )
 def test_no_documents_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_stages_get_small_batches_and_a_whole_run_restores_the_session(spark, empty_corpus):
+    [(setting, limit)] = SMALL_BATCHES.items()
+    docs = spark.range(300, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 20000) AS text")
+
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    with session_settings(spark, {setting: str(2**30)}):
+        corpus_pipeline.run(spark, empty_corpus)
+        assert spark.conf.get(setting) == str(2**30)
+        corpus_pipeline.encode_texts(spark, docs, empty_corpus)
+        assert max(row.size for row in docs.mapInArrow(measure, "size long").collect()) < 1.05 * int(limit)
