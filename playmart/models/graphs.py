@@ -13,6 +13,7 @@ from playmart.operators.components import linked_groups
 from playmart.operators.plays import start_sequence
 from playmart.operators.ranking import best_by
 from playmart.operators.skew import lookup
+from playmart.session import session_settings
 from playmart.sources.scratch import materialize
 
 DAMPING = 0.85
@@ -20,8 +21,10 @@ DAMPING = 0.85
 PAGERANK_TOLERANCE = 0.001
 STEPS_PER_CHECK = 5
 MAX_CHECKS = 100
-# Up to this many masses (about 50 MB) are sent to the edges; beyond it both are shuffled.
+# A broadcast is first gathered on one machine, so all steps together send at most this many masses (about 50 MB)
+# that way. Further steps shuffle.
 MAX_BROADCAST_NODES = 1_000_000
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def artist_scenes(catalog: DataFrame) -> DataFrame:
@@ -90,18 +93,23 @@ def pagerank(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # A loop that carries nothing keeps every node in the join and hands on its mass before the step.
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
     edges = materialize(edges.unionByName(loops).hint("rebalance", "target"))
-    fits_broadcast = nodes.count() <= MAX_BROADCAST_NODES
+    broadcasts_left = MAX_BROADCAST_NODES // max(nodes.count(), 1)
     masses = nodes.selectExpr("node AS source", "1D AS mass")
     is_rescaling, last_change = True, math.inf
     for _ in range(MAX_CHECKS):
         for _ in range(STEPS_PER_CHECK):
-            flows = edges.join(F.broadcast(masses), "source") if fits_broadcast else lookup(edges, masses, "source")
+            if broadcasts_left:
+                flows, broadcasts_left = edges.join(F.broadcast(masses), "source"), broadcasts_left - 1
+            else:
+                # The hint keeps Spark from choosing a broadcast by itself, and spares sorting the edges.
+                flows = lookup(edges, masses.hint("shuffle_hash"), "source")
             masses = (
                 flows.groupBy("target")
                 .agg(F.expr(f"1 + {DAMPING} * sum(share * mass)"), F.expr("max(mass) FILTER (WHERE share = 0)"))
                 .toDF("source", "mass", "before")
             )
-        masses = materialize(masses)
+        with session_settings(masses.sparkSession, _FREE_SHUFFLE_FILES):
+            masses = materialize(masses)
         count, total, total_before, change = masses.selectExpr(
             "count(*)", "sum(mass)", "sum(before)", "max(abs(mass - before))"
         ).first()

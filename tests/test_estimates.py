@@ -17,7 +17,8 @@ from playmart.queries.sql_terms import CREDITS, LISTENS, STARTS, TRACKS
 from playmart.reports.sketches import HEAVY_FIELDS, daily_audiences, genre_overlaps, heavy_hitters, period_audiences
 from playmart.schemas import SOUND_FEATURES
 from playmart.session import session_settings
-from tests.support import at, exact, frame, tuples
+from playmart.sources.scratch import materialize
+from tests.support import at, exact, frame, plan_metric, tuples
 
 
 @pytest.fixture(params=["awkward_dir", "large_sample_dir"])
@@ -112,6 +113,22 @@ def test_pagerank_of_a_graph_too_large_to_broadcast(spark, sample_dir, monkeypat
         assert_pagerank(spark, sample_dir)
 
 
+def test_pagerank_bounds_the_broadcasts_of_all_steps_together(spark, monkeypatch):
+    sent = []
+
+    def measure_and_materialize(rows):
+        sent.append(plan_metric(rows, "numOutputRows", "BroadcastExchange"))
+        return materialize(rows)
+
+    monkeypatch.setattr(graphs, "materialize", measure_and_materialize)
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", 10)
+    chain = spark.range(3).selectExpr("id AS source", "id + 1 AS target", "1D AS share")
+    scores = dict(graphs.pagerank(spark.range(4).toDF("node"), chain).collect())
+    masses = np.cumsum(0.85 ** np.arange(4))
+    assert scores == pytest.approx(dict(enumerate(masses / masses.sum())), rel=0.001)
+    assert 0 < sum(sent) <= 10
+
+
 def assert_near_neighbours(found: list[tuple], sounds: dict[str, np.ndarray]) -> None:
     lists, matrix, right = defaultdict(list), np.array(list(sounds.values())), 0
     for track, position, neighbour, distance in sorted(found):
