stream_activity_sessions: stop rereading each batch to measure it

Symptom: The stream read 5.3 rows for every landed event, and more once one account was busy.
Evidence: On 1,561,910 events it scanned the source twice, stored and twice reread every distinct event, and reread the sessions for their newest end: 8,254,792 rows read in 9 scans and 16 stages.
Fix: Landing figures and the newest session end are observed during the writes that happen anyway, and a batch is summed up per user and half hour before it is stored. The trend and unfinished-play streams share the single source scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 714 -> 623 s, shuffle 1.83 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.36 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 115 MB; at 6 GB of input CPU 2939 -> 2533 s, shuffle 11.50 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 19.76 -> 8.25 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 844 -> 558 s, shuffle 1.84 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.36 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 115 MB.

@@ -6,7 +6,7 @@ they must look. Give them a stream without a limit on its batches, so that they
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.functions.times import HOUR_US, micros_between
@@ -89,12 +89,15 @@ def follow_sessions(events: DataFrame, warehouse: Warehouse, run: StreamRun) ->
 
     def track_sessions(activity: DataFrame, job: StreamRun) -> None:
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
+            newest, merged = F.max(F.unix_micros("last_ts")).alias("newest_us"), Observation()
+
+            def update(old: DataFrame) -> DataFrame:
+                still_open = old.where(_is_open(old.agg(newest).first()["newest_us"]))
+                return merge_sessions(still_open.union(materialize(_session_pieces(batch)))).observe(merged, newest)
+
             with scratch_scope():
-                new = materialize(batch).selectExpr("user_id", "event_ts", "event_ts", "1L", "plays")
-                sessions = job.carry_over(
-                    batch_id, OPEN_SESSIONS.schema, lambda old: merge_sessions(old.where(_is_open(old)).union(new))
-                )
-            is_open = _is_open(sessions)
+                sessions = job.carry_over(batch_id, OPEN_SESSIONS.schema, update)
+            is_open = _is_open(merged.get["newest_us"])
             warehouse.put_batch(CLOSED_SESSIONS, sessions.where(~is_open), batch_id)
             warehouse.replace(OPEN_SESSIONS, sessions.where(is_open))
 
@@ -106,10 +109,20 @@ def follow_sessions(events: DataFrame, warehouse: Warehouse, run: StreamRun) ->
     in_landing_order(narrowed.where("user_id IS NOT NULL"), run, track_sessions)
 
 
-def _is_open(sessions: DataFrame) -> Column:
+def _session_pieces(moments: DataFrame) -> DataFrame:
+    """Sum up each user's events in fixed slots as long as the session gap, within which no session can end.
+
+    So the calendar bounds a user's rows, however many events they have.
+    """
+    slot = F.expr(f"unix_micros(event_ts) - pmod(unix_micros(event_ts), {SESSION_GAP_US})")
+    times = F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
+    counts = F.count("*").alias("events"), F.sum("plays").alias("plays")
+    return moments.groupBy("user_id", slot).agg(*times, *counts).select(*OPEN_SESSIONS.schema.names)
+
+
+def _is_open(newest_us: int | None) -> Column:
     """Whether a session ends near enough to the newest of all that a timely event could still extend it."""
-    newest_us = sessions.agg(F.max(F.unix_micros("last_ts"))).first()[0] or 0
-    return F.unix_micros("last_ts") >= newest_us - 2 * MAX_CLOCK_GAP_HOURS * HOUR_US - SESSION_GAP_US
+    return F.unix_micros("last_ts") >= (newest_us or 0) - 2 * MAX_CLOCK_GAP_HOURS * HOUR_US - SESSION_GAP_US
 
 
 def all_sessions(warehouse: Warehouse) -> DataFrame:

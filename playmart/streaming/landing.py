@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.functions.times import HOUR_US
@@ -23,7 +23,7 @@ class OutOfOrder(RuntimeError):
     """Events that should count have appeared after the stream had closed their time. None of them was used."""
 
 
-class _Hour(NamedTuple):
+class _Period(NamedTuple):
     last_landed_us: int
     rows: int
     first_event_us: int
@@ -46,29 +46,43 @@ def in_landing_order(events: DataFrame, run: StreamRun, job: Callable[[DataFrame
 
     def deal(waiting: DataFrame, batch_id: int) -> None:
         work_off_feed()
-        hours, done_us = _hours_of(waiting), _greatest_mark(progress, batch_id)
+        if (done_us := _greatest_mark(progress, batch_id)) is not None:
+            waiting = waiting.where(F.unix_micros("landed_at") > done_us)
+        # Usually all that waits fits one range, so it goes straight to the feed and is measured on its way.
+        figures = Observation()
+        waiting.observe(figures, *_period_figures()).write.parquet(feed.uri, mode="overwrite")
+        stored = run.spark.read.schema(events.schema).parquet(feed.uri)
+        hours = _hours_of(stored, _Period(**figures.get), run.batch_rows)
         _check_order(hours, run.folder("landed"), batch_id)
         with scratch_scope():
-            for rows, last_landed_us in _ranges(waiting, hours, done_us, run.batch_rows):
-                rows.write.parquet(feed.uri, mode="overwrite")
+            for last_landed_us in _ranges(stored, feed, hours, run.batch_rows):
                 feed.mark(f"_range_{batch_id}_{last_landed_us}")
                 work_off_feed()
 
     run.run(timely(events).writeStream.foreachBatch(deal))
 
 
-def _hours_of(events: DataFrame) -> list[_Hour]:
-    """The hours in which events have landed, in order. The calendar bounds the list."""
-    landed_us = F.unix_micros("landed_at")
-    figures = F.max(landed_us), F.count("*"), F.min(F.unix_micros("event_ts"))
-    return sorted(_Hour(*row[1:]) for row in events.groupBy(F.floor(landed_us / HOUR_US)).agg(*figures).collect())
+def _period_figures() -> list[Column]:
+    figures = F.max(F.unix_micros("landed_at")), F.count("*"), F.min(F.unix_micros("event_ts"))
+    return [figure.alias(name) for figure, name in zip(figures, _Period._fields)]
+
+
+def _hours_of(events: DataFrame, whole: _Period, limit: int) -> list[_Period]:
+    """The hours in which events have landed, in order. The calendar bounds the list.
+
+    If all of them fit one batch, they stay one period and the events aren't read.
+    """
+    if whole.rows <= limit:
+        return [whole] if whole.rows else []
+    hours = events.groupBy(F.floor(F.unix_micros("landed_at") / HOUR_US)).agg(*_period_figures())
+    return sorted(_Period(*row[1:]) for row in hours.collect())
 
 
 def _greatest_mark(folder: Folder, batch_id: int) -> int | None:
     return max((int(name.partition("/")[2]) for name in folder.find(f"{batch_id}/[!.]*")), default=None)
 
 
-def _check_order(hours: list[_Hour], landed: Folder, batch_id: int) -> None:
+def _check_order(hours: list[_Period], landed: Folder, batch_id: int) -> None:
     """Refuse events that are older than any timely event could be after the landings of the earlier batches."""
     reached = [hour.last_landed_us for hour in hours[-1:]]
     if (earlier_us := _greatest_mark(landed, batch_id - 1)) is not None:
@@ -79,20 +93,22 @@ def _check_order(hours: list[_Hour], landed: Folder, batch_id: int) -> None:
         landed.mark(f"{batch_id}/{max(reached)}")
 
 
-def _ranges(events: DataFrame, hours: list[_Hour], after_us: int | None, limit: int) -> Iterator[tuple[DataFrame, int]]:
-    """The events that landed after a moment, in consecutive ranges of hours, each with its last landing."""
+def _ranges(events: DataFrame, feed: Folder, hours: list[_Period], limit: int) -> Iterator[int]:
+    """Cut the events that ``feed`` holds into ranges of hours. Leave each there in turn, and yield its last landing."""
     ends, rows = [], 0
     for hour in hours:
-        if after_us is None or hour.last_landed_us > after_us:
-            if ends and rows + hour.rows <= limit:
-                ends[-1], rows = hour.last_landed_us, rows + hour.rows
-            else:
-                ends.append(hour.last_landed_us)
-                rows = hour.rows
+        if ends and rows + hour.rows <= limit:
+            ends[-1], rows = hour.last_landed_us, rows + hour.rows
+        else:
+            ends.append(hour.last_landed_us)
+            rows = hour.rows
+    if len(ends) <= 1:
+        yield from ends
+        return
+    # Once the rows are stored by landing, a range reads only its own row groups.
     events = events.withColumn("landed_us", F.unix_micros("landed_at"))
-    if len(ends) > 1:
-        # Once the rows are stored by landing, a range reads only its own row groups.
-        events = materialize(events.repartitionByRange("landed_us", F.xxhash64(*events.columns)))
-    for start_us, end_us in pairwise([after_us, *ends]):
+    events = materialize(events.repartitionByRange("landed_us", F.xxhash64(*events.columns)))
+    for start_us, end_us in pairwise([None, *ends]):
         later = events if start_us is None else events.where(F.col("landed_us") > start_us)
-        yield later.where(F.col("landed_us") <= end_us).drop("landed_us"), end_us
+        later.where(F.col("landed_us") <= end_us).drop("landed_us").write.parquet(feed.uri, mode="overwrite")
+        yield end_us

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.operators.plays import play_facts
@@ -25,7 +26,7 @@ from playmart.schemas import BIGINT, columns
 from playmart.sources.files import Folder
 from playmart.sources.inputs import read_input, stream_input, waiting_events
 from playmart.streaming import activity, loads, upserts
-from playmart.streaming.runner import StreamRun
+from playmart.streaming.runner import BATCH_ROWS, StreamRun
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, at, bag, event, rows_of, tuples
 
@@ -109,6 +110,37 @@ def test_sessions(feed, awkward_dir, warehouse):
     assert 0 < warehouse.read(activity.OPEN_SESSIONS).count() < warehouse.read(activity.CLOSED_SESSIONS).count()
 
 
+@pytest.mark.parametrize("batch_rows", [BATCH_ROWS, 2], ids=["one range", "two ranges"])
+def test_waiting_events_are_read_once(spark, warehouse, tmp_path, batch_rows):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: reads.add(1) or True, "boolean").asNondeterministic()
+    land(tmp_path, "user_events", [event("play", moment) for moment in ("10:00", "10:10", "12:00")])
+    events = waiting_events(spark, str(tmp_path)).where(counted("event_id"))
+    activity.follow_sessions(events, warehouse, StreamRun(spark, str(tmp_path / "state"), batch_rows=batch_rows))
+    assert bag(activity.all_sessions(warehouse).select("events")) == {(2,): 1, (1,): 1}
+    assert reads.value == 3
+
+
+def test_a_busy_account_is_summed_up_before_its_sessions_are_merged(spark, tmp_path, monkeypatch):
+    merge_sessions, sizes = activity.merge_sessions, []
+    monkeypatch.setattr(activity, "merge_sessions", lambda rows: sizes.append(rows.count()) or merge_sessions(rows))
+    land(tmp_path, "user_events", [event("play", f"10:{minute:02}") for minute in range(60)])
+    assert tuples(streams.stream_activity_sessions(spark, str(tmp_path))) == [("u", at("10:00"), at("10:59"), 60, 60)]
+    assert sizes == [2]
+
+
+def test_sessions_of_odd_events_and_of_batches_that_add_nothing(spark, warehouse, tmp_path):
+    apart = [event("play", "2024-11-30T23:40"), event("play", "2024-12-01T00:20")]
+    at_the_gap = [event("play", "10:00"), event(None, "10:30", track=None), event("stop", "11:00:00.000001")]
+    ignored = [event("play", "10:00", None), event("play", None), event("play", "2020-01-01", landed_at=at("10:00"))]
+    for rows in (ignored, apart + at_the_gap * 2, [], at_the_gap):
+        land(tmp_path, "user_events", rows)
+        run = StreamRun(spark, str(tmp_path / "state"))
+        activity.follow_sessions(waiting_events(spark, str(tmp_path)), warehouse, run)
+    assert_matches_sql(activity.all_sessions(warehouse), streams.STREAM_ACTIVITY_SESSIONS_SQL, str(tmp_path))
+    assert (warehouse.read(activity.CLOSED_SESSIONS).count(), warehouse.read(activity.OPEN_SESSIONS).count()) == (2, 2)
+
+
 def test_unfinished_plays(feed, awkward_dir, warehouse):
     feed("user_events", lambda events, run: activity.watch_unfinished_plays(events, warehouse, run), "landed_at")
     assert_matches_sql(activity.unfinished_plays(warehouse), streams.STREAM_UNFINISHED_PLAYS_SQL, awkward_dir)
