@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.functions.times import utc_date
@@ -67,23 +67,26 @@ def erase_accounts(log: EventLog, warehouse: Warehouse, tables: Iterable[Table],
 
 def _erase_from_log(log: EventLog, closed: DataFrame) -> DataFrame:
     log.recover()
-    day = utc_date("event_ts")
-    found = _count_closed(log.read(), day, closed)
+    found = _count_closed(log.read(), closed)
     if affected := found.where("rows_erased > 0").collect():
         survivors = lookup(log.read(row.event_date for row in affected), closed, "user_id", "left_anti")
         log.rewrite_days(survivors, [row.event_date for row in affected if row.rows_erased == row.rows_before])
-    return _receipt("user_events", found, log.read(), day)
+    return _receipt("user_events", found.join(log.day_counts(), F.expr("event_date <=> day"), "left"))
 
 
 def _erase_from_table(warehouse: Warehouse, table: Table, closed: DataFrame) -> DataFrame:
-    no_day = F.lit(None).cast("date")
-    found = _count_closed(warehouse.read(table), no_day, closed)
-    warehouse.replace(table, lookup(warehouse.read(table), closed, "user_id", "left_anti"), keep_previous=False)
-    return _receipt(table.name, found, warehouse.read(table), no_day)
-
-
-def _count_closed(rows: DataFrame, day: Column, closed: DataFrame) -> DataFrame:
-    per_user = rows.groupBy(day.alias("event_date"), "user_id").agg(F.count("*").alias("held"))
+    """The table is rewritten in any case, so its rows are counted on their way."""
+    found = Observation()
+    marked = lookup(warehouse.read(table), closed.selectExpr("user_id", "true AS _closed"), "user_id", "left")
+    counted = marked.observe(found, F.count("*").alias("rows_before"), F.count("_closed").alias("rows_erased"))
+    warehouse.replace(table, counted.where("_closed IS NULL"), keep_previous=False)
+    figures = {name: F.lit(rows).cast("bigint") for name, rows in found.get.items()}
+    left = warehouse.read(table).groupBy().count()
+    return _receipt(table.name, left.withColumns({"event_date": F.lit(None).cast("date"), **figures}))
+
+
+def _count_closed(events: DataFrame, closed: DataFrame) -> DataFrame:
+    per_user = events.groupBy(utc_date("event_ts").alias("event_date"), "user_id").agg(F.count("*").alias("held"))
     return materialize(
         lookup(per_user, closed, "user_id", "left")
         .groupBy("event_date")
@@ -91,12 +94,12 @@ def _count_closed(rows: DataFrame, day: Column, closed: DataFrame) -> DataFrame:
     )
 
 
-def _receipt(name: str, found: DataFrame, remaining: DataFrame, day: Column) -> DataFrame:
-    left = remaining.groupBy(day.alias("day")).agg(F.count("*").alias("held"))
-    return found.join(left, F.expr("event_date <=> day"), "left").select(
+def _receipt(name: str, days: DataFrame) -> DataFrame:
+    """The lines for the days that had rows. ``count`` is what was found afterwards, if anything."""
+    return days.where("rows_before > 0").select(
         F.lit(name).alias("table_name"),
         "event_date",
         "rows_before",
         "rows_erased",
-        F.coalesce("held", F.lit(0)).alias("rows_after"),
+        F.coalesce("count", F.lit(0)).alias("rows_after"),
     )

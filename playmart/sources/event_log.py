@@ -54,6 +54,10 @@ class EventLog:
         version = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1), "length"))
         return files.groupBy(F.make_date(*DAY_COLUMNS.names).alias("day")).agg(version.alias("version"))
 
+    def day_counts(self) -> DataFrame:
+        """The ``count`` of the events that each ``day`` holds now. Only the files' footers are read."""
+        return self._files.row_counts().select(F.make_date(*DAY_COLUMNS.names).alias("day"), "count")
+
     def feeds(self, rows: DataFrame) -> bool:
         """Whether ``rows`` are read from files inside this log."""
         inside = urlsplit(self.path).path + "/"

@@ -12,11 +12,14 @@ from pyspark.sql.types import StructType
 from playmart.schemas import conform
 from playmart.session import session_settings
 from playmart.sources.files import Folder
+from playmart.sources.scratch import materialize
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Opening a file costs more than writing a small partition, so small partitions still spread over tasks.
 _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Only Spark's newer Parquet reader can answer a count from the files' footers.
+_FOOTER_COUNTS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def isolated_writer(rows: DataFrame) -> DataFrameWriter:
@@ -94,6 +97,11 @@ class Partitioned:
         paths = [f"{self.folder.uri}/{name}" for name in partitions if self.folder.holds(name)]
         return reader.option("basePath", self.folder.uri).parquet(*paths) if paths else self._no_rows()
 
+    def row_counts(self) -> DataFrame:
+        """The ``count`` of the rows that each partition holds now, read from the footers of its files."""
+        with session_settings(self.folder.spark, _FOOTER_COUNTS):
+            return materialize(self.read().groupBy(*self.partition_by).count())
+
     def append(self, rows: DataFrame) -> None:
         self.recover()
         self._write(self._balanced(rows), "append")

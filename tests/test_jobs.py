@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from playmart.operators.events import check_records
 from playmart.operators.plays import find_listens, play_facts
@@ -20,10 +21,11 @@ from playmart.queries.events import sample_listener_histories
 from playmart.queries.synthetic import daily_etl, generate_event_day
 from playmart.queries.trial import keyed_warehouse
 from playmart.schemas import DIM_TRACKS, DIM_USERS, EVENT, FCT_TRACKPLAYS
+from playmart.session import session_settings
 from playmart.sources.event_log import EventLog
 from playmart.sources.inputs import read_catalog, read_events, read_input, read_star_export
 from playmart.sources.warehouse import Warehouse
-from tests.support import at, bag, event, exact, frame, tuples
+from tests.support import at, bag, event, exact, frame, plan_metric, tuples
 
 EVE, NEW_YEAR = date(2024, 12, 31), date(2025, 1, 1)
 TWO_DAYS = [
@@ -276,6 +278,37 @@ def test_erasure_leaves_no_trace_in_any_file_and_all_other_rows(spark, log, ware
     assert untouched and files_under(tmp_path, "event_day=2/") == untouched
 
 
+def closings(spark, *users: str | None) -> DataFrame:
+    rows = [{"update_id": 1, "user_id": user, "changed_at": at("10:00"), "change_type": "close"} for user in users]
+    return frame(spark, "profile_updates", rows)
+
+
+def test_erasure_scans_nothing_just_for_its_receipt(spark, log, warehouse, monkeypatch):
+    log.append(frame(spark, "user_events", [event("play", "10:00", "stays")] * 100 + [event("play", "10:00", "gone")]))
+    warehouse.replace(accounts.USER_POOLS, frame(spark, "user_pools", [{"user_id": "gone"}]))
+    read, reads = warehouse.read, []
+    monkeypatch.setattr(warehouse, "read", lambda table: reads.append(table) or read(table))
+    receipt = accounts.erase_accounts(log, warehouse, [accounts.USER_POOLS], closings(spark, "gone"))
+    assert plan_metric(receipt, "numOutputRows", "Scan") < 100
+    # Once to rewrite the table, and once to read it back.
+    assert reads == [accounts.USER_POOLS] * 2
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_the_receipt_counts_nulls_and_repeats_and_omits_empty_tables(spark, log, warehouse, broadcast_bytes):
+    users, tables = ["gone", "gone", "stays", "stays", None], [accounts.USER_POOLS, accounts.USER_PROFILES]
+    events = [event("play", time, user) for time in ("10:00", None) for user in users]
+    log.append(frame(spark, "user_events", [*events, event("play", "2025-01-01", "gone")]))
+    warehouse.replace(accounts.USER_POOLS, frame(spark, "user_pools", [{"user_id": user} for user in users]))
+    warehouse.replace(accounts.USER_PROFILES, frame(spark, "user_profiles", []))
+    mixed = [("user_events", EVE), ("user_events", None), ("user_pools", None)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        receipt = accounts.erase_accounts(log, warehouse, tables, closings(spark, "gone", "gone", None))
+        assert bag(receipt) == Counter([("user_events", NEW_YEAR, 1, 1, 0), *((*line, 5, 2, 3) for line in mixed)])
+        receipt = accounts.erase_accounts(log, warehouse, tables, closings(spark))
+        assert bag(receipt) == Counter((*line, 3, 0, 3) for line in mixed)
+
+
 def test_an_erased_user_keeps_their_key_and_stays_blank(spark, log, star):
     def update(number: int, user: str, kind: str, **profile) -> dict:
         return {"update_id": number, "user_id": user, "changed_at": at("10:00"), "change_type": kind, **profile}

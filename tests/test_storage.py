@@ -17,7 +17,7 @@ from playmart.sources.files import ScratchFolder
 from playmart.sources.parquet import Partitioned
 from playmart.sources.scratch import materialize, scratch_scope, shared_folder
 from playmart.sources.warehouse import Warehouse
-from tests.support import bag, event, frame, rows_of
+from tests.support import bag, event, frame, plan_metric, rows_of
 
 NUMBERS = Table("numbers", columns(n=BIGINT))
 BY_DAY = Table("by_day", columns(n=BIGINT, day=INT), partition="day")
@@ -130,6 +130,21 @@ def test_a_stopped_rewrite_is_finished_from_its_journal(spark, log, monkeypatch)
     assert bag(log.read().select("user_id")) == {("stays",): 1}
 
 
+def test_days_are_counted_from_one_footer_row_per_file(spark, log, monkeypatch):
+    log.append(frame(spark, "user_events", [event("play", "10:00")] * 30 + [event("play", None)] * 20))
+    log.append(frame(spark, "user_events", [event("play", "10:00")] * 10))
+    scanned = []
+
+    def measuring(rows):
+        scanned.append(plan_metric(rows, "numOutputRows", "BatchScan"))
+        return materialize(rows)
+
+    monkeypatch.setattr("playmart.sources.parquet.materialize", measuring)
+    assert bag(log.day_counts()) == {(date(2024, 12, 31), 40): 1, (None, 20): 1}
+    assert scanned == [3]
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
 def test_materialized_rows_are_fixed_and_go_with_their_scope(spark):
     with scratch_scope():
         rows = materialize(spark.range(5).withColumn("now", F.current_timestamp()))
