stream_listener_totals: shuffle less that can't change a total

Symptom: The stream shuffled about as many bytes as its whole input table holds, though it reads only four columns.
Evidence: On 1,561,910 events it wrote and read 80.1 MB of shuffle: 61.1 MB to deduplicate, 16.9 MB of partial totals, and 2.0 MB to merge a stored batch that already had one row per key.
Fix: Rows that only count a track no longer carry its id into the totals, and an upsert table that holds a single batch is read without merging.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 656 -> 490 s, shuffle 1.34 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2028 -> 1492 s, shuffle 7.98 -> 7.36 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 606 -> 578 s, shuffle 1.26 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -50,7 +50,11 @@ class UpsertTable:
         self._changes.replace(changes, is_balanced=True)
 
     def read(self) -> DataFrame:
-        return self._newest(self._base.read().unionByName(self._changes.read().drop("slot")))
+        changes = self._changes.read().drop("slot")
+        # A batch is stored with one row per key, so on its own it needs no merging.
+        if not self._base.version() and len(self._changes.partitions()) == 1:
+            return changes
+        return self._newest(self._base.read().unionByName(changes))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self.schema.names), F.struct(*self.version))
@@ -90,6 +94,7 @@ def follow_listeners(events: DataFrame, path: str, run: StreamRun) -> None:
     one user plays. No event is too late, which means that starts are never forgotten.
     """
     day_bits = (f"bit_or(if(day_no div 64 = {word}, shiftleft(1L, day_no % 64), 0))" for word in range(6))
+    start = "struct(event_ts AS last_ts, track_id AS last_track_id)"
     totals = (
         play_events(events)
         .selectExpr("user_id", "track_id", "year(day) AS year", "explode(array(event_ts, NULL)) AS event_ts")
@@ -100,7 +105,8 @@ def follow_listeners(events: DataFrame, path: str, run: StreamRun) -> None:
             F.expr("count(event_ts) AS starts"),
             F.expr("count_if(event_ts IS NULL) AS tracks"),
             F.expr(" + ".join(f"bit_count({bits})" for bits in day_bits)).alias("active_days"),
-            F.expr("max(struct(event_ts AS last_ts, track_id AS last_track_id)) AS last"),
+            # A row without a time is never the last start, so its track id stays out of the shuffle.
+            F.expr(f"max({start}) FILTER (WHERE event_ts IS NOT NULL) AS last"),
         )
         .select("*", "last.*")
     )

@@ -26,9 +26,9 @@ from playmart.schemas import BIGINT, columns
 from playmart.sources.files import Folder
 from playmart.sources.inputs import read_input, stream_input, waiting_events
 from playmart.streaming import activity, loads, upserts
-from playmart.streaming.runner import BATCH_ROWS, StreamRun
+from playmart.streaming.runner import BATCH_ROWS, StreamRun, first_deliveries
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, at, bag, event, rows_of, tuples
+from tests.support import arrow_table, assert_matches_sql, at, bag, event, executed_plan, rows_of, tuples
 
 PARTS = 3
 
@@ -224,6 +224,23 @@ def test_listener_totals_in_any_order(spark, feed, awkward_dir, tmp_path):
     assert_matches_sql(upserts.listener_totals(spark, path), streams.STREAM_LISTENER_TOTALS_SQL, awkward_dir)
 
 
+def test_rows_that_only_count_tracks_carry_no_track_into_the_totals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "first_deliveries", lambda rows: first_deliveries(rows.where("event_ts IS NULL")))
+    land(tmp_path, "user_events", [event("play", "10:00")])
+    totals = streams.stream_listener_totals(spark, str(tmp_path))
+    assert tuples(totals.select("tracks", "last_track_id")) == [(1, None)]
+
+
+def test_listener_totals_after_each_batch_of_odd_events(spark, tmp_path):
+    ignored = [event("play", None), event("play", "11:00", None), event("play", "11:00", track=None)]
+    tied = [event("play", "10:00", track=track) for track in ("a", "b", "b", "")]
+    path, run = str(tmp_path / "totals"), StreamRun(spark, str(tmp_path / "state"))
+    for rows in (ignored, tied, [*tied, event("play", "09:00", track="z")]):
+        land(tmp_path, "user_events", rows)
+        upserts.follow_listeners(stream_input(spark, str(tmp_path), "user_events"), path, run)
+        assert_matches_sql(upserts.listener_totals(spark, path), streams.STREAM_LISTENER_TOTALS_SQL, str(tmp_path))
+
+
 def test_accounts_in_any_order(spark, feed, awkward_dir, tmp_path):
     path, profiles = str(tmp_path / "accounts"), read_input(spark, awkward_dir, "user_profiles")
     feed("profile_updates", lambda updates, run: upserts.follow_accounts(profiles, updates, path, run))
@@ -237,3 +254,10 @@ def test_an_upsert_table_keeps_rows_whose_batch_has_been_folded(spark, tmp_path)
         table.upsert(rows_of(spark, key=[key], version=[version]), batch_id)
     assert bag(table.read()) == {(1, 5): 1, (2, 2): 1, (3, 1): 1}
     assert len(list(tmp_path.glob("changes/slot=*"))) == 2
+
+
+def test_a_lone_batch_is_read_without_a_shuffle(spark, tmp_path):
+    table = upserts.UpsertTable(Folder(spark, str(tmp_path)), columns(key=BIGINT, version=BIGINT), ["key"], ["version"])
+    table.upsert(rows_of(spark, key=[1, 1, None, None], version=[1, 2, 3, 3]), 0)
+    assert bag(table.read()) == {(1, 2): 1, (None, 3): 1}
+    assert "Exchange" not in executed_plan(table.read())
