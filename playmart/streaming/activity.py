stream_activity_sessions: merge sessions without regrouping their pieces

Symptom: The session merge grouped pieces that had just been summed up, and held all of them in two hash tables.
Evidence: On 1,561,910 events its stage took 228,131 pieces and had the stream's largest task memory, 89 MB.
Fix: A row number now breaks ties between equal spans. Only batches with an oversized account still group them first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 714 -> 623 s, shuffle 1.83 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.36 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 115 MB; at 6 GB of input CPU 2939 -> 2533 s, shuffle 11.50 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 19.76 -> 8.25 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 844 -> 558 s, shuffle 1.84 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.36 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 115 MB.

@@ -72,7 +72,11 @@ def merge_sessions(pieces: DataFrame) -> DataFrame:
     """Join each user's sessions that lie within the session gap of each other. A single event is a session too."""
     users, order = find_groups(pieces, "user_id"), ["first_ts", "last_ts"]
     counts = F.sum("events").alias("events"), F.sum("plays").alias("plays")
-    spans = (pieces.repartition("user_id") if users.is_hot is None else pieces).groupBy("user_id", *order).agg(*counts)
+    if users.is_hot is None:
+        # Numbering the rows breaks ties without holding them all in a hash table, as merging equal spans does.
+        spans, order = pieces.repartition("user_id").withColumn("row", F.monotonically_increasing_id()), [*order, "row"]
+    else:
+        spans = pieces.groupBy("user_id", *order).agg(*counts)
     continues = micros_between("silent_since", "first_ts") <= SESSION_GAP_US
     marked = look_back(spans, users, order, silent_since=max_before("last_ts"))
     marked = marked.withColumn("opens", F.when(continues, 0).otherwise(1))

@@ -6,12 +6,13 @@ import json
 from datetime import date
 from decimal import Decimal
 
+from playmart.operators.ordered import find_groups
 from playmart.operators.plays import find_listens
 from playmart.operators.responses import search_items
 from playmart.reports import behaviour, music
 from playmart.reports.quality import audit_keys
 from playmart.streaming.activity import merge_sessions, without_stopped_starts
-from tests.support import at, event, frame, rows_of, tuples
+from tests.support import at, event, executed_plan, frame, rows_of, tuples
 
 
 def test_the_audit_counts_repeated_unused_and_orphan_keys(spark):
@@ -44,6 +45,24 @@ def test_exactly_half_an_hour_of_silence_continues_a_session(spark):
     ]
 
 
+def test_equal_spans_join_one_session_without_being_grouped_first(spark):
+    times, ones = [at("08:00"), *[at("10:00")] * 3], [1] * 4
+    sessions = merge_sessions(rows_of(spark, user_id=["u"] * 4, first_ts=times, last_ts=times, events=ones, plays=ones))
+    assert sorted(tuples(sessions.select("first_ts", "events"))) == [(at("08:00"), 1), (at("10:00"), 3)]
+    assert "HashAggregate" not in executed_plan(sessions).rpartition("Window")[2]
+
+
+def test_an_oversized_account_has_its_sessions_merged_across_slices(spark, tiny_tasks):
+    times = [at(f"{hour}:{minute:02}") for hour in (10, 12) for minute in range(60)] * 2
+    ones = [1] * len(times)
+    pieces = rows_of(spark, user_id=["u"] * len(times), first_ts=times, last_ts=times, events=ones, plays=ones)
+    assert find_groups(pieces, "user_id").is_hot is not None
+    assert sorted(tuples(merge_sessions(pieces))) == [
+        ("u", at("10:00"), at("10:59"), 120, 120),
+        ("u", at("12:00"), at("12:59"), 120, 120),
+    ]
+
+
 def test_a_stop_finishes_a_start_from_its_moment_through_exactly_an_hour_later(spark):
     stops = {"early": "09:59:59.999999", "at once": "10:00", "in time": "11:00", "late": "11:00:00.000001"}
     rows = [event("play", "10:00", track=track) for track in stops]
